@@ -1 +1 @@
-"""Column expressions for dates, money, text and CSV lines. All of them run inside the JVM."""
+"""Column expressions for dates, money, text and CSV lines, and small numeric helpers."""

@@ -109,6 +109,14 @@ def as_date(value: date | str | None) -> date | None:
     return date.fromisoformat(value) if isinstance(value, str) else value
 
 
+def month_span(first: date | str, last: date | str) -> list[date]:
+    """The first days of the months from that of ``first`` through that of ``last``."""
+    start, end = (day.year * 12 + day.month - 1 for day in (as_date(first), as_date(last)))
+    if end < start:
+        raise ValueError(f"{last} lies before {first}")
+    return [date(month // 12, month % 12 + 1, 1) for month in range(start, end + 1)]
+
+
 def day_of(moment: Column | str) -> Column:
     """The calendar day of a timestamp."""
     return (F.col(moment) if isinstance(moment, str) else moment).cast("date")
@@ -119,9 +127,10 @@ def month_of(moment: Column | str) -> Column:
     return F.trunc(day_of(moment), "month")
 
 
-def hour_of(moment: Column | str) -> Column:
-    """The start of a timestamp's clock hour."""
-    return day_of(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+def start_of(moment: Column | str, minutes: int) -> Column:
+    """The start of a timestamp's clock hour, or of its part of one if ``minutes`` divides 60."""
+    minute = F.minute(moment) - F.minute(moment) % minutes
+    return day_of(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment), mins=minute)
 
 
 def months_from(start: Column, end: Column) -> Column:

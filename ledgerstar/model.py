@@ -49,13 +49,17 @@ class Table:
         """The greatest length, in code points, of each text column."""
         return {field.name: field.max_length for field in self.fields if field.max_length}
 
+    @property
+    def required(self) -> list[str]:
+        return [field.name for field in self.fields if field.required]
+
     def fits(self) -> Column:
         """Whether all of a row's texts are within their limits. Nulls fit."""
         return reduce(and_, (~longer_than(name, limit) for name, limit in self.limits.items()))
 
     def lacks_required(self) -> Column:
         """Whether any of a row's required values is null."""
-        return reduce(or_, (F.isnull(field.name) for field in self.fields if field.required))
+        return reduce(or_, map(F.isnull, self.required))
 
 
 DIM_BRANCH = Table(
@@ -113,6 +117,7 @@ FACT = Table(
 DIMENSIONS = (DIM_BRANCH, DIM_ACCOUNT, DIM_CUSTOMER)
 STAR_TABLES = (*DIMENSIONS, FACT)
 
-# The account status and the transaction types that reports test for, spelt as the sources spell them.
-ACTIVE = "active"
+# The account statuses, account type and transaction types that jobs test for, spelt as the sources spell them.
+ACTIVE, TERMINATED = "active", "terminated"
+SAVING = "saving"
 DEPOSIT, WITHDRAWAL, TRANSFER, PAYMENT = TRANSACTION_TYPES = ("Deposit", "Withdrawal", "Transfer", "Payment")

@@ -1,8 +1,9 @@
-"""Joins from many rows to a table with one row per key."""
+"""Joins that check a side's size before broadcasting it, and spread hot keys when they shuffle."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 from operator import and_
 
@@ -30,9 +31,12 @@ def is_small(table: DataFrame) -> bool:
     return min(input_bytes, int(plan.stats().sizeInBytes())) <= limit
 
 
-def measured(table: DataFrame) -> DataFrame:
-    """Write out a table that is probably far smaller than its inputs, so that its true size is known."""
-    return table if is_small(table) else materialize(table, "lookup")
+def settled(table: DataFrame) -> DataFrame:
+    """Write out a table that is used more than once or is far smaller than its inputs.
+
+    It is then computed once, and joins see its true size. A small table isn't worth the write.
+    """
+    return table if is_small(table) else materialize(table, "step")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -62,27 +66,26 @@ def lookup(
     join = join_null_safe if null_safe else DataFrame.join
     if is_small(table):
         return join(rows, F.broadcast(table), keys, how)
+    hot = _hot_keys(rows if sample_from is None else sample_from, keys)
+    if hot.isEmpty():
+        return join(rows, table, keys, how)
+    spread, copied = _salted(rows, table, keys, hot, "_salt")
+    return join(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
-    hot = F.broadcast(_hot_keys(rows if sample_from is None else sample_from, keys))
-    ways = F.coalesce("_ways", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, F.xxhash64(*keys) == F.col("_key_hash"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
 
-    spread_rows = salted(rows, F.pmod(F.spark_partition_id(), ways))
-    copied_table = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return join(spread_rows, copied_table, [*keys, "_salt"], how).drop("_salt")
+def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which either side, or both, may hold a hot key.
 
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most ``MAX_HOT_KEYS`` key hashes, each with the number of tasks that its rows should fill."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(HOT_KEY_SAMPLE, seed=1)
-    busiest = sample.groupBy("_key_hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    share = F.col("count") / F.sum("count").over(Window.partitionBy(F.col("count") > 0))
-    ways = F.ceil(share * tasks * 4).cast("int")
-    return freeze(busiest.select("_key_hash", ways.alias("_ways")).where(F.col("_ways") > 1))
+    Such a key's matches form a grid. Its rows and its columns are both spread, so that each task gets
+    one tile. Both sides are sampled and should be cheap to read.
+    """
+    salts = []
+    if not (is_small(left) and is_small(right)):
+        hot_left, hot_right = _hot_keys(left, on), _hot_keys(right, on)
+        left, right = _salted(left, right, on, hot_left, "_left_salt")
+        right, left = _salted(right, left, on, hot_right, "_right_salt")
+        salts = ["_left_salt", "_right_salt"]
+    return left.join(right, [*on, *salts]).drop(*salts)
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
@@ -94,3 +97,44 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
     if is_small(ids) or ids.count() <= MAX_BROADCAST_IDS:
         return rows.join(F.broadcast(ids), id_column, "semi")
     return rows
+
+
+def within_span(rows: DataFrame, wanted: DataFrame, column: str, margin: timedelta | None = None) -> DataFrame:
+    """Keep the rows whose ``column`` lies between its extremes in ``wanted``, give or take ``margin``.
+
+    Ids and times mostly ascend through a table's files, so this lets Parquet skip nearly all of a long
+    history when it is compared with recent rows.
+    """
+    low, high = F.min(column), F.max(column)
+    if margin:
+        low, high = low - F.lit(margin), high + F.lit(margin)
+    # The bounds travel as text, which no time zone can shift.
+    bounds = wanted.agg(low.cast("string"), high.cast("string")).first()
+    return rows.where(F.col(column).between(*(F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds)))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At most ``MAX_HOT_KEYS`` key hashes, each with the number of tasks that its rows should fill."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(HOT_KEY_SAMPLE, seed=1)
+    # The grand total is the row without a hash, and has the greatest count.
+    busiest = sample.rollup("_key_hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
+    share = F.col("count") / F.max("count").over(Window.partitionBy(F.col("count") > 0))
+    ways = busiest.select("_key_hash", F.ceil(share * tasks * 4).cast("int").alias("_ways"))
+    return freeze(ways.where(F.isnotnull("_key_hash") & (F.col("_ways") > 1)))
+
+
+def _salted(
+    spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give a hot key's rows one salt each on the first side, and every salt on the second."""
+    ways = F.coalesce("_ways", F.lit(1))
+
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        return marked.select(*side.columns, value.alias(salt))
+
+    return (
+        with_salt(spread, F.pmod(F.spark_partition_id(), ways)),
+        with_salt(copied, F.explode(F.sequence(F.lit(0), ways - 1))),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.money import or_zero
-from ledgerstar.operators.joins import join_null_safe
+from ledgerstar.operators.joins import is_small, join_null_safe
 from ledgerstar.session import freeze, shuffle_partitions
 
 SLICES_PER_TASK = 8
@@ -93,8 +93,11 @@ class Sequence:
         """Mark each row with its slice. ``rows`` are read several times and should be cheap to read.
 
         The cuts are a random sample of the rows, so they fall wherever rows are dense, be that one
-        account, one day or one instant. They only affect the balance, never the result.
+        account, one day or one instant. They only affect the balance, never the result. Rows stay
+        unmarked if they are few or no key stands out.
         """
+        if is_small(rows):
+            return rows
         key_hash, position = F.xxhash64(F.lit(0), *self.key), F.struct(*self.order)
         wanted = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
         cuts = freeze(
@@ -105,6 +108,8 @@ class Sequence:
             .agg(F.array_sort(F.collect_set("_cut")).alias("_cuts"))
             .where(F.size("_cuts") > 1)
         )
+        if cuts.isEmpty():
+            return rows
         marked = rows.join(F.broadcast(cuts), key_hash == F.col("_key_hash"), "left").withColumns(
             {"_is_cut": F.col("_key_hash").isNotNull(), "_slice": F.lit(0)}
         )
@@ -116,7 +121,11 @@ class Sequence:
         return marked.drop("_key_hash", "_cuts")
 
     def measure(self, sliced: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure to rows that ``slice`` has marked."""
+        """Add one column per measure to rows that have been through ``slice``."""
+        if "_slice" not in sliced.columns:
+            whole_key = Window.partitionBy(*self.key).orderBy(*self.order)
+            return sliced.withColumns({name: m.finish(F.lit(None), whole_key) for name, m in measures.items()})
+
         place = [*self.key, *_SLICE_COLUMNS]
         slices = Window.partitionBy(*self.key, "_is_cut").orderBy("_slice")
         rows = Window.partitionBy(*place).orderBy(*self.order)

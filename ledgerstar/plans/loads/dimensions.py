@@ -54,8 +54,7 @@ def refresh_dimensions(
 
     def prepare(table: Table) -> tuple[Change, Audit]:
         change = warehouse.begin()
-        change.replace(table, star.read(table))
-        return change, audit(table, change.read(table))
+        return change, audit(table, change.replace(table, star.read(table)))
 
     prepared = concurrently(sources.spark, [partial(prepare, table) for table in tables])
     outcomes, stopped = {}, False

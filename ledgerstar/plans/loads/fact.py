@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.money import as_total, or_zero, to_amount
@@ -13,7 +13,7 @@ from ledgerstar.plans.loads.feeds import DELIVERED, judged_transactions, raw_fee
 from ledgerstar.plans.star import Star, to_warehouse
 from ledgerstar.session import cached, concurrently
 from ledgerstar.sources.catalog import Sources
-from ledgerstar.sources.warehouse import Warehouse
+from ledgerstar.sources.warehouse import REMOVED, Change, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,17 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
 
 
-def reference_star(sources: Sources, warehouse: Warehouse) -> Star:
+def update_rejects(change: Change, judged: DataFrame) -> None:
+    """Bring the reject table in line with newly judged rows: add the refused ones, release the accepted."""
+    if not change.has(REJECTS):
+        change.replace(REJECTS, rejected(judged))
+        return
+    held = change.read(REJECTS).select("transaction_id").where(F.isnotnull("transaction_id"))
+    released = judged.where(F.isnull("reason")).join(held, "transaction_id", "semi").select(*REJECT_COLUMNS)
+    change.upsert(REJECTS, rejected(judged).unionByName(released).withColumn(REMOVED, F.isnull("reason")))
+
+
+def known_dimensions(sources: Sources, warehouse: Warehouse) -> Star:
     """What foreign keys are checked against: the published dimensions, or the extracts before any are."""
     published = warehouse.has(DIM_ACCOUNT) and warehouse.has(DIM_BRANCH)
     return Star(warehouse if published else sources)
@@ -39,7 +49,7 @@ def reference_star(sources: Sources, warehouse: Warehouse) -> Star:
 
 def load_fact(sources: Sources, warehouse: Warehouse) -> tuple[int, int]:
     """Replace the fact and reject tables in one commit, and return how many rows each has."""
-    judged = judged_transactions(sources, reference_star(sources, warehouse))
+    judged = judged_transactions(sources, known_dimensions(sources, warehouse))
     with cached(judged) as judged, warehouse.change() as change:
         loaded, failed = judged.agg(F.count_if(F.isnull("reason")), F.count("reason")).first()
         concurrently(
@@ -64,7 +74,7 @@ def fact_rejects(
 ) -> DataFrame:
     """Replace the reject table alone, and list each refused row with the first rule that it breaks."""
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, warehouse)
-    judged = judged_transactions(sources, reference_star(sources, warehouse))
+    judged = judged_transactions(sources, known_dimensions(sources, warehouse))
     rejects = warehouse.replace(REJECTS, rejected(judged))
     return rejects.select("feed", "row_no", "transaction_id", "account_id", "branch_id", "reason")
 
@@ -86,7 +96,7 @@ def fact_load_summary(spark: SparkSession, source: Sources | str) -> DataFrame:
     first = tally(judged.withColumn("outcome", F.coalesce("reason", F.lit("LOADED"))), "feed", "outcome")
     delivered = tally(raw_feeds(sources.read).withColumn("amount", to_amount(F.col("raw_amount"))), "feed")
 
-    def entry(outcome: F.Column, sign: int) -> F.Column:
+    def entry(outcome: Column, sign: int) -> Column:
         return F.struct(outcome.alias("outcome"), *((sign * F.col(c)).alias(c) for c in ("rows", "amounts", "sum")))
 
     copy = F.lit("DUPLICATE")

@@ -44,6 +44,16 @@ DELIVERED = (
 FIRST_YEAR, LAST_YEAR = 1753, 9999
 
 
+def priority_of(feed: Column) -> Column:
+    """A feed's place among ``FEEDS``, from 0; null for anything else."""
+    return F.coalesce(*(F.when(feed == name, place) for place, name in enumerate(FEEDS)))
+
+
+def feed_at(priority: Column) -> Column:
+    """The feed with a given priority."""
+    return F.get(F.lit(list(FEEDS)), priority)
+
+
 def raw_feeds(read: Callable[[str], DataFrame], feeds: Sequence[str] = tuple(FEEDS)) -> DataFrame:
     """The feeds as one table of ``DELIVERED`` rows and their ``priority``.
 
@@ -57,7 +67,7 @@ def raw_feeds(read: Callable[[str], DataFrame], feeds: Sequence[str] = tuple(FEE
         return rows.withColumns(
             {
                 "feed": F.lit(feed),
-                "priority": F.lit(list(FEEDS).index(feed)),
+                "priority": priority_of(F.lit(feed)),
                 "date_text": F.lit(None).cast("string") if typed else date,
                 "date_value": date if typed else F.lit(None).cast("timestamp_ntz"),
                 "raw_amount": F.col("amount"),
@@ -94,7 +104,7 @@ def first_copies(rows: DataFrame) -> DataFrame:
     return keep_first(keyed, ["transaction_id", "unkeyed_row"], FEED_ORDER, copies=F.count("*"))
 
 
-def with_references(rows: DataFrame, star: Star, sample_from: DataFrame | None = None) -> DataFrame:
+def with_foreign_keys(rows: DataFrame, star: Star, sample_from: DataFrame | None = None) -> DataFrame:
     """Add ``known_account`` and ``known_branch``, which are true if the dimension has the id, else null."""
     known = F.lit(True)
     accounts = star.accounts("AccountID").select(F.col("AccountID").alias("account_id"), known.alias("known_account"))
@@ -104,7 +114,7 @@ def with_references(rows: DataFrame, star: Star, sample_from: DataFrame | None =
 
 
 def broken_rules() -> dict[str, Column]:
-    """Each reason for a reject, in order, and when it applies to a converted row with its references."""
+    """Each reason for a reject, in order, and when it applies to a row from ``with_foreign_keys``."""
     return {
         "ID_NULL": F.isnull("transaction_id") | F.isnull("account_id") | F.isnull("branch_id"),
         "DATE_INVALID": F.isnull("transaction_date"),
@@ -119,7 +129,7 @@ def broken_rules() -> dict[str, Column]:
 def judge(converted: DataFrame, star: Star, sample_from: DataFrame | None = None) -> DataFrame:
     """Add ``reason``: the first rule that a row breaks against the star's dimensions, or null."""
     reason = F.coalesce(*(F.when(broken, name) for name, broken in broken_rules().items()))
-    checked = with_references(converted, star, sample_from)
+    checked = with_foreign_keys(converted, star, sample_from)
     return checked.withColumn("reason", reason).drop("known_account", "known_branch")
 
 

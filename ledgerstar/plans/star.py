@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from copy import copy
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.dates import month_of
+from ledgerstar.functions.dates import as_date, day_of, month_of
 from ledgerstar.model import DIM_ACCOUNT, DIM_BRANCH, DIM_CUSTOMER, FACT, Table
 from ledgerstar.operators.joins import lookup
 from ledgerstar.sources.catalog import Sources
@@ -48,6 +49,11 @@ def to_warehouse(rows: DataFrame, columns: list[str], *others: str) -> DataFrame
     return rows.select(*(convert[name](SOURCE_COLUMNS[name]).alias(name) for name in columns), *others)
 
 
+def without_deleted(rows: DataFrame) -> DataFrame:
+    """Leave out the markers that a dimension fed from a change log keeps for deleted rows."""
+    return rows.where(~F.col("IsDeleted").eqNullSafe(True)) if "IsDeleted" in rows.columns else rows
+
+
 def with_place(customers: DataFrame, sources: Sources) -> DataFrame:
     """Add ``city_name`` and ``state_name``. A customer with an unknown city or state stays, with nulls."""
     places = lookup(sources.read("src_city"), sources.read("src_state"), "state_id")
@@ -58,14 +64,14 @@ class Star:
     """The dimensions and the fact, in the warehouse's column names.
 
     Over extracts, the dimensions are what their loads would publish and the fact is
-    ``posted_transaction``. ``given`` puts other rows in a table's place.
+    ``posted_transaction``. Over a warehouse, all tables are read as of the moment of opening.
     """
 
-    def __init__(self, origin: Sources | Warehouse, given: Mapping[Table, DataFrame] | None = None):
+    def __init__(self, origin: Sources | Warehouse):
         self.spark = origin.spark
-        self._origin = origin
+        self.sources = origin if isinstance(origin, Sources) else None
         self._version = origin.begin() if isinstance(origin, Warehouse) else None
-        self._given = dict(given or {})
+        self._given: dict[Table, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, location: Star | Sources | Warehouse | str) -> Star:
@@ -77,6 +83,12 @@ class Star:
         warehouse = Warehouse(spark, str(location))
         return cls(warehouse if warehouse.latest()[0] else Sources.open(spark, location))
 
+    def having(self, table: Table, rows: DataFrame) -> Star:
+        """This star with other rows in one table's place."""
+        star = copy(self)
+        star._given = {**self._given, table: rows}
+        return star
+
     def read(self, table: Table, *columns: str) -> DataFrame:
         """The named columns of a table, or all its declared ones. The fact also has ``TransactionMonth``."""
         columns = list(columns) or table.columns
@@ -84,7 +96,7 @@ class Star:
             rows = self._given[table]
         elif self._version:
             rows = self._version.read(table)
-            rows = rows.where(~F.col("IsDeleted")) if "IsDeleted" in rows.columns else rows
+            rows = without_deleted(rows)
         else:
             rows = self._from_extract(table, columns)
         if table is FACT and "TransactionMonth" not in rows.columns:
@@ -103,14 +115,23 @@ class Star:
     def transactions(self, *columns: str) -> DataFrame:
         return self.read(FACT, *(columns or (*FACT.columns, "TransactionMonth")))
 
+    def transactions_between(self, first_day: date | str | None, last_day: date | str | None) -> DataFrame:
+        """The fact's rows from one day through another; none if either is null.
+
+        A warehouse then opens only the folders of those months.
+        """
+        first, last = (F.lit(as_date(day)).cast("date") for day in (first_day, last_day))
+        rows = self.transactions().where(day_of("TransactionDate").between(first, last))
+        return rows.where(F.col("TransactionMonth").between(month_of(first), last)) if self._version else rows
+
     def _from_extract(self, table: Table, columns: list[str]) -> DataFrame:
         if table is not DIM_CUSTOMER:
             name = {DIM_BRANCH: "src_branch", DIM_ACCOUNT: "src_account", FACT: "posted_transaction"}[table]
-            return to_warehouse(self._origin.read(name), table.columns)
-        customers = self._origin.read("src_customer")
+            return to_warehouse(self.sources.read(name), table.columns)
+        customers = self.sources.read("src_customer")
         # Spark can't tell that an unused lookup is harmless, so it is left out here.
         needs_place = any(name in columns for name in _PLACE)
-        return to_warehouse(with_place(customers, self._origin) if needs_place else customers, columns)
+        return to_warehouse(with_place(customers, self.sources) if needs_place else customers, columns)
 
 
 # What a report accepts as the place of its data.

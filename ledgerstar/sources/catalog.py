@@ -66,6 +66,16 @@ class Sources:
         locations = {name: Location(**values) for name, values in described.get("inputs", {}).items()}
         return cls(spark, described.get("folder"), locations)
 
+    @classmethod
+    def open_landing(cls, spark: SparkSession, source: Sources | str) -> Sources:
+        """Like ``open``, but a folder without a ``csv_landing`` extract is taken to hold the CSV files themselves."""
+        sources = cls.open(spark, source)
+        if isinstance(source, Sources) or str(source).endswith(".json"):
+            return sources
+        if Folder(spark, str(source)).exists("csv_landing.parquet"):
+            return sources
+        return cls(spark, locations={"csv_landing": Location("csv_files", str(source))})
+
     def location(self, name: str) -> Location:
         if name in self._locations:
             return self._locations[name]
@@ -95,11 +105,18 @@ class Sources:
         return _conform(rows, name)
 
     def stream(self, name: str) -> DataFrame:
-        """An input as a stream of the files that appear at its location, or of a catalog table."""
+        """An input as a stream of the files that appear at its location, or of a catalog table.
+
+        A folder of CSV files gives its lines as scanned; each batch of them still needs ``number_lines``.
+        """
         location = self.location(name)
         reader = self.spark.readStream.options(**location.options)
         if location.format == "table":
             return _conform(reader.table(location.path), name)
+        if location.format == "csv_files" and name == "csv_landing":
+            return csv_files.scan_lines(reader, location.path)
+        if location.format in ("jdbc", "csv_files", "workbooks", "staged"):
+            raise ValueError(f"{name} can't be streamed from format {location.format}")
         path = location.path
         if Folder(self.spark, path).is_file():
             # File streams take folders and patterns only.

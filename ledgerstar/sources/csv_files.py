@@ -10,7 +10,7 @@ from ledgerstar.functions import csv_lines
 from ledgerstar.functions.money import or_zero
 from ledgerstar.functions.text import without_null_words
 from ledgerstar.model import Table
-from ledgerstar.operators.joins import lookup, measured
+from ledgerstar.operators.joins import lookup, settled
 from ledgerstar.session import materialize
 from ledgerstar.sources.deliveries import file_identity
 from ledgerstar.sources.schemas import FEED_COLUMNS
@@ -51,7 +51,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
             (or_zero(F.sum("lines").over(earlier)) + 1 - F.col("first_place")).alias("offset"),
         )
     )
-    numbered = lookup(placed, measured(offsets), ["file_name", "split_start"])
+    numbered = lookup(placed, settled(offsets), ["file_name", "split_start"])
     return numbered.select(
         "file_name", (F.col("place") + F.col("offset")).alias("line_no"), "line_text", "received_at"
     )
@@ -71,7 +71,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     text = csv_lines.without_carriage_return(F.col("line_text"))
     data = lines.where((F.col("line_no") > 1) & ~F.col("line_text").isin("", "\r"))
-    split = lookup(data, measured(_headers(lines)), "file_name").withColumn(
+    split = lookup(data, settled(_headers(lines)), "file_name").withColumn(
         "fields", csv_lines.split_fields(text)
     )
     quoted = split.withColumns({name: F.get("fields", F.col(f"{name}_at")) for name in FEED_COLUMNS})

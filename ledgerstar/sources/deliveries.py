@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerstar.operators.joins import lookup, measured
+from ledgerstar.operators.joins import lookup, settled
 
 _ROW_BITS = 40
 
@@ -25,4 +25,4 @@ def with_row_no(rows: DataFrame, place_in_file: str) -> DataFrame:
     by_name = Window.partitionBy(F.col("file_name").isNull()).orderBy("file_name")
     files = rows.select("file_name").distinct().withColumn("file_no", F.row_number().over(by_name))
     row_no = F.shiftleft(F.col("file_no").cast("bigint"), _ROW_BITS) + F.col(place_in_file)
-    return lookup(rows, measured(files), "file_name").withColumn("row_no", row_no).drop("file_no")
+    return lookup(rows, settled(files), "file_name").withColumn("row_no", row_no).drop("file_no")

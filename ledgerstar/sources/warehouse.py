@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,7 @@ from ledgerstar.sources.folders import Folder
 
 COMMITS = "_commits"
 MAX_PATCHES = 8
-_REMOVED = "_removed"
+REMOVED = "_removed"
 _commit_lock = threading.Lock()
 
 
@@ -42,6 +42,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path or scratch_folder(spark, "warehouse"))
+        self._last_seen = 0
 
     @classmethod
     def open(cls, spark: SparkSession, warehouse: Warehouse | str | None) -> Warehouse:
@@ -56,8 +57,7 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the whole table and return them as published."""
         with self.change() as change:
-            change.replace(table, rows)
-        return change.read(table)
+            return change.replace(table, rows)
 
     def begin(self) -> Change:
         """Start from the current version. Nothing written shows until the change is committed."""
@@ -72,10 +72,11 @@ class Warehouse:
 
     def latest(self) -> tuple[int, dict]:
         """The number and content of the newest commit; 0 and nothing for an empty warehouse."""
-        names = self.folder.names(COMMITS)
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), json.loads(self.folder.read_text(f"{COMMITS}/{names[-1]}"))
+        number = self._last_seen or max((int(name.split(".")[0]) for name in self.folder.names(COMMITS)), default=0)
+        while self.folder.exists(_commit_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number, json.loads(self.folder.read_text(_commit_file(number))) if number else {}
 
     def folders(self, table: Table) -> list[str]:
         """The Parquet folders of a table without patches, for tools that read files directly."""
@@ -130,30 +131,33 @@ class Change:
             return rows
         patched = self._patched_rows(table, version)
         untouched = join_null_safe(rows, patched.select(*table.key), table.key, "anti")
-        return untouched.unionByName(patched.where(~F.col(_REMOVED)).drop(_REMOVED))
+        return untouched.unionByName(patched.where(~F.col(REMOVED)).drop(REMOVED))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._put(table, rows, kept=[])
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written."""
+        return self._put(table, rows, kept=[])
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows with new keys to a table, and return just these rows as written."""
+        return self._put(table, rows, kept=self._parts(table))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table that is never upserted."""
-        self._put(table, rows, kept=self._parts(table))
+    def replace_months(self, table: Table, rows: DataFrame, months: Iterable[date | str]) -> DataFrame:
+        """Make ``rows`` the content of ``months``, given by their first days, and return them as written."""
+        replaced = tuple(f"={month}" for month in months)
+        return self._put(table, rows, kept=[part for part in self._parts(table) if not part.endswith(replaced)])
 
-    def replace_months(self, table: Table, rows: DataFrame, months: Iterable[date]) -> None:
-        """Make ``rows``, which lie in ``months``, the content of those months. Other months stay."""
-        replaced = tuple(f"={month.isoformat()}" for month in months)
-        self._put(table, rows, kept=[part for part in self._parts(table) if not part.endswith(replaced)])
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Put each of ``rows``, one per key, in place of its key's row.
 
-    def upsert(self, table: Table, rows: DataFrame, removed: Column | None = None) -> None:
-        """Put each of ``rows``, one per key, in place of its key's row, or remove that where ``removed``."""
-        rows = rows.withColumn(_REMOVED, F.lit(False) if removed is None else removed)
+        A row that is true in an optional ``REMOVED`` column takes its key's row out instead.
+        """
+        rows = rows.withColumn(REMOVED, F.col(REMOVED).eqNullSafe(True) if REMOVED in rows.columns else F.lit(False))
         version = self.entry(table.name)
         if version is None:
-            self.replace(table, rows.where(~F.col(_REMOVED)).drop(_REMOVED))
+            self.replace(table, rows.where(~F.col(REMOVED)).drop(REMOVED))
             return
         rows = _with_month(table, rows)
-        schema = _widened(version, rows.drop(_REMOVED))
+        schema = _widened(version, rows.drop(REMOVED))
         patches = [*version["patches"], self._write(table, rows)]
         self._staged[table.name] = {**version, "schema": schema, "patches": patches}
         if len(patches) > MAX_PATCHES:
@@ -170,18 +174,20 @@ class Change:
                 if overtaken := [name for name in self._staged if entries.get(name) != self._base.get(name)]:
                     raise ConcurrentChange(f"changed by another job: {', '.join(overtaken)}")
                 entries.update(self._staged)
-                if self.warehouse.folder.create_text(f"{COMMITS}/{number + 1:012d}.json", json.dumps(entries)):
+                if self.warehouse.folder.create_text(_commit_file(number + 1), json.dumps(entries)):
                     self._base, self._staged = entries, {}
                 elif self.warehouse.latest()[0] == number:
                     raise OSError(f"can't write a commit to {self.warehouse.folder.uri}")
 
     def _parts(self, table: Table) -> list[str]:
-        version = self.entry(table.name) or {"parts": [], "patches": []}
-        if version["patches"]:
-            raise ValueError(f"{table.name} has patches: compact it first")
-        return version["parts"]
+        """The table's parts, once any patches have been worked into them."""
+        if not self.has(table):
+            return []
+        if self.entry(table.name)["patches"]:
+            self.compact(table)
+        return self.entry(table.name)["parts"]
 
-    def _put(self, table: Table, rows: DataFrame, kept: list[str]) -> None:
+    def _put(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
         rows = _with_month(table, rows)
         if table.monthly:
             write = self._write(table, rows, table.monthly[0])
@@ -189,6 +195,7 @@ class Change:
         else:
             parts = [self._write(table, rows)]
         self._staged[table.name] = {"schema": rows.schema.jsonValue(), "parts": kept + parts, "patches": []}
+        return self._scan(table, rows.schema, parts)
 
     def _write(self, table: Table, rows: DataFrame, *partition_by: str) -> str:
         write = f"write={uuid.uuid4().hex}"
@@ -204,7 +211,7 @@ class Change:
 
     def _patched_rows(self, table: Table, version: dict) -> DataFrame:
         """The newest patch row of every patched key."""
-        schema = StructType.fromJson(version["schema"]).add(_REMOVED, "boolean")
+        schema = StructType.fromJson(version["schema"]).add(REMOVED, "boolean")
         patches = [self._scan(table, schema, [folder]) for folder in version["patches"]]
         if len(patches) == 1:
             return patches[0]
@@ -225,6 +232,10 @@ class Change:
             self._staged[table.name] = {**version, "patches": [merged]}
 
 
+def _commit_file(number: int) -> str:
+    return f"{COMMITS}/{number:012d}.json"
+
+
 def _with_month(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn(table.monthly[0], month_of(table.monthly[1])) if table.monthly else rows
 
