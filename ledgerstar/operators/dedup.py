@@ -12,24 +12,26 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggr
     """Per key, the whole row that comes first in ``order``, with any further ``aggregates`` of the key.
 
     This is an aggregation, not a window: every task reduces its own copies of a key before the shuffle,
-    so no task sees them all, and it works on streams as it does on tables.
+    so no task sees them all. Nulls come first, and the other columns break ties, so a retried task picks
+    the same row again.
     """
-    return _keep(F.min_by, rows, key, order, aggregates)
+    return _keep(F.min, rows, key, order, aggregates)
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """Like ``keep_first``, for the row that comes last."""
-    return _keep(F.max_by, rows, key, order, aggregates)
+    return _keep(F.max, rows, key, order, aggregates)
 
 
 def _keep(
-    pick: Callable[[Column, Column], Column],
+    pick: Callable[[Column], Column],
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
     aggregates: dict[str, Column],
 ) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in key))
+    values = [name for name in rows.columns if name not in key]
+    ranked_row = F.struct(*order, *(name for name in values if name not in order))
     extras = [column.alias(name) for name, column in aggregates.items()]
-    picked = rows.groupBy(*key).agg(pick(values, F.struct(*order)).alias("_row"), *extras)
-    return picked.select(*key, "_row.*", *aggregates)
+    picked = rows.groupBy(*key).agg(pick(ranked_row).alias("_row"), *extras)
+    return picked.select(*key, *(f"_row.{name}" for name in values), *aggregates)
