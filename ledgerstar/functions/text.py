@@ -31,6 +31,9 @@ def contains_piece(upper_name: Column | str, piece: str | None) -> Column:
 
 
 def equals(text: Column | str, word: str, ignore_case: bool = False) -> Column:
-    """Whether a text is ``word``; false for null. ``ignore_case`` compares as many databases do."""
+    """Whether a text is ``word``; false for null.
+
+    ``ignore_case`` compares as many databases do by default: regardless of case and of trailing blanks.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    return (F.collate(text, "UTF8_LCASE") if ignore_case else text).eqNullSafe(word)
+    return (F.collate(text, "UTF8_LCASE_RTRIM") if ignore_case else text).eqNullSafe(word)

@@ -39,6 +39,10 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return [self.monthly[0]] if self.monthly else []
+
     @property
     def attributes(self) -> list[str]:
         """The declared columns outside the key."""

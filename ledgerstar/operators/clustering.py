@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The grid has cells of a quarter of a standard deviation, and its outermost cells take all beyond.
+# The grid has cells of a quarter of a standard deviation, and its outermost cells take all beyond. With
+# 49 cells per feature it suits a handful of features.
 GRID_STEP, GRID_REACH = 0.25, 24
 SEEDINGS = 8
 UNSETTLED_SHARE = 0.005
@@ -62,7 +63,9 @@ def _standardised(points: DataFrame, features: Sequence[str]) -> list[Column]:
     """The features with mean 0 and variance 1. A constant one becomes 0."""
     moments = points.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in features)).first()
     moments = np.round(np.array(moments, dtype=float), _DECIMALS).tolist()
-    return [(F.col(name) - mean) * (1 / spread if spread > 0 else 0.0) for name, (mean, spread) in zip(features, moments)]
+    return [
+        (F.col(name) - mean) * (1 / spread if spread > 0 else 0.0) for name, (mean, spread) in zip(features, moments)
+    ]
 
 
 def _nearest(scaled: Sequence[Column], centres: np.ndarray) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.operators.joins import lookup
-from ledgerstar.session import local_frame, materialize, shipped
+from ledgerstar.scratch import materialize
+from ledgerstar.session import local_frame, shipped
 
 # Moving a node changes modularity by at most four times its share of all strength. For a node outside
 # the strongest 4,000 that is 0.001 or less, so such nodes can be bundled beforehand.
@@ -31,7 +32,8 @@ def co_occurrence(members: DataFrame) -> DataFrame:
     Tasks multiply blocks of the list-by-node incidence matrix with themselves, so no pair of any one list
     ever becomes a row.
     """
-    blocks = members.where(F.size("nodes") > 1).select("nodes").mapInArrow(shipped(_gram_blocks), "a long, b long, weight long")
+    lists = members.where(F.size("nodes") > 1).select("nodes")
+    blocks = lists.mapInArrow(shipped(_gram_blocks), "a long, b long, weight long")
     return blocks.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
 
 
@@ -64,7 +66,7 @@ def _bundles(edges: DataFrame, strengths: DataFrame) -> DataFrame:
         .agg(F.max_by("b", F.struct("weight", "b")).alias("anchor"))
     )
     kind = F.when(F.isnull("anchor"), F.pmod(F.xxhash64("node"), SPARE_BUNDLES)).otherwise(-1)
-    outer = strengths.join(core, "node", "anti").join(anchors, "node", "left").select("node", "anchor", kind.alias("kind"))
+    outer = strengths.join(core, "node", "anti").join(anchors, "node", "left").withColumn("kind", kind)
     names = outer.groupBy("anchor", "kind").agg(F.min("node").alias("bundle"))
     bundled = lookup(outer, names, ["anchor", "kind"], null_safe=True).select("node", "bundle")
     return bundled.unionByName(core.withColumn("bundle", F.col("node")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.operators.joins import lookup
-from ledgerstar.session import materialize
+from ledgerstar.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         renamed = edges
         # Renaming one end and turning the edge around, done twice, renames both.
         for _ in range(2):
-            renamed = lookup(renamed, names, "a", sample_from=edges).select(F.col("b").alias("a"), F.col("name").alias("b"))
+            renamed = lookup(renamed, names, "a", sample_from=edges).select("b", "name").toDF("a", "b")
         edges = materialize(renamed.where(F.col("a") != F.col("b")).distinct(), "edges")
 
     # From the smallest graph back to the first, so that each join is no larger than its own pass.

@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.operators.joins import lookup
-from ledgerstar.session import materialize
+from ledgerstar.scratch import materialize
+from ledgerstar.session import shuffle_partitions
 
 MAX_DISTANCE = 2
 FIRST_SEGMENTS = 3
-CROWDED = 200
+CROWDED = 100
 
 
 def close_pairs(texts: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -71,6 +72,7 @@ def _signatures(texts: DataFrame, block: Sequence[str], segments: int) -> DataFr
             *block,
             "text",
             "length",
+            (longer > 0).alias("is_longer"),
             ((longer == 0) & (shift == 0)).alias("is_own"),
             F.xxhash64(*block, length, first, second, start, middle, end).alias("signature"),
         )
@@ -78,15 +80,22 @@ def _signatures(texts: DataFrame, block: Sequence[str], segments: int) -> DataFr
 
 
 def _matches(signed: DataFrame, block: Sequence[str]) -> DataFrame:
-    keys = ["signature", *block]
-    owners = signed.where("is_own").select(*keys, F.col("text").alias("owner"))
+    """Measure the texts that share a signature, each pair from the side of its shorter or lesser text.
+
+    Signatures outnumber texts many times over, which Spark's size estimate doesn't see. The join is therefore
+    told to use all tasks and not to broadcast.
+    """
+    keys, text, owner = ["signature", *block], F.col("text"), F.col("owner")
+    signed = signed.repartition(shuffle_partitions(signed.sparkSession), *keys)
+    owners = signed.where("is_own").select(*keys, text.alias("owner"))
+    distance = F.when(F.col("is_longer") | (owner < text), F.levenshtein(text, owner, MAX_DISTANCE))
     return (
-        signed.join(owners, keys)
+        signed.join(owners.hint("merge"), keys)
         .select(
             *block,
-            F.least("text", "owner").alias("text_a"),
-            F.greatest("text", "owner").alias("text_b"),
-            F.levenshtein("text", "owner", MAX_DISTANCE).alias("distance"),
+            F.least(text, owner).alias("text_a"),
+            F.greatest(text, owner).alias("text_b"),
+            distance.alias("distance"),
         )
-        .where((F.col("text_a") != F.col("text_b")) & (F.col("distance") > 0))
+        .where(F.col("distance") > 0)
     )

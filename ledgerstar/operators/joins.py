@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
@@ -10,7 +11,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerstar.session import freeze, materialize, shuffle_partitions
+from ledgerstar.scratch import materialize
+from ledgerstar.session import local_frame, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1_000
@@ -67,9 +69,10 @@ def lookup(
     if is_small(table):
         return join(rows, F.broadcast(table), keys, how)
     hot = _hot_keys(rows if sample_from is None else sample_from, keys)
-    if hot.isEmpty():
+    if not hot:
         return join(rows, table, keys, how)
-    spread, copied = _salted(rows, table, keys, hot, "_salt")
+    # Each row gives one row of output, so it is enough to keep apart the rows of different input tasks.
+    spread, copied = _salted(rows, table, keys, hot, "_salt", dealt_by=F.spark_partition_id())
     return join(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -77,15 +80,19 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     """An inner join in which either side, or both, may hold a hot key.
 
     Such a key's matches form a grid. Its rows and its columns are both spread, so that each task gets
-    one tile. Both sides are sampled and should be cheap to read.
+    one tile. Spark sizes tasks by their input, which says little about a grid, so their number is set here.
+    Both sides are sampled and should be cheap to read.
     """
-    salts = []
-    if not (is_small(left) and is_small(right)):
-        hot_left, hot_right = _hot_keys(left, on), _hot_keys(right, on)
-        left, right = _salted(left, right, on, hot_left, "_left_salt")
-        right, left = _salted(right, left, on, hot_right, "_right_salt")
-        salts = ["_left_salt", "_right_salt"]
-    return left.join(right, [*on, *salts]).drop(*salts)
+    tasks, by_left, by_right = shuffle_partitions(left.sparkSession), F.hash(*left.columns), F.hash(*right.columns)
+    if is_small(left) and is_small(right):
+        return left.repartition(tasks, by_left).join(F.broadcast(right), list(on))
+    hot_left, hot_right = _hot_keys(left, on), _hot_keys(right, on)
+    if not hot_left and not hot_right:
+        return left.join(right, list(on))
+    left, right = _salted(left, right, on, hot_left, "_left_salt", dealt_by=by_left)
+    right, left = _salted(right, left, on, hot_right, "_right_salt", dealt_by=by_right)
+    tile = [*on, "_left_salt", "_right_salt"]
+    return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile).drop("_left_salt", "_right_salt")
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
@@ -99,42 +106,46 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
     return rows
 
 
-def within_span(rows: DataFrame, wanted: DataFrame, column: str, margin: timedelta | None = None) -> DataFrame:
-    """Keep the rows whose ``column`` lies between its extremes in ``wanted``, give or take ``margin``.
+def in_span(wanted: DataFrame, column: str, margin: timedelta | None = None) -> Column:
+    """Whether a row's ``column`` lies between its extremes in ``wanted``, give or take ``margin``.
 
-    Ids and times mostly ascend through a table's files, so this lets Parquet skip nearly all of a long
-    history when it is compared with recent rows.
+    Ids and times mostly ascend through a table's files, so this filter drops nearly all of a long history
+    at the scan when that is compared with recent rows.
     """
     low, high = F.min(column), F.max(column)
     if margin:
         low, high = low - F.lit(margin), high + F.lit(margin)
     # The bounds travel as text, which no time zone can shift.
-    bounds = wanted.agg(low.cast("string"), high.cast("string")).first()
-    return rows.where(F.col(column).between(*(F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds)))
+    (bounds,) = wanted.agg(low.cast("string"), high.cast("string")).collect()
+    if None in tuple(bounds):
+        return F.lit(False)
+    return F.col(column).between(*(F.lit(bound).cast(wanted.schema[column].dataType) for bound in bounds))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """At most ``MAX_HOT_KEYS`` key hashes, each with the number of tasks that its rows should fill."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(HOT_KEY_SAMPLE, seed=1)
-    # The grand total is the row without a hash, and has the greatest count.
-    busiest = sample.rollup("_key_hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
-    share = F.col("count") / F.max("count").over(Window.partitionBy(F.col("count") > 0))
-    ways = busiest.select("_key_hash", F.ceil(share * tasks * 4).cast("int").alias("_ways"))
-    return freeze(ways.where(F.isnotnull("_key_hash") & (F.col("_ways") > 1)))
+    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=1)
+    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
+    # The grand total is the row without a hash. No key is to fill more than a quarter of an average task.
+    fair_share = counts.pop(None, 0) / (4 * shuffle_partitions(rows.sparkSession))
+    return {key_hash: math.ceil(count / fair_share) for key_hash, count in counts.items() if count > max(fair_share, 1)}
 
 
 def _salted(
-    spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str
+    spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: str, dealt_by: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """Give a hot key's rows one salt each on the first side, and every salt on the second."""
+    """Give a hot key's rows one salt each on the first side, and every salt on the second.
+
+    ``dealt_by`` must not be random, so that a retried task deals its rows the same way again.
+    """
+    hot_keys = F.broadcast(local_frame(spread.sparkSession, list(hot.items()), "_key_hash bigint, _ways int"))
     ways = F.coalesce("_ways", F.lit(1))
 
     def with_salt(side: DataFrame, value: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        marked = side.join(hot_keys, F.xxhash64(*keys) == F.col("_key_hash"), "left")
         return marked.select(*side.columns, value.alias(salt))
 
     return (
-        with_salt(spread, F.pmod(F.spark_partition_id(), ways)),
+        with_salt(spread, F.pmod(dealt_by, ways)),
         with_salt(copied, F.explode(F.sequence(F.lit(0), ways - 1))),
     )

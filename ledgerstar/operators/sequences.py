@@ -18,7 +18,10 @@ from ledgerstar.operators.joins import is_small, join_null_safe
 from ledgerstar.session import freeze, shuffle_partitions
 
 SLICES_PER_TASK = 8
-_SLICE_COLUMNS = ("_is_cut", "_slice")
+
+# The number of a row's hot key, null for any other key, and of its slice within that key. Filters must only
+# use the first: Spark would push one on the second down by copying the whole search for the slice into it.
+_SLICE = ["_hot_key", "_slice"]
 
 
 @dataclass(frozen=True)
@@ -90,53 +93,66 @@ class Sequence:
     order: tuple[str, ...]
 
     def slice(self, rows: DataFrame) -> DataFrame:
-        """Mark each row with its slice. ``rows`` are read several times and should be cheap to read.
+        """Number the slices of hot keys' rows. ``rows`` are read several times and should be cheap to read.
 
         The cuts are a random sample of the rows, so they fall wherever rows are dense, be that one
-        account, one day or one instant. They only affect the balance, never the result. Rows stay
-        unmarked if they are few or no key stands out.
+        account, one day or one instant. They only affect the balance, never the result. A table that is
+        small enough to broadcast is left whole, as is one in which no key stands out.
         """
         if is_small(rows):
             return rows
-        key_hash, position = F.xxhash64(F.lit(0), *self.key), F.struct(*self.order)
-        wanted = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        cuts = freeze(
-            rows.select(key_hash.alias("_key_hash"), position.alias("_cut"))
-            .sample(wanted / max(rows.count(), wanted), seed=1)
-            .limit(2 * wanted)
-            .groupBy("_key_hash")
-            .agg(F.array_sort(F.collect_set("_cut")).alias("_cuts"))
-            .where(F.size("_cuts") > 1)
-        )
+        most_cuts = 2 * SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        cuts = self._cuts(rows, most_cuts)
         if cuts.isEmpty():
             return rows
-        marked = rows.join(F.broadcast(cuts), key_hash == F.col("_key_hash"), "left").withColumns(
-            {"_is_cut": F.col("_key_hash").isNotNull(), "_slice": F.lit(0)}
-        )
+        if self.key:
+            marked = join_null_safe(rows, F.broadcast(cuts), self.key, "left")
+        else:
+            marked = rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
         # A binary search for the number of cuts at or before the row, one projection per step.
-        for bit in reversed(range((2 * wanted).bit_length())):
+        marked = marked.withColumn("_slice", F.lit(0))
+        for bit in reversed(range(most_cuts.bit_length())):
             further = F.col("_slice") + (1 << bit)
-            reached = F.get("_cuts", further - 1) <= position
+            reached = F.get("_cuts", further - 1) <= F.struct(*self.order)
             marked = marked.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-        return marked.drop("_key_hash", "_cuts")
+        return marked.drop("_cuts")
 
     def measure(self, sliced: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure to rows that have been through ``slice``."""
+        """Add one column per measure, taken over the whole key, to rows that have been through ``slice``."""
         if "_slice" not in sliced.columns:
-            whole_key = Window.partitionBy(*self.key).orderBy(*self.order)
-            return sliced.withColumns({name: m.finish(F.lit(None), whole_key) for name, m in measures.items()})
-
-        place = [*self.key, *_SLICE_COLUMNS]
-        slices = Window.partitionBy(*self.key, "_is_cut").orderBy("_slice")
-        rows = Window.partitionBy(*place).orderBy(*self.order)
+            return self.measure_slices(sliced, **measures)
         carried = {f"_carried_{name}": measure for name, measure in measures.items()}
-
-        # One row per slice of a cut key: no more than twice the number of cuts.
+        slices, rows = Window.partitionBy("_hot_key").orderBy("_slice"), self._slice_window(sliced)
+        # One row per slice, so its size follows from the number of tasks and not from the data.
         carries = (
-            sliced.where("_is_cut")
-            .groupBy(*place)
+            sliced.where(F.isnotnull("_hot_key"))
+            .groupBy(*self.slice_key(sliced))
             .agg(*(m.summarize(F.struct(*self.order)).alias(name) for name, m in carried.items()))
-            .select(*place, *(m.carry(F.col(name), slices).alias(name) for name, m in carried.items()))
+            .select(*_SLICE, *(m.carry(F.col(name), slices).alias(name) for name, m in carried.items()))
         )
         finished = {name: m.finish(F.col(f"_carried_{name}"), rows) for name, m in measures.items()}
-        return join_null_safe(sliced, F.broadcast(carries), place, "left").withColumns(finished).drop(*carried)
+        return sliced.join(F.broadcast(carries), _SLICE, "left").withColumns(finished).drop(*carried)
+
+    def measure_slices(self, sliced: DataFrame, **measures: Measure) -> DataFrame:
+        """Like ``measure``, but as if each slice were a key of its own. After ``measure``, this is no extra pass."""
+        rows = self._slice_window(sliced)
+        return sliced.withColumns({name: m.finish(F.lit(None), rows) for name, m in measures.items()})
+
+    def slice_key(self, sliced: DataFrame) -> list[str]:
+        """The columns that name a slice. Grouping by them and more after ``measure`` needs no shuffle."""
+        return [*self.key, *_SLICE] if "_slice" in sliced.columns else list(self.key)
+
+    def _slice_window(self, sliced: DataFrame) -> WindowSpec:
+        return Window.partitionBy(*self.slice_key(sliced)).orderBy(*self.order)
+
+    def _cuts(self, rows: DataFrame, most_cuts: int) -> DataFrame:
+        """Per key that was sampled more than once, its sorted ``_cuts`` and its number as a ``_hot_key``."""
+        return freeze(
+            rows.select(*self.key, F.struct(*self.order).alias("_cut"))
+            .sample(most_cuts / 2 / max(rows.count(), most_cuts), seed=1)
+            .limit(most_cuts)
+            .groupBy(*self.key)
+            .agg(F.array_sort(F.collect_set("_cut")).alias("_cuts"))
+            .where(F.size("_cuts") > 1)
+            .withColumn("_hot_key", F.monotonically_increasing_id())
+        )

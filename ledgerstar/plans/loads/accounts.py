@@ -97,9 +97,10 @@ def transaction_status_as_of(spark: SparkSession, source: Sources | str) -> Data
     )
 
 
-def accounts_after(accounts: DataFrame, log: DataFrame) -> DataFrame:
-    """The accounts that exist once ``log`` has been applied to ``accounts``."""
-    return without_deleted(_latest(_unchanged(accounts).unionByName(_changed(log))))
+def account_ids_after(accounts: DataFrame, log: DataFrame) -> DataFrame:
+    """The ``AccountID`` of every account that exists once ``log`` has been applied to ``accounts``."""
+    rows = _unchanged(accounts).unionByName(_changed(log)).select("AccountID", "IsDeleted", *_CHANGE_ORDER)
+    return without_deleted(_latest(rows)).select("AccountID")
 
 
 def apply_changes(change: Change, sources: Sources, log: DataFrame) -> None:

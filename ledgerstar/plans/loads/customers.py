@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.model import DIM_CUSTOMER
 from ledgerstar.plans.star import to_warehouse, with_place
-from ledgerstar.session import materialize
+from ledgerstar.scratch import materialize
 from ledgerstar.sources.catalog import Sources
 from ledgerstar.sources.warehouse import REMOVED, Warehouse
 
@@ -56,5 +56,6 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
 def _pending(differences: DataFrame, stored: DataFrame) -> DataFrame:
     """The differences that the stored table doesn't show yet."""
     wanted = F.when(F.col("MergeAction") != DELETE, F.struct(*DIM_CUSTOMER.attributes))
-    pending = differences.join(_packed(stored, "stored"), "CustomerID", "left").where(~F.col("stored").eqNullSafe(wanted))
+    compared = differences.join(_packed(stored, "stored"), "CustomerID", "left")
+    pending = compared.where(~F.col("stored").eqNullSafe(wanted))
     return materialize(pending.select(*DIM_CUSTOMER.columns, wanted.isNull().alias(REMOVED)), "pending")

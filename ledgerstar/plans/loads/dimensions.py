@@ -21,6 +21,10 @@ log = logging.getLogger(__name__)
 LOADED, REFUSED, SKIPPED = "loaded", "refused", "skipped"
 
 
+class BrokenKey(ValueError):
+    """A dimension's source has null or repeated keys, which no single row's ``Fits`` could show."""
+
+
 @dataclass(frozen=True)
 class Audit:
     """What a dimension's rows look like against its key and its limits."""
@@ -112,6 +116,8 @@ def dim_customer_load(
 
 
 def _load_one(table: Table, sources: Sources, warehouse: Warehouse) -> DataFrame:
-    status, _ = refresh_dimensions(sources, warehouse, [table])[table]
+    status, found = refresh_dimensions(sources, warehouse, [table])[table]
+    if found.bad_keys:
+        raise BrokenKey(f"{table.name} was not replaced: {found.bad_keys} of its keys are null or repeated")
     rows = warehouse.read(table) if status == LOADED else Star(sources).read(table)
     return rows.withColumn("Fits", table.fits())

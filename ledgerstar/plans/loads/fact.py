@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.money import as_total, or_zero, to_amount
 from ledgerstar.model import DIM_ACCOUNT, DIM_BRANCH, FACT, Table
 from ledgerstar.plans.loads.feeds import DELIVERED, judged_transactions, raw_feeds
+from ledgerstar.plans.loads.totals import DAILY_TOTALS, totals_by_day
 from ledgerstar.plans.star import Star, to_warehouse
-from ledgerstar.session import cached, concurrently
+from ledgerstar.session import concurrently
 from ledgerstar.sources.catalog import Sources
+from ledgerstar.sources.table_files import Written
 from ledgerstar.sources.warehouse import REMOVED, Change, Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,6 +22,9 @@ log = logging.getLogger(__name__)
 REJECTS = Table("RejectedTransaction", key=("transaction_id", "unkeyed_row"))
 REJECT_COLUMNS = (*DELIVERED, "unkeyed_row", "reason")
 
+# What can become of a feed row, besides being rejected for a reason.
+LOADED, DUPLICATE = "LOADED", "DUPLICATE"
+
 
 def accepted(judged: DataFrame, *others: str) -> DataFrame:
     """The judged rows that break no rule, in the fact's columns."""
@@ -31,14 +36,23 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
 
 
-def update_rejects(change: Change, judged: DataFrame) -> None:
-    """Bring the reject table in line with newly judged rows: add the refused ones, release the accepted."""
+def write_judged(warehouse: Warehouse, judged: DataFrame, *others: str) -> tuple[Written, Written]:
+    """Write the accepted rows, with any ``others`` of their columns, and the rejected rows in one pass."""
+    rows = to_warehouse(judged, FACT.columns, *others, *REJECT_COLUMNS)
+    return warehouse.files.write_split(
+        rows, F.isnull("reason"), good=(FACT, [*FACT.columns, *others]), bad=(REJECTS, REJECT_COLUMNS)
+    )
+
+
+def update_rejects(change: Change, refused: Written, loaded: DataFrame) -> None:
+    """Put newly ``refused`` rows in the reject table, and take out the transactions that were ``loaded``."""
     if not change.has(REJECTS):
-        change.replace(REJECTS, rejected(judged))
+        change.replace(REJECTS, refused)
         return
-    held = change.read(REJECTS).select("transaction_id").where(F.isnotnull("transaction_id"))
-    released = judged.where(F.isnull("reason")).join(held, "transaction_id", "semi").select(*REJECT_COLUMNS)
-    change.upsert(REJECTS, rejected(judged).unionByName(released).withColumn(REMOVED, F.isnull("reason")))
+    held = change.read(REJECTS).select(*REJECTS.key).where(F.isnotnull("transaction_id"))
+    released = held.join(loaded.select(F.col("TransactionID").alias("transaction_id")), "transaction_id")
+    markers = released.withColumn(REMOVED, F.lit(True))
+    change.upsert(REJECTS, refused.rows.unionByName(markers, allowMissingColumns=True))
 
 
 def known_dimensions(sources: Sources, warehouse: Warehouse) -> Star:
@@ -50,12 +64,13 @@ def known_dimensions(sources: Sources, warehouse: Warehouse) -> Star:
 def load_fact(sources: Sources, warehouse: Warehouse) -> tuple[int, int]:
     """Replace the fact and reject tables in one commit, and return how many rows each has."""
     judged = judged_transactions(sources, known_dimensions(sources, warehouse))
-    with cached(judged) as judged, warehouse.change() as change:
-        loaded, failed = judged.agg(F.count_if(F.isnull("reason")), F.count("reason")).first()
-        concurrently(
-            sources.spark,
-            [lambda: change.replace(FACT, accepted(judged)), lambda: change.replace(REJECTS, rejected(judged))],
-        )
+    facts, rejects = write_judged(warehouse, judged)
+    loaded, failed = concurrently(sources.spark, [facts.rows.count, rejects.rows.count])
+    with warehouse.change() as change:
+        change.replace(FACT, facts)
+        change.replace(REJECTS, rejects)
+        if change.has(DAILY_TOTALS):
+            change.replace(DAILY_TOTALS, totals_by_day(facts.rows))
     log.info("%s: %d loaded, %d failed", FACT.name, loaded, failed)
     return loaded, failed
 
@@ -93,13 +108,13 @@ def fact_load_summary(spark: SparkSession, source: Sources | str) -> DataFrame:
         )
 
     judged = judged_transactions(sources, Star(sources))
-    first = tally(judged.withColumn("outcome", F.coalesce("reason", F.lit("LOADED"))), "feed", "outcome")
+    first = tally(judged.withColumn("outcome", F.coalesce("reason", F.lit(LOADED))), "feed", "outcome")
     delivered = tally(raw_feeds(sources.read).withColumn("amount", to_amount(F.col("raw_amount"))), "feed")
 
     def entry(outcome: Column, sign: int) -> Column:
         return F.struct(outcome.alias("outcome"), *((sign * F.col(c)).alias(c) for c in ("rows", "amounts", "sum")))
 
-    copy = F.lit("DUPLICATE")
+    copy = F.lit(DUPLICATE)
     entries = first.select("feed", F.inline(F.array(entry(F.col("outcome"), 1), entry(copy, -1))))
     return (
         entries.unionByName(delivered.withColumn("outcome", copy))

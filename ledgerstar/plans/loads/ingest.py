@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.model import Table
-from ledgerstar.session import cached, concurrently
-from ledgerstar.sources import csv_files, workbooks
 from ledgerstar.sources.catalog import Sources
+from ledgerstar.sources.csv_files import STAGED_CSV, parse_lines
 from ledgerstar.sources.schemas import FEED_COLUMNS
+from ledgerstar.sources.table_files import Written
 from ledgerstar.sources.warehouse import Warehouse
+from ledgerstar.sources.workbooks import STAGED_EXCEL, parse_workbooks, read_workbooks
 
 QUARANTINED_LINES = Table("QuarantinedCsv", key=("file_name", "line_no"))
 QUARANTINED_WORKBOOKS = Table("QuarantinedExcel", key=("file_name",))
 
 
-def stage_csv_lines(lines: DataFrame, write: Callable[[Table, DataFrame], DataFrame]) -> DataFrame:
-    """Write the good lines' values and the bad lines' texts, and return both as written."""
-    parsed = csv_files.parse_lines(lines)
-    good = parsed.where(F.isnull("problem")).drop("line_text", "problem")
-    bad = parsed.where(F.isnotnull("problem")).drop(*FEED_COLUMNS)
-    with cached(parsed):
-        staged, quarantined = concurrently(
-            lines.sparkSession, [lambda: write(csv_files.STAGED_CSV, good), lambda: write(QUARANTINED_LINES, bad)]
-        )
-    return staged.unionByName(quarantined, allowMissingColumns=True)
+def write_csv_lines(warehouse: Warehouse, lines: DataFrame) -> tuple[Written, Written]:
+    """Write the good lines' values and the bad lines' texts in one pass."""
+    origin = [name for name in lines.columns if name != "line_text"]
+    return warehouse.files.write_split(
+        parse_lines(lines),
+        F.isnull("problem"),
+        good=(STAGED_CSV, [*origin, *FEED_COLUMNS]),
+        bad=(QUARANTINED_LINES, [*origin, "line_text", "problem"]),
+    )
 
 
 def csv_feed_ingest(spark: SparkSession, source: Sources | str, warehouse: Warehouse | str | None = None) -> DataFrame:
@@ -36,22 +34,31 @@ def csv_feed_ingest(spark: SparkSession, source: Sources | str, warehouse: Wareh
     ``source`` is a folder of CSV files, or sources with a ``csv_landing``. Returns one row per data line,
     with its values or its ``problem``. A rerun replaces both tables.
     """
-    lines = Sources.open_landing(spark, source).read("csv_landing")
-    with Warehouse.open(spark, warehouse).change() as change:
-        rows = stage_csv_lines(lines, change.replace)
+    warehouse = Warehouse.open(spark, warehouse)
+    staged, quarantined = write_csv_lines(warehouse, Sources.open_landing(spark, source).read("csv_landing"))
+    with warehouse.change() as change:
+        change.replace(STAGED_CSV, staged)
+        change.replace(QUARANTINED_LINES, quarantined)
+    rows = staged.rows.unionByName(quarantined.rows, allowMissingColumns=True)
     return rows.select("file_name", "line_no", *FEED_COLUMNS, "problem")
 
 
-def excel_feed_ingest(spark: SparkSession, folder: str, warehouse: Warehouse | str | None = None) -> DataFrame:
-    """Read a folder of delivered workbooks by their header names, and return the rows as staged.
+def excel_feed_ingest(
+    spark: SparkSession, source: DataFrame | str, warehouse: Warehouse | str | None = None
+) -> DataFrame:
+    """Read delivered workbooks by their header names, and return the rows as staged.
 
-    A workbook that can't be opened is quarantined by name and doesn't stop the others. A rerun replaces
-    both tables.
+    ``source`` is a folder of workbooks, or some of them from ``read_workbooks``. A workbook that can't be
+    opened is quarantined by name and doesn't stop the others. A rerun replaces both tables.
     """
-    rows = workbooks.parse_workbooks(workbooks.read_files(spark, folder))
-    with cached(rows), Warehouse.open(spark, warehouse).change() as change:
-        staged = change.replace(workbooks.STAGED_EXCEL, rows.where(F.isnull("problem")).drop("problem"))
-        change.replace(
-            QUARANTINED_WORKBOOKS, rows.where(F.isnotnull("problem")).select("file_name", "received_at", "problem")
-        )
-    return staged.select("received_at", "sheet_row", *FEED_COLUMNS)
+    warehouse = Warehouse.open(spark, warehouse)
+    staged, quarantined = warehouse.files.write_split(
+        parse_workbooks(source if isinstance(source, DataFrame) else read_workbooks(spark, source)),
+        F.isnull("problem"),
+        good=(STAGED_EXCEL, ["file_name", "received_at", "sheet_row", *FEED_COLUMNS]),
+        bad=(QUARANTINED_WORKBOOKS, ["file_name", "received_at", "problem"]),
+    )
+    with warehouse.change() as change:
+        change.replace(STAGED_EXCEL, staged)
+        change.replace(QUARANTINED_WORKBOOKS, quarantined)
+    return staged.rows.select("received_at", "sheet_row", *FEED_COLUMNS)

@@ -1,28 +1,36 @@
 """Changing the standing fact table in place of rebuilding it.
 
-Only the months that gain, lose or change a row are rewritten. The fact, the reject table and the stored
-daily totals move together in one commit, so a stopped job has changed nothing and is simply run again.
+Incoming rows are written once, as new folders of the fact, and only the months that lose a row to them are
+rewritten. The fact, the reject table and the stored daily totals move together in one commit, so a stopped
+job has changed nothing and is simply run again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.dates import day_of, month_of
-from ledgerstar.functions.money import as_total, or_zero, total
-from ledgerstar.model import DIM_ACCOUNT, FACT, Table
-from ledgerstar.operators.joins import within_span
-from ledgerstar.plans.loads.accounts import accounts_after
-from ledgerstar.plans.loads.fact import REJECTS, accepted, known_dimensions, load_fact, update_rejects
-from ledgerstar.plans.loads.feeds import DELIVERED, convert, judge, judged_transactions
+from ledgerstar.model import DIM_ACCOUNT, FACT
+from ledgerstar.operators.joins import in_span
+from ledgerstar.plans.loads.accounts import account_ids_after
+from ledgerstar.plans.loads.fact import (
+    LOADED,
+    REJECTS,
+    accepted,
+    known_dimensions,
+    load_fact,
+    update_rejects,
+    write_judged,
+)
+from ledgerstar.plans.loads.feeds import convert, judge, judged_transactions
+from ledgerstar.plans.loads.totals import DAILY_TOTALS, in_months, months_in, restate_totals
 from ledgerstar.plans.star import Star, to_warehouse
-from ledgerstar.session import concurrently, materialize
+from ledgerstar.scratch import materialize
+from ledgerstar.session import concurrently
 from ledgerstar.sources.catalog import Sources
+from ledgerstar.sources.table_files import Written
 from ledgerstar.sources.warehouse import Change, Warehouse
 
-DAILY_TOTALS = Table("DailyTotals", key=("day",))
-
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
 
 
@@ -35,15 +43,15 @@ def fact_incremental_merge(
     one with its id whole. Rejected rows change nothing, and no row is ever deleted.
     """
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, warehouse)
-    judged = materialize(judged_transactions(sources, known_dimensions(sources, warehouse)), "judged")
+    incoming, refused = write_judged(warehouse, judged_transactions(sources, known_dimensions(sources, warehouse)))
     with warehouse.change() as change:
-        standing = _standing_fact(sources, change)
-        compared, _ = concurrently(
-            spark, [lambda: merge_into_fact(change, standing, accepted(judged)), lambda: update_rejects(change, judged)]
-        )
-    matched = compared.where(F.col("MergeAction") != INSERTED).select("TransactionID")
-    kept = standing.join(matched, "TransactionID", "anti").select(*FACT.columns, F.lit(KEPT).alias("MergeAction"))
-    return kept.unionByName(compared.drop("Replaced"))
+        kept, replaced = _merge_into_fact(change, _standing_fact(sources, change), incoming)
+        update_rejects(change, refused, incoming.rows)
+
+    values, before = F.struct(*FACT.attributes), F.col("before")
+    action = F.when(before.isNull(), INSERTED).when(before == values, UNCHANGED).otherwise(UPDATED)
+    compared = incoming.rows.join(replaced.select("TransactionID", values.alias("before")), "TransactionID", "left")
+    return kept.select(*FACT.columns, F.lit(KEPT).alias("MergeAction")).union(compared.select(*FACT.columns, action))
 
 
 def daily_totals_restatement(
@@ -52,116 +60,65 @@ def daily_totals_restatement(
     """Bring the stored daily totals to what they are with the feeds merged, and list the days that move.
 
     A corrected date moves both the day it leaves and the day it enters. The fact itself isn't written;
-    once the totals exist, every merge into the fact keeps them right.
+    once the totals exist, every batch load and merge of the fact keeps them right.
     """
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, warehouse)
     judged = judged_transactions(sources, known_dimensions(sources, warehouse))
-    incoming = materialize(accepted(judged), "incoming")
+    incoming = materialize(accepted(judged).select("TransactionID", "TransactionDate", "Amount"), "incoming")
     with warehouse.change() as change:
         standing = _standing_fact(sources, change)
-        days = _restate_totals(change, standing, _compare(standing, incoming))
-    return days.where((F.col("old_transactions") != F.col("new_transactions")) | (F.col("old_amount") != F.col("new_amount")))
+        replaced = standing.where(in_span(incoming, "TransactionID")).join(incoming, "TransactionID", "semi")
+        days = restate_totals(change, standing, replaced, incoming)
+    return days.where((days.old_transactions != days.new_transactions) | (days.old_amount != days.new_amount))
 
 
 def reject_replay(spark: SparkSession, source: Sources | str, warehouse: Warehouse | str | None = None) -> DataFrame:
     """Judge again the rows rejected for an unknown account, against the accounts after the change log.
 
     Recovered rows move to the fact; the others stay rejected, with the reason that applies now. Returns
-    each retried row's ``Outcome``. A warehouse that has no reject table yet is loaded first.
+    each retried row's ``Outcome``. A warehouse that has no fact yet is loaded first.
     """
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, warehouse)
-    if not warehouse.has(REJECTS):
+    if not warehouse.has(FACT):
         load_fact(sources, warehouse)
     before = known_dimensions(sources, warehouse)
-    after = before.having(DIM_ACCOUNT, accounts_after(before.accounts(), sources.read("account_change")))
+    after = before.having(DIM_ACCOUNT, account_ids_after(before.accounts(), sources.read("account_change")))
     with warehouse.change() as change:
-        waiting = change.read(REJECTS).where(F.col("reason") == "ACCOUNT_FK").select(*DELIVERED, "unkeyed_row")
-        retried = materialize(judge(convert(waiting), after), "retried")
-        standing = _standing_fact(sources, change)
+        waiting = change.read(REJECTS).where(F.col("reason") == "ACCOUNT_FK")
+        recovered, refused = write_judged(warehouse, judge(convert(waiting), after))
         concurrently(
-            spark, [lambda: merge_into_fact(change, standing, accepted(retried)), lambda: update_rejects(change, retried)]
+            spark,
+            [
+                lambda: _merge_into_fact(change, change.read(FACT), recovered),
+                lambda: update_rejects(change, refused, recovered.rows),
+            ],
         )
-    return to_warehouse(retried.withColumn("Outcome", F.ifnull("reason", F.lit("LOADED"))), FACT.columns, "Outcome")
-
-
-def merge_into_fact(change: Change, standing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Write ``standing`` with ``incoming`` merged in, and return the incoming rows as compared with it."""
-    compared = materialize(_compare(standing, incoming), "compared")
-    differing = compared.where(F.col("MergeAction") != UNCHANGED)
-    replaced = materialize(differing.where(F.col("MergeAction") == UPDATED).select("TransactionID"), "replaced")
-
-    def merged(rows: DataFrame) -> DataFrame:
-        staying = rows.drop("TransactionMonth").join(replaced, "TransactionID", "anti")
-        return staying.unionByName(differing.select(*FACT.columns), allowMissingColumns=True)
-
-    if change.has(DAILY_TOTALS):
-        _restate_totals(change, standing, compared)
-    if not change.has(FACT):
-        change.replace(FACT, merged(standing))
-    elif months := _touched_months(compared):
-        change.replace_months(FACT, merged(_in_months(standing, months)), months)
-    return compared
+    still_refused = to_warehouse(convert(refused.rows), FACT.columns, "reason")
+    return recovered.rows.select(*FACT.columns, F.lit(LOADED).alias("Outcome")).union(still_refused)
 
 
 def _standing_fact(sources: Sources, change: Change) -> DataFrame:
     return change.read(FACT) if change.has(FACT) else Star(sources).transactions()
 
 
-def _compare(standing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Add to each incoming row the values of the one it replaces, as ``Replaced``, and its ``MergeAction``."""
-    values = F.struct(*FACT.attributes)
-    candidates = within_span(standing, incoming, "TransactionID").select("TransactionID", values.alias("Replaced"))
-    action = F.when(F.isnull("Replaced"), INSERTED).when(F.col("Replaced") == values, UNCHANGED).otherwise(UPDATED)
-    return incoming.join(candidates, "TransactionID", "left").withColumn("MergeAction", action)
-
-
-def _movements(compared: DataFrame) -> DataFrame:
-    """What the merge does to each ``day``: one row for every transaction that enters it or leaves it."""
-
-    def movement(row: str, sign: int) -> Column:
-        return F.struct(
-            day_of(f"{row}TransactionDate").alias("day"),
-            F.lit(sign).alias("transactions"),
-            (F.col(f"{row}Amount") * sign).alias("amount"),
-        )
-
-    differing = compared.where(F.col("MergeAction") != UNCHANGED)
-    return differing.select(F.inline(F.array(movement("", 1), movement("Replaced.", -1)))).where(F.isnotnull("day"))
-
-
-def _touched_months(compared: DataFrame) -> list[str]:
-    months = _movements(compared).select(month_of("day").cast("string")).distinct()
-    return [month for (month,) in months.collect()]
-
-
-def _in_months(fact: DataFrame, months: list[str]) -> DataFrame:
-    return fact.where(F.col("TransactionMonth").isin([F.lit(month).cast("date") for month in months]))
+def _merge_into_fact(change: Change, standing: DataFrame, incoming: Written) -> tuple[DataFrame, DataFrame]:
+    """Make the fact ``standing`` with ``incoming`` merged in. Returns the standing rows kept, and those replaced.
 
+    Standing rows outside the span of the incoming ids, which is nearly all of a long history, meet no join.
+    """
+    is_near = in_span(incoming.rows, "TransactionID")
+    replaced = materialize(standing.where(is_near).join(incoming.rows, "TransactionID", "semi"), "replaced")
 
-def _restate_totals(change: Change, standing: DataFrame, compared: DataFrame) -> DataFrame:
-    """Store the totals after the merge where they differ from the stored ones, and return old and new.
+    def staying(rows: DataFrame) -> DataFrame:
+        return rows.where(~is_near).unionByName(rows.where(is_near).join(replaced, "TransactionID", "anti"))
 
-    The new totals follow from the fact and not from the stored ones, so a rerun can't count twice.
-    """
     if change.has(DAILY_TOTALS):
-        standing = _in_months(standing, _touched_months(compared))
-    old = standing.groupBy(day_of("TransactionDate").alias("day")).agg(
-        F.count("*").alias("old_transactions"), F.sum("Amount").alias("old_amount")
-    )
-    moved = _movements(compared).groupBy("day").agg(F.sum("transactions").alias("entered"), total("amount").alias("gained"))
-    days = materialize(
-        old.join(moved, "day", "full").select(
-            "day",
-            or_zero("old_transactions").alias("old_transactions"),
-            (or_zero("old_transactions") + or_zero("entered")).alias("new_transactions"),
-            as_total(or_zero("old_amount")).alias("old_amount"),
-            as_total(or_zero("old_amount") + or_zero("gained")).alias("new_amount"),
-        ),
-        "restated",
-    )
-    totals = days.select("day", F.col("new_transactions").alias("transactions"), F.col("new_amount").alias("amount"))
-    if not change.has(DAILY_TOTALS):
-        change.replace(DAILY_TOTALS, totals)
-    elif not (stale := totals.subtract(change.read(DAILY_TOTALS))).isEmpty():
-        change.upsert(DAILY_TOTALS, stale)
-    return days
+        restate_totals(change, standing, replaced, incoming.rows)
+    change.apply_patches(FACT)
+    if not change.has(FACT):
+        change.replace(FACT, staying(standing))
+    elif months := months_in(replaced):
+        change.replace_months(FACT, staying(in_months(standing, months)), months)
+    kept = change.read(FACT)
+    change.append(FACT, incoming)
+    return kept, replaced

@@ -12,11 +12,13 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerstar.functions.dates import day_of
 from ledgerstar.functions.text import equals
 from ledgerstar.model import TRANSACTION_TYPES
 from ledgerstar.operators.joins import lookup
 from ledgerstar.plans.star import Star, StarLocation
-from ledgerstar.session import freeze, materialize
+from ledgerstar.scratch import materialize
+from ledgerstar.session import freeze
 
 # The bank's habits weigh as much as this many of the account's own transactions.
 PRIOR_WEIGHT = 5
@@ -26,25 +28,33 @@ HOURS_PER_BAND = 4
 _CLASSES = {"kind": len(TRANSACTION_TYPES) + 1, "band": 24 // HOURS_PER_BAND}
 # Logarithms of amounts are kept in whole hundredths, so that their sums don't depend on the order.
 _STEPS = 100
+_MOMENTS = ("rows", "sized", "sum", "squares")
 
 
 def transaction_anomaly_scores(spark: SparkSession, source: StarLocation) -> DataFrame:
     """Score every transaction by how surprising its amount, hour, type and branch are for its account.
 
     Each part is a negative log-likelihood, so 0 is entirely expected and every further 0.7 halves the
-    chance. ``score`` is their sum and ``reason`` names the largest.
+    chance. ``score`` is their sum and ``reason`` names the largest. ``account_issue`` adds whether the
+    account is 'unknown' or was 'not_yet_open'.
     """
+    star = Star.open(spark, source)
+    transactions = star.transactions()
     kind = F.coalesce(*(F.when(equals("TransactionType", name), n) for n, name in enumerate(TRANSACTION_TYPES)))
-    rows = Star.open(spark, source).transactions().withColumns(
+    positive_amount = F.when(F.col("Amount") > 0, F.col("Amount").cast("double"))
+    rows = transactions.withColumns(
         {
             "kind": F.ifnull(kind, F.lit(len(TRANSACTION_TYPES))),
             "band": F.floor(F.hour("TransactionDate") / HOURS_PER_BAND).cast("int"),
-            "size": F.rint(_STEPS * F.log(F.when(F.col("Amount") > 0, F.col("Amount").cast("double")))).cast("bigint"),
+            "size": F.rint(_STEPS * F.log(positive_amount)).cast("bigint"),
         }
     )
     by_class, by_branch = _bank_habits(rows)
     rows = rows.join(F.broadcast(by_class), list(_CLASSES)).withColumn("excess", F.col("size") - F.col("usual_size"))
-    rows = lookup(rows, _account_habits(rows, by_branch), ["AccountID", "BranchID"], sample_from=rows)
+    accounts = star.accounts("AccountID", "DateOpened").withColumn("is_known", F.lit(True))
+    habits = _account_habits(rows).join(accounts, "AccountID", "left")
+    rows = lookup(rows, habits, ["AccountID", "BranchID"], sample_from=transactions)
+    rows = lookup(rows, by_branch, "BranchID", sample_from=transactions)
 
     def surprise(own_count: Column, bank_share: str) -> Column:
         return -F.log((own_count - 1 + PRIOR_WEIGHT * F.col(bank_share)) / (F.col("rows") - 1 + PRIOR_WEIGHT))
@@ -55,9 +65,11 @@ def transaction_anomaly_scores(spark: SparkSession, source: StarLocation) -> Dat
         "type": surprise(F.get("kinds", "kind"), "kind_share"),
         "branch": surprise(F.col("branch_rows"), "branch_share"),
     }
+    is_early = day_of("TransactionDate") < F.col("DateOpened")
     scored = rows.select(
         F.col("TransactionID").alias("transaction_id"),
         F.col("AccountID").alias("account_id"),
+        F.when(F.isnull("is_known"), "unknown").when(is_early, "not_yet_open").alias("account_issue"),
         *(F.greatest(part, F.lit(0.0)).alias(f"{name}_score") for name, part in parts.items()),
     )
     scores = {name: F.col(f"{name}_score") for name in parts}
@@ -66,19 +78,19 @@ def transaction_anomaly_scores(spark: SparkSession, source: StarLocation) -> Dat
     return scored.withColumns({"score": reduce(add, scores.values()), "reason": reason})
 
 
+def _moments(size: Column) -> list[Column]:
+    aggregates = (F.count("*"), F.count(size), F.sum(size), F.sum(size * size))
+    return [aggregate.alias(name) for name, aggregate in zip(_MOMENTS, aggregates)]
+
+
 def _bank_habits(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The bank's shares and usual sizes per kind and band, which are 30 rows at most, and its shares per branch."""
-    size = F.col("size")
-    cells = materialize(
-        rows.groupBy("BranchID", *_CLASSES).agg(
-            F.count("*").alias("rows"), F.count(size).alias("sized"), F.sum(size).alias("sum"), F.sum(size * size).alias("squares")
-        ),
-        "bank-habits",
-    )
-    classes = cells.groupBy(*_CLASSES).agg(*(F.sum(name).alias(name) for name in ("rows", "sized", "sum", "squares")))
+    cells = materialize(rows.groupBy("BranchID", *_CLASSES).agg(*_moments(F.col("size"))), "bank-habits")
+    classes = cells.groupBy(*_CLASSES).agg(*(F.sum(name).alias(name) for name in _MOMENTS))
     bank, of_kind, of_band = (Window.partitionBy(key) for key in (F.isnotnull("kind"), "kind", "band"))
     all_rows = F.sum("rows").over(bank)
-    mean, mean_square = (F.try_divide(F.sum(name).over(of_kind), F.sum("sized").over(of_kind)) for name in ("sum", "squares"))
+    sized = F.sum("sized").over(of_kind)
+    mean, mean_square = (F.try_divide(F.sum(name).over(of_kind), sized) for name in ("sum", "squares"))
     by_class = freeze(
         classes.select(
             *_CLASSES,
@@ -94,23 +106,27 @@ def _bank_habits(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return by_class, cells.groupBy("BranchID").agg((F.sum("rows") / bank_rows).alias("branch_share"))
 
 
-def _account_habits(rows: DataFrame, by_branch: DataFrame) -> DataFrame:
-    """Per account and branch, the rows there and the habits of the whole account."""
-    excess = F.col("excess")
-    sums = {"rows": F.count("*"), "sized": F.count(excess), "sum": F.sum(excess), "squares": F.sum(excess * excess)}
-    tallies = {f"{habit}_{n}": F.count_if(F.col(habit) == n) for habit, count in _CLASSES.items() for n in range(count)}
-    visits = rows.groupBy("AccountID", "BranchID").agg(*(value.alias(name) for name, value in {**sums, **tallies}.items()))
+def _account_habits(rows: DataFrame) -> DataFrame:
+    """Per account and branch, the rows there and the habits of the whole account.
+
+    The window sees one row per branch that an account has used, however many transactions it has.
+    """
+    classes = ((habit, n) for habit, count in _CLASSES.items() for n in range(count))
+    tallies = (F.count_if(F.col(habit) == n).alias(f"{habit}_{n}") for habit, n in classes)
+    visits = rows.groupBy("AccountID", "BranchID").agg(*_moments(F.col("excess")), *tallies)
 
     def of_account(name: str) -> Column:
         return F.sum(name).over(Window.partitionBy("AccountID"))
 
-    return lookup(visits, by_branch, "BranchID", sample_from=rows).select(
+    def per_class(habit: str) -> Column:
+        return F.array(*(of_account(f"{habit}_{n}") for n in range(_CLASSES[habit]))).alias(f"{habit}s")
+
+    return visits.select(
         "AccountID",
         "BranchID",
-        "branch_share",
         F.col("rows").alias("branch_rows"),
-        *(of_account(name).alias(name) for name in sums),
-        *(F.array(*(of_account(f"{habit}_{n}") for n in range(count))).alias(f"{habit}s") for habit, count in _CLASSES.items()),
+        *(of_account(name).alias(name) for name in _MOMENTS),
+        *map(per_class, _CLASSES),
     )
 
 

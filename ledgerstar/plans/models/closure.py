@@ -16,7 +16,8 @@ from ledgerstar.functions.regression import fit_logistic
 from ledgerstar.functions.text import equals
 from ledgerstar.model import ACTIVE, TERMINATED
 from ledgerstar.plans.star import Star
-from ledgerstar.session import local_frame, materialize
+from ledgerstar.scratch import materialize
+from ledgerstar.session import local_frame
 from ledgerstar.sources.catalog import Sources
 
 FOLDS = 10

@@ -48,16 +48,17 @@ def estimate_active_accounts(sketches: DataFrame) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, source: StarLocation) -> DataFrame:
     """The median and tail amounts per month and type. Each is a real amount whose rank is off by at most
     one in ``QUANTILE_ACCURACY`` of the group."""
-    shares = [percentile / 100 for percentile in PERCENTILES]
+    amounts = F.percentile_approx("Amount", [percentile / 100 for percentile in PERCENTILES], QUANTILE_ACCURACY)
     groups = (
         Star.open(spark, source)
         .transactions()
         .where(F.isnotnull("Amount"))
         .groupBy(F.col("TransactionMonth").alias("month"), F.col("TransactionType").alias("transaction_type"))
-        .agg(F.count("*").alias("group_rows"), F.percentile_approx("Amount", shares, QUANTILE_ACCURACY).alias("amounts"))
+        .agg(F.count("*").alias("group_rows"), amounts.alias("amounts"))
     )
+    percentile = F.get(F.lit(list(PERCENTILES)), "place").alias("percentile")
     return groups.select("*", F.posexplode("amounts").alias("place", "amount")).select(
-        "month", "transaction_type", F.get(F.lit(list(PERCENTILES)), "place").alias("percentile"), "group_rows", "amount"
+        "month", "transaction_type", percentile, "group_rows", "amount"
     )
 
 
@@ -69,18 +70,16 @@ def approx_heavy_accounts(spark: SparkSession, source: StarLocation, one_in: int
     """
     counters = F.lit(8 * one_in)
     merged_later = F.pmod(F.spark_partition_id(), shuffle_partitions(spark))
+    sketch = F.call_function("approx_top_k_accumulate", "AccountID", counters)
     sketches = (
         Star.open(spark, source)
         .transactions("AccountID")
         .groupBy(merged_later.alias("part"))
-        .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "AccountID", counters).alias("sketch"))
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
     )
     whole = F.call_function("approx_top_k_combine", "sketch", counters)
+    top = F.call_function("approx_top_k_estimate", whole, F.lit(2 * one_in))
     # A grouped aggregate, unlike a global one, gives no row when there is no sketch to combine.
-    heaviest = sketches.groupBy(F.isnotnull("part")).agg(
-        F.sum("rows").alias("total_rows"), F.call_function("approx_top_k_estimate", whole, F.lit(2 * one_in)).alias("top")
-    )
-    return (
-        heaviest.select(F.inline("top").alias("account_id", "transactions"), "total_rows")
-        .where(F.col("transactions") * one_in >= F.col("total_rows"))
-    )
+    heaviest = sketches.groupBy(F.isnotnull("part")).agg(F.sum("rows").alias("total_rows"), top.alias("top"))
+    accounts = heaviest.select(F.inline("top").alias("account_id", "transactions"), "total_rows")
+    return accounts.where(F.col("transactions") * one_in >= F.col("total_rows"))

@@ -13,7 +13,7 @@ from ledgerstar.functions.dates import as_date, day_of
 from ledgerstar.functions.money import or_zero
 from ledgerstar.functions.regression import fit_poisson
 from ledgerstar.plans.star import Star, StarLocation
-from ledgerstar.session import materialize
+from ledgerstar.scratch import materialize
 
 HISTORY_DAYS = 364
 BASELINE_DAYS = 28
@@ -33,9 +33,8 @@ def branch_volume_forecast(
     star, start = Star.open(spark, source), as_date(start_date)
     history = star.transactions_between(start - timedelta(days=HISTORY_DAYS), start + timedelta(days=days - 1))
     offset, count = F.col("offset"), F.col("count")
-    counts = materialize(
-        history.groupBy("BranchID", F.datediff(day_of("TransactionDate"), F.lit(start)).alias("offset")).count(), "volumes"
-    )
+    by_day = history.groupBy("BranchID", F.datediff(day_of("TransactionDate"), F.lit(start)).alias("offset"))
+    counts = materialize(by_day.count(), "volumes")
     bank = dict(sorted(counts.where(offset < 0).groupBy("offset").agg(F.sum(count)).collect()))
     all_weight = sum(_weight(day) * volume for day, volume in bank.items()) or 1
 
@@ -72,9 +71,12 @@ def _bank_forecast(volumes: dict[int, int], start: date, days: int) -> list[floa
     if not volumes:
         return [0.0] * days
 
+    def of_day(offset: int) -> list[float]:
+        day = start + timedelta(days=offset)
+        return [1, offset / 365, *np.eye(7)[day.weekday()], *np.eye(31)[day.day - 1]]
+
     def features(offsets: Iterable[int]) -> np.ndarray:
-        dated = ((offset, start + timedelta(days=offset)) for offset in offsets)
-        return np.array([[1, offset / 365, *np.eye(7)[day.weekday()], *np.eye(31)[day.day - 1]] for offset, day in dated])
+        return np.array([of_day(offset) for offset in offsets])
 
     counts = np.array(list(volumes.values()), dtype=float)
     # Every effect but the level must outweigh so many ordinary days' evidence against it.

@@ -20,6 +20,9 @@ from ledgerstar.sources.warehouse import Warehouse
 
 TYPE_MODEL = Table("TransactionTypeModel", key=("feature", "value"))
 
+# The first is the same for every row, and so stands for how common each type is.
+FEATURES = ("prior", "size", "roundness", "hour")
+
 # An amount's roundness is how many of these it is a multiple of.
 ROUND_UNITS = (1, 10, 100, 1_000, 10_000, 50_000, 100_000)
 
@@ -47,51 +50,49 @@ def transaction_type_imputation(
 
 def train_type_model(transactions: DataFrame) -> DataFrame:
     """Per ``feature`` and ``value``, the ``evidence`` for each of ``TRANSACTION_TYPES`` as a logarithm."""
-    features = _features()
-    cells = (
-        transactions.where(F.col("TransactionType").isin(*TRANSACTION_TYPES))
-        .groupBy("TransactionType", *(value.alias(name) for name, value in features.items()))
-        .count()
-    )
-    counts = (
-        cells.unpivot(["TransactionType", "count"], list(features), "feature", "value")
-        .groupBy("feature", "value")
-        .agg(*(F.sum(F.when(F.col("TransactionType") == kind, F.col("count")).otherwise(0)).alias(kind) for kind in TRANSACTION_TYPES))
-    )
+    typed = _with_features(transactions.where(F.col("TransactionType").isin(*TRANSACTION_TYPES)))
+    cells = typed.groupBy("TransactionType", *FEATURES).count()
+
+    def smoothed_count(kind: str) -> Column:
+        return (1 + F.sum(F.when(F.col("TransactionType") == kind, F.col("count")).otherwise(0))).alias(kind)
 
     def evidence(kind: str) -> Column:
-        smoothed = F.col(kind) + 1
-        within_type = F.sum(smoothed).over(Window.partitionBy("feature"))
-        return F.log(F.when(F.col("feature") == "prior", smoothed).otherwise(smoothed / within_type))
+        within_type = F.sum(kind).over(Window.partitionBy("feature"))
+        return F.log(F.when(F.col("feature") == "prior", F.col(kind)).otherwise(F.col(kind) / within_type))
 
-    return counts.select("feature", "value", F.array(*map(evidence, TRANSACTION_TYPES)).alias("evidence"))
+    return (
+        cells.unpivot(["TransactionType", "count"], list(FEATURES), "feature", "value")
+        .groupBy("feature", "value")
+        .agg(*map(smoothed_count, TRANSACTION_TYPES))
+        .select("feature", "value", F.array(*map(evidence, TRANSACTION_TYPES)).alias("evidence"))
+    )
 
 
 def predict_types(transactions: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_type`` and its probability, ``confidence``, to fact rows. An unseen value says nothing."""
-    rows, features = transactions, _features()
-    for name, value in features.items():
-        known = model.where(F.col("feature") == name).select(F.col("value").alias("_value"), F.col("evidence").alias(f"_{name}"))
-        rows = rows.join(F.broadcast(known), value == F.col("_value"), "left").drop("_value")
-    odds = [
-        F.exp(reduce(add, (F.ifnull(F.col(f"_{name}")[place], F.lit(0.0)) for name in features)))
-        for place in range(len(TRANSACTION_TYPES))
-    ]
-    best = F.array_max("_odds")
-    return rows.withColumn("_odds", F.array(*odds)).select(
+    rows = _with_features(transactions)
+    for name in FEATURES:
+        known = model.where(F.col("feature") == name).select("value", "evidence").toDF(name, f"{name}_evidence")
+        rows = rows.join(F.broadcast(known), name, "left")
+
+    def odds(place: int) -> Column:
+        return F.exp(reduce(add, (F.ifnull(F.col(f"{name}_evidence")[place], F.lit(0.0)) for name in FEATURES)))
+
+    rows = rows.withColumns({kind: odds(place) for place, kind in enumerate(TRANSACTION_TYPES)})
+    best = F.greatest(*TRANSACTION_TYPES)
+    return rows.select(
         *transactions.columns,
-        F.element_at(F.lit(list(TRANSACTION_TYPES)), F.array_position("_odds", best).cast("int")).alias("predicted_type"),
-        (best / reduce(add, (F.col("_odds")[place] for place in range(len(odds))))).alias("confidence"),
+        F.coalesce(*(F.when(F.col(kind) == best, kind) for kind in TRANSACTION_TYPES)).alias("predicted_type"),
+        (best / reduce(add, map(F.col, TRANSACTION_TYPES))).alias("confidence"),
     )
 
 
-def _features() -> dict[str, Column]:
-    """Each takes at most some sixty values, and -1 for a missing amount."""
-    cents = F.abs(F.col("Amount") * 100).cast("bigint")
-    features = {
-        "prior": F.lit(0),
-        "size": F.floor(2 * F.log1p(cents / 100)),
-        "roundness": reduce(add, ((cents % (100 * unit) == 0).cast("int") for unit in ROUND_UNITS)),
-        "hour": F.hour("TransactionDate"),
-    }
-    return {name: F.ifnull(value, F.lit(-1)).cast("int") for name, value in features.items()}
+def _with_features(transactions: DataFrame) -> DataFrame:
+    """Add ``FEATURES``. Each takes at most some sixty values, and -1 for a missing amount."""
+    cents = F.col("cents")
+    size = F.floor(2 * F.log1p(cents / 100))
+    roundness = reduce(add, ((cents % (100 * unit) == 0).cast("int") for unit in ROUND_UNITS))
+    values = (F.lit(0), size, roundness, F.hour("TransactionDate"))
+    return transactions.withColumn("cents", F.abs(F.col("Amount") * 100).cast("bigint")).withColumns(
+        {name: F.ifnull(value, F.lit(-1)).cast("int") for name, value in zip(FEATURES, values)}
+    )

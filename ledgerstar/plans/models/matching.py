@@ -9,6 +9,7 @@ from ledgerstar.functions.text import comparable
 from ledgerstar.operators.components import connected_components
 from ledgerstar.operators.edit_distance import close_pairs
 from ledgerstar.operators.joins import join_many, lookup, settled
+from ledgerstar.scratch import materialize
 from ledgerstar.sources.catalog import Sources
 
 
@@ -19,7 +20,8 @@ def similar_customer_names(spark: SparkSession, source: Sources | str) -> DataFr
     """
     block = ["city_id", "age"]
     customers = Sources.open(spark, source).read("src_customer")
-    customers = settled(customers.select("customer_id", *block, comparable("customer_name").alias("text")).dropna())
+    customers = customers.select("customer_id", *block, comparable("customer_name").alias("text"))
+    customers = materialize(customers, "names").dropna()
     names = settled(customers.groupBy(*block, "text").count())
     namesakes = names.where(F.col("count") > 1).select(*block, "text", "text", F.lit(0))
     pairs = close_pairs(names.drop("count"), block).union(namesakes)

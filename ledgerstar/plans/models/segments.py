@@ -11,7 +11,7 @@ from ledgerstar.operators.communities import co_occurrence, find_communities
 from ledgerstar.operators.joins import lookup, settled
 from ledgerstar.plans.reports.activity import with_owner
 from ledgerstar.plans.star import Star, StarLocation
-from ledgerstar.session import materialize
+from ledgerstar.scratch import materialize
 
 
 def customer_segments(spark: SparkSession, source: StarLocation, segments: int = 5) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerstar.functions.bits import bit, highest_bit
 from ledgerstar.functions.money import as_total, or_zero
 from ledgerstar.operators.joins import settled
 from ledgerstar.operators.sequences import Sequence, key_sum, last_before, running_sum
@@ -14,8 +15,8 @@ from ledgerstar.plans.loads.feeds import raw_feeds
 from ledgerstar.plans.star import Star, StarLocation
 from ledgerstar.sources.catalog import Sources
 
-# Ids are handled in aligned groups: 32 to a word of bits, and 4,096 to a block of the sample.
-_WORD_BITS, _BLOCK_BITS = 5, 12
+# Ids are handled in aligned groups: 32 to a word of bits, and 128 to a block of the sample.
+_WORD_BITS, _BLOCK_BITS = 5, 7
 _WORD_SIZE = 1 << _WORD_BITS
 
 
@@ -47,13 +48,15 @@ def amount_outliers(spark: SparkSession, source: StarLocation, factor: int = 20,
     """
     by_size = Sequence(key=("AccountID", "TransactionType"), order=("size", "TransactionID"))
     rows = Star.open(spark, source).transactions(*by_size.key, "TransactionID", "Amount").where(F.isnotnull("Amount"))
-    ranked = by_size.measure(
-        by_size.slice(rows.withColumn("size", F.abs("Amount"))), rank=running_sum(F.lit(1)), group_rows=key_sum(F.lit(1))
-    )
+    sliced = by_size.slice(rows.withColumn("size", F.abs("Amount")))
+    ranked = by_size.measure(sliced, rank=running_sum(F.lit(1)), group_rows=key_sum(F.lit(1)))
     middle, size, typical = F.shiftright(F.col("group_rows") + 1, 1), F.col("size"), F.col("typical_amount")
     upper_half = ranked.where((F.col("group_rows") >= min_rows) & (F.col("rank") >= middle))
-    judged = by_size.measure(upper_half, typical_amount=last_before(F.when(F.col("rank") == middle, size)))
-    return judged.where((typical > 0) & (size > typical * factor)).select(
+    median, is_outlier = last_before(F.when(F.col("rank") == middle, size)), (typical > 0) & (size > typical * factor)
+    # Most rows meet their median within their own slice. Only the others, and the medians, are looked at again.
+    remaining = by_size.measure_slices(upper_half, typical_amount=median).where(typical.isNull() | is_outlier)
+    judged = by_size.measure(settled(remaining.drop("typical_amount")), typical_amount=median)
+    return judged.where(is_outlier).select(
         F.col("TransactionID").alias("transaction_id"),
         F.col("AccountID").alias("account_id"),
         F.col("TransactionType").alias("transaction_type"),
@@ -70,16 +73,17 @@ def transaction_id_gaps(spark: SparkSession, source: Sources | str) -> DataFrame
     unpacked again.
     """
     sources = Sources.open(spark, source)
-    ids = sources.read("posted_transaction").select("transaction_id").union(raw_feeds(sources.read).select("transaction_id"))
+    posted, delivered = sources.read("posted_transaction"), raw_feeds(sources.read)
+    ids = posted.select("transaction_id").union(delivered.select("transaction_id"))
     place = F.col("transaction_id").bitwiseAND(_WORD_SIZE - 1).cast("int")
     words = (
         ids.where(F.isnotnull("transaction_id"))
         .groupBy((F.col("transaction_id") - place).alias("base"))
-        .agg(F.bit_or(_bit(place)).alias("bits"))
+        .agg(F.bit_or(bit(place)).alias("bits"))
     )
     base, bits = F.col("base"), F.col("bits")
     ascending = Sequence(key=(), order=("base",))
-    words = ascending.measure(ascending.slice(settled(words)), earlier_id=last_before(base + _highest_bit(bits)))
+    words = ascending.measure(ascending.slice(settled(words)), earlier_id=last_before(base + highest_bit(bits)))
 
     run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
     # A full word that directly follows the one before it can't border on a gap from above.
@@ -87,8 +91,9 @@ def transaction_id_gaps(spark: SparkSession, source: Sources | str) -> DataFrame
     starts = bordering.withColumn("place", F.explode(F.lit(list(range(_WORD_SIZE))))).where(
         F.getbit(run_starts, "place") == 1
     )
-    lower_bits = bits.bitwiseAND(_bit(F.col("place")) - 1)
-    before, after = F.when(lower_bits > 0, base + _highest_bit(lower_bits)).otherwise(F.col("earlier_id")), base + F.col("place")
+    lower_bits = bits.bitwiseAND(bit(F.col("place")) - 1)
+    before = F.when(lower_bits > 0, base + highest_bit(lower_bits)).otherwise(F.col("earlier_id"))
+    after = base + F.col("place")
     return starts.where(before + 1 < after).select(
         (before + 1).alias("gap_start"),
         (after - 1).alias("gap_end"),
@@ -132,12 +137,3 @@ def monetary_unit_sample(spark: SparkSession, source: StarLocation, points: int
             hits.cast("int").alias("hits"),
         )
     )
-
-
-def _bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-
-
-def _highest_bit(bits: Column) -> Column:
-    """The place of a positive number's highest set bit."""
-    return F.length(F.bin(bits)) - 1

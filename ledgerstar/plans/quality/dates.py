@@ -74,11 +74,11 @@ def free_form_date_guess(spark: SparkSession, source: Sources | str) -> DataFram
         .when(F.isnotnull("free_form"), "free_form")
         .otherwise(UNREADABLE)
     )
-    return guessed.select(
-        "feed", "row_no", "transaction_id", "date_text", F.coalesce(known, "free_form").alias("guessed_date"), method.alias("method")
-    )
+    best_guess = F.coalesce(known, "free_form").alias("guessed_date")
+    return guessed.select("feed", "row_no", "transaction_id", "date_text", best_guess, method.alias("method"))
 
 
 def _read_dates(rows: DataFrame) -> DataFrame:
     text = F.col("date_text")
-    return rows.withColumn("parsed_date", parse_date(text)).withColumn("layout", date_layout(text, F.col("parsed_date")))
+    parsed = rows.withColumn("parsed_date", parse_date(text))
+    return parsed.withColumn("layout", date_layout(text, F.col("parsed_date")))

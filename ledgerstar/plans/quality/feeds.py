@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerstar.functions.bits import bit
 from ledgerstar.functions.dates import day_of
 from ledgerstar.functions.money import as_total
 from ledgerstar.plans.loads.feeds import FEED_ORDER, FEEDS, convert, feed_at, judge, raw_feeds
@@ -63,7 +64,10 @@ def feed_overlap_summary(spark: SparkSession, source: Sources | str) -> DataFram
 
 
 def feed_conflicts(spark: SparkSession, source: Sources | str) -> DataFrame:
-    """The transactions whose copies disagree after conversion, and in what. Null differs from any value."""
+    """The transactions whose copies disagree after conversion, and in what. Null differs from any value.
+
+    Copies agree if their least and greatest values do, so no set of values is ever gathered.
+    """
 
     def differs(name: str) -> Column:
         return (F.count(name) > 0) & ((F.count(name) < F.count("*")) | (F.min(name) != F.max(name)))
@@ -123,5 +127,5 @@ def _with_ids(sources: Sources) -> DataFrame:
 
 def _presence(sources: Sources) -> DataFrame:
     """Per id, its number of ``copies`` and one bit in ``feed_bits`` for each feed that holds it."""
-    feed_bit = F.call_function("shiftleft", F.lit(1), F.col("priority"))
-    return _with_ids(sources).groupBy("transaction_id").agg(F.count("*").alias("copies"), F.bit_or(feed_bit).alias("feed_bits"))
+    by_id = _with_ids(sources).groupBy("transaction_id")
+    return by_id.agg(F.count("*").alias("copies"), F.bit_or(bit(F.col("priority"))).alias("feed_bits"))

@@ -1,4 +1,4 @@
-"""Checks of the star schema: counts, nulls, keys, letter case and column limits."""
+"""Checks of the star schema: counts, nulls, keys, letter case, spellings and column limits."""
 
 from __future__ import annotations
 
@@ -16,12 +16,15 @@ from ledgerstar.operators.joins import lookup
 from ledgerstar.plans.loads.fact import accepted
 from ledgerstar.plans.loads.feeds import judged_transactions
 from ledgerstar.plans.star import SOURCE_COLUMNS, UPPER_CASED, Star, StarLocation, to_warehouse, with_place
-from ledgerstar.session import materialize
+from ledgerstar.scratch import materialize
 from ledgerstar.sources.catalog import Sources
 
 # The case in which the customer dimension's texts are expected.
 EXPECTED_CASE = {**dict.fromkeys(UPPER_CASED, "upper"), "Email": "lower"}
 
+# The columns whose texts the reports compare or group by.
+CODE_COLUMNS = {DIM_ACCOUNT: ["AccountType", "Status"], DIM_CUSTOMER: ["Gender"], FACT: ["TransactionType"]}
+
 
 def warehouse_table_counts(spark: SparkSession, source: StarLocation) -> DataFrame:
     """The number of rows in each of the star's tables."""
@@ -41,22 +44,6 @@ def warehouse_null_check(spark: SparkSession, source: StarLocation) -> DataFrame
     )
 
 
-def warehouse_preview(spark: SparkSession, source: StarLocation, rows: int = 5) -> DataFrame:
-    """The first rows of each table by key, each as a JSON object, for a look at a fresh load."""
-    star = Star.open(spark, source)
-
-    def first_rows(table: Table) -> DataFrame:
-        first = star.read(table).orderBy(*table.key).limit(rows).withColumn("TableName", F.lit(table.name))
-        return first.select(
-            "TableName",
-            F.row_number().over(Window.partitionBy("TableName").orderBy(*table.key)).alias("Position"),
-            F.col(table.key[0]).alias("RowID"),
-            F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"}).alias("RowValues"),
-        )
-
-    return _stack(map(first_rows, STAR_TABLES))
-
-
 def orphan_keys(spark: SparkSession, source: StarLocation) -> DataFrame:
     """One row per foreign key that points to no dimension row. An account without an owner counts too."""
     star = Star.open(spark, source)
@@ -77,7 +64,7 @@ def orphan_keys(spark: SparkSession, source: StarLocation) -> DataFrame:
         broken = rows.where(reduce(or_, (F.col(f"missing_{key}") for key in keys)))
         return broken.select(F.inline(F.array(*found))).where("missing").drop("missing")
 
-    return _stack([issues(checked, "TransactionID", "AccountID", "BranchID"), issues(accounts, "AccountID", "CustomerID")])
+    return issues(checked, "TransactionID", "AccountID", "BranchID").union(issues(accounts, "AccountID", "CustomerID"))
 
 
 def case_rule_check(spark: SparkSession, source: Sources | str) -> DataFrame:
@@ -102,6 +89,24 @@ def case_rule_check(spark: SparkSession, source: Sources | str) -> DataFrame:
     )
 
 
+def code_spelling_check(spark: SparkSession, source: StarLocation) -> DataFrame:
+    """The types, statuses and genders that differ from a commoner spelling only in case or outer blanks.
+
+    Reports compare text exactly, so they count 'deposit' as money going out and leave out an 'Active' account.
+    This shows how many rows that concerns.
+    """
+    star = Star.open(spark, source)
+    spellings = _stack(
+        star.read(table, *columns)
+        .unpivot(F.lit(table.name).alias("TableName"), columns, "ColumnName", "Spelling")
+        .where(F.isnotnull("Spelling"))
+        for table, columns in CODE_COLUMNS.items()
+    )
+    counts = spellings.groupBy("TableName", "ColumnName", "Spelling").agg(F.count("*").alias("RowCount"))
+    alike = Window.partitionBy("ColumnName", F.lower(F.trim("Spelling"))).orderBy(F.desc("RowCount"), "Spelling")
+    return counts.withColumn("UsualSpelling", F.first("Spelling").over(alike)).where("Spelling != UsualSpelling")
+
+
 def column_contract_profile(spark: SparkSession, source: StarLocation) -> DataFrame:
     """Every column with its declared position and limit, and how the data measures up. One pass per table."""
     star = Star.open(spark, source)

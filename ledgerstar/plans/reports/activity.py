@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerstar.functions.bits import bit
 from ledgerstar.functions.dates import as_date, day_of, month_of, months_from
 from ledgerstar.functions.money import as_total, balance_change, or_zero, total
 from ledgerstar.functions.text import equals
@@ -86,8 +87,8 @@ def top_customers_per_branch(spark: SparkSession, source: StarLocation, top: int
 def customer_activity_summary(spark: SparkSession, source: StarLocation) -> DataFrame:
     """One profile row per customer: accounts, balances, activity, and the branch that they use most.
 
-    One pass over the fact totals each customer by day and by branch. Neither can grow with the number
-    of the customer's transactions.
+    One pass over the fact totals each customer by branch and by stretch of 64 days, with one bit for each
+    day in use. Neither can grow with the number of the customer's transactions.
     """
     star = Star.open(spark, source)
     holdings = star.accounts().groupBy("CustomerID").agg(
@@ -95,25 +96,31 @@ def customer_activity_summary(spark: SparkSession, source: StarLocation) -> Data
         F.count_if(equals("Status", ACTIVE)).alias("active_accounts"),
         F.sum("Balance").alias("stored_balance"),
     )
+    day_number = F.unix_date(day_of("TransactionDate"))
     cells = (
         with_owner(star.transactions(), star)
-        .withColumn("day", day_of("TransactionDate"))
-        .groupingSets([["CustomerID", "day"], ["CustomerID", "BranchID"]], "CustomerID", "day", "BranchID")
+        .withColumns({"stretch": F.shiftright(day_number, 6), "change": balance_change()})
+        .groupingSets([["CustomerID", "stretch"], ["CustomerID", "BranchID"]], "CustomerID", "stretch", "BranchID")
         .agg(
             F.count("*").alias("rows"),
-            F.sum(balance_change()).alias("change"),
+            F.sum("change").alias("change"),
             F.min("TransactionDate").alias("first_at"),
             F.max("TransactionDate").alias("last_at"),
+            F.bit_or(bit(day_number.bitwiseAND(63))).alias("days"),
         )
     )
-    per_branch = F.isnotnull("BranchID")
+
+    def over_stretches(value: Column) -> Column:
+        return F.sum(F.when(F.isnotnull("stretch"), value))
+
+    busiest_first = F.when(F.isnotnull("BranchID"), F.struct(-F.col("rows"), "BranchID"))
     activity = cells.groupBy("CustomerID").agg(
-        F.sum(F.when(per_branch, F.col("rows"))).alias("transactions"),
-        F.sum(F.when(per_branch, F.col("change"))).alias("net_change"),
+        over_stretches(F.col("rows")).alias("transactions"),
+        over_stretches(F.col("change")).alias("net_change"),
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
-        F.count("day").alias("active_days"),
-        F.min_by("BranchID", F.when(per_branch, F.struct(-F.col("rows"), "BranchID"))).alias("usual_branch_id"),
+        over_stretches(F.bit_count("days")).alias("active_days"),
+        F.min(busiest_first)["BranchID"].alias("usual_branch_id"),
     )
     return (
         star.customers("CustomerID")
@@ -140,7 +147,7 @@ def opening_cohort_activity(spark: SparkSession, source: StarLocation) -> DataFr
     A negative ``months_open`` exposes accounts that were used before they were opened.
     """
     star = Star.open(spark, source)
-    cohorts = star.accounts().where(F.isnotnull("DateOpened")).select("AccountID", month_of("DateOpened").alias("cohort"))
+    cohorts = star.accounts().select("AccountID", month_of("DateOpened").alias("cohort")).where(F.isnotnull("cohort"))
     sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("cohort_accounts"))
     in_use = star.transactions().select("AccountID", F.col("TransactionMonth").alias("month")).distinct()
     return (

@@ -31,7 +31,7 @@ def balance_per_customer(
 
     ``name`` is any piece of a customer's name, in any case, with ``%`` and ``_`` as wildcards. An empty
     one finds everybody and a null one nobody. ``sign=1`` adds the changes to the stored balance instead
-    of taking them off. ``ignore_case`` also accepts 'Active' and 'DEPOSIT'.
+    of taking them off. ``ignore_case`` also accepts 'Active', 'DEPOSIT' and 'Deposit '.
     """
     if sign not in (-1, 1):
         raise ValueError("sign must be -1 or 1")

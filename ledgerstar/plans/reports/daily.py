@@ -83,11 +83,12 @@ def branch_daily_cash_flow(spark: SparkSession, source: StarLocation) -> DataFra
     Null and unknown types count as ``other_amount``. A branch that no longer exists keeps its rows.
     """
     star = Star.open(spark, source)
-    flow = F.coalesce(*(F.when(equals("TransactionType", kind), name) for kind, name in _FLOW_COLUMNS.items()))
+    known_flows = (F.when(equals("TransactionType", kind), name) for kind, name in _FLOW_COLUMNS.items())
+    flow = F.coalesce(*known_flows, F.lit("other_amount"))
     # One sum per row here, and the spreading over columns on what little is left.
     by_flow = (
         star.transactions()
-        .groupBy("BranchID", day_of("TransactionDate").alias("day"), F.ifnull(flow, F.lit("other_amount")).alias("flow"))
+        .groupBy("BranchID", day_of("TransactionDate").alias("day"), flow.alias("flow"))
         .agg(F.count("*").alias("transactions"), F.sum("Amount").alias("amount"))
     )
     flows = [*_FLOW_COLUMNS.values(), "other_amount"]

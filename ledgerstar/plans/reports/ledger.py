@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.money import as_total, balance_change, or_zero
-from ledgerstar.operators.sequences import Sequence, running_sum
+from ledgerstar.operators.joins import settled
+from ledgerstar.operators.sequences import Sequence, last_before, running_sum
 from ledgerstar.plans.star import Star, StarLocation
 
 _LEDGER = Sequence(key=("AccountID",), order=("TransactionDate", "TransactionID"))
@@ -34,22 +35,38 @@ def account_running_balance(spark: SparkSession, source: StarLocation) -> DataFr
 def overdraft_episodes(spark: SparkSession, source: StarLocation) -> DataFrame:
     """Each run of transactions after which an account stood below zero: start, length, depth and recovery.
 
-    A negative stored balance alone makes no episode.
+    A negative stored balance alone makes no episode. Each slice of an account is first reduced to its
+    pieces of episodes, and only those are joined up across slices.
     """
     overdrawn = F.col("balance") < 0
-    was_overdrawn = (F.col("seq_no") > 1) & (F.col("balance") - F.col("change") < 0)
-    starts = overdrawn & ~was_overdrawn
+    was_overdrawn = (F.col("seq_no") > 1) & (F.col("balance") < F.col("change"))
+    start_id = F.when(overdrawn & ~was_overdrawn, F.col("TransactionID"))
     # An episode's rows, and the one after them that brings the account back.
     rows = _running_balances(Star.open(spark, source)).where(overdrawn | was_overdrawn)
-    numbered = _LEDGER.measure(rows, episode=running_sum(starts.cast("int")))
-    episodes = numbered.groupBy(F.col("AccountID").alias("account_id"), "episode").agg(
-        F.max(F.when(starts, F.col("TransactionID"))).alias("first_transaction_id"),
-        F.min("TransactionDate").alias("started_at"),
-        F.max(F.when(~overdrawn, F.col("TransactionDate"))).alias("recovered_at"),
-        F.count_if(overdrawn).alias("transactions"),
-        as_total(F.min("balance")).alias("lowest_balance"),
+    # A piece has its episode's first id, or none if that lies in an earlier slice.
+    pieces = (
+        _LEDGER.measure_slices(rows, started_by=last_before(start_id))
+        .groupBy(*_LEDGER.slice_key(rows), F.coalesce(start_id, "started_by").alias("TransactionID"))
+        .agg(
+            F.min("TransactionDate").alias("TransactionDate"),
+            F.max(F.when(~overdrawn, F.col("TransactionDate"))).alias("recovered_at"),
+            F.count_if(overdrawn).alias("transactions"),
+            F.min("balance").alias("lowest_balance"),
+        )
+    )
+    return (
+        _LEDGER.measure(settled(pieces), started_by=last_before(F.col("TransactionID")))
+        .groupBy(
+            F.col("AccountID").alias("account_id"),
+            F.coalesce("TransactionID", "started_by").alias("first_transaction_id"),
+        )
+        .agg(
+            F.min("TransactionDate").alias("started_at"),
+            F.max("recovered_at").alias("recovered_at"),
+            F.sum("transactions").alias("transactions"),
+            as_total(F.min("lowest_balance")).alias("lowest_balance"),
+        )
     )
-    return episodes.drop("episode")
 
 
 def _running_balances(star: Star) -> DataFrame:
@@ -60,14 +77,13 @@ def _running_balances(star: Star) -> DataFrame:
     transactions = star.transactions().select(
         "AccountID", "TransactionDate", "TransactionID", or_zero(balance_change()).alias("change")
     )
-    opening = F.isnotnull("opens_with_balance")
     rows = _LEDGER.measure(
         _LEDGER.slice(transactions.unionByName(openings, allowMissingColumns=True)),
-        seq_no=running_sum((~opening).cast("int")),
+        rows_so_far=running_sum(F.lit(1)),
         balance=running_sum(F.col("change")),
-        is_known=running_sum(opening.cast("int")),
-        has_balance=running_sum(F.col("opens_with_balance").cast("int")),
+        has_balance=last_before(F.col("opens_with_balance")),
     )
-    return rows.where(~opening & (F.col("is_known") > 0)).withColumn(
-        "balance", F.when(F.col("has_balance") > 0, F.col("balance"))
+    # Neither an opening row nor a row of an unknown account has an opening before it.
+    return rows.where(F.isnotnull("has_balance")).withColumns(
+        {"seq_no": F.col("rows_so_far") - 1, "balance": F.when(F.col("has_balance"), F.col("balance"))}
     )

@@ -71,14 +71,22 @@ ACCEPTANCE_CALLS = (
 
 
 def register_procedures(spark: SparkSession, source: StarLocation) -> None:
-    """Make the star's tables temporary views under their names, and both reports temporary functions."""
+    """Make the tables temporary views under their names, and both reports temporary functions."""
     star = Star.open(spark, source)
+    for table in star.version.tables() if star.version else ():
+        star.version.read(table).createOrReplaceTempView(table.name)
     for table in STAR_TABLES:
         (star.transactions() if table is FACT else star.read(table)).createOrReplaceTempView(table.name)
     for name, definition in _DEFINITIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name} {definition}")
 
 
+def sql(spark: SparkSession, source: StarLocation, query: str) -> DataFrame:
+    """Run a SQL query over the star's tables, any other tables of its warehouse, and the two reports."""
+    register_procedures(spark, source)
+    return spark.sql(query)
+
+
 def call(spark: SparkSession, procedure: str, **arguments: object) -> DataFrame:
     """Run a registered report. The arguments are bound as values and never become query text."""
     if procedure not in _DEFINITIONS or not all(name.isidentifier() for name in arguments):

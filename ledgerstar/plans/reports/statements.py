@@ -115,11 +115,12 @@ def savings_interest_accrual(
     saving = equals("AccountType", SAVING) & equals("Status", ACTIVE) & F.isnotnull("Balance")
     accounts = star.accounts().where(saving).select("AccountID", "Balance")
     transactions = narrow_to(star.transactions(), accounts, "AccountID")
+    side_by_side = (F.when(F.col("period") == period, F.col("change")) for period in range(_EARLIER, len(months)))
     changes = (
         _by_period(transactions, _month_number(months[0]), len(months))
         .agg(F.sum(balance_change()).alias("change"))
         .groupBy("AccountID")
-        .agg(*(F.max(F.when(F.col("period") == n, F.col("change"))).alias(f"change_{n + 1}") for n in range(-1, len(months))))
+        .agg(*(F.max(change).alias(f"change_{n}") for n, change in enumerate(side_by_side)))
     )
     rate = F.lit(str(monthly_rate)).cast(_RATE)
     rows = accounts.join(changes, "AccountID", "left").withColumn("closing_0", F.col("Balance") + or_zero("change_0"))
@@ -144,7 +145,8 @@ def _month_number(first_month: date) -> Column:
 
 def _by_period(transactions: DataFrame, number: Column, periods: int) -> GroupedData:
     """Group by account and ``period``. Everything earlier forms one period; everything later is dropped."""
-    return transactions.where(number < periods).groupBy("AccountID", F.greatest(number, F.lit(_EARLIER)).alias("period"))
+    period = F.greatest(number, F.lit(_EARLIER)).alias("period")
+    return transactions.where(number < periods).groupBy("AccountID", period)
 
 
 def _balance_steps(accounts: DataFrame, flows: DataFrame, change: Column, periods: int) -> DataFrame:

@@ -70,7 +70,7 @@ class Star:
     def __init__(self, origin: Sources | Warehouse):
         self.spark = origin.spark
         self.sources = origin if isinstance(origin, Sources) else None
-        self._version = origin.begin() if isinstance(origin, Warehouse) else None
+        self.version = origin.begin() if isinstance(origin, Warehouse) else None
         self._given: dict[Table, DataFrame] = {}
 
     @classmethod
@@ -94,9 +94,8 @@ class Star:
         columns = list(columns) or table.columns
         if table in self._given:
             rows = self._given[table]
-        elif self._version:
-            rows = self._version.read(table)
-            rows = without_deleted(rows)
+        elif self.version:
+            rows = without_deleted(self.version.read(table))
         else:
             rows = self._from_extract(table, columns)
         if table is FACT and "TransactionMonth" not in rows.columns:
@@ -122,7 +121,7 @@ class Star:
         """
         first, last = (F.lit(as_date(day)).cast("date") for day in (first_day, last_day))
         rows = self.transactions().where(day_of("TransactionDate").between(first, last))
-        return rows.where(F.col("TransactionMonth").between(month_of(first), last)) if self._version else rows
+        return rows.where(F.col("TransactionMonth").between(month_of(first), last)) if self.version else rows
 
     def _from_extract(self, table: Table, columns: list[str]) -> DataFrame:
         if table is not DIM_CUSTOMER:

@@ -1,18 +1,15 @@
-"""The Spark session and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, and small helpers for working with it."""
 
 from __future__ import annotations
 
 import sys
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from functools import cache
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
-from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,36 +37,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@cache
-def _local_scratch() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="ledgerstar-", ignore_cleanup_errors=True)
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder that every executor can reach and that outlives any of them.
-
-    It lies under ``spark.checkpoint.dir``. Only a session on a single machine may leave that unset,
-    and then gets a temporary folder for the life of the process.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = f"file://{_local_scratch().name}"
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut lineage by writing ``rows`` to the shared folder and reading them back.
-
-    Unlike a cache, the copy survives lost executors, and later joins see its true size.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def freeze(rows: DataFrame) -> DataFrame:
     """Evaluate a frame of bounded size once, so that every later use sees the very same rows."""
     return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
@@ -82,20 +49,10 @@ def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several actions inside the block. Lost blocks are recomputed from lineage."""
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

@@ -125,7 +125,7 @@ class Sources:
 
     def _workbook_rows(self, folder: str) -> DataFrame:
         """A load must not go ahead without a whole delivery, so an unreadable workbook is an error here."""
-        rows = workbooks.parse_workbooks(workbooks.read_files(self.spark, folder))
+        rows = workbooks.parse_workbooks(workbooks.read_workbooks(self.spark, folder))
         failure = F.raise_error(F.concat_ws(": ", "file_name", "problem"))
         checked = rows.withColumn("sheet_row", F.when(F.isnull("problem"), F.col("sheet_row")).otherwise(failure))
         return with_row_no(checked, "sheet_row")

@@ -4,16 +4,28 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, with the session's credentials, and the path within it."""
+    parsed = _path_class(spark)(path)
+    files = parsed.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files, files.makeQualified(parsed)
+
+
+def _path_class(spark: SparkSession) -> type:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.uri = self._files.makeQualified(self._path(path)).toString()
+        self._path = _path_class(spark)
+        self._files, qualified = hadoop_path(spark, path)
+        self.uri = qualified.toString()
 
     def path(self, name: str) -> str:
         return f"{self.uri}/{name}"

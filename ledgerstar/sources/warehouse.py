@@ -1,7 +1,7 @@
-"""The warehouse's tables: Parquet folders that are published all at once or not at all.
+"""Publishing the warehouse's tables all at once or not at all.
 
-Every write goes to a new folder, ``<table>/write=<id>``. It becomes visible when a numbered file in
-``_commits`` lists it. A job that fails or is stopped before that leaves the previous version in place,
+Every write goes to new Parquet folders under ``data``. They become visible when a numbered file in
+``_commits`` lists them. A job that fails or is stopped before that leaves the previous version in place,
 tables changed together appear together, and a reader keeps the version it started with.
 """
 
@@ -9,26 +9,29 @@ from __future__ import annotations
 
 import json
 import threading
-import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerstar.functions.dates import month_of
 from ledgerstar.model import Table
 from ledgerstar.operators.dedup import keep_last
 from ledgerstar.operators.joins import join_null_safe
-from ledgerstar.session import scratch_folder
+from ledgerstar.scratch import scratch_folder
 from ledgerstar.sources.folders import Folder
+from ledgerstar.sources.table_files import TableFiles, Written, month_of_folder, with_month
 
-COMMITS = "_commits"
-MAX_PATCHES = 8
+COMMITS, DATA = "_commits", "data"
 REMOVED = "_removed"
+
+# How many patches, and how many parts per month, a table collects before some are merged.
+MAX_PATCHES, MAX_PARTS = 8, 32
+
 _commit_lock = threading.Lock()
 
 
@@ -41,13 +44,17 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.folder = Folder(spark, path or scratch_folder(spark, "warehouse"))
+        self.folder = Folder(spark, str(path) if path else scratch_folder(spark, "warehouse"))
         self._last_seen = 0
 
     @classmethod
     def open(cls, spark: SparkSession, warehouse: Warehouse | str | None) -> Warehouse:
         return warehouse if isinstance(warehouse, Warehouse) else cls(spark, warehouse)
 
+    @cached_property
+    def files(self) -> TableFiles:
+        return TableFiles(self.spark, Folder(self.spark, self.folder.path(DATA)))
+
     def has(self, table: Table) -> bool:
         return self.begin().has(table)
 
@@ -82,26 +89,21 @@ class Warehouse:
         """The Parquet folders of a table without patches, for tools that read files directly."""
         version = self.latest()[1][table.name]
         if version["patches"]:
-            raise ValueError(f"{table.name} has patches: compact it first")
-        return [self.folder.path(f"{table.name}/{part}") for part in version["parts"]]
+            raise ValueError(f"{table.name} has patches: apply them first")
+        return [self.files.root.path(part) for part in version["parts"]]
 
     def unused_folders(self) -> list[str]:
         """Written folders that the current version doesn't use, for a retention job to expire."""
-        entries = self.latest()[1]
-        used = {
-            f"{name}/{part.split('/')[0]}"
-            for name, entry in entries.items()
-            for part in (*entry.get("parts", ()), *entry.get("patches", ()))
-        }
-        written = (f"{name}/{write}" for name in self.folder.names(".") for write in self.folder.names(name))
-        return [self.folder.path(folder) for folder in written if "/write=" in folder and folder not in used]
+        versions = [entry for entry in self.latest()[1].values() if "parts" in entry]
+        used = {folder.split("/")[0] for version in versions for folder in version["parts"] + version["patches"]}
+        return [self.files.root.path(write) for write in self.folder.names(DATA) if write not in used]
 
 
 class Change:
     """Writes to any number of tables, which ``commit`` publishes together. Reads see these writes.
 
     A table's version has *parts*, folders whose rows add up to the table, and *patches*, folders of rows
-    that replace or remove earlier rows with their key. Patches let an upsert cost as much as the rows it
+    that replace or remove the rows with their key. Patches let an upsert cost as much as the rows it
     changes instead of as much as the table.
     """
 
@@ -121,53 +123,70 @@ class Change:
     def has(self, table: Table) -> bool:
         return self.entry(table.name) is not None
 
+    def tables(self) -> list[Table]:
+        """All tables that the warehouse holds, by name."""
+        return [
+            Table(name, tuple(entry["key"]), monthly=tuple(entry["monthly"]) or None)
+            for name, entry in sorted((self._base | self._staged).items())
+            if "parts" in entry
+        ]
+
     def read(self, table: Table) -> DataFrame:
-        version = self.entry(table.name)
-        if version is None:
+        if not self.has(table):
             raise LookupError(f"{table.name} has not been loaded into {self.warehouse.folder.uri}")
-        schema = StructType.fromJson(version["schema"])
-        rows = self._scan(table, schema, version["parts"])
-        if not version["patches"]:
-            return rows
-        patched = self._patched_rows(table, version)
-        untouched = join_null_safe(rows, patched.select(*table.key), table.key, "anti")
-        return untouched.unionByName(patched.where(~F.col(REMOVED)).drop(REMOVED))
+        rows = self._scan(table, self._parts(table))
+        return self._patched(table, rows) if self._patches(table) else rows
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame | Written) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._put(table, rows, kept=[])
+        return self._put(table, rows, kept=[], patches=[])
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows with new keys to a table, and return just these rows as written."""
-        return self._put(table, rows, kept=self._parts(table))
+    def append(self, table: Table, rows: DataFrame | Written) -> DataFrame:
+        """Add rows whose keys the table has never held, and return just these rows as written."""
+        added = self._put(table, rows, kept=self._parts(table), patches=self._patches(table))
+        self._merge_small_parts(table)
+        return added
 
     def replace_months(self, table: Table, rows: DataFrame, months: Iterable[date | str]) -> DataFrame:
         """Make ``rows`` the content of ``months``, given by their first days, and return them as written."""
-        replaced = tuple(f"={month}" for month in months)
-        return self._put(table, rows, kept=[part for part in self._parts(table) if not part.endswith(replaced)])
+        self.apply_patches(table)
+        replaced = set(map(str, months))
+        kept = [part for part in self._parts(table) if month_of_folder(part) not in replaced]
+        return self._put(table, rows, kept, patches=[])
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Put each of ``rows``, one per key, in place of its key's row.
 
         A row that is true in an optional ``REMOVED`` column takes its key's row out instead.
         """
-        rows = rows.withColumn(REMOVED, F.col(REMOVED).eqNullSafe(True) if REMOVED in rows.columns else F.lit(False))
-        version = self.entry(table.name)
-        if version is None:
-            self.replace(table, rows.where(~F.col(REMOVED)).drop(REMOVED))
+        removed = F.col(REMOVED).eqNullSafe(True) if REMOVED in rows.columns else F.lit(False)
+        if not self.has(table):
+            self.replace(table, rows.where(~removed).drop(REMOVED))
             return
-        rows = _with_month(table, rows)
-        schema = _widened(version, rows.drop(REMOVED))
-        patches = [*version["patches"], self._write(table, rows)]
-        self._staged[table.name] = {**version, "schema": schema, "patches": patches}
-        if len(patches) > MAX_PATCHES:
-            self._fold_patches(table)
+        patch = self.warehouse.files.write(_patch_table(table), with_month(table, rows).withColumn(REMOVED, removed))
+        schema = self._widened(table, patch.rows.drop(REMOVED))
+        self._stage(table, schema, self._parts(table), self._patches(table) + patch.folders)
+        if len(self._patches(table)) > MAX_PATCHES:
+            self.apply_patches(table, only_if_large=True)
+
+    def apply_patches(self, table: Table, only_if_large: bool = False) -> None:
+        """Rewrite the months that patches touch, so that reading the table needs no join.
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table as plain parts, so that reading it needs no join."""
-        self.replace(table, self.read(table))
+        With ``only_if_large``, patches under a quarter of the size of those months are merged into one
+        instead. That keeps the bytes rewritten in proportion to the bytes changed.
+        """
+        if not (patches := self._patches(table)):
+            return
+        files, touched = self.warehouse.files, self._touched_parts(table)
+        if only_if_large and 4 * sum(map(files.root.size, patches)) < sum(map(files.root.size, touched)):
+            merged = files.write(_patch_table(table), self._latest_patch_rows(table))
+            self._stage(table, self._schema(table), self._parts(table), merged.folders)
+        else:
+            kept = [part for part in self._parts(table) if part not in touched]
+            self._put(table, self._patched(table, self._scan(table, touched)), kept, patches=[])
 
     def commit(self) -> None:
+        """Publish all writes as the next version. Other jobs may have changed other tables meanwhile."""
         with _commit_lock:
             while self._staged:
                 number, entries = self.warehouse.latest()
@@ -180,67 +199,67 @@ class Change:
                     raise OSError(f"can't write a commit to {self.warehouse.folder.uri}")
 
     def _parts(self, table: Table) -> list[str]:
-        """The table's parts, once any patches have been worked into them."""
-        if not self.has(table):
-            return []
-        if self.entry(table.name)["patches"]:
-            self.compact(table)
-        return self.entry(table.name)["parts"]
-
-    def _put(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
-        rows = _with_month(table, rows)
-        if table.monthly:
-            write = self._write(table, rows, table.monthly[0])
-            parts = [f"{write}/{month}" for month in self.warehouse.folder.names(f"{table.name}/{write}")]
-        else:
-            parts = [self._write(table, rows)]
-        self._staged[table.name] = {"schema": rows.schema.jsonValue(), "parts": kept + parts, "patches": []}
-        return self._scan(table, rows.schema, parts)
-
-    def _write(self, table: Table, rows: DataFrame, *partition_by: str) -> str:
-        write = f"write={uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(self.warehouse.folder.path(f"{table.name}/{write}"))
-        return write
-
-    def _scan(self, table: Table, schema: StructType, folders: list[str]) -> DataFrame:
-        spark, root = self.warehouse.spark, self.warehouse.folder.path(table.name)
-        if not folders:
-            return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        reader = spark.read.schema(StructType(list(schema)).add("write", "string")).option("basePath", root)
-        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*schema.names)
-
-    def _patched_rows(self, table: Table, version: dict) -> DataFrame:
-        """The newest patch row of every patched key."""
-        schema = StructType.fromJson(version["schema"]).add(REMOVED, "boolean")
-        patches = [self._scan(table, schema, [folder]) for folder in version["patches"]]
+        return self.entry(table.name)["parts"] if self.has(table) else []
+
+    def _patches(self, table: Table) -> list[str]:
+        return self.entry(table.name)["patches"] if self.has(table) else []
+
+    def _schema(self, table: Table) -> StructType:
+        return StructType.fromJson(self.entry(table.name)["schema"])
+
+    def _widened(self, table: Table, rows: DataFrame) -> StructType:
+        """The table's schema plus the columns that only ``rows`` have. Older rows read them as null."""
+        schema = self._schema(table)
+        return StructType([*schema, *(field for field in rows.schema if field.name not in schema.names)])
+
+    def _stage(self, table: Table, schema: StructType, parts: list[str], patches: list[str]) -> None:
+        layout = {"key": list(table.key), "monthly": list(table.monthly or ())}
+        self.note(table.name, **layout, schema=schema.jsonValue(), parts=parts, patches=patches)
+
+    def _put(self, table: Table, rows: DataFrame | Written, kept: list[str], patches: list[str]) -> DataFrame:
+        written = rows if isinstance(rows, Written) else self.warehouse.files.write(table, rows)
+        schema = self._widened(table, written.rows) if kept or patches else written.rows.schema
+        self._stage(table, schema, kept + written.folders, patches)
+        return written.rows
+
+    def _scan(self, table: Table, parts: list[str]) -> DataFrame:
+        return self.warehouse.files.scan(table, self._schema(table), parts)
+
+    def _patched(self, table: Table, rows: DataFrame) -> DataFrame:
+        latest = self._latest_patch_rows(table)
+        untouched = join_null_safe(rows, latest.select(*table.key), table.key, "anti")
+        return untouched.unionByName(latest.where(~F.col(REMOVED)).drop(REMOVED))
+
+    def _latest_patch_rows(self, table: Table) -> DataFrame:
+        schema = self._schema(table).add(REMOVED, "boolean")
+        patches = [self.warehouse.files.scan(_patch_table(table), schema, [folder]) for folder in self._patches(table)]
         if len(patches) == 1:
             return patches[0]
         numbered = (patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches))
         return keep_last(reduce(DataFrame.unionByName, numbered), table.key, ["_patch"]).drop("_patch")
 
-    def _fold_patches(self, table: Table) -> None:
-        """Merge the patches into one, or into the table once they have reached a quarter of its size."""
-        version = self.entry(table.name)
-        patch_bytes, part_bytes = (
-            sum(self.warehouse.folder.size(f"{table.name}/{folder}") for folder in version[kind])
-            for kind in ("patches", "parts")
-        )
-        if 4 * patch_bytes >= part_bytes:
-            self.compact(table)
-        else:
-            merged = self._write(table, self._patched_rows(table, version))
-            self._staged[table.name] = {**version, "patches": [merged]}
+    def _touched_parts(self, table: Table) -> list[str]:
+        """The parts of the months that hold a patched key, or all if the table has no months."""
+        parts = self._parts(table)
+        if not table.monthly:
+            return parts
+        replaced = join_null_safe(self._scan(table, parts), self._latest_patch_rows(table), table.key, "semi")
+        months = replaced.select(F.col(table.monthly[0]).cast("string")).distinct()
+        touched = {month for (month,) in months.collect()}
+        return parts if None in touched else [part for part in parts if month_of_folder(part) in touched]
+
+    def _merge_small_parts(self, table: Table) -> None:
+        """Keep a stream of small appends from leaving a table with ever more folders."""
+        for _, group in groupby(sorted(self._parts(table), key=month_of_folder), month_of_folder):
+            if len(parts := list(group)) > MAX_PARTS:
+                small = sorted(parts, key=self.warehouse.files.root.size)[: MAX_PARTS // 2 + 1]
+                kept = [part for part in self._parts(table) if part not in small]
+                self._put(table, self._scan(table, small), kept, self._patches(table))
 
 
 def _commit_file(number: int) -> str:
     return f"{COMMITS}/{number:012d}.json"
 
 
-def _with_month(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.withColumn(table.monthly[0], month_of(table.monthly[1])) if table.monthly else rows
-
-
-def _widened(version: dict, rows: DataFrame) -> dict:
-    """A version's schema plus the columns that only ``rows`` have. Older rows read them as null."""
-    schema = StructType.fromJson(version["schema"])
-    return StructType([*schema, *(field for field in rows.schema if field.name not in schema.names)]).jsonValue()
+def _patch_table(table: Table) -> Table:
+    return Table(f"{table.name}Patch", table.key)

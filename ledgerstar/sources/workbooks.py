@@ -7,24 +7,27 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerstar.functions.dates import from_serial, parse_date
 from ledgerstar.model import Table
 from ledgerstar.session import shipped
 from ledgerstar.sources.deliveries import file_identity
 from ledgerstar.sources.schemas import FEED_COLUMNS
-from ledgerstar.sources.xlsx import UNREADABLE, first_sheet
+from ledgerstar.sources.xlsx import UNREADABLE, Workbook
 
 STAGED_EXCEL = Table("StagedExcel", key=("file_name", "sheet_row"))
 
 _DAYS_FROM_1900_TO_1904 = 1462
-_SHEET_ROWS = (
-    "file_name string, received_at timestamp_ntz, sheet_row int, "
-    "cells array<string>, date_origin int, problem string"
-)
 
+# What is unpacked from a sheet's row. ``date_origin`` is where a numeric date's days count from.
+_CELLS = pa.schema(
+    {"sheet_row": pa.int32(), **dict.fromkeys(FEED_COLUMNS, pa.string()), "date_origin": pa.int32()}
+).append(pa.field("problem", pa.string()))
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``received_at`` and ``content`` of the workbooks in a folder.
 
     A name such as ``tx_20240327T160000.xlsx`` gives the delivery time; otherwise the file's own does.
@@ -43,9 +46,10 @@ def parse_workbooks(files: DataFrame) -> DataFrame:
     Date cells keep their wall-clock time; dates typed in as text are read like any feed's. A workbook
     that can't be opened gives one row that has only its name, its time and the ``problem``.
     """
-    shipped(first_sheet)
-    rows = files.select("file_name", "received_at", "content").mapInArrow(shipped(_sheet_rows), _SHEET_ROWS)
-    cell = {name: F.col("cells")[index] for index, name in enumerate(FEED_COLUMNS)}
+    shipped(Workbook)
+    files = files.select("file_name", "received_at", "content")
+    rows = files.mapInArrow(shipped(_sheet_rows), StructType([*files.schema[:2], *from_arrow_schema(_CELLS)]))
+    cell = {name: F.col(name) for name in FEED_COLUMNS}
     day_count = cell["transaction_date"].try_cast("double") + F.col("date_origin")
     return rows.select(
         "file_name",
@@ -70,33 +74,25 @@ def _whole_number(cell: Column) -> Column:
 
 
 def _sheet_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = (pa.int32(), pa.list_(pa.string()), pa.int32(), pa.string())
-    names = ["file_name", "received_at", "sheet_row", "cells", "date_origin", "problem"]
+    """Give each workbook's rows only once all are read. The format limits a sheet to 1,048,576 of them."""
     for batch in batches:
         for file_name, received_at, content in zip(*batch.columns):
             try:
-                rows = _feed_cells(content.as_py())
+                rows = list(_feed_cells(Workbook(content.as_py())))
             except UNREADABLE as error:
-                rows = [(None, None, None, f"{type(error).__name__}: {error}")]
+                rows = [(*[None] * (len(_CELLS) - 1), f"{type(error).__name__}: {error}")]
             if rows:
                 identity = [pa.repeat(file_name, len(rows)), pa.repeat(received_at, len(rows))]
-                yield pa.record_batch([*identity, *map(pa.array, zip(*rows), types)], names=names)
+                cells = map(pa.array, zip(*rows), _CELLS.types)
+                yield pa.record_batch([*identity, *cells], names=["file_name", "received_at", *_CELLS.names])
 
 
-def _feed_cells(content: bytes) -> list[tuple]:
-    """Per row: its number, its feed cells, where a numeric date's days count from, and no problem."""
-    rows, from_1904 = first_sheet(content)
-    if not rows:
-        return []
-    columns = {text: column for column, (text, _) in reversed(rows[0][1].items())}
+def _feed_cells(workbook: Workbook) -> Iterator[tuple]:
+    rows, empty = workbook.rows(), (None, False)
+    _, header = next(rows, (0, {}))
+    columns = {text: column for column, (text, _) in reversed(header.items())}
     wanted = [columns.get(name) for name in FEED_COLUMNS]
-    origin, empty = _DAYS_FROM_1900_TO_1904 if from_1904 else 0, (None, False)
-    return [
-        (
-            number,
-            [cells.get(column, empty)[0] for column in wanted],
-            origin if cells.get(columns.get("transaction_date"), empty)[1] else None,
-            None,
-        )
-        for number, cells in rows[1:]
-    ]
+    origin = _DAYS_FROM_1900_TO_1904 if workbook.from_1904 else 0
+    for number, cells in rows:
+        _, is_day_count = cells.get(columns.get("transaction_date"), empty)
+        yield number, *[cells.get(column, empty)[0] for column in wanted], origin if is_day_count else None, None

@@ -10,73 +10,79 @@ import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
-UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError)
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError)
 
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_CHUNK_BYTES = 1 << 14
 
+# A cell's text, and whether that is a number.
 Cell = tuple[str, bool]
 
 
-def first_sheet(content: bytes) -> tuple[list[tuple[int, dict[int, Cell]]], bool]:
-    """The filled rows of the first sheet, and whether the workbook counts days from 1904.
+class Workbook:
+    """An xlsx file. ``from_1904`` says whether it counts days from 1904 instead of 1900."""
 
-    A row is its number and its filled cells by column number. A cell is its text and whether that is a
-    number. The format limits a sheet to 1,048,576 rows, so one task can hold it.
-    """
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-        links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-        parts = {link.get("Id"): posixpath.join("/xl", link.get("Target")).lstrip("/") for link in links}
+    def __init__(self, content: bytes):
+        self._archive = zipfile.ZipFile(io.BytesIO(content))
+        workbook = ElementTree.fromstring(self._archive.read("xl/workbook.xml"))
+        links = ElementTree.fromstring(self._archive.read("xl/_rels/workbook.xml.rels"))
+        parts = {link.attrib["Id"]: posixpath.join("/xl", link.attrib["Target"]).lstrip("/") for link in links}
         sheet = workbook.findall("{*}sheets/{*}sheet")[0]
-        sheet_part = parts[next(value for name, value in sheet.items() if name.endswith("}id"))]
-        shared = [
-            _text(item)
+        (sheet_id,) = (value for name, value in sheet.items() if name.endswith("}id"))
+
+        self._namespace = workbook.tag.removesuffix("workbook")
+        self._sheet_part = parts[sheet_id]
+        self._shared_texts = [
+            self._text(item)
             for link in links
-            if link.get("Type").endswith("/sharedStrings")
-            for item in _elements(archive, parts[link.get("Id")], "}si")
+            if link.attrib["Type"].endswith("/sharedStrings")
+            for item in self._children(parts[link.attrib["Id"]], "{*}sst")
         ]
-        rows, number = [], 0
-        for row in _elements(archive, sheet_part, "}row"):
-            number = int(row.get("r", number + 1))
-            if cells := _cells(row, shared):
-                rows.append((number, cells))
-    return rows, any(p.get("date1904") in ("1", "true") for p in workbook.findall("{*}workbookPr"))
-
-
-def _elements(archive: zipfile.ZipFile, part: str, tag_end: str) -> Iterator[ElementTree.Element]:
-    with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(tag_end):
-                yield element
-                element.clear()
-
-
-def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, Cell]:
-    cells, column = {}, 0
-    for cell in row:
-        column = _column_number(cell.get("r")) if "r" in cell.attrib else column + 1
-        kind, value = cell.get("t", "n"), ""
-        for child in cell:
-            if child.tag.endswith("}v"):
-                value = child.text or ""
-            elif child.tag.endswith("}is"):
-                value = _text(child)
-        if value and kind == "s":
-            value = shared[int(value)]
-        if value and kind != "e":
-            cells[column] = (value, kind == "n")
-    return cells
-
-
-def _column_number(address: str) -> int:
+        self.from_1904 = any(each.get("date1904") in ("1", "true") for each in workbook.findall("{*}workbookPr"))
+
+    def rows(self) -> Iterator[tuple[int, dict[int, Cell]]]:
+        """Each filled row of the first sheet: its number, and its filled cells by column number."""
+        value_tag, inline_tag, number = f"{self._namespace}v", f"{self._namespace}is", 0
+        for row in self._children(self._sheet_part, "*/{*}sheetData"):
+            number, cells, column = int(row.get("r", number + 1)), {}, 0
+            for cell in row:
+                address, kind = cell.get("r"), cell.get("t", "n")
+                column = column_number(address.rstrip("0123456789")) if address else column + 1
+                value = self._text(cell.find(inline_tag)) if kind == "inlineStr" else cell.findtext(value_tag)
+                if value and kind == "s":
+                    value = self._shared_texts[int(value)]
+                if value and kind != "e":
+                    cells[column] = (value, kind == "n")
+            if cells:
+                yield number, cells
+
+    def _children(self, part: str, parent: str) -> Iterator[ElementTree.Element]:
+        """The children of one element of a part. They are dropped as they are read, so a sheet is never held."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
+        with self._archive.open(part) as stream:
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for element in document.findall(parent):
+                    yield from element[:-1]
+                    del element[:-1]
+        parser.close()
+        yield from document.iterfind(f"{parent}/*")
+
+    def _text(self, item: ElementTree.Element | None) -> str:
+        """A string's text, which may be split into differently formatted runs."""
+        if item is None:
+            return ""
+        text = item.findtext(f"{self._namespace}t", "")
+        for run in item.findall(f"{self._namespace}r"):
+            text += run.findtext(f"{self._namespace}t", "")
+        return _ESCAPE.sub(lambda escape: chr(int(escape.group(1), 16)), text) if "_x" in text else text
+
+
+def column_number(letters: str) -> int:
+    """1 for 'A', 27 for 'AA'."""
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
-
-
-def _text(item: ElementTree.Element) -> str:
-    """A string's text, which may be split into differently formatted runs."""
-    pieces = (piece for part in item for piece in (part if part.tag.endswith("}r") else [part]))
-    text = "".join(piece.text or "" for piece in pieces if piece.tag.endswith("}t"))
-    return _ESCAPE.sub(lambda escape: chr(int(escape.group(1), 16)), text)

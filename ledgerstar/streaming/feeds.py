@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.dates import day_of, start_of
 from ledgerstar.model import Table
-from ledgerstar.operators.joins import join_many, within_span
+from ledgerstar.operators.joins import in_span, join_many
 from ledgerstar.plans.loads.fact import known_dimensions
 from ledgerstar.plans.loads.feeds import broken_rules, convert, raw_feeds, with_foreign_keys
-from ledgerstar.session import materialize
+from ledgerstar.scratch import materialize
 from ledgerstar.sources.catalog import Sources
 from ledgerstar.sources.warehouse import REMOVED, Change, Warehouse
 from ledgerstar.streaming.runner import run_stream
@@ -75,7 +75,7 @@ def stream_feed_match(
         fresh = change.append(SEEN_ROWS, batch)
         seen = fresh.withColumn("is_fresh", F.lit(True))
         if earlier is not None:
-            nearby = within_span(earlier, fresh, "received_at", margin=MATCH_WITHIN)
+            nearby = earlier.where(in_span(fresh, "received_at", margin=MATCH_WITHIN))
             seen = seen.unionByName(nearby.withColumn("is_fresh", F.lit(False)))
         pairs = materialize(_new_pairs(seen), "pairs")
 

@@ -11,15 +11,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.money import or_zero
 from ledgerstar.model import DIM_ACCOUNT, FACT, Table
-from ledgerstar.operators.joins import lookup, within_span
+from ledgerstar.operators.joins import in_span, lookup, narrow_to
 from ledgerstar.plans.loads.accounts import apply_changes
-from ledgerstar.plans.loads.fact import REJECTS, known_dimensions, update_rejects
+from ledgerstar.plans.loads.fact import REJECTS, accepted, known_dimensions, update_rejects, write_judged
 from ledgerstar.plans.loads.feeds import FEED_ORDER, convert, first_copies, judge, priority_of, raw_feeds
-from ledgerstar.plans.loads.ingest import stage_csv_lines
+from ledgerstar.plans.loads.ingest import QUARANTINED_LINES, write_csv_lines
 from ledgerstar.plans.star import to_warehouse
-from ledgerstar.session import cached, concurrently
+from ledgerstar.scratch import materialize
 from ledgerstar.sources import csv_files
 from ledgerstar.sources.catalog import Sources
 from ledgerstar.sources.warehouse import REMOVED, Change, Warehouse
@@ -27,6 +26,9 @@ from ledgerstar.streaming.runner import run_stream
 
 CSV_LEDGER = Table("CsvLedger", key=("file_name",))
 
+# The columns in which a streamed fact row remembers its feed row.
+_ORIGIN = {"SourceFeed": "feed", "SourceRowNo": "row_no"}
+
 
 def stream_fact_load(
     spark: SparkSession, source: Sources | str, warehouse: Warehouse | str | None = None, every: str | None = None
@@ -34,18 +36,26 @@ def stream_fact_load(
     """Keep the fact and the reject table current from the three feeds.
 
     Both tables remember which feed row each transaction came from. A better-ranked copy that arrives later
-    takes its place, and takes it out of the fact if that copy is invalid.
+    takes its place, and takes it out of the fact if that copy is invalid. New transactions are appended,
+    and only such corrections are written as patches. A fact row from a batch load is replaced by any valid
+    copy and removed by none.
     """
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, warehouse)
 
     def load(change: Change, rows: DataFrame) -> None:
-        winners = _outranking(first_copies(rows), rows, change)
+        held = _held_copies(change, rows)
+        winners = first_copies(rows) if held is None else _outranking(rows, held)
         judged = judge(convert(winners), known_dimensions(sources, warehouse), sample_from=rows)
-        extra = {"SourceFeed": F.col("feed"), "SourceRowNo": F.col("row_no"), REMOVED: F.isnotnull("reason")}
-        affecting = judged.where(F.isnull("reason") | F.col("displaces_loaded"))
-        facts = to_warehouse(affecting.withColumns(extra), FACT.columns, *extra)
-        with cached(judged):
-            concurrently(spark, [lambda: change.upsert(FACT, facts), lambda: update_rejects(change, judged)])
+        judged = judged.withColumns({name: F.col(origin) for name, origin in _ORIGIN.items()})
+        if held is None:
+            new, refused = write_judged(warehouse, judged, *_ORIGIN)
+        else:
+            judged, is_valid, is_held = materialize(judged, "judged"), F.isnull("reason"), F.isnotnull("removable")
+            corrections = judged.where(is_held & (is_valid | F.col("removable"))).withColumn(REMOVED, ~is_valid)
+            change.upsert(FACT, to_warehouse(corrections, FACT.columns, *_ORIGIN, REMOVED))
+            new, refused = write_judged(warehouse, judged.where(~(is_held & is_valid)), *_ORIGIN)
+        change.append(FACT, new)
+        update_rejects(change, refused, accepted(judged))
 
     run_stream("fact-load", raw_feeds(sources.stream), warehouse, load, every)
     return warehouse.read(FACT).select(*FACT.columns, "SourceFeed")
@@ -82,33 +92,44 @@ def stream_csv_ingest(
         lines = arrived if "line_no" in arrived.columns else csv_files.number_lines(arrived)
         if change.has(CSV_LEDGER):
             lines = lookup(lines, change.read(CSV_LEDGER).select("file_name"), "file_name", "anti")
-        staged = stage_csv_lines(lines, change.append)
-        change.append(CSV_LEDGER, _ledger(lines.select("file_name").distinct(), staged))
+        staged, quarantined = write_csv_lines(warehouse, lines)
+        change.append(csv_files.STAGED_CSV, staged)
+        change.append(QUARANTINED_LINES, quarantined)
+        judged = staged.rows.unionByName(quarantined.rows, allowMissingColumns=True)
+        change.append(CSV_LEDGER, _ledger(lines.select("file_name").distinct(), judged))
 
     run_stream("csv-ingest", sources.stream("csv_landing"), warehouse, stage, every)
     return warehouse.read(CSV_LEDGER)
 
 
-def _outranking(candidates: DataFrame, batch: DataFrame, change: Change) -> DataFrame:
-    """The candidates that come before the copy of their transaction that the tables hold, if they hold one.
+def _held_copies(change: Change, batch: DataFrame) -> DataFrame | None:
+    """What the fact and the reject table hold of a batch's transactions; nothing if neither exists.
 
-    ``displaces_loaded`` marks those whose held copy is in the fact.
+    Per ``transaction_id``, ``held`` is the place in feed order of the copy that they came from, if that is
+    known, and ``removable`` says whether that copy was streamed into the fact.
     """
-    held = []
+    tables = []
     if change.has(REJECTS):
-        held.append(change.read(REJECTS).select("transaction_id", "feed", "row_no", F.lit(False).alias("is_loaded")))
-    if change.has(FACT) and "SourceFeed" in (fact := change.read(FACT)).columns:
-        streamed = fact.where(F.isnotnull("SourceFeed")).select("TransactionID", "SourceFeed", "SourceRowNo", F.lit(True))
-        held.append(streamed.toDF("transaction_id", "feed", "row_no", "is_loaded"))
-    if not held:
-        return candidates.withColumn("displaces_loaded", F.lit(False))
-
-    ranks = within_span(reduce(DataFrame.unionByName, held), batch, "transaction_id").select(
-        "transaction_id", F.struct(priority_of(F.col("feed")).alias("priority"), "row_no").alias("held"), "is_loaded"
+        tables.append(change.read(REJECTS).select("transaction_id", "feed", "row_no", F.lit(False)))
+    if change.has(FACT):
+        fact = change.read(FACT)
+        feed, row_no = (F.col(name) if name in fact.columns else F.lit(None) for name in _ORIGIN)
+        tables.append(fact.select("TransactionID", feed.cast("string"), row_no.cast("bigint"), feed.isNotNull()))
+    if not tables:
+        return None
+    copies = reduce(DataFrame.union, tables).toDF("transaction_id", "feed", "row_no", "removable")
+    place = F.when(F.isnotnull("feed"), F.struct(priority_of(F.col("feed")).alias("priority"), "row_no"))
+    return (
+        narrow_to(copies.where(in_span(batch, "transaction_id")), batch, "transaction_id")
+        .groupBy("transaction_id")
+        .agg(F.min(place).alias("held"), F.max("removable").alias("removable"))
     )
-    compared = lookup(candidates, ranks, "transaction_id", sample_from=batch)
-    better = compared.where(F.isnull("held") | (F.struct(*FEED_ORDER) < F.col("held")))
-    return better.withColumn("displaces_loaded", F.col("is_loaded").eqNullSafe(True)).drop("held", "is_loaded")
+
+
+def _outranking(batch: DataFrame, held: DataFrame) -> DataFrame:
+    """The batch's first copies, with the columns of ``held``, unless the held copy comes before them."""
+    compared = lookup(first_copies(batch), held, "transaction_id", sample_from=batch)
+    return compared.where(F.isnull("held") | (F.struct(*FEED_ORDER) < F.col("held")))
 
 
 def _ledger(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -121,4 +142,4 @@ def _ledger(files: DataFrame, lines: DataFrame) -> DataFrame:
         "distinct_transactions": F.count_distinct("transaction_id"),
     }
     per_file = lines.groupBy("file_name").agg(*(count.alias(name) for name, count in counts.items()))
-    return files.join(per_file, "file_name", "left").select("file_name", *(or_zero(name).alias(name) for name in counts))
+    return files.join(per_file, "file_name", "left").fillna(0)

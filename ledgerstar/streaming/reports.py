@@ -15,10 +15,10 @@ from ledgerstar.functions.dates import start_of
 from ledgerstar.functions.money import as_total, balance_change, or_zero, total
 from ledgerstar.functions.text import equals
 from ledgerstar.model import ACTIVE, FACT, WITHDRAWAL, Table
-from ledgerstar.operators.joins import narrow_to, within_span
+from ledgerstar.operators.joins import in_span, narrow_to
 from ledgerstar.plans.reports.daily import daily_totals
 from ledgerstar.plans.star import Star, to_warehouse
-from ledgerstar.session import materialize
+from ledgerstar.scratch import materialize
 from ledgerstar.sources.catalog import Sources
 from ledgerstar.sources.warehouse import Change, Warehouse
 from ledgerstar.streaming.runner import run_stream
@@ -100,18 +100,24 @@ def stream_velocity_alerts(
         )
         counts = fresh.withColumn("is_fresh", F.lit(True))
         if earlier is not None:
-            nearby = narrow_to(within_span(earlier, fresh, "step_start", margin=steps[-1]), fresh, "account_id")
+            nearby = narrow_to(earlier.where(in_span(fresh, "step_start", margin=steps[-1])), fresh, "account_id")
             counts = counts.unionByName(nearby.withColumn("is_fresh", F.lit(False)))
         # Shuffled before each count is copied to its four periods. An account has few counts per day.
         periods = (
             counts.repartition("account_id")
             .withColumn("period_start", F.explode(F.array(*(F.col("step_start") - F.lit(step) for step in steps))))
             .groupBy("account_id", "period_start")
-            .agg(F.sum("withdrawals").alias("withdrawals"), total("amount").alias("amount"), F.max("is_fresh").alias("moved"))
+            .agg(
+                F.sum("withdrawals").alias("withdrawals"),
+                total("amount").alias("amount"),
+                F.max("is_fresh").alias("moved"),
+            )
         )
-        change.upsert(VELOCITY_ALERTS, periods.where(F.col("moved") & (F.col("withdrawals") >= min_withdrawals)).drop("moved"))
+        alerts = periods.where(F.col("moved") & (F.col("withdrawals") >= min_withdrawals))
+        change.upsert(VELOCITY_ALERTS, alerts.drop("moved"))
 
-    run_stream("velocity-alerts", _posted(sources).where(equals("TransactionType", WITHDRAWAL)), warehouse, raise_alerts, every)
+    withdrawals = _posted(sources).where(equals("TransactionType", WITHDRAWAL))
+    run_stream("velocity-alerts", withdrawals, warehouse, raise_alerts, every)
     return warehouse.read(VELOCITY_ALERTS)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from ledgerstar.scratch import scratch_scope
 from ledgerstar.session import local_frame
 from ledgerstar.sources.warehouse import Change, Warehouse
 
@@ -29,7 +30,7 @@ def run_stream(
 
     def publish(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with warehouse.change() as change:
+        with scratch_scope(warehouse.spark), warehouse.change() as change:
             done = change.entry(name) or {"query": query_id, "batch": -1}
             if done["query"] != query_id:
                 raise RuntimeError(f"the checkpoint of {name} is not the one that its tables were written from")
