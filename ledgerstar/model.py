@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,18 +23,21 @@ class Field:
     required: bool = False
 
 
+class Monthly(NamedTuple):
+    """A layout of one folder per month: the ``month`` column, and the date or time from which it follows."""
+
+    month: str
+    moment: str
+
+
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table.
-
-    ``key`` identifies a row. ``monthly`` lays the table out in one folder per month: it names the
-    month column and the date column from which that follows. Only the star's tables declare ``fields``.
-    """
+    """A warehouse table. ``key`` identifies a row. Only the star's tables declare ``fields``."""
 
     name: str
     key: tuple[str, ...] = ()
     fields: tuple[Field, ...] = ()
-    monthly: tuple[str, str] | None = None
+    monthly: Monthly | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -41,7 +45,7 @@ class Table:
 
     @property
     def partition_columns(self) -> list[str]:
-        return [self.monthly[0]] if self.monthly else []
+        return [self.monthly.month] if self.monthly else []
 
     @property
     def attributes(self) -> list[str]:
@@ -115,7 +119,7 @@ FACT = Table(
         Field("TransactionType", "string", 50, required=True),
         Field("BranchID", "bigint"),
     ),
-    monthly=("TransactionMonth", "TransactionDate"),
+    monthly=Monthly("TransactionMonth", "TransactionDate"),
 )
 
 DIMENSIONS = (DIM_BRANCH, DIM_ACCOUNT, DIM_CUSTOMER)

@@ -17,7 +17,9 @@ from ledgerstar.functions.money import or_zero
 from ledgerstar.operators.joins import is_small, join_null_safe
 from ledgerstar.session import freeze, shuffle_partitions
 
-SLICES_PER_TASK = 8
+# Slices are dealt to tasks by hash, so it takes many per task to even them out.
+SLICES_PER_TASK = 24
+MAX_CUTS = 500_000
 
 # The number of a row's hot key, null for any other key, and of its slice within that key. Filters must only
 # use the first: Spark would push one on the second down by copying the whole search for the slice into it.
@@ -101,7 +103,7 @@ class Sequence:
         """
         if is_small(rows):
             return rows
-        most_cuts = 2 * SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        most_cuts = min(2 * SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_CUTS)
         cuts = self._cuts(rows, most_cuts)
         if cuts.isEmpty():
             return rows

@@ -13,6 +13,7 @@ from ledgerstar.functions.text import equals
 from ledgerstar.model import ACTIVE, DIM_ACCOUNT, Table
 from ledgerstar.operators.dedup import keep_last
 from ledgerstar.operators.joins import settled
+from ledgerstar.operators.pruning import narrow_to
 from ledgerstar.operators.sequences import Sequence, last_before, next_value, running_sum
 from ledgerstar.plans.loads.fact import accepted
 from ledgerstar.plans.loads.feeds import judged_transactions
@@ -114,6 +115,7 @@ def apply_changes(change: Change, sources: Sources, log: DataFrame) -> None:
     stored, latest, rank = change.read(DIM_ACCOUNT), _latest(_changed(log)), F.struct(*_CHANGE_ORDER)
     if "LastChangeID" in stored.columns:
         applied = stored.where(F.isnotnull("LastChangeID")).select("AccountID", rank.alias("applied"))
+        applied = narrow_to(applied, _changed(log), "AccountID")
         latest = latest.join(applied, "AccountID", "left").where(F.isnull("applied") | (rank > F.col("applied")))
     change.upsert(DIM_ACCOUNT, latest.drop("applied"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.money import as_total, or_zero, to_amount
 from ledgerstar.model import DIM_ACCOUNT, DIM_BRANCH, FACT, Table
+from ledgerstar.operators.pruning import in_span
 from ledgerstar.plans.loads.feeds import DELIVERED, judged_transactions, raw_feeds
 from ledgerstar.plans.loads.totals import DAILY_TOTALS, totals_by_day
 from ledgerstar.plans.star import Star, to_warehouse
@@ -49,10 +50,10 @@ def update_rejects(change: Change, refused: Written, loaded: DataFrame) -> None:
     if not change.has(REJECTS):
         change.replace(REJECTS, refused)
         return
-    held = change.read(REJECTS).select(*REJECTS.key).where(F.isnotnull("transaction_id"))
-    released = held.join(loaded.select(F.col("TransactionID").alias("transaction_id")), "transaction_id")
-    markers = released.withColumn(REMOVED, F.lit(True))
-    change.upsert(REJECTS, refused.rows.unionByName(markers, allowMissingColumns=True))
+    ids = loaded.select(F.col("TransactionID").alias("transaction_id"))
+    held = change.read(REJECTS).select(*REJECTS.key).where(in_span(ids, "transaction_id"))
+    released = held.join(ids, "transaction_id").withColumn(REMOVED, F.lit(True))
+    change.upsert(REJECTS, refused.rows.unionByName(released, allowMissingColumns=True))
 
 
 def known_dimensions(sources: Sources, warehouse: Warehouse) -> Star:
@@ -61,9 +62,9 @@ def known_dimensions(sources: Sources, warehouse: Warehouse) -> Star:
     return Star(warehouse if published else sources)
 
 
-def load_fact(sources: Sources, warehouse: Warehouse) -> tuple[int, int]:
+def load_fact(sources: Sources, warehouse: Warehouse, guess_dates: bool = False) -> tuple[int, int]:
     """Replace the fact and reject tables in one commit, and return how many rows each has."""
-    judged = judged_transactions(sources, known_dimensions(sources, warehouse))
+    judged = judged_transactions(sources, known_dimensions(sources, warehouse), guess_dates)
     facts, rejects = write_judged(warehouse, judged)
     loaded, failed = concurrently(sources.spark, [facts.rows.count, rejects.rows.count])
     with warehouse.change() as change:
@@ -76,11 +77,14 @@ def load_fact(sources: Sources, warehouse: Warehouse) -> tuple[int, int]:
 
 
 def fact_transaction_load(
-    spark: SparkSession, source: Sources | str, warehouse: Warehouse | str | None = None
+    spark: SparkSession, source: Sources | str, warehouse: Warehouse | str | None = None, *, guess_dates: bool = False
 ) -> DataFrame:
-    """Rebuild the fact from the first copy of each transaction in the feeds, and return the new table."""
+    """Rebuild the fact from the first copy of each transaction in the feeds, and return the new table.
+
+    With ``guess_dates``, a date text that fits no known layout is read free-form before it is rejected.
+    """
     warehouse = Warehouse.open(spark, warehouse)
-    load_fact(Sources.open(spark, source), warehouse)
+    load_fact(Sources.open(spark, source), warehouse, guess_dates)
     return warehouse.read(FACT).select(*FACT.columns)
 
 

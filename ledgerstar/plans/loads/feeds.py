@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.dates import parse_date
+from ledgerstar.functions.free_form import guess_date
 from ledgerstar.functions.money import to_amount
 from ledgerstar.functions.text import longer_than, without_null_words
 from ledgerstar.model import FACT
@@ -133,13 +134,17 @@ def judge(converted: DataFrame, star: Star, sample_from: DataFrame | None = None
     return checked.withColumn("reason", reason).drop("known_account", "known_branch")
 
 
-def judged_transactions(sources: Sources, star: Star) -> DataFrame:
+def judged_transactions(sources: Sources, star: Star, guess_dates: bool = False) -> DataFrame:
     """The first copy of every transaction in the feeds, converted and judged.
 
     Copies are dropped before validation, so a bad first copy hides good later ones.
     """
     rows = raw_feeds(sources.read)
-    return judge(convert(first_copies(rows)), star, sample_from=rows)
+    converted = convert(first_copies(rows))
+    if guess_dates:
+        unread_text = F.when(F.isnull("transaction_date"), F.col("date_text"))
+        converted = converted.withColumn("transaction_date", F.coalesce("transaction_date", guess_date(unread_text)))
+    return judge(converted, star, sample_from=rows)
 
 
 def combine_feeds(spark: SparkSession, source: Sources | str) -> DataFrame:

@@ -19,19 +19,19 @@ _CONTROL_COLUMNS = {DIM_ACCOUNT: "Balance", FACT: "Amount"}
 
 
 def warehouse_full_load(
-    spark: SparkSession, source: Sources | str, warehouse: Warehouse | str | None = None
+    spark: SparkSession, source: Sources | str, warehouse: Warehouse | str | None = None, *, guess_dates: bool = False
 ) -> DataFrame:
     """Rebuild the whole warehouse, and report each table's status, row count and control total.
 
     A refused dimension stops the run, because the fact's foreign keys are checked against the published
     dimensions. Every table is replaced whole, so after a stop the job is simply run again. The figures
-    are read back from what was published.
+    are read back from what was published. ``guess_dates`` is as for ``fact_transaction_load``.
     """
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, warehouse)
     statuses = {table: status for table, (status, _) in refresh_dimensions(sources, warehouse).items()}
     statuses[FACT] = LOADED if set(statuses.values()) == {LOADED} else SKIPPED
     if statuses[FACT] == LOADED:
-        load_fact(sources, warehouse)
+        load_fact(sources, warehouse, guess_dates)
     return reduce(DataFrame.unionByName, (_read_back(warehouse, *outcome) for outcome in statuses.items()))
 
 

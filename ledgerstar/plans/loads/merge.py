@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.model import DIM_ACCOUNT, FACT
-from ledgerstar.operators.joins import in_span
+from ledgerstar.operators.pruning import in_months, in_span, months_of
 from ledgerstar.plans.loads.accounts import account_ids_after
 from ledgerstar.plans.loads.fact import (
     LOADED,
@@ -23,7 +23,7 @@ from ledgerstar.plans.loads.fact import (
     write_judged,
 )
 from ledgerstar.plans.loads.feeds import convert, judge, judged_transactions
-from ledgerstar.plans.loads.totals import DAILY_TOTALS, in_months, months_in, restate_totals
+from ledgerstar.plans.loads.totals import DAILY_TOTALS, restate_totals
 from ledgerstar.plans.star import Star, to_warehouse
 from ledgerstar.scratch import materialize
 from ledgerstar.session import concurrently
@@ -117,8 +117,8 @@ def _merge_into_fact(change: Change, standing: DataFrame, incoming: Written) ->
     change.apply_patches(FACT)
     if not change.has(FACT):
         change.replace(FACT, staying(standing))
-    elif months := months_in(replaced):
-        change.replace_months(FACT, staying(in_months(standing, months)), months)
+    elif months := months_of(FACT, replaced):
+        change.replace_months(FACT, staying(standing.where(in_months(FACT, months))), months)
     kept = change.read(FACT)
     change.append(FACT, incoming)
     return kept, replaced

@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.dates import day_of, month_of
+from ledgerstar.functions.dates import day_of
 from ledgerstar.functions.money import total
-from ledgerstar.model import Table
+from ledgerstar.model import FACT, Table
+from ledgerstar.operators.pruning import in_months, months_of
 from ledgerstar.scratch import materialize
 from ledgerstar.sources.warehouse import Change
 
@@ -30,7 +31,8 @@ def restate_totals(change: Change, standing: DataFrame, leaving: DataFrame, ente
     from the stored ones, so a rerun can't count twice.
     """
     if change.has(DAILY_TOTALS):
-        standing = in_months(standing, months_in(leaving.unionByName(entering, allowMissingColumns=True)))
+        moving = leaving.unionByName(entering, allowMissingColumns=True)
+        standing = standing.where(in_months(FACT, months_of(FACT, moving)))
     weighted = (
         totals_by_day(rows).withColumns({"old": F.lit(old), "new": F.lit(new)})
         for rows, old, new in ((standing, 1, 1), (leaving, 0, -1), (entering, 0, 1))
@@ -46,14 +48,3 @@ def restate_totals(change: Change, standing: DataFrame, leaving: DataFrame, ente
     elif not (stale := totals.subtract(change.read(DAILY_TOTALS))).isEmpty():
         change.upsert(DAILY_TOTALS, stale)
     return days
-
-
-def months_in(transactions: DataFrame) -> list[str]:
-    """The first days, as text, of the months in which there are ``transactions``."""
-    months = transactions.select(month_of("TransactionDate").cast("string")).distinct()
-    return [month for (month,) in months.collect()]
-
-
-def in_months(fact: DataFrame, months: list[str]) -> DataFrame:
-    """The fact's rows in ``months``. No other month's folder is opened."""
-    return fact.where(F.col("TransactionMonth").isin([F.lit(month).cast("date") for month in months]))

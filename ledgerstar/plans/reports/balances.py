@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.money import as_total, balance_change, money_in, money_out, or_zero, total
 from ledgerstar.functions.text import contains_piece, equals
 from ledgerstar.model import ACTIVE
-from ledgerstar.operators.joins import lookup, narrow_to, settled
+from ledgerstar.operators.joins import lookup, settled
+from ledgerstar.operators.pruning import narrow_to
 from ledgerstar.plans.star import Star, StarLocation
 
 # The report has one row per value of these, so namesakes and equal accounts merge.

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.dates import as_date, day_of, month_span, months_from
 from ledgerstar.functions.money import as_total, balance_change, money_in, money_out, or_zero
 from ledgerstar.functions.text import equals
-from ledgerstar.model import ACTIVE, SAVING, Table
-from ledgerstar.operators.joins import narrow_to
+from ledgerstar.model import ACTIVE, SAVING, Monthly, Table
+from ledgerstar.operators.pruning import narrow_to
 from ledgerstar.plans.star import Star, StarLocation
 from ledgerstar.sources.warehouse import Warehouse
 
-STATEMENTS = Table("MonthlyStatement", key=("account_id", "month"), monthly=("StatementMonth", "month"))
+STATEMENTS = Table("MonthlyStatement", key=("account_id", "month"), monthly=Monthly("StatementMonth", "month"))
 
 # Periods count from 0. These two come before them.
 _OPENING, _EARLIER = -2, -1

@@ -15,8 +15,13 @@ from pyspark.sql.types import StructType
 
 from ledgerstar.functions.dates import month_of
 from ledgerstar.model import Table
+from ledgerstar.session import shuffle_partitions
 from ledgerstar.sources.folders import Folder
 
+# Every task writes a file for each month that it sees. With more tasks than this, avoiding all those small
+# files is worth a shuffle.
+MAX_WRITERS_PER_MONTH = 256
+
 
 @dataclass(frozen=True)
 class Written:
@@ -53,6 +58,8 @@ class TableFiles:
         destination = F.when(is_good, good_table.name).otherwise(bad_table.name).alias("table")
         values = (own.get(name, F.col(name)).alias(name) for name in dict.fromkeys([*good_columns, *bad_columns]))
         write, both = _new_write(), with_month(good_table, rows.select(*values, destination))
+        if good_table.monthly and shuffle_partitions(self.spark) > MAX_WRITERS_PER_MONTH:
+            both = both.hint("rebalance", good_table.monthly.month)
         both.write.partitionBy("table", *good_table.partition_columns).parquet(self.root.path(write))
         return tuple(
             self._read_back(write, table, both.select(*columns, *table.partition_columns).schema)
@@ -81,7 +88,7 @@ class TableFiles:
 
 def with_month(table: Table, rows: DataFrame) -> DataFrame:
     """Add the month column by which ``table`` is laid out, if it has one."""
-    return rows.withColumn(table.monthly[0], month_of(table.monthly[1])) if table.monthly else rows
+    return rows.withColumn(table.monthly.month, month_of(table.monthly.moment)) if table.monthly else rows
 
 
 def month_of_folder(folder: str) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerstar.model import Table
+from ledgerstar.model import Monthly, Table
 from ledgerstar.operators.dedup import keep_last
 from ledgerstar.operators.joins import join_null_safe
 from ledgerstar.scratch import scratch_folder
@@ -126,7 +126,7 @@ class Change:
     def tables(self) -> list[Table]:
         """All tables that the warehouse holds, by name."""
         return [
-            Table(name, tuple(entry["key"]), monthly=tuple(entry["monthly"]) or None)
+            Table(name, tuple(entry["key"]), monthly=Monthly(*entry["monthly"]) if entry["monthly"] else None)
             for name, entry in sorted((self._base | self._staged).items())
             if "parts" in entry
         ]
@@ -167,23 +167,12 @@ class Change:
         schema = self._widened(table, patch.rows.drop(REMOVED))
         self._stage(table, schema, self._parts(table), self._patches(table) + patch.folders)
         if len(self._patches(table)) > MAX_PATCHES:
-            self.apply_patches(table, only_if_large=True)
+            self._reduce_patches(table)
 
-    def apply_patches(self, table: Table, only_if_large: bool = False) -> None:
-        """Rewrite the months that patches touch, so that reading the table needs no join.
-
-        With ``only_if_large``, patches under a quarter of the size of those months are merged into one
-        instead. That keeps the bytes rewritten in proportion to the bytes changed.
-        """
-        if not (patches := self._patches(table)):
-            return
-        files, touched = self.warehouse.files, self._touched_parts(table)
-        if only_if_large and 4 * sum(map(files.root.size, patches)) < sum(map(files.root.size, touched)):
-            merged = files.write(_patch_table(table), self._latest_patch_rows(table))
-            self._stage(table, self._schema(table), self._parts(table), merged.folders)
-        else:
-            kept = [part for part in self._parts(table) if part not in touched]
-            self._put(table, self._patched(table, self._scan(table, touched)), kept, patches=[])
+    def apply_patches(self, table: Table) -> None:
+        """Rewrite the months that patches touch, so that reading the table needs no join."""
+        if self._patches(table):
+            self._rewrite(table, self._touched_parts(table))
 
     def commit(self) -> None:
         """Publish all writes as the next version. Other jobs may have changed other tables meanwhile."""
@@ -226,16 +215,16 @@ class Change:
         return self.warehouse.files.scan(table, self._schema(table), parts)
 
     def _patched(self, table: Table, rows: DataFrame) -> DataFrame:
-        latest = self._latest_patch_rows(table)
+        latest = self._latest_rows(table, self._patches(table))
         untouched = join_null_safe(rows, latest.select(*table.key), table.key, "anti")
         return untouched.unionByName(latest.where(~F.col(REMOVED)).drop(REMOVED))
 
-    def _latest_patch_rows(self, table: Table) -> DataFrame:
+    def _latest_rows(self, table: Table, patches: list[str]) -> DataFrame:
         schema = self._schema(table).add(REMOVED, "boolean")
-        patches = [self.warehouse.files.scan(_patch_table(table), schema, [folder]) for folder in self._patches(table)]
-        if len(patches) == 1:
-            return patches[0]
-        numbered = (patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches))
+        scans = [self.warehouse.files.scan(_patch_table(table), schema, [folder]) for folder in patches]
+        if len(scans) == 1:
+            return scans[0]
+        numbered = (scan.withColumn("_patch", F.lit(number)) for number, scan in enumerate(scans))
         return keep_last(reduce(DataFrame.unionByName, numbered), table.key, ["_patch"]).drop("_patch")
 
     def _touched_parts(self, table: Table) -> list[str]:
@@ -243,10 +232,28 @@ class Change:
         parts = self._parts(table)
         if not table.monthly:
             return parts
-        replaced = join_null_safe(self._scan(table, parts), self._latest_patch_rows(table), table.key, "semi")
-        months = replaced.select(F.col(table.monthly[0]).cast("string")).distinct()
-        touched = {month for (month,) in months.collect()}
-        return parts if None in touched else [part for part in parts if month_of_folder(part) in touched]
+        patched = self._latest_rows(table, self._patches(table))
+        replaced = join_null_safe(self._scan(table, parts), patched, table.key, "semi")
+        months = {month for (month,) in replaced.select(F.col(table.monthly.month).cast("string")).distinct().collect()}
+        return parts if None in months else [part for part in parts if month_of_folder(part) in months]
+
+    def _rewrite(self, table: Table, touched: list[str]) -> None:
+        kept = [part for part in self._parts(table) if part not in touched]
+        self._put(table, self._patched(table, self._scan(table, touched)), kept, patches=[])
+
+    def _reduce_patches(self, table: Table) -> None:
+        """Apply the patches once they are a quarter the size of what they touch, and until then merge the newer ones.
+
+        Either way the bytes rewritten stay in proportion to the bytes changed.
+        """
+        files, patches, touched = self.warehouse.files, self._patches(table), self._touched_parts(table)
+        sizes = [files.root.size(patch) for patch in patches]
+        if 4 * sum(sizes) >= sum(map(files.root.size, touched)):
+            self._rewrite(table, touched)
+            return
+        older = next((n for n, size in enumerate(sizes[:-2]) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        merged = files.write(_patch_table(table), self._latest_rows(table, patches[older:]))
+        self._stage(table, self._schema(table), self._parts(table), patches[:older] + merged.folders)
 
     def _merge_small_parts(self, table: Table) -> None:
         """Keep a stream of small appends from leaving a table with ever more folders."""

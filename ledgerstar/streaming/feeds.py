@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.dates import day_of, start_of
-from ledgerstar.model import Table
-from ledgerstar.operators.joins import in_span, join_many
+from ledgerstar.model import Monthly, Table
+from ledgerstar.operators.joins import join_many
+from ledgerstar.operators.pruning import in_months, in_span, months_of
 from ledgerstar.plans.loads.fact import known_dimensions
 from ledgerstar.plans.loads.feeds import broken_rules, convert, raw_feeds, with_foreign_keys
 from ledgerstar.scratch import materialize
@@ -18,8 +19,8 @@ from ledgerstar.sources.warehouse import REMOVED, Change, Warehouse
 from ledgerstar.streaming.runner import run_stream
 
 FEED_QUALITY = Table("FeedQuality", key=("feed", "hour_start"))
-SEEN_ROWS = Table("FeedMatchInput")
-FEED_MATCHES = Table("FeedMatch", key=("csv_row_no", "db_row_no"))
+SEEN_ROWS = Table("FeedMatchInput", key=("feed", "row_no"), monthly=Monthly("month", "received_at"))
+FEED_MATCHES = Table("FeedMatch", key=("csv_row_no", "db_row_no"), monthly=SEEN_ROWS.monthly)
 
 MATCH_WITHIN = timedelta(days=1)
 
@@ -75,24 +76,25 @@ def stream_feed_match(
         fresh = change.append(SEEN_ROWS, batch)
         seen = fresh.withColumn("is_fresh", F.lit(True))
         if earlier is not None:
-            nearby = earlier.where(in_span(fresh, "received_at", margin=MATCH_WITHIN))
+            months = months_of(SEEN_ROWS, fresh, MATCH_WITHIN)
+            nearby = earlier.where(in_months(SEEN_ROWS, months) & in_span(fresh, "received_at", MATCH_WITHIN))
             seen = seen.unionByName(nearby.withColumn("is_fresh", F.lit(False)))
         pairs = materialize(_new_pairs(seen), "pairs")
 
-        confirmed = pairs.select("csv_row_no", "csv_is_fresh").distinct()
+        confirmed = pairs.select("csv_row_no", "received_at", "csv_is_fresh").distinct()
         unconfirmed = (
             fresh.where(F.col("feed") == "csv")
-            .select(F.col("row_no").alias("csv_row_no"), "transaction_id")
+            .select(F.col("row_no").alias("csv_row_no"), "transaction_id", "received_at")
             .join(confirmed, "csv_row_no", "anti")
         )
-        withdrawn = confirmed.where(~F.col("csv_is_fresh")).select("csv_row_no", F.lit(True).alias(REMOVED))
-        update = pairs.drop("csv_is_fresh")
-        for other in (unconfirmed, withdrawn):
-            update = update.unionByName(other, allowMissingColumns=True)
-        change.upsert(FEED_MATCHES, update)
+        change.append(FEED_MATCHES, pairs.drop("csv_is_fresh").unionByName(unconfirmed, allowMissingColumns=True))
+        if earlier is not None:
+            withdrawn = confirmed.where(~F.col("csv_is_fresh")).drop("csv_is_fresh")
+            marker = {"db_row_no": F.lit(None).cast("bigint"), REMOVED: F.lit(True)}
+            change.upsert(FEED_MATCHES, withdrawn.withColumns(marker))
 
     run_stream("feed-match", rows, warehouse, match, every)
-    return warehouse.read(FEED_MATCHES)
+    return warehouse.read(FEED_MATCHES).drop(*FEED_MATCHES.monthly)
 
 
 def _new_pairs(seen: DataFrame) -> DataFrame:
@@ -113,6 +115,7 @@ def _new_pairs(seen: DataFrame) -> DataFrame:
             csv.row_no.alias("csv_row_no"),
             db.row_no.alias("db_row_no"),
             "transaction_id",
+            csv.received_at.alias("received_at"),
             csv.account_id.eqNullSafe(db.account_id).alias("same_account"),
             csv.branch_id.eqNullSafe(db.branch_id).alias("same_branch"),
             csv.is_fresh.alias("csv_is_fresh"),

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.model import DIM_ACCOUNT, FACT, Table
-from ledgerstar.operators.joins import in_span, lookup, narrow_to
+from ledgerstar.operators.joins import lookup
+from ledgerstar.operators.pruning import in_span, narrow_to
 from ledgerstar.plans.loads.accounts import apply_changes
 from ledgerstar.plans.loads.fact import REJECTS, accepted, known_dimensions, update_rejects, write_judged
 from ledgerstar.plans.loads.feeds import FEED_ORDER, convert, first_copies, judge, priority_of, raw_feeds

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.dates import start_of
 from ledgerstar.functions.money import as_total, balance_change, or_zero, total
 from ledgerstar.functions.text import equals
-from ledgerstar.model import ACTIVE, FACT, WITHDRAWAL, Table
-from ledgerstar.operators.joins import in_span, narrow_to
+from ledgerstar.model import ACTIVE, FACT, WITHDRAWAL, Monthly, Table
+from ledgerstar.operators.pruning import in_months, months_of, narrow_to
 from ledgerstar.plans.reports.daily import daily_totals
 from ledgerstar.plans.star import Star, to_warehouse
 from ledgerstar.scratch import materialize
@@ -25,7 +25,7 @@ from ledgerstar.streaming.runner import run_stream
 
 LIVE_DAILY = Table("LiveDailyTransaction", key=("Date",))
 LIVE_BALANCES = Table("LiveAccountBalance", key=("account_id",))
-WITHDRAWAL_COUNTS = Table("WithdrawalCount")
+WITHDRAWAL_COUNTS = Table("WithdrawalCount", monthly=Monthly("month", "step_start"))
 VELOCITY_ALERTS = Table("VelocityAlert", key=("account_id", "period_start"))
 
 # An alert period is an hour long, and one starts every quarter of an hour.
@@ -84,8 +84,8 @@ def stream_velocity_alerts(
 ) -> DataFrame:
     """Keep one alert per account and hour-long period with at least ``min_withdrawals`` withdrawals.
 
-    Each batch appends its counts per account and quarter of an hour, and totals again only the periods
-    that those fall into.
+    Each batch appends its counts per account and quarter of an hour, reads the earlier counts of its own
+    accounts and months, and writes only the periods that it touched.
     """
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, warehouse)
     steps = [timedelta(minutes=STEP_MINUTES * step) for step in range(STEPS_PER_PERIOD)]
@@ -100,7 +100,8 @@ def stream_velocity_alerts(
         )
         counts = fresh.withColumn("is_fresh", F.lit(True))
         if earlier is not None:
-            nearby = narrow_to(earlier.where(in_span(fresh, "step_start", margin=steps[-1])), fresh, "account_id")
+            months = months_of(WITHDRAWAL_COUNTS, fresh, margin=steps[-1])
+            nearby = narrow_to(earlier.where(in_months(WITHDRAWAL_COUNTS, months)), fresh, "account_id")
             counts = counts.unionByName(nearby.withColumn("is_fresh", F.lit(False)))
         # Shuffled before each count is copied to its four periods. An account has few counts per day.
         periods = (

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",

@@ -15,7 +15,7 @@ from ledgerstar.plans.loads.merge import daily_totals_restatement, fact_incremen
 from ledgerstar.plans.loads.totals import DAILY_TOTALS, totals_by_day
 from ledgerstar.sources.catalog import Sources
 from ledgerstar.sources.warehouse import Change
-from tests.helpers import account, at, delivered, money, posted, rows
+from tests.helpers import account, at, delivered, money, posted, rows, setting
 
 BANK = {"src_account": [account(1)], "src_branch": [(1, "Main")], "src_customer": [(1, "Ada")]}
 
@@ -68,6 +68,22 @@ def test_rejects_keep_their_values_and_name_the_first_broken_rule(spark, extract
     ]
 
 
+def test_free_form_dates_load_only_on_request(spark, extracts):
+    source = extracts(**BANK, transaction_csv=[delivered(1, 1, "February 3rd, 2024"), delivered(2, 2, "now")])
+    assert rows(fact_transaction_load(spark, source)) == []
+    assert rows(fact_transaction_load(spark, source, guess_dates=True), "TransactionDate") == [(at("2024-02-03"),)]
+
+
+def test_many_tasks_do_not_scatter_a_month_over_many_files(spark, extracts):
+    source = extracts(**BANK, transaction_db=[delivered(n, n, f"2024-0{1 + n % 2}-01") for n in range(500)])
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", "260"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        fact = fact_transaction_load(spark, source)
+    assert (fact.count(), len(fact.inputFiles())) == (500, 2)
+
+
 def test_a_full_load_that_stops_before_the_fact_is_simply_run_again(spark, extracts, warehouse, monkeypatch):
     source, commit = extracts(**CORRECTIONS), Change.commit
 

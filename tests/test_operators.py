@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerstar.operators import edit_distance, joins
+from ledgerstar.operators import edit_distance, joins, pruning
 from ledgerstar.operators.components import connected_components
 from ledgerstar.operators.dedup import keep_first, keep_last
 from ledgerstar.operators.sequences import Sequence, key_sum, last_before, next_value, running_sum
@@ -56,10 +56,10 @@ def test_only_a_table_within_the_size_limit_is_broadcast(spark):
 
 
 def test_too_many_ids_are_not_broadcast(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 5)
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_IDS", 5)
     everything = spark.range(100)
-    assert joins.narrow_to(everything, spark.range(5), "id").count() == 5
-    assert joins.narrow_to(everything, spark.range(6), "id") is everything
+    assert pruning.narrow_to(everything, spark.range(5), "id").count() == 5
+    assert pruning.narrow_to(everything, spark.range(6), "id") is everything
 
 
 def test_a_key_that_is_hot_on_both_sides_is_joined_in_tiles(spark, skewed):

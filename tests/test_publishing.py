@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgerstar.model import Table
+from ledgerstar.model import Monthly, Table
 from ledgerstar.plans import upkeep
 from ledgerstar.session import local_frame
 from ledgerstar.sources import warehouse as publishing
@@ -15,7 +15,7 @@ from ledgerstar.sources.warehouse import REMOVED, ConcurrentChange, Warehouse
 from tests.helpers import plan_of, rows
 
 PLAIN = Table("Plain", key=("id",))
-MONTHLY = Table("Monthly", key=("id",), monthly=("month", "day"))
+MONTHLY = Table("Monthly", key=("id",), monthly=Monthly("month", "day"))
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
 
