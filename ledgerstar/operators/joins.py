@@ -22,7 +22,7 @@ def is_small(table: DataFrame) -> bool:
 
     Spark estimates a join as the product of its sides. A table that was put together by lookups has
     no more rows than its inputs, so their summed size serves as a second estimate. An input of unknown
-    size, such as a database table, counts as large.
+    size counts as large.
     """
     plan = table._jdf.queryExecution().optimizedPlan()
     inputs = plan.collectLeaves()
@@ -60,7 +60,8 @@ def lookup(
     A small table is broadcast. Otherwise both sides are shuffled, with the rows of each hot key spread
     over tasks in proportion to its share and only that key's table row copied. Hot keys are found in a
     sample of ``rows``, or of ``sample_from`` if that has similar keys and is cheaper to read. The sample
-    only affects the balance, never the result. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    only affects the balance, never the result. Spreading reads all columns of ``rows``, so select the needed
+    ones first. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     join = join_null_safe if null_safe else DataFrame.join
@@ -69,11 +70,27 @@ def lookup(
     hot = _hot_keys(rows if sample_from is None else sample_from, keys)
     if not hot:
         return join(rows, table, keys, how)
-    # Each row gives one row of output, so it is enough to keep apart the rows of different input tasks.
-    spread, copied = _salted(rows, table, keys, hot, "_salt", dealt_by=F.spark_partition_id())
+    spread, copied = _salted(rows, table, keys, hot, "_salt")
     return join(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def flag_missing(rows: DataFrame, ids: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
+    """Add ``missing_<key>``: whether a row's ``key`` is null or not among ``ids``, a single column of unique values.
+
+    When there are too many ids to broadcast, the keys that they lack are usually still few. Those are found
+    from the key column alone, so that the rows themselves need no shuffle. ``keys_from`` may stand in for
+    ``rows`` in that search if it has all their keys and is cheaper to read.
+    """
+    ids, is_listed = ids.toDF(key), F.isnotnull("_listed")
+    if is_small(ids):
+        listed, is_missing = ids, ~is_listed
+    else:
+        used = (rows if keys_from is None else keys_from).select(key).distinct()
+        listed, is_missing = materialize(used.join(ids, key, "anti"), "missing"), is_listed | F.isnull(key)
+    marked = lookup(rows, listed.withColumn("_listed", F.lit(True)), key, sample_from=keys_from)
+    return marked.withColumn(f"missing_{key}", is_missing).drop("_listed")
+
+
 def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which either side, or both, may hold a hot key.
 
@@ -81,14 +98,14 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     one tile. Spark sizes tasks by their input, which says little about a grid, so their number is set here.
     Both sides are sampled and should be cheap to read.
     """
-    tasks, by_left, by_right = shuffle_partitions(left.sparkSession), F.hash(*left.columns), F.hash(*right.columns)
+    tasks = shuffle_partitions(left.sparkSession)
     if is_small(left) and is_small(right):
-        return left.repartition(tasks, by_left).join(F.broadcast(right), list(on))
+        return left.repartition(tasks, *left.columns).join(F.broadcast(right), list(on))
     hot_left, hot_right = _hot_keys(left, on), _hot_keys(right, on)
     if not hot_left and not hot_right:
         return left.join(right, list(on))
-    left, right = _salted(left, right, on, hot_left, "_left_salt", dealt_by=by_left)
-    right, left = _salted(right, left, on, hot_right, "_right_salt", dealt_by=by_right)
+    left, right = _salted(left, right, on, hot_left, "_left_salt")
+    right, left = _salted(right, left, on, hot_right, "_right_salt")
     tile = [*on, "_left_salt", "_right_salt"]
     return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile).drop("_left_salt", "_right_salt")
 
@@ -103,11 +120,11 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def _salted(
-    spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: str, dealt_by: Column
+    spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give a hot key's rows one salt each on the first side, and every salt on the second.
 
-    ``dealt_by`` must not be random, so that a retried task deals its rows the same way again.
+    A row's salt is a hash of its values and its partition, so a retried task deals its rows the same way again.
     """
     hot_keys = F.broadcast(local_frame(spread.sparkSession, list(hot.items()), "_key_hash bigint, _ways int"))
     ways = F.coalesce("_ways", F.lit(1))
@@ -117,6 +134,6 @@ def _salted(
         return marked.select(*side.columns, value.alias(salt))
 
     return (
-        with_salt(spread, F.pmod(dealt_by, ways)),
+        with_salt(spread, F.when(ways > 1, F.pmod(F.hash(F.spark_partition_id(), *spread.columns), ways)).otherwise(0)),
         with_salt(copied, F.explode(F.sequence(F.lit(0), ways - 1))),
     )

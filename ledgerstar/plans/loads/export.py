@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.functions.dates import as_date
 from ledgerstar.model import FACT, Table
-from ledgerstar.operators.joins import lookup
+from ledgerstar.operators.joins import is_small, lookup
 from ledgerstar.plans.star import Star, StarLocation
 from ledgerstar.session import concurrently
+from ledgerstar.sources.table_files import gathered_by_month
 from ledgerstar.sources.warehouse import Warehouse
 
 STAR_EXPORT = Table("StarExport", key=FACT.key, monthly=FACT.monthly)
@@ -52,6 +53,8 @@ def star_export(
     accounts = lookup(star.accounts("AccountID", "AccountType", "Status", "CustomerID"), customers, "CustomerID")
     wide = lookup(transactions, accounts, "AccountID")
     wide = lookup(wide, star.branches("BranchID", "BranchName"), "BranchID", sample_from=transactions).select(*_COLUMNS)
+    if not is_small(accounts):
+        wide = gathered_by_month(STAR_EXPORT, wide)
 
     with Warehouse.open(spark, warehouse).change() as change:
         exported = change.replace_months(STAR_EXPORT, wide, [first_day]) if month else change.replace(STAR_EXPORT, wide)

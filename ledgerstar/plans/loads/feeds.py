@@ -18,7 +18,7 @@ from ledgerstar.functions.money import to_amount
 from ledgerstar.functions.text import longer_than, without_null_words
 from ledgerstar.model import FACT
 from ledgerstar.operators.dedup import keep_first
-from ledgerstar.operators.joins import lookup
+from ledgerstar.operators.joins import flag_missing
 from ledgerstar.plans.star import Star
 from ledgerstar.sources.catalog import Sources
 
@@ -105,13 +105,11 @@ def first_copies(rows: DataFrame) -> DataFrame:
     return keep_first(keyed, ["transaction_id", "unkeyed_row"], FEED_ORDER, copies=F.count("*"))
 
 
-def with_foreign_keys(rows: DataFrame, star: Star, sample_from: DataFrame | None = None) -> DataFrame:
-    """Add ``known_account`` and ``known_branch``, which are true if the dimension has the id, else null."""
-    known = F.lit(True)
-    accounts = star.accounts("AccountID").select(F.col("AccountID").alias("account_id"), known.alias("known_account"))
-    branches = star.branches("BranchID").select(F.col("BranchID").alias("branch_id"), known.alias("known_branch"))
-    rows = lookup(rows, accounts, "account_id", sample_from=sample_from)
-    return lookup(rows, branches, "branch_id", sample_from=sample_from)
+def with_foreign_keys(rows: DataFrame, star: Star, keys_from: DataFrame | None = None) -> DataFrame:
+    """Add ``missing_account_id`` and ``missing_branch_id``. ``keys_from`` is as for ``flag_missing``."""
+    keys_from = rows if keys_from is None else keys_from
+    rows = flag_missing(rows, star.accounts("AccountID"), "account_id", keys_from)
+    return flag_missing(rows, star.branches("BranchID"), "branch_id", keys_from)
 
 
 def broken_rules() -> dict[str, Column]:
@@ -122,16 +120,16 @@ def broken_rules() -> dict[str, Column]:
         "DATE_RANGE": ~F.year("transaction_date").between(FIRST_YEAR, LAST_YEAR),
         "AMOUNT_INVALID": F.isnull("amount"),
         "TYPE_TOO_LONG": longer_than("transaction_type", FACT.limits["TransactionType"]),
-        "ACCOUNT_FK": F.isnotnull("account_id") & F.isnull("known_account"),
-        "BRANCH_FK": F.isnotnull("branch_id") & F.isnull("known_branch"),
+        "ACCOUNT_FK": F.isnotnull("account_id") & F.col("missing_account_id"),
+        "BRANCH_FK": F.isnotnull("branch_id") & F.col("missing_branch_id"),
     }
 
 
-def judge(converted: DataFrame, star: Star, sample_from: DataFrame | None = None) -> DataFrame:
+def judge(converted: DataFrame, star: Star, keys_from: DataFrame | None = None) -> DataFrame:
     """Add ``reason``: the first rule that a row breaks against the star's dimensions, or null."""
     reason = F.coalesce(*(F.when(broken, name) for name, broken in broken_rules().items()))
-    checked = with_foreign_keys(converted, star, sample_from)
-    return checked.withColumn("reason", reason).drop("known_account", "known_branch")
+    checked = with_foreign_keys(converted, star, keys_from)
+    return checked.withColumn("reason", reason).drop("missing_account_id", "missing_branch_id")
 
 
 def judged_transactions(sources: Sources, star: Star, guess_dates: bool = False) -> DataFrame:
@@ -144,7 +142,7 @@ def judged_transactions(sources: Sources, star: Star, guess_dates: bool = False)
     if guess_dates:
         unread_text = F.when(F.isnull("transaction_date"), F.col("date_text"))
         converted = converted.withColumn("transaction_date", F.coalesce("transaction_date", guess_date(unread_text)))
-    return judge(converted, star, sample_from=rows)
+    return judge(converted, star, keys_from=rows)
 
 
 def combine_feeds(spark: SparkSession, source: Sources | str) -> DataFrame:

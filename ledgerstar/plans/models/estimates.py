@@ -16,6 +16,7 @@ ACCOUNT_SKETCHES = Table("ActiveAccountSketch", key=("month", "branch_id"))
 HLL_PRECISION = 13
 PERCENTILES = (50, 90, 99)
 QUANTILE_ACCURACY = 5_000
+MAX_SKETCHES_PER_TASK = 1_000
 
 
 def approx_active_accounts(
@@ -69,7 +70,7 @@ def approx_heavy_accounts(spark: SparkSession, source: StarLocation, one_in: int
     half a share, in any row order. The tasks' sketches are merged in two stages.
     """
     counters = F.lit(8 * one_in)
-    merged_later = F.pmod(F.spark_partition_id(), shuffle_partitions(spark))
+    merged_later = F.pmod(F.spark_partition_id(), min(shuffle_partitions(spark), MAX_SKETCHES_PER_TASK))
     sketch = F.call_function("approx_top_k_accumulate", "AccountID", counters)
     sketches = (
         Star.open(spark, source)

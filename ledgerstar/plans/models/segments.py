@@ -9,21 +9,23 @@ from ledgerstar.functions.money import is_deposit, or_zero
 from ledgerstar.operators.clustering import k_means
 from ledgerstar.operators.communities import co_occurrence, find_communities
 from ledgerstar.operators.joins import lookup, settled
-from ledgerstar.plans.reports.activity import with_owner
 from ledgerstar.plans.star import Star, StarLocation
 from ledgerstar.scratch import materialize
 
 
 def customer_segments(spark: SparkSession, source: StarLocation, segments: int = 5) -> DataFrame:
     """Cluster the customers who transact by how often they do, how much they move and how often they deposit."""
-    star, rows = Star.open(spark, source), F.count("*")
+    star, rows = Star.open(spark, source), F.sum("rows")
+    per_account = star.transactions().groupBy("AccountID").agg(
+        F.count("*").alias("rows"), F.sum(F.abs("Amount")).alias("volume"), F.count_if(is_deposit()).alias("deposits")
+    )
     profiles = (
-        with_owner(star.transactions(), star)
+        per_account.join(star.accounts("AccountID", "CustomerID"), "AccountID")
         .groupBy("CustomerID")
         .agg(
             F.log1p(rows).alias("frequency"),
-            F.log1p(or_zero(F.sum(F.abs("Amount"))).cast("double") / rows).alias("magnitude"),
-            (F.count_if(is_deposit()) / rows).alias("deposit_share"),
+            F.log1p(or_zero(F.sum("volume")).cast("double") / rows).alias("magnitude"),
+            (F.sum("deposits") / rows).alias("deposit_share"),
         )
         .join(star.customers("CustomerID"), "CustomerID", "semi")
         .withColumnRenamed("CustomerID", "customer_id")

@@ -87,8 +87,7 @@ def feed_conflicts(spark: SparkSession, source: Sources | str) -> DataFrame:
 def hidden_valid_copies(spark: SparkSession, source: Sources | str) -> DataFrame:
     """The transactions rejected only because their first copy is bad, and the first copy that would load."""
     sources = Sources.open(spark, source)
-    rows = _with_ids(sources)
-    copies = judge(convert(rows), Star(sources), sample_from=rows).groupBy("transaction_id").agg(
+    copies = judge(convert(_with_ids(sources)), Star(sources)).groupBy("transaction_id").agg(
         F.min(F.struct(*FEED_ORDER, "reason")).alias("first"),
         F.min(F.when(F.isnull("reason"), F.struct(*FEED_ORDER))).alias("good"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.money import or_zero
 from ledgerstar.session import local_frame
-from ledgerstar.sources.catalog import Sources
+from ledgerstar.sources.catalog import Sources, UnreadableDelivery
 from ledgerstar.sources.schemas import SCHEMAS
 
 
@@ -26,7 +26,7 @@ def source_health_check(spark: SparkSession, source: Sources | str) -> DataFrame
     for name in SCHEMAS:
         try:
             rows = sources.read(name)
-        except (LookupError, PySparkException, Py4JJavaError) as error:
+        except (LookupError, UnreadableDelivery, PySparkException, Py4JJavaError) as error:
             opened.append((name, [], str(getattr(error, "java_exception", error)).partition("\n")[0]))
         else:
             opened.append((name, rows.columns, None))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.money import or_zero
 from ledgerstar.functions.text import longer_than
 from ledgerstar.model import DIM_ACCOUNT, DIM_BRANCH, DIM_CUSTOMER, FACT, STAR_TABLES, Table
-from ledgerstar.operators.joins import lookup
+from ledgerstar.operators.joins import flag_missing
 from ledgerstar.plans.loads.fact import accepted
 from ledgerstar.plans.loads.feeds import judged_transactions
 from ledgerstar.plans.star import SOURCE_COLUMNS, UPPER_CASED, Star, StarLocation, to_warehouse, with_place
@@ -162,7 +162,7 @@ def warehouse_validation_suite(spark: SparkSession, source: StarLocation) -> Dat
                 customer_case=reduce(or_, (_breaks_case(F.col(name), case) for name, case in EXPECTED_CASE.items())),
             ),
             row_checks(
-                _with_missing(star.transactions(), star, DIM_ACCOUNT),
+                _with_missing(star.transactions("AccountID", *FACT.required), star, DIM_ACCOUNT),
                 fact_nulls=FACT.lacks_required(),
                 missing_account=F.col("missing_AccountID"),
             ),
@@ -175,12 +175,10 @@ def _breaks_case(text: Column, case: str) -> Column:
     return text != (F.upper(text) if case == "upper" else F.lower(text))
 
 
-def _with_missing(rows: DataFrame, star: Star, dimension: Table, sample_from: DataFrame | None = None) -> DataFrame:
+def _with_missing(rows: DataFrame, star: Star, dimension: Table, keys_from: DataFrame | None = None) -> DataFrame:
     """Add ``missing_<key>``: whether the row's key into ``dimension`` is null or not found there."""
     (key,) = dimension.key
-    ids = star.read(dimension, key).withColumn("_found", F.lit(True))
-    checked = lookup(rows, ids, key, sample_from=sample_from)
-    return checked.withColumn(f"missing_{key}", F.isnull("_found")).drop("_found")
+    return flag_missing(rows, star.read(dimension, key), key, keys_from)
 
 
 def _as_rows(rows: DataFrame, results: Iterable[Mapping[str, Column]]) -> DataFrame:

@@ -16,9 +16,9 @@ from ledgerstar.operators.joins import lookup, settled
 from ledgerstar.plans.star import Star, StarLocation
 
 
-def with_owner(transactions: DataFrame, star: Star, how: str = "inner") -> DataFrame:
-    """Add the ``CustomerID`` of each transaction's account."""
-    return lookup(transactions, star.accounts("AccountID", "CustomerID"), "AccountID", how)
+def owned_transactions(star: Star, *columns: str, how: str = "inner") -> DataFrame:
+    """The fact's ``columns`` with the ``CustomerID`` of each transaction's account."""
+    return lookup(star.transactions("AccountID", *columns), star.accounts("AccountID", "CustomerID"), "AccountID", how)
 
 
 def dormant_accounts(
@@ -62,7 +62,7 @@ def top_customers_per_branch(spark: SparkSession, source: StarLocation, top: int
     customers = star.customers("CustomerID", "CustomerName")
     owners = lookup(star.accounts("AccountID", "CustomerID"), customers.select("CustomerID"), "CustomerID", "semi")
     volumes = settled(
-        lookup(star.transactions(), owners, "AccountID", "inner")
+        lookup(star.transactions("AccountID", "BranchID", "Amount"), owners, "AccountID", "inner")
         .groupBy("BranchID", "CustomerID")
         .agg(F.count("*").alias("transactions"), total(F.abs("Amount")).alias("volume"))
     )
@@ -98,7 +98,7 @@ def customer_activity_summary(spark: SparkSession, source: StarLocation) -> Data
     )
     day_number = F.unix_date(day_of("TransactionDate"))
     cells = (
-        with_owner(star.transactions(), star)
+        owned_transactions(star, "TransactionDate", "Amount", "TransactionType", "BranchID")
         .withColumns({"stretch": F.shiftright(day_number, 6), "change": balance_change()})
         .groupingSets([["CustomerID", "stretch"], ["CustomerID", "BranchID"]], "CustomerID", "stretch", "BranchID")
         .agg(

@@ -84,7 +84,7 @@ def balance_per_account(spark: SparkSession, source: StarLocation) -> DataFrame:
     flows = star.transactions().groupBy("AccountID").agg(
         F.count("*").alias("transactions"), F.sum(money_in()).alias("deposits"), F.sum(money_out()).alias("outgoings")
     )
-    reported = settled(_reported_accounts(star, "", ignore_case=False))
+    reported = settled(reported_accounts(star))
     shared_rows = reported.groupBy(*REPORT_KEY).count().where(F.col("count") > 1).select(*REPORT_KEY)
     merged = lookup(reported, settled(shared_rows), REPORT_KEY, "semi", null_safe=True)
     deposits, outgoings = or_zero("deposits"), or_zero("outgoings")
@@ -104,7 +104,8 @@ def balance_per_account(spark: SparkSession, source: StarLocation) -> DataFrame:
     )
 
 
-def _reported_accounts(star: Star, name: str | None, ignore_case: bool) -> DataFrame:
+def reported_accounts(star: Star, name: str | None = "", ignore_case: bool = False) -> DataFrame:
+    """The active accounts of the customers found by ``name``, each with its values of ``REPORT_KEY``."""
     customers = star.customers("CustomerID", "CustomerName").where(contains_piece("CustomerName", name))
     accounts = star.accounts().where(equals("Status", ACTIVE, ignore_case))
     found = lookup(accounts, settled(customers) if name else customers, "CustomerID", "inner")
@@ -116,7 +117,7 @@ def _select(star: Star, name: str | None, ignore_case: bool) -> tuple[DataFrame,
 
     When a name picks out few accounts, the others' rows are dropped at the scan and never shuffled.
     """
-    accounts = _reported_accounts(star, name, ignore_case)
+    accounts = reported_accounts(star, name, ignore_case)
     transactions = star.transactions("TransactionID", "AccountID", "TransactionDate", "Amount", "TransactionType")
     if not name:
         return accounts, transactions

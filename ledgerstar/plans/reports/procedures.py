@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.money import as_total
-from ledgerstar.model import ACTIVE, DEPOSIT, FACT, STAR_TABLES
+from ledgerstar.model import DEPOSIT, FACT, STAR_TABLES
 from ledgerstar.plans.loads.fact import load_fact
+from ledgerstar.plans.reports.balances import reported_accounts
 from ledgerstar.plans.star import Star, StarLocation
 from ledgerstar.sources.catalog import Sources
 from ledgerstar.sources.warehouse import Warehouse
@@ -35,20 +36,20 @@ _DEFINITIONS = {
             GROUP BY day
             ORDER BY day
     """,
-    # The fact is summed per account before the join, so a busy account arrives there as one row.
+    # ReportedAccount is the active accounts with their owners' names. The fact is summed per account before
+    # the join, so a busy account arrives there as one row.
     BALANCE: rf"""
         (name STRING)
         RETURNS TABLE (CustomerName STRING, AccountType STRING, Balance DECIMAL(15, 2), CurrentBalance DECIMAL(38, 2))
         RETURN
             SELECT CustomerName, AccountType, Balance, Balance - coalesce(sum(change), 0)
-            FROM DimAccount
-            JOIN DimCustomer USING (CustomerID)
+            FROM ReportedAccount
             LEFT JOIN (
                 SELECT AccountID, sum(if(TransactionType = '{DEPOSIT}', Amount, -Amount)) AS change
                 FROM FactTransaction
                 GROUP BY AccountID
             ) USING (AccountID)
-            WHERE Status = '{ACTIVE}' AND CustomerName LIKE '%' || replace(upper(name), r'\', r'\\') || '%'
+            WHERE CustomerName LIKE '%' || replace(upper(name), r'\', r'\\') || '%'
             GROUP BY CustomerName, AccountType, Balance
             ORDER BY AccountType, CustomerName, Balance
     """,
@@ -77,6 +78,7 @@ def register_procedures(spark: SparkSession, source: StarLocation) -> None:
         star.version.read(table).createOrReplaceTempView(table.name)
     for table in STAR_TABLES:
         (star.transactions() if table is FACT else star.read(table)).createOrReplaceTempView(table.name)
+    reported_accounts(star).createOrReplaceTempView("ReportedAccount")
     for name, definition in _DEFINITIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name} {definition}")
 

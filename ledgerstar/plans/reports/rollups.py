@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.money import total
 from ledgerstar.operators.joins import lookup
-from ledgerstar.plans.reports.activity import with_owner
+from ledgerstar.plans.reports.activity import owned_transactions
 from ledgerstar.plans.star import Star, StarLocation
 
 AGE_BANDS = ((0, 24), (25, 44), (45, 64), (65, 120))
@@ -24,7 +24,7 @@ def geography_rollup(spark: SparkSession, source: StarLocation) -> DataFrame:
     """
     star = Star.open(spark, source)
     months = (
-        with_owner(star.transactions(), star, "left")
+        owned_transactions(star, "TransactionMonth", "Amount", how="left")
         .groupBy("CustomerID", F.col("TransactionMonth").alias("month"))
         .agg(F.count("*").alias("rows"), F.sum("Amount").alias("sum"))
         .withColumn("is_first", F.row_number().over(Window.partitionBy("CustomerID").orderBy("month")) == 1)

@@ -127,7 +127,8 @@ class Star:
         if table is not DIM_CUSTOMER:
             name = {DIM_BRANCH: "src_branch", DIM_ACCOUNT: "src_account", FACT: "posted_transaction"}[table]
             return to_warehouse(self.sources.read(name), table.columns)
-        customers = self.sources.read("src_customer")
+        own_columns = [SOURCE_COLUMNS[name] for name in columns if name not in _PLACE]
+        customers = self.sources.read("src_customer").select("city_id", *own_columns)
         # Spark can't tell that an unused lookup is harmless, so it is left out here.
         needs_place = any(name in columns for name in _PLACE)
         return to_warehouse(with_place(customers, self.sources) if needs_place else customers, columns)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerstar.scratch import materialize
 from ledgerstar.sources import csv_files, workbooks
 from ledgerstar.sources.deliveries import with_row_no
 from ledgerstar.sources.folders import Folder
@@ -23,6 +24,10 @@ _STAGING = {
 }
 
 
+class UnreadableDelivery(ValueError):
+    """A delivered file can't be opened, and loading without it would silently lose its rows."""
+
+
 @dataclass(frozen=True)
 class Location:
     """Where one input lies. ``options`` go to Spark's reader. ``format`` is one of
@@ -84,11 +89,15 @@ class Sources:
         return Location(path=f"{self._folder}/{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
-        """An input in its declared schema. Columns are matched by name, and missing ones are null."""
+        """An input in its declared schema. Columns are matched by name, and missing ones are null.
+
+        A database table is copied to the shared folder first, so that all of a job's passes see the same rows
+        and only the first loads the database.
+        """
         location = self.location(name)
         reader = self.spark.read.options(**location.options)
         if location.format == "jdbc":
-            rows = reader.format("jdbc").option("preferTimestampNTZ", "true").load()
+            rows = materialize(reader.format("jdbc").option("preferTimestampNTZ", "true").load(), name)
         elif location.format == "table":
             rows = reader.table(location.path)
         elif location.format == "csv_files":
@@ -124,11 +133,10 @@ class Sources:
         return reader.format(location.format).schema(SCHEMAS[name]).load(path)
 
     def _workbook_rows(self, folder: str) -> DataFrame:
-        """A load must not go ahead without a whole delivery, so an unreadable workbook is an error here."""
-        rows = workbooks.parse_workbooks(workbooks.read_workbooks(self.spark, folder))
-        failure = F.raise_error(F.concat_ws(": ", "file_name", "problem"))
-        checked = rows.withColumn("sheet_row", F.when(F.isnull("problem"), F.col("sheet_row")).otherwise(failure))
-        return with_row_no(checked, "sheet_row")
+        rows = materialize(workbooks.parse_workbooks(workbooks.read_workbooks(self.spark, folder)), "sheet-rows")
+        if broken := rows.where(F.isnotnull("problem")).select("file_name", "problem").first():
+            raise UnreadableDelivery(": ".join(broken))
+        return with_row_no(rows, "sheet_row")
 
 
 def _conform(rows: DataFrame, name: str) -> DataFrame:

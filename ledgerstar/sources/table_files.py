@@ -58,9 +58,8 @@ class TableFiles:
         destination = F.when(is_good, good_table.name).otherwise(bad_table.name).alias("table")
         values = (own.get(name, F.col(name)).alias(name) for name in dict.fromkeys([*good_columns, *bad_columns]))
         write, both = _new_write(), with_month(good_table, rows.select(*values, destination))
-        if good_table.monthly and shuffle_partitions(self.spark) > MAX_WRITERS_PER_MONTH:
-            both = both.hint("rebalance", good_table.monthly.month)
-        both.write.partitionBy("table", *good_table.partition_columns).parquet(self.root.path(write))
+        writer = gathered_by_month(good_table, both).write
+        writer.partitionBy("table", *good_table.partition_columns).parquet(self.root.path(write))
         return tuple(
             self._read_back(write, table, both.select(*columns, *table.partition_columns).schema)
             for table, columns in (good, bad)
@@ -91,6 +90,13 @@ def with_month(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn(table.monthly.month, month_of(table.monthly.moment)) if table.monthly else rows
 
 
+def gathered_by_month(table: Table, rows: DataFrame) -> DataFrame:
+    """Prepare rows that a shuffle has scattered for being written to a monthly table in files of a good size."""
+    if table.monthly and shuffle_partitions(rows.sparkSession) > MAX_WRITERS_PER_MONTH:
+        return rows.hint("rebalance", table.monthly.month)
+    return rows
+
+
 def month_of_folder(folder: str) -> str:
     """The first day, as text, of the month in a monthly table's folder. Other tables give one value for all."""
     return folder.rpartition("=")[2]

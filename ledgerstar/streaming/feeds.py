@@ -44,7 +44,7 @@ def stream_feed_quality(
     }
 
     def count_defects(change: Change, rows: DataFrame) -> None:
-        checked = with_foreign_keys(convert(rows), known_dimensions(sources, warehouse), sample_from=rows)
+        checked = with_foreign_keys(convert(rows), known_dimensions(sources, warehouse))
         counts = checked.groupBy("feed", start_of("received_at", minutes=60).alias("hour_start")).agg(
             F.count("*").alias("row_count"), *(F.count_if(broken).alias(name) for name, broken in defects.items())
         )

@@ -46,7 +46,7 @@ def stream_fact_load(
     def load(change: Change, rows: DataFrame) -> None:
         held = _held_copies(change, rows)
         winners = first_copies(rows) if held is None else _outranking(rows, held)
-        judged = judge(convert(winners), known_dimensions(sources, warehouse), sample_from=rows)
+        judged = judge(convert(winners), known_dimensions(sources, warehouse), keys_from=rows)
         judged = judged.withColumns({name: F.col(origin) for name, origin in _ORIGIN.items()})
         if held is None:
             new, refused = write_judged(warehouse, judged, *_ORIGIN)

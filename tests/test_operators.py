@@ -55,6 +55,14 @@ def test_only_a_table_within_the_size_limit_is_broadcast(spark):
     assert not joins.is_small(spark.range(10**9))
 
 
+def test_rows_are_checked_against_a_large_table_without_being_shuffled(spark):
+    keys = local_frame(spark, [(1,), (-1,), (-1,), (None,)], "key bigint")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100k"):
+        flagged = joins.flag_missing(keys, spark.range(100_000), "key")
+        assert "hashpartitioning" not in plan_of(flagged)
+        assert rows(flagged) == [(None, True), (-1, True), (-1, True), (1, False)]
+
+
 def test_too_many_ids_are_not_broadcast(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(pruning, "MAX_BROADCAST_IDS", 5)
     everything = spark.range(100)

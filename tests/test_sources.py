@@ -5,13 +5,12 @@ import zipfile
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader
 
 from ledgerstar.plans.loads.fact import fact_transaction_load
 from ledgerstar.plans.loads.ingest import QUARANTINED_LINES, QUARANTINED_WORKBOOKS, csv_feed_ingest, excel_feed_ingest
 from ledgerstar.session import local_frame
-from ledgerstar.sources.catalog import Location, Sources
+from ledgerstar.sources.catalog import Location, Sources, UnreadableDelivery
 from ledgerstar.sources.csv_files import STAGED_CSV, read_lines
 from ledgerstar.sources.schemas import FEED_COLUMNS
 from ledgerstar.streaming.loads import stream_csv_ingest
@@ -125,8 +124,8 @@ def test_a_source_map_loads_files_and_tables_in_feed_order(spark, extracts, tmp_
 def test_a_load_does_not_go_ahead_without_an_unreadable_workbook(spark, landing):
     (landing / "torn.xlsx").write_bytes(b"not a workbook")
     sources = Sources(spark, locations={"transaction_excel": Location("workbooks", str(landing))})
-    with pytest.raises(PySparkException, match="torn.xlsx"):
-        sources.read("transaction_excel").collect()
+    with pytest.raises(UnreadableDelivery, match="torn.xlsx"):
+        sources.read("transaction_excel")
 
 
 def test_a_database_table_is_brought_to_the_declared_schema(spark, monkeypatch):
