@@ -15,6 +15,7 @@ from ledgerstar.session import local_frame, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1_000
+TILES_PER_TASK = 32
 
 
 def is_small(table: DataFrame) -> bool:
@@ -101,7 +102,11 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     tasks = shuffle_partitions(left.sparkSession)
     if is_small(left) and is_small(right):
         return left.repartition(tasks, *left.columns).join(F.broadcast(right), list(on))
-    hot_left, hot_right = _hot_keys(left, on), _hot_keys(right, on)
+    # Any one grid may be nearly all of the output, so each has enough tiles to even out over all tasks.
+    least_ways = math.ceil(math.sqrt(TILES_PER_TASK * tasks))
+    hot_left, hot_right = (
+        {key_hash: max(ways, least_ways) for key_hash, ways in _hot_keys(side, on).items()} for side in (left, right)
+    )
     if not hot_left and not hot_right:
         return left.join(right, list(on))
     left, right = _salted(left, right, on, hot_left, "_left_salt")
@@ -112,7 +117,7 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """At most ``MAX_HOT_KEYS`` key hashes, each with the number of tasks that its rows should fill."""
-    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=1)
+    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction=HOT_KEY_SAMPLE, seed=1)
     counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
     # The grand total is the row without a hash. No key is to fill more than a quarter of an average task.
     fair_share = counts.pop(None, 0) / (4 * shuffle_partitions(rows.sparkSession))

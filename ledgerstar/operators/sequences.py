@@ -98,10 +98,10 @@ class Sequence:
         """Number the slices of hot keys' rows. ``rows`` are read several times and should be cheap to read.
 
         The cuts are a random sample of the rows, so they fall wherever rows are dense, be that one
-        account, one day or one instant. They only affect the balance, never the result. A table that is
-        small enough to broadcast is left whole, as is one in which no key stands out.
+        account, one day or one instant. They only affect the balance, never the result. Keys stay whole if
+        none stands out, or if the table is small enough to broadcast.
         """
-        if is_small(rows):
+        if self.key and is_small(rows):
             return rows
         most_cuts = min(2 * SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_CUTS)
         cuts = self._cuts(rows, most_cuts)
@@ -112,12 +112,12 @@ class Sequence:
         else:
             marked = rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
         # A binary search for the number of cuts at or before the row, one projection per step.
-        marked = marked.withColumn("_slice", F.lit(0))
+        marked = marked.withColumns({"_position": F.struct(*self.order), "_slice": F.lit(0)})
         for bit in reversed(range(most_cuts.bit_length())):
             further = F.col("_slice") + (1 << bit)
-            reached = F.get("_cuts", further - 1) <= F.struct(*self.order)
+            reached = F.get("_cuts", further - 1) <= F.col("_position")
             marked = marked.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-        return marked.drop("_cuts")
+        return marked.drop("_cuts", "_position")
 
     def measure(self, sliced: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure, taken over the whole key, to rows that have been through ``slice``."""
@@ -151,7 +151,7 @@ class Sequence:
         """Per key that was sampled more than once, its sorted ``_cuts`` and its number as a ``_hot_key``."""
         return freeze(
             rows.select(*self.key, F.struct(*self.order).alias("_cut"))
-            .sample(most_cuts / 2 / max(rows.count(), most_cuts), seed=1)
+            .sample(fraction=most_cuts / 2 / max(rows.count(), most_cuts), seed=1)
             .limit(most_cuts)
             .groupBy(*self.key)
             .agg(F.array_sort(F.collect_set("_cut")).alias("_cuts"))

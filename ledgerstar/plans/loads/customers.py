@@ -20,20 +20,23 @@ def dim_customer_snapshot_merge(
     """Find the customers who differ between the prior extract and the present one, and apply that to DimCustomer.
 
     Extracts are compared as the dimension holds them, so a change of case alone counts only in ``Email``.
-    Returns each difference with its ``MergeAction`` and, for an update, the ``ChangedColumns``.
+    Returns each difference with its ``MergeAction`` and, for an update, the ``ChangedColumns``. A warehouse
+    without the dimension starts from the prior extract.
     """
     sources = Sources.open(spark, source)
     old, new = (
         to_warehouse(with_place(sources.read(name), sources), DIM_CUSTOMER.columns)
         for name in ("src_customer_prior", "src_customer")
     )
-    differences = materialize(_differences(old, new), "differences")
     with Warehouse.open(spark, warehouse).change() as change:
-        if not change.has(DIM_CUSTOMER):
-            # The prior extract with the differences applied is the present one.
-            change.replace(DIM_CUSTOMER, new)
-        elif not (pending := _pending(differences, change.read(DIM_CUSTOMER))).isEmpty():
-            change.upsert(DIM_CUSTOMER, pending)
+        is_first_run = not change.has(DIM_CUSTOMER)
+        if is_first_run:
+            old = change.replace(DIM_CUSTOMER, old)
+        differences = materialize(_differences(old, new), "differences")
+        pending = differences if is_first_run else _not_yet_stored(differences, change.read(DIM_CUSTOMER))
+        if not pending.isEmpty():
+            is_deleted = (F.col("MergeAction") == DELETE).alias(REMOVED)
+            change.upsert(DIM_CUSTOMER, pending.select(*DIM_CUSTOMER.columns, is_deleted))
     return differences
 
 
@@ -53,9 +56,7 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _pending(differences: DataFrame, stored: DataFrame) -> DataFrame:
-    """The differences that the stored table doesn't show yet."""
+def _not_yet_stored(differences: DataFrame, stored: DataFrame) -> DataFrame:
     wanted = F.when(F.col("MergeAction") != DELETE, F.struct(*DIM_CUSTOMER.attributes))
     compared = differences.join(_packed(stored, "stored"), "CustomerID", "left")
-    pending = compared.where(~F.col("stored").eqNullSafe(wanted))
-    return materialize(pending.select(*DIM_CUSTOMER.columns, wanted.isNull().alias(REMOVED)), "pending")
+    return materialize(compared.where(~F.col("stored").eqNullSafe(wanted)).drop("stored"), "pending")

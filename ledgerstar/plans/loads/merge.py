@@ -76,7 +76,8 @@ def reject_replay(spark: SparkSession, source: Sources | str, warehouse: Warehou
     """Judge again the rows rejected for an unknown account, against the accounts after the change log.
 
     Recovered rows move to the fact; the others stay rejected, with the reason that applies now. Returns
-    each retried row's ``Outcome``. A warehouse that has no fact yet is loaded first.
+    each retried row's ``Outcome``. A warehouse that has no fact yet is loaded first. DimAccount itself is left
+    to ``dim_account_upsert``.
     """
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, warehouse)
     if not warehouse.has(FACT):

@@ -18,7 +18,9 @@ numbers AS (
            coalesce(try_cast(mi AS BIGINT), 0) AS minutes,
            coalesce(try_cast(ss AS BIGINT), 0) AS seconds,
            CASE WHEN sep = sep2 AND hours < 24 AND minutes < 60 AND seconds < 60 THEN
-               to_microseconds(((hours * 60 + minutes) * 60 + seconds) * 1000000 + CAST(rpad(fraction, 6, '0') AS BIGINT))
+               to_microseconds(
+                   ((hours * 60 + minutes) * 60 + seconds) * 1000000 + CAST(rpad(fraction, 6, '0') AS BIGINT)
+               )
            END AS clock,
            unpadded AND gap = ' ' AND ss <> '' AND fraction = '' AS plain_time
     FROM pieces

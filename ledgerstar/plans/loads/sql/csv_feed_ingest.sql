@@ -16,7 +16,9 @@ picked AS (
                lambda name: line.fields[list_position(header.fields, name)]
            ) AS written,
            list_transform(
-               written, lambda value: CASE WHEN value NOT IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None') THEN value END
+               written,
+               lambda value:
+                   CASE WHEN value NOT IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None') THEN value END
            ) AS v
     FROM lines line LEFT JOIN lines header ON header.file_name = line.file_name AND header.line_no = 1
     WHERE line.line_no > 1 AND line.text <> ''
@@ -26,7 +28,8 @@ judged AS (
            CASE WHEN well_formed IS NOT TRUE THEN 'FIELDS'
                 WHEN NOT regexp_full_match(v[4], '[+-]?\d+(\.\d+)?') OR len(list_filter(
                     [v[1], v[2], v[6]],
-                    lambda id: id IS NOT NULL AND NOT (regexp_full_match(id, '[+-]?\d+') AND try_cast(id AS BIGINT) IS NOT NULL)
+                    lambda id: id IS NOT NULL
+                        AND NOT (regexp_full_match(id, '[+-]?\d+') AND try_cast(id AS BIGINT) IS NOT NULL)
                 )) > 0 THEN 'NUMBER'
            END AS problem,
            CASE WHEN problem IS NULL THEN v END AS good

@@ -13,7 +13,9 @@ turns AS (
 periods AS (
     SELECT *, lead(valid_from) OVER (PARTITION BY account_id ORDER BY valid_from NULLS FIRST) AS valid_to FROM turns
 )
-SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY valid_from NULLS FIRST) AS INTEGER) AS version,
-       state.customer_id AS customer_id, state.account_type AS account_type, state.status AS status, valid_from, valid_to
+SELECT account_id,
+       CAST(row_number() OVER (PARTITION BY account_id ORDER BY valid_from NULLS FIRST) AS INTEGER) AS version,
+       state.customer_id AS customer_id, state.account_type AS account_type, state.status AS status,
+       valid_from, valid_to
 FROM periods
 WHERE state IS NOT NULL

@@ -43,6 +43,7 @@ def account_closure_risk(spark: SparkSession, source: Sources | str, as_of: date
         ),
         "closure-features",
     )
+    # The features' ranges allow some 60,000 combinations per fold, however many accounts there are.
     cells = accounts.groupBy("fold", *features).agg(F.count("*"), F.count_if("closed")).toArrow()
     cells = np.array(sorted(zip(*cells.to_pydict().values())), dtype=float).reshape(-1, len(features) + 3)
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.bits import bit, highest_bit
 from ledgerstar.functions.money import as_total, or_zero
-from ledgerstar.operators.joins import settled
+from ledgerstar.operators.joins import lookup, settled
 from ledgerstar.operators.sequences import Sequence, key_sum, last_before, running_sum
 from ledgerstar.plans.loads.feeds import raw_feeds
 from ledgerstar.plans.star import Star, StarLocation
+from ledgerstar.scratch import materialize
 from ledgerstar.sources.catalog import Sources
 
 # Ids are handled in aligned groups: 32 to a word of bits, and 128 to a block of the sample.
@@ -43,15 +44,17 @@ def double_postings(spark: SparkSession, source: StarLocation, within_seconds: i
 def amount_outliers(spark: SparkSession, source: StarLocation, factor: int = 20, min_rows: int = 10) -> DataFrame:
     """Transactions more than ``factor`` times the exact median size for their account and type.
 
-    In ascending order the median is the middle row and every outlier comes after it, so the median is
-    handed down the sequence and no group is ever held in memory.
+    Only groups that could hold an outlier are sorted. In ascending order the median is the middle row and
+    every outlier comes after it, so the median is handed down the sequence and no group is held in memory.
     """
     by_size = Sequence(key=("AccountID", "TransactionType"), order=("size", "TransactionID"))
     rows = Star.open(spark, source).transactions(*by_size.key, "TransactionID", "Amount").where(F.isnotnull("Amount"))
+    suspects = settled(_groups_with_room_for_outliers(rows, by_size.key, factor, min_rows))
+    rows = settled(lookup(rows, suspects, by_size.key, "inner", null_safe=True))
     sliced = by_size.slice(rows.withColumn("size", F.abs("Amount")))
-    ranked = by_size.measure(sliced, rank=running_sum(F.lit(1)), group_rows=key_sum(F.lit(1)))
+    ranked = by_size.measure(sliced, rank=running_sum(F.lit(1)))
     middle, size, typical = F.shiftright(F.col("group_rows") + 1, 1), F.col("size"), F.col("typical_amount")
-    upper_half = ranked.where((F.col("group_rows") >= min_rows) & (F.col("rank") >= middle))
+    upper_half = ranked.where(F.col("rank") >= middle)
     median, is_outlier = last_before(F.when(F.col("rank") == middle, size)), (typical > 0) & (size > typical * factor)
     # Most rows meet their median within their own slice. Only the others, and the medians, are looked at again.
     remaining = by_size.measure_slices(upper_half, typical_amount=median).where(typical.isNull() | is_outlier)
@@ -66,6 +69,19 @@ def amount_outliers(spark: SparkSession, source: StarLocation, factor: int = 20,
     )
 
 
+def _groups_with_room_for_outliers(rows: DataFrame, key: tuple[str, ...], factor: int, min_rows: int) -> DataFrame:
+    """The large enough groups whose greatest size is over ``factor`` times the least that their median can be.
+
+    A median is never more than one standard deviation from the mean. That bound is tight for the logarithms
+    of sizes, and is loosened a little here so that rounding can't break it.
+    """
+    size = F.abs(F.col("Amount").cast("double"))
+    least_median = F.expm1(F.avg(F.log1p(size)) - F.stddev_pop(F.log1p(size)) - 0.001)
+    has_room = (F.count("*") >= min_rows) & (F.max(size) > factor * least_median)
+    groups = rows.groupBy(*key).agg(F.count("*").alias("group_rows"), has_room.alias("has_room"))
+    return groups.where("has_room").drop("has_room")
+
+
 def transaction_id_gaps(spark: SparkSession, source: Sources | str) -> DataFrame:
     """The ranges of ids, between the lowest and the highest, that neither the fact nor any feed has.
 
@@ -83,7 +99,8 @@ def transaction_id_gaps(spark: SparkSession, source: Sources | str) -> DataFrame
     )
     base, bits = F.col("base"), F.col("bits")
     ascending = Sequence(key=(), order=("base",))
-    words = ascending.measure(ascending.slice(settled(words)), earlier_id=last_before(base + highest_bit(bits)))
+    words = ascending.slice(materialize(words, "id-words"))
+    words = ascending.measure(words, earlier_id=last_before(base + highest_bit(bits)))
 
     run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
     # A full word that directly follows the one before it can't border on a gap from above.
@@ -120,7 +137,7 @@ def monetary_unit_sample(spark: SparkSession, source: StarLocation, points: int
 
     hits = points_up_to(so_far) - points_up_to(so_far - size)
     ascending = Sequence(key=(), order=("block",))
-    blocks = ascending.slice(settled(rows.groupBy("block").agg(F.sum("size").alias("size"))))
+    blocks = ascending.slice(materialize(rows.groupBy("block").agg(F.sum("size").alias("size")), "id-blocks"))
     blocks = ascending.measure(blocks, running_total=running_sum(size), grand_total=key_sum(size))
     chosen = blocks.where(hits > 0).select("block", (so_far - size).alias("before_block"), "grand_total")
 

@@ -66,7 +66,8 @@ def feed_overlap_summary(spark: SparkSession, source: Sources | str) -> DataFram
 def feed_conflicts(spark: SparkSession, source: Sources | str) -> DataFrame:
     """The transactions whose copies disagree after conversion, and in what. Null differs from any value.
 
-    Copies agree if their least and greatest values do, so no set of values is ever gathered.
+    Copies agree if their least and greatest values do, so no set of values is ever gathered. Types are
+    compared by a 64-bit hash, because Spark has to sort all rows to aggregate a text.
     """
 
     def differs(name: str) -> Column:
@@ -74,6 +75,7 @@ def feed_conflicts(spark: SparkSession, source: Sources | str) -> DataFrame:
 
     return (
         convert(_with_ids(Sources.open(spark, source)))
+        .withColumn("transaction_type", F.when(F.isnotnull("transaction_type"), F.xxhash64("transaction_type")))
         .groupBy("transaction_id")
         .agg(
             F.count("*").alias("copies"),

@@ -18,22 +18,23 @@ OPERATIONAL_TABLES = ("src_branch", "src_account", "src_customer", "src_city", "
 def warehouse_preview(spark: SparkSession, source: StarLocation, rows: int = 5) -> DataFrame:
     """The first rows of each of the star's tables, as JSON objects, for a look at a fresh load."""
     star = Star.open(spark, source)
-    return reduce(DataFrame.union, (_first_rows(table.name, star.read(table), rows) for table in STAR_TABLES))
+    return _preview({table.name: star.read(table) for table in STAR_TABLES}, rows)
 
 
 def source_preview(spark: SparkSession, source: Sources | str, rows: int = 5) -> DataFrame:
     """The first rows of each operational table, as JSON objects, for a look before a load."""
     sources = Sources.open(spark, source)
-    return reduce(DataFrame.union, (_first_rows(name, sources.read(name), rows) for name in OPERATIONAL_TABLES))
-
-
-def _first_rows(name: str, table: DataFrame, rows: int) -> DataFrame:
-    """The key is the first column. Each task keeps its own first rows, so nothing is sorted whole."""
-    key = table.columns[0]
-    first = table.orderBy(key).limit(rows).withColumn("TableName", F.lit(name))
-    return first.select(
-        "TableName",
-        F.row_number().over(Window.partitionBy("TableName").orderBy(key)).alias("Position"),
-        F.col(key).alias("RowID"),
-        F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"}).alias("RowValues"),
-    )
+    return _preview({name: sources.read(name) for name in OPERATIONAL_TABLES}, rows)
+
+
+def _preview(tables: dict[str, DataFrame], rows: int) -> DataFrame:
+    """A table's key is its first column. Each task keeps its own first rows, so no table is sorted whole."""
+
+    def first_rows(name: str) -> DataFrame:
+        key = tables[name].columns[0]
+        values = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        return tables[name].orderBy(key).limit(rows).select(F.lit(name), key, values)
+
+    shown = reduce(DataFrame.union, map(first_rows, tables)).toDF("TableName", "RowID", "RowValues")
+    position = F.row_number().over(Window.partitionBy("TableName").orderBy("RowID"))
+    return shown.select("TableName", position.alias("Position"), "RowID", "RowValues")

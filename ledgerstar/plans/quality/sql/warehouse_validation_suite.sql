@@ -4,7 +4,8 @@ FROM (
     SELECT lower(TableName[4:]) || '_nulls' AS check_name, RecordCount AS checked_rows, NullNames AS failing_rows
     FROM warehouse_null_check WHERE TableName LIKE 'Dim%'
     UNION ALL
-    SELECT 'fact_nulls', count(*), count(*) FILTER (Amount IS NULL OR TransactionType IS NULL) FROM fact_transaction_load
+    SELECT 'fact_nulls', count(*), count(*) FILTER (Amount IS NULL OR TransactionType IS NULL)
+    FROM fact_transaction_load
     UNION ALL
     SELECT 'customer_case', count(*), count(*) FILTER (
         CustomerName <> upper(CustomerName) OR Address <> upper(Address) OR CityName <> upper(CityName)
@@ -17,5 +18,6 @@ FROM (
     SELECT 'missing_account', count(*), count(*) FILTER (account_id IS NULL)
     FROM fact_transaction_load LEFT JOIN src_account ON account_id = AccountID
     UNION ALL
-    SELECT 'missing_customer', count(*), (SELECT count(*) FROM orphan_keys WHERE Issue = 'Missing CustomerID') FROM src_account
+    SELECT 'missing_customer', count(*), (SELECT count(*) FROM orphan_keys WHERE Issue = 'Missing CustomerID')
+    FROM src_account
 )

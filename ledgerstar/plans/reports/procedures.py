@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.money import as_total
-from ledgerstar.model import DEPOSIT, FACT, STAR_TABLES
+from ledgerstar.model import DEPOSIT, DIM_ACCOUNT, DIM_CUSTOMER, FACT, STAR_TABLES
 from ledgerstar.plans.loads.fact import load_fact
 from ledgerstar.plans.reports.balances import reported_accounts
 from ledgerstar.plans.star import Star, StarLocation
@@ -72,15 +72,20 @@ ACCEPTANCE_CALLS = (
 
 
 def register_procedures(spark: SparkSession, source: StarLocation) -> None:
-    """Make the tables temporary views under their names, and both reports temporary functions."""
+    """Make the tables temporary views under their names, and the reports temporary functions.
+
+    A report whose tables haven't been loaded yet is left out.
+    """
     star = Star.open(spark, source)
     for table in star.version.tables() if star.version else ():
         star.version.read(table).createOrReplaceTempView(table.name)
-    for table in STAR_TABLES:
+    for table in filter(star.has, STAR_TABLES):
         (star.transactions() if table is FACT else star.read(table)).createOrReplaceTempView(table.name)
-    reported_accounts(star).createOrReplaceTempView("ReportedAccount")
-    for name, definition in _DEFINITIONS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name} {definition}")
+    if star.has(FACT):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {DAILY} {_DEFINITIONS[DAILY]}")
+    if all(map(star.has, (FACT, DIM_ACCOUNT, DIM_CUSTOMER))):
+        reported_accounts(star).createOrReplaceTempView("ReportedAccount")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {BALANCE} {_DEFINITIONS[BALANCE]}")
 
 
 def sql(spark: SparkSession, source: StarLocation, query: str) -> DataFrame:

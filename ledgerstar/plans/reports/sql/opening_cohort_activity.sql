@@ -1,6 +1,7 @@
 -- uses: _posted
 WITH cohorts AS (
-    SELECT account_id, CAST(date_trunc('month', date_opened) AS DATE) AS cohort, count(*) OVER (PARTITION BY cohort) AS cohort_accounts
+    SELECT account_id, CAST(date_trunc('month', date_opened) AS DATE) AS cohort,
+           count(*) OVER (PARTITION BY cohort) AS cohort_accounts
     FROM src_account
     WHERE date_opened IS NOT NULL
 )

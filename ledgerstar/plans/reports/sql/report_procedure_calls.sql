@@ -1,7 +1,10 @@
 -- uses: fact_transaction_load, _reported_accounts
-WITH days AS (SELECT CAST(TransactionDate AS DATE) AS day, sum(Amount) AS total FROM fact_transaction_load GROUP BY ALL),
+WITH days AS (
+    SELECT CAST(TransactionDate AS DATE) AS day, sum(Amount) AS total FROM fact_transaction_load GROUP BY ALL
+),
 balances AS (
-    SELECT CustomerName, Balance - coalesce(sum(CASE WHEN TransactionType = 'Deposit' THEN Amount ELSE -Amount END), 0) AS total
+    SELECT CustomerName,
+           Balance - coalesce(sum(CASE WHEN TransactionType = 'Deposit' THEN Amount ELSE -Amount END), 0) AS total
     FROM _reported_accounts LEFT JOIN fact_transaction_load ON AccountID = account_id
     GROUP BY CustomerName, AccountType, Balance
 )

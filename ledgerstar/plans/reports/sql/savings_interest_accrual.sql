@@ -9,7 +9,8 @@ accrued(account_id, month, interest, closing_balance) AS (
     UNION ALL
     SELECT account_id, month, round(greatest(base, 0) * 0.0025, 2), base + round(greatest(base, 0) * 0.0025, 2)
     FROM (
-        SELECT a.account_id, CAST(a.month + INTERVAL 1 MONTH AS DATE) AS month, closing_balance + coalesce(change, 0) AS base
+        SELECT a.account_id, CAST(a.month + INTERVAL 1 MONTH AS DATE) AS month,
+               closing_balance + coalesce(change, 0) AS base
         FROM accrued a LEFT JOIN moves m ON m.account_id = a.account_id AND m.month = a.month + INTERVAL 1 MONTH
         WHERE a.month < DATE '2024-01-01'
     )

@@ -89,6 +89,10 @@ class Star:
         star._given = {**self._given, table: rows}
         return star
 
+    def has(self, table: Table) -> bool:
+        """Whether a table can be read. Only a warehouse can lack one."""
+        return table in self._given or self.version is None or self.version.has(table)
+
     def read(self, table: Table, *columns: str) -> DataFrame:
         """The named columns of a table, or all its declared ones. The fact also has ``TransactionMonth``."""
         columns = list(columns) or table.columns

@@ -1,9 +1,10 @@
-"""The quality checks on broken warehouses and inputs, which no load would produce."""
+"""The quality checks on broken warehouses and inputs, and on borderline cases."""
 
 import json
 from pathlib import Path
 
 from ledgerstar.model import STAR_TABLES
+from ledgerstar.plans.quality.audit import amount_outliers
 from ledgerstar.plans.quality.inputs import source_health_check
 from ledgerstar.plans.quality.previews import OPERATIONAL_TABLES, source_preview, warehouse_preview
 from ledgerstar.plans.quality.warehouse import warehouse_validation_suite
@@ -35,6 +36,13 @@ def test_the_suite_reports_every_failure_of_a_given_warehouse(spark, extracts, w
     ]
 
 
+def test_an_outlier_is_found_when_the_median_is_as_far_from_the_mean_as_it_can_be(spark, extracts):
+    amounts = {1: ["1"] * 5 + ["20.01"] * 5, 2: ["1"] * 5 + ["20"] * 5, 3: ["0"] * 9 + ["5"], 4: ["1"] * 8 + ["99"]}
+    fact = [posted(10 * owner + n, owner, amount=each) for owner in amounts for n, each in enumerate(amounts[owner])]
+    found = amount_outliers(spark, extracts(posted_transaction=fact))
+    assert rows(found, "transaction_id", "typical_amount", "group_rows") == [(n, 1, 10) for n in range(15, 20)]
+
+
 def test_the_health_check_finds_bad_keys_empty_columns_and_missing_inputs(spark, extracts):
     folder = Path(extracts(src_branch=[(1, "a"), (1, "b"), (None, "c")], csv_landing=[("a", 1, ""), ("b", 1, "")]))
     locations = {name: Location(path=str(folder / f"{name}.parquet")) for name in ("src_branch", "csv_landing")}

@@ -27,6 +27,13 @@ def test_load_then_report_and_query(extracts, tmp_path, capsys):
     assert "DATE_INVALID" in capsys.readouterr().out
 
 
+def test_a_warehouse_with_only_the_fact_can_be_queried(extracts, tmp_path, capsys):
+    source = extracts(src_account=[account(1)], src_branch=[(1,)], transaction_db=[delivered(1, 1, amount=12.5)])
+    cli.main(["fact_transaction_load", source, "--warehouse", str(tmp_path), "--show", "0"])
+    cli.main(["sql", str(tmp_path), "SELECT * FROM DailyTransaction(DATE '2024-02-01', DATE '2024-02-01')"])
+    assert "12.50" in capsys.readouterr().out
+
+
 def test_a_refused_load_fails_the_run(extracts, tmp_path):
     assert cli.main(["dimensions_load", extracts(src_branch=[(1, "x" * 101)]), "--warehouse", str(tmp_path)]) == 1
 
