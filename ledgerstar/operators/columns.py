@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed once per row, however many later filters mention it.
+    """Add a column that is computed once per row, however many later filters or joins mention it.
 
-    Spark pushes a filter below a plain column by copying the column's expression into it. It can't push
-    a filter below a generator.
+    Spark pushes a filter or traces a join key below a plain column by copying the column's expression into
+    it. It can't look below a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -14,15 +14,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.money import or_zero
+from ledgerstar.operators.columns import with_costly_column
 from ledgerstar.operators.joins import is_small, join_null_safe
+from ledgerstar.scratch import materialize
 from ledgerstar.session import freeze, shuffle_partitions
 
 # Slices are dealt to tasks by hash, so it takes many per task to even them out.
 SLICES_PER_TASK = 24
 MAX_CUTS = 500_000
 
-# The number of a row's hot key, null for any other key, and of its slice within that key. Filters must only
-# use the first: Spark would push one on the second down by copying the whole search for the slice into it.
+# The number of a row's hot key, null for any other key, and of its slice within that key.
 _SLICE = ["_hot_key", "_slice"]
 
 
@@ -99,25 +100,29 @@ class Sequence:
 
         The cuts are a random sample of the rows, so they fall wherever rows are dense, be that one
         account, one day or one instant. They only affect the balance, never the result. Keys stay whole if
-        none stands out, or if the table is small enough to broadcast.
+        none stands out, or if the table is small enough to broadcast. Without a key, the slices are Spark's
+        range partitions, written out so that they can't shift between passes.
         """
-        if self.key and is_small(rows):
+        tasks = shuffle_partitions(rows.sparkSession)
+        if not self.key:
+            ranges = rows.repartitionByRange(tasks, *self.order)
+            return materialize(ranges.withColumns({"_hot_key": F.lit(0), "_slice": F.spark_partition_id()}), "ranges")
+        if is_small(rows):
             return rows
-        most_cuts = min(2 * SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_CUTS)
+        most_cuts = min(2 * SLICES_PER_TASK * tasks, MAX_CUTS)
         cuts = self._cuts(rows, most_cuts)
         if cuts.isEmpty():
             return rows
-        if self.key:
-            marked = join_null_safe(rows, F.broadcast(cuts), self.key, "left")
-        else:
-            marked = rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
+        marked = join_null_safe(rows, F.broadcast(cuts), self.key, "left")
         # A binary search for the number of cuts at or before the row, one projection per step.
         marked = marked.withColumns({"_position": F.struct(*self.order), "_slice": F.lit(0)})
         for bit in reversed(range(most_cuts.bit_length())):
             further = F.col("_slice") + (1 << bit)
             reached = F.get("_cuts", further - 1) <= F.col("_position")
             marked = marked.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-        return marked.drop("_cuts", "_position")
+        # Left in sight, the steps would be copied into each other for every later join or filter on the slice,
+        # tripling the expression each time.
+        return with_costly_column(marked.drop("_cuts", "_position"), "_slice", F.col("_slice"))
 
     def measure(self, sliced: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure, taken over the whole key, to rows that have been through ``slice``."""

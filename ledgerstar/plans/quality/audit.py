@@ -13,7 +13,6 @@ from ledgerstar.operators.joins import lookup, settled
 from ledgerstar.operators.sequences import Sequence, key_sum, last_before, running_sum
 from ledgerstar.plans.loads.feeds import raw_feeds
 from ledgerstar.plans.star import Star, StarLocation
-from ledgerstar.scratch import materialize
 from ledgerstar.sources.catalog import Sources
 
 # Ids are handled in aligned groups: 32 to a word of bits, and 128 to a block of the sample.
@@ -99,8 +98,7 @@ def transaction_id_gaps(spark: SparkSession, source: Sources | str) -> DataFrame
     )
     base, bits = F.col("base"), F.col("bits")
     ascending = Sequence(key=(), order=("base",))
-    words = ascending.slice(materialize(words, "id-words"))
-    words = ascending.measure(words, earlier_id=last_before(base + highest_bit(bits)))
+    words = ascending.measure(ascending.slice(words), earlier_id=last_before(base + highest_bit(bits)))
 
     run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
     # A full word that directly follows the one before it can't border on a gap from above.
@@ -137,7 +135,7 @@ def monetary_unit_sample(spark: SparkSession, source: StarLocation, points: int
 
     hits = points_up_to(so_far) - points_up_to(so_far - size)
     ascending = Sequence(key=(), order=("block",))
-    blocks = ascending.slice(materialize(rows.groupBy("block").agg(F.sum("size").alias("size")), "id-blocks"))
+    blocks = ascending.slice(rows.groupBy("block").agg(F.sum("size").alias("size")))
     blocks = ascending.measure(blocks, running_total=running_sum(size), grand_total=key_sum(size))
     chosen = blocks.where(hits > 0).select("block", (so_far - size).alias("before_block"), "grand_total")
 

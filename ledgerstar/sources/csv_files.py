@@ -10,6 +10,7 @@ from ledgerstar.functions import csv_lines
 from ledgerstar.functions.money import or_zero
 from ledgerstar.functions.text import without_null_words
 from ledgerstar.model import Table
+from ledgerstar.operators.columns import with_costly_column
 from ledgerstar.operators.joins import lookup, settled
 from ledgerstar.scratch import materialize
 from ledgerstar.sources.deliveries import file_identity
@@ -72,7 +73,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text = csv_lines.without_carriage_return(F.col("line_text"))
     data = lines.where((F.col("line_no") > 1) & ~F.col("line_text").isin("", "\r"))
     headed = lookup(data, settled(_headers(lines)), "file_name").withColumn("bare_line", text)
-    split = headed.withColumn("fields", csv_lines.split_fields(F.col("bare_line")))
+    split = with_costly_column(headed, "fields", csv_lines.split_fields(F.col("bare_line")))
     quoted = split.withColumns({name: F.get("fields", F.col(f"{name}_at")) for name in FEED_COLUMNS})
     unquoted = quoted.withColumns({name: csv_lines.unquote(F.col(name)) for name in FEED_COLUMNS})
     texts = unquoted.withColumns({name: without_null_words(F.col(name)) for name in FEED_COLUMNS})

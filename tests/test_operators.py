@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerstar.operators import edit_distance, joins, pruning
+from ledgerstar.operators import edit_distance, joins, pruning, sequences
 from ledgerstar.operators.components import connected_components
 from ledgerstar.operators.dedup import keep_first, keep_last
 from ledgerstar.operators.sequences import Sequence, key_sum, last_before, next_value, running_sum
@@ -100,6 +100,13 @@ def test_sliced_measures_equal_plain_windows_and_stay_balanced(skewed, key):
     assert largest_task_share(measured) < 1 / 3
 
 
+def test_the_many_slices_of_a_large_cluster_can_still_be_planned(skewed, monkeypatch):
+    monkeypatch.setattr(sequences, "shuffle_partitions", lambda spark: 20_000)
+    in_order = Sequence(key=("key",), order=("id",))
+    numbered = in_order.measure(in_order.slice(skewed), number=running_sum(F.lit(1)))
+    assert rows(numbered.where("key IS NULL"), "id", "number") == [(3 * n, n + 1) for n in range(ROWS // 3)]
+
+
 def test_components_span_long_chains_and_hubs(spark):
     chain = random.Random(0).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((1000, spoke) for spoke in range(500, 600)), (-1, -2), (-2, -1)]
