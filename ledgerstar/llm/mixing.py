@@ -19,6 +19,7 @@ from ledgerstar.session import local_frame
 
 TEMPERATURE = 2.0
 
+_ANNOTATIONS = ("target_weight", "rate", "copy", "shuffle_key")
 # Counts further than this many deviations from the mean are too rare for a 53-bit draw to reach.
 _DEVIATIONS = 10
 
@@ -31,19 +32,22 @@ def mix_sources(
     epochs: float = 1.0,
     size: Column | None = None,
     seed: int = 0,
+    annotate: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
 ) -> DataFrame:
-    """One row per drawn copy, in random order, with ``target_weight``, ``rate``, ``copy`` and ``shuffle_key`` added.
+    """One row per drawn copy, in random order.
 
     ``weights`` are relative; a source that they don't name gets none. Without them, a source weighs its size to
     the power ``1 / temperature``, which evens out large and small ones. ``size`` measures a document, by default in
     characters. In expectation each source has its share of a mixture ``epochs`` times as large as the input.
 
+    ``annotate`` adds or replaces the columns ``target_weight``, ``rate``, ``copy`` (from 0) and ``shuffle_key``.
+    Sorting by that key gives an order that doesn't depend on the number of partitions.
+
     Null is a source like any other. A null or negative size counts as 0, and a source without any size is left out,
-    its weight going to the others. Rows equal in id and text draw the same count. Input columns named like the added
-    ones are replaced. Sorting by ``shuffle_key`` gives an order that doesn't depend on the number of partitions.
+    its weight going to the others. Rows equal in id and text draw the same count.
     """
     if temperature <= 0 or not all(0 <= value < math.inf for value in (epochs, *(weights or {}).values())):
         raise ValueError("the temperature must be positive, and epochs and weights finite and not negative")
@@ -66,7 +70,7 @@ def mix_sources(
         .sortWithinPartitions("shuffle_key")
     )
     row = F.col("row")
-    for name in ("target_weight", "rate", "copy", "shuffle_key"):
+    for name in _ANNOTATIONS if annotate else ():
         row = row.withField(name, F.col(name))
     return shuffled.select(row.alias("row")).select("row.*")
 

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.corpus import read_table
+from ledgerstar.llm.corpus import is_held_out, read_table
 from ledgerstar.llm.embedding_duplicates import embedding_groups
+from ledgerstar.llm.language import LanguageModel, identify_languages, train_languages
 from ledgerstar.llm.mixing import mix_sources
 from ledgerstar.llm.near_duplicates import near_duplicate_groups
 from ledgerstar.llm.packing import pack_sequences
 from ledgerstar.llm.token_counts import count_tokens
 from ledgerstar.llm.tokenizer import Tokenizer
+from ledgerstar.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from ledgerstar.llm.url_filter import judge_urls
 
 ALLOWED_URLS = ("example.net/en/", "org/fr/")
@@ -59,13 +61,41 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's nearest language, its cosine, and whether that is too low to trust."""
+    docs = read_table(spark, folder, "documents")
+    identified = identify_languages(docs, language_model(docs))
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents' tokens, packed into sequences of 512 to 8,192."""
-    n_tokens = Tokenizer.from_file(VOCABULARY_RANKS).count("text")
-    return pack_sequences(read_table(spark, folder, "documents").withColumn("n_tokens", n_tokens))
+    return pack_sequences(with_token_lengths(read_table(spark, folder, "documents")))
 
 
 def document_token_counts(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the limit. Name a ``cache`` to reuse earlier counts."""
     counts = count_tokens(read_table(spark, folder, "documents"), Tokenizer.from_file(VOCABULARY), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, and whether it is predicted to be toxic."""
+    scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def language_model(docs: DataFrame) -> LanguageModel:
+    """The languages of the documents that aren't held out."""
+    return train_languages(docs.where(~is_held_out()))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A classifier for the corpus's labels that aren't held out."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return train_toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def with_token_lengths(docs: DataFrame) -> DataFrame:
+    """Add or replace ``n_tokens``, counted during the scan."""
+    return docs.withColumn("n_tokens", Tokenizer.from_file(VOCABULARY_RANKS).count("text"))
