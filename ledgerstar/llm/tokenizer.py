@@ -21,8 +21,9 @@ from ledgerstar.llm.texts import decoded, utf8
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece", ".tiktoken": "tiktoken"}
 
-# How GPT-2's byte-level BPE cuts a text before merging. Rank files don't carry a pattern of their own.
-BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How GPT-2's byte-level BPE cuts a text before merging; rank files don't carry a pattern of their own. White space is
+# matched in stretches of 256, because tiktoken runs out of stack on a million single steps.
+BYTE_BPE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256})*\s{1,256}(?!\S)|\s+"
 
 
 @dataclass(frozen=True)
