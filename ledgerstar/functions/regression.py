@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-_MAX_STEPS = 50
+MAX_STEPS = 200
 
 
 def fit_logistic(features: np.ndarray, cases: np.ndarray, hits: np.ndarray, penalty: np.ndarray) -> np.ndarray:
@@ -19,7 +19,7 @@ def fit_logistic(features: np.ndarray, cases: np.ndarray, hits: np.ndarray, pena
     return _newton(features, hits, penalty, moments)
 
 
-def fit_poisson(features: np.ndarray, exposure: float, counts: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+def fit_poisson(features: np.ndarray, exposure: np.ndarray, counts: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     """The coefficients of the logarithm of a count relative to ``exposure``, pulled towards 0 by ``penalty``."""
     return _newton(features, counts, penalty, lambda score: (exposure * np.exp(score),) * 2)
 
@@ -31,12 +31,12 @@ def _newton(
     moments: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
 ) -> np.ndarray:
     coefficients = np.zeros(features.shape[1])
-    for _ in range(_MAX_STEPS):
+    for _ in range(MAX_STEPS):
         expected, variance = moments(features @ coefficients)
         slope = features.T @ (observed - expected) - penalty * coefficients
         step = np.linalg.solve((features.T * variance) @ features + np.diag(penalty), slope)
         # Short steps keep a cell far from all others from throwing the fit off.
         coefficients += step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < 1e-10:
-            break
-    return coefficients
+        if np.abs(step).max() < 1e-8:
+            return coefficients
+    raise ArithmeticError(f"the regression has not converged after {MAX_STEPS} steps")

@@ -56,7 +56,7 @@ def k_means(points: DataFrame, features: Sequence[str], k: int) -> Column:
             return _nearest(scaled, previous)["cluster"]
         means = [found[n].mean if n in found else farthest.point for n in range(k)]
         previous, centres = centres if len(found) == k or not needs_seed else None, np.round(means, _DECIMALS)
-    return _nearest(scaled, centres)["cluster"]
+    raise ArithmeticError(f"the clusters have not settled after {MAX_PASSES} passes")
 
 
 def _standardised(points: DataFrame, features: Sequence[str]) -> list[Column]:

@@ -1,12 +1,15 @@
 """Dividing a weighted graph into communities of high modularity.
 
-Spark reduces the data to a graph, and that graph to a bounded number of nodes. Only this summary is
-optimised in one place, by the Louvain method (Blondel et al., 2008).
+This is the Louvain method (Blondel et al., 2008) as joins and sums over the edge table. In each pass every node finds
+its best community, and a share of those that would gain move at once. If they get in each other's way, the pass is
+repeated with half the share. When nodes have settled, whole communities move in the same manner, and so on in turn.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +18,15 @@ from pyspark.sql import functions as F
 
 from ledgerstar.operators.joins import lookup
 from ledgerstar.scratch import materialize
-from ledgerstar.session import local_frame, shipped
+from ledgerstar.session import shipped
 
-# Moving a node changes modularity by at most four times its share of all strength. For a node outside
-# the strongest 4,000 that is 0.001 or less, so such nodes can be bundled beforehand.
-CORE_NODES = 4_000
-SPARE_BUNDLES = 500
+# A division is settled when all nodes' best moves together would add no more modularity than this.
+TOLERANCE = 0.001
 
 _BLOCK_ROWS = 2_048
-_LEAST_GAIN = 1e-9
+_LARGEST_SHARE = 0.8
+# Sums of decimals, unlike those of floats, don't depend on their order.
+_EXACT = "decimal(18,16)"
 
 
 def co_occurrence(members: DataFrame) -> DataFrame:
@@ -39,37 +42,83 @@ def co_occurrence(members: DataFrame) -> DataFrame:
 
 def find_communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the graph from ``co_occurrence`` with its ``community``, named after its lowest node."""
-    edges = materialize(edges, "graph")
-    strengths = edges.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("strength"))
-    if strengths.count() <= CORE_NODES:
-        return _optimise(edges)
+    edges, passes = materialize(edges, "graph"), count()
+    total = edges.agg(F.sum("weight")).first()[0] or 1
+    division, has_moved = _settled(edges, _singletons(edges), total, passes)
+    while has_moved:
+        between = materialize(_between_communities(edges, division), "communities")
+        merged, has_moved = _settled(between, _singletons(between), total, passes)
+        if has_moved:
+            joined = lookup(division, merged.select("a", "community").toDF("community", "merged"), "community")
+            joined = joined.select("a", "strength", F.col("merged").alias("community"))
+            division, has_moved = _settled(edges, joined, total, passes)
+    names = division.groupBy("community").agg(F.min("a").alias("lowest"))
+    return lookup(division, names, "community").select("a", "lowest").toDF("node", "community")
 
-    bundles = materialize(_bundles(edges, strengths), "bundles")
+
+class _Prospects(NamedTuple):
+    """A division with each node's best ``target`` and its ``gain``; its modularity; all gains; who gains most."""
+
+    nodes: DataFrame
+    modularity: float
+    gains: float
+    keenest: int
+
+
+def _singletons(edges: DataFrame) -> DataFrame:
+    nodes = edges.groupBy("a").agg(F.sum("weight").alias("strength"))
+    return materialize(nodes.withColumn("community", F.col("a")), "nodes")
+
+
+def _between_communities(edges: DataFrame, division: DataFrame) -> DataFrame:
+    renamed = edges
     # Renaming one end and turning the edge around, done twice, renames both.
     for _ in range(2):
-        renamed = lookup(edges, bundles.withColumnRenamed("node", "a"), "a")
-        edges = renamed.select(F.col("b").alias("a"), F.col("bundle").alias("b"), "weight")
-    solved = _optimise(edges.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-    return lookup(bundles, solved.withColumnRenamed("node", "bundle"), "bundle").select("node", "community")
+        placed = lookup(renamed, division.select("a", "community"), "a", sample_from=edges)
+        renamed = placed.select("b", "community", "weight").toDF("a", "b", "weight")
+    return renamed.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
 
 
-def _bundles(edges: DataFrame, strengths: DataFrame) -> DataFrame:
-    """Each node's ``bundle``, named after its lowest node.
+def _settled(edges: DataFrame, division: DataFrame, total: int, passes: Iterator[int]) -> tuple[DataFrame, bool]:
+    """Move nodes until the division is settled, and say whether any moved.
 
-    A core node is a bundle by itself. The other nodes are bundled by the core node to which they are
-    tied most, or by a hash if they are tied to none.
+    The node that gains most always moves, so a small enough share is sure to raise the modularity.
     """
-    core = F.broadcast(strengths.orderBy(F.desc("strength"), "node").limit(CORE_NODES).select("node"))
-    anchors = (
-        edges.join(core.withColumnRenamed("node", "b"), "b")
-        .groupBy(F.col("a").alias("node"))
-        .agg(F.max_by("b", F.struct("weight", "b")).alias("anchor"))
+    now = first = _prospects(edges, division, total, next(passes))
+    share = _LARGEST_SHARE
+    while (now.gains or 0) > TOLERANCE:
+        seed = next(passes)
+        is_drawn = F.pmod(F.xxhash64("a", F.lit(seed)), 2**31) < int(share * 2**31)
+        moves = (F.col("gain") > 0) & (is_drawn | (F.col("a") == now.keenest))
+        tried = now.nodes.withColumn("community", F.when(moves, F.col("target")).otherwise(F.col("community")))
+        if (then := _prospects(edges, tried, total, seed)).modularity > now.modularity:
+            now, share = then, min(1.5 * share, _LARGEST_SHARE)
+        else:
+            share /= 2
+    return now.nodes.select("a", "strength", "community"), now is not first
+
+
+def _prospects(edges: DataFrame, division: DataFrame, total: int, seed: int) -> _Prospects:
+    """A node's ``pull`` to a community is the modularity that its pairs with the others in it contribute."""
+    nodes = division.select("a", "strength", "community")
+    targets = nodes.select("a", "community", "strength").toDF("b", "target", "strength")
+    sizes = targets.groupBy("target").agg(F.sum("strength").alias("size"))
+    ties = lookup(edges.where(F.col("a") != F.col("b")), targets, "b").select("a", "target", "weight")
+    ties = ties.union(nodes.select("a", "community", F.lit(0))).groupBy("a", "target").agg(F.sum("weight").alias("tie"))
+
+    is_own, strength = F.col("target") == F.col("community"), F.col("strength")
+    others = F.col("size") - F.when(is_own, strength).otherwise(0)
+    pull = (F.col("tie") / total - strength / total * (others / total)).cast(_EXACT)
+    alone = F.struct(F.lit(0).cast(_EXACT).alias("pull"), F.xxhash64(F.lit(seed), "a").alias("target"))
+    best, held = F.greatest(F.max(F.struct(pull.alias("pull"), "target")), alone), F.max(F.when(is_own, pull))
+    prospects = materialize(
+        lookup(ties, sizes, "target", sample_from=targets)
+        .join(nodes, "a")
+        .groupBy(*nodes.columns)
+        .agg(held.alias("held"), best["target"].alias("target"), (2 * (best["pull"] - held)).alias("gain")),
+        "prospects",
     )
-    kind = F.when(F.isnull("anchor"), F.pmod(F.xxhash64("node"), SPARE_BUNDLES)).otherwise(-1)
-    outer = strengths.join(core, "node", "anti").join(anchors, "node", "left").withColumn("kind", kind)
-    names = outer.groupBy("anchor", "kind").agg(F.min("node").alias("bundle"))
-    bundled = lookup(outer, names, ["anchor", "kind"], null_safe=True).select("node", "bundle")
-    return bundled.unionByName(core.withColumn("bundle", F.col("node")))
+    return _Prospects(prospects, *prospects.agg(F.sum("held"), F.sum("gain"), F.max(F.struct("gain", "a"))["a"]).first())
 
 
 def _gram_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,38 +133,3 @@ def _gram_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.fill_diagonal(gram[:, start:], 0)
                 a, b = np.nonzero(gram)
                 yield pa.record_batch([nodes[start + a], nodes[b], gram[a, b].astype(np.int64)], ["a", "b", "weight"])
-
-
-def _optimise(edges: DataFrame) -> DataFrame:
-    """Move single nodes, then whole communities, until neither helps. ``edges`` has a bounded number of nodes."""
-    graph = edges.toArrow()
-    nodes, rows = np.unique(graph["a"].to_numpy(), return_inverse=True)
-    shares = np.zeros((len(nodes), len(nodes)))
-    shares[rows, np.searchsorted(nodes, graph["b"].to_numpy())] = graph["weight"].to_numpy()
-    shares /= max(shares.sum(), 1)
-
-    labels = np.arange(len(nodes))
-    while len(nodes):
-        labels = np.unique(_move_nodes(shares, labels), return_inverse=True)[1]
-        between = np.zeros((labels.max() + 1,) * 2)
-        np.add.at(between, (labels[:, None], labels), shares)
-        merged = _move_nodes(between, np.arange(len(between)))
-        if len(set(merged)) == len(between):
-            break
-        labels = merged[labels]
-    lowest = nodes[np.unique(labels, return_index=True)[1]]
-    return local_frame(edges.sparkSession, list(zip(nodes, lowest[labels])), "node long, community long")
-
-
-def _move_nodes(shares: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Give each node in turn the community, or the empty one, that adds most modularity, until none moves."""
-    strengths, labels, moved = shares.sum(axis=1), labels.copy(), True
-    while moved:
-        moved = False
-        for node in range(len(labels)):
-            surplus = shares[node] - strengths[node] * strengths
-            surplus[node] = 0
-            gains = np.bincount(labels, surplus, minlength=len(labels))
-            if gains.max() > gains[labels[node]] + _LEAST_GAIN:
-                labels[node], moved = gains.argmax(), True
-    return labels

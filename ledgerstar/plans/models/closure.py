@@ -21,7 +21,6 @@ from ledgerstar.session import local_frame
 from ledgerstar.sources.catalog import Sources
 
 FOLDS = 10
-HISTORY_DAYS = 365
 
 
 def account_closure_risk(spark: SparkSession, source: Sources | str, as_of: date | str = "2024-02-01") -> DataFrame:
@@ -60,10 +59,10 @@ def account_closure_risk(spark: SparkSession, source: Sources | str, as_of: date
 
 
 def _histories(sources: Sources, as_of: date) -> DataFrame:
-    """The active accounts with their recent use and their outcome."""
+    """The active accounts with all their use before ``as_of`` and their outcome."""
     star = Star(sources)
     days_ago = F.datediff(F.lit(as_of), day_of("TransactionDate"))
-    use = star.transactions().where(days_ago.between(1, HISTORY_DAYS)).groupBy("AccountID").agg(
+    use = star.transactions().where(days_ago > 0).groupBy("AccountID").agg(
         F.count("*").alias("transactions"), F.min(days_ago).alias("idle_days"), F.max(days_ago).alias("seen_days")
     )
     log = sources.read("account_change")

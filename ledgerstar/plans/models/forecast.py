@@ -15,10 +15,11 @@ from ledgerstar.functions.regression import fit_poisson
 from ledgerstar.plans.star import Star, StarLocation
 from ledgerstar.scratch import materialize
 
-HISTORY_DAYS = 364
 BASELINE_DAYS = 28
 # A branch's share of the bank's business drifts slowly, so a day half a year ago counts half.
 HALF_LIFE_DAYS = 182
+# The bank's weekly and monthly rhythm changes more slowly still.
+PATTERN_HALF_LIFE_DAYS = 728
 
 
 def branch_volume_forecast(
@@ -31,14 +32,15 @@ def branch_volume_forecast(
     weeks, and ``actual`` are there to judge it by.
     """
     star, start = Star.open(spark, source), as_date(start_date)
-    history = star.transactions_between(start - timedelta(days=HISTORY_DAYS), start + timedelta(days=days - 1))
+    history = star.transactions().where(day_of("TransactionDate") < start + timedelta(days=days))
     offset, count = F.col("offset"), F.col("count")
     by_day = history.groupBy("BranchID", F.datediff(day_of("TransactionDate"), F.lit(start)).alias("offset"))
     counts = materialize(by_day.count(), "volumes")
-    bank = dict(sorted(counts.where(offset < 0).groupBy("offset").agg(F.sum(count)).collect()))
-    all_weight = sum(_weight(day) * volume for day, volume in bank.items()) or 1
+    # A whole number, so that weighted sums don't depend on their order, and never 0, so that every day counts.
+    weight = F.greatest(F.round(1000 * F.pow(0.5, -offset / HALF_LIFE_DAYS)).cast("bigint"), F.lit(1))
+    past_days = sorted(counts.where(offset < 0).groupBy("offset").agg(F.sum(count), F.sum(weight * count)).collect())
+    bank, all_weight = {day: volume for day, volume, _ in past_days}, sum(row[2] for row in past_days) or 1
 
-    weight = F.get(F.lit([_weight(day) for day in range(-HISTORY_DAYS, 0)]), offset + HISTORY_DAYS)
     branches = counts.where(offset < 0).groupBy("BranchID").agg(
         (F.sum(weight * count) / all_weight).alias("share"),
         (F.sum(F.when(offset >= -BASELINE_DAYS, count)) / BASELINE_DAYS).alias("baseline"),
@@ -58,28 +60,26 @@ def branch_volume_forecast(
     )
 
 
-def _weight(offset: int) -> int:
-    """A whole number, so that weighted sums don't depend on their order."""
-    return round(1000 * 0.5 ** (-offset / HALF_LIFE_DAYS))
-
-
 def _bank_forecast(volumes: dict[int, int], start: date, days: int) -> list[float]:
     """A Poisson regression on trend, weekday and day of the month.
 
-    Days without any transaction are outages rather than evidence, and are not among ``volumes``.
+    Days without any transaction are outages rather than evidence, and are not among ``volumes``. The trend levels
+    off in the past, and days fade with their age, so that placeholder dates such as 1900-01-01 can't bend it.
     """
     if not volumes:
         return [0.0] * days
 
     def of_day(offset: int) -> list[float]:
         day = start + timedelta(days=offset)
-        return [1, offset / 365, *np.eye(7)[day.weekday()], *np.eye(31)[day.day - 1]]
+        return [1, np.tanh(offset / 365), *np.eye(7)[day.weekday()], *np.eye(31)[day.day - 1]]
 
     def features(offsets: Iterable[int]) -> np.ndarray:
         return np.array([of_day(offset) for offset in offsets])
 
     counts = np.array(list(volumes.values()), dtype=float)
+    fading = 0.5 ** ((max(volumes) - np.array(list(volumes))) / PATTERN_HALF_LIFE_DAYS)
+    level = np.average(counts, weights=fading)
     # Every effect but the level must outweigh so many ordinary days' evidence against it.
-    penalty = counts.mean() * np.array([0.001, 1.0, *[0.5] * 7, *[3.0] * 31])
-    coefficients = fit_poisson(features(volumes), counts.mean(), counts, penalty)
-    return (counts.mean() * np.exp(features(range(days)) @ coefficients)).tolist()
+    penalty = level * np.array([0.001, 1.0, *[0.5] * 7, *[3.0] * 31])
+    coefficients = fit_poisson(features(volumes), fading * level, fading * counts, penalty)
+    return (level * np.exp(features(range(days)) @ coefficients)).tolist()

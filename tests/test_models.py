@@ -1,6 +1,7 @@
 """Estimates against exact figures, searches against brute force, and predictions against held-out rows."""
 
 import math
+import random
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
@@ -12,8 +13,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerstar.functions import regression
 from ledgerstar.model import FACT, TRANSACTION_TYPES
-from ledgerstar.operators import communities
+from ledgerstar.operators import clustering
 from ledgerstar.plans.models import anomalies, closure, estimates, forecast, imputation, matching, segments
 from ledgerstar.plans.star import Star
 from tests.helpers import account, at, edits_between, posted, query, rows, setting
@@ -108,8 +110,16 @@ def test_no_move_or_merge_improves_the_communities(spark, any_bank, sample):
     assert between.trace() >= 0.12 or any_bank != sample
 
 
-def test_weak_branches_of_a_large_network_follow_their_strongest_tie(spark, extracts, monkeypatch):
-    monkeypatch.setattr(communities, "CORE_NODES", 4)
+def test_the_planted_areas_of_a_large_network_are_recovered(spark, extracts):
+    chance, size, areas = random.Random(0), 60, 75
+    visits = [chance.sample(range(area * size, (area + 1) * size), 4) for area in range(areas) for _ in range(3 * size)]
+    visits += [chance.sample(range(areas * size), 2) for _ in range(2_000)]
+    fact = [posted(10**4 * n + branch, n, branch_id=branch) for n, used in enumerate(visits) for branch in used]
+    found = segments.branch_communities(spark, extracts(posted_transaction=fact))
+    assert rows(found, "branch_id", "community_id") == [(branch, branch - branch % size) for branch in range(4_500)]
+
+
+def test_weak_branches_follow_their_ties_and_untied_ones_stand_alone(spark, extracts, as_if_large):
     visits = [(1, 2)] * 5 + [(11, 12)] * 5 + [(2, 3), (12, 13), (99,)]
     fact = [posted(100 * n + branch, n, branch_id=branch) for n, used in enumerate(visits) for branch in used]
     found = segments.branch_communities(spark, extracts(posted_transaction=fact))
@@ -203,6 +213,30 @@ def test_the_forecast_covers_every_branch_and_never_sees_its_own_days(spark, odd
     assert list(zip(found.baseline, found.actual)) == exact.fetchall()
 
 
+def test_a_transaction_400_days_old_still_counts(spark, extracts):
+    closings = [(n, at("2024-03-01"), "U", *account(n, status="terminated")) for n in range(40)]
+    source = extracts(
+        src_branch=[(1,), (2,)],
+        src_account=[account(n) for n in range(80)],
+        account_change=closings,
+        posted_transaction=[posted(n, n, "2022-12-14") for n in range(40)],
+    )
+    risks = table(closure.account_closure_risk(spark, source)).risk
+    assert risks[:40].min() > risks[40:].max()
+    forecasts = table(forecast.branch_volume_forecast(spark, source)).groupby("branch_id").forecast
+    assert forecasts.min()[1] > forecasts.max()[2] == 0
+
+
+@pytest.mark.parametrize(
+    ("module", "limit", "job"),
+    [(clustering, "MAX_PASSES", segments.customer_segments), (regression, "MAX_STEPS", closure.account_closure_risk)],
+)
+def test_a_fit_that_has_not_settled_is_an_error(spark, odd_bank, monkeypatch, module, limit, job):
+    monkeypatch.setattr(module, limit, 1)
+    with pytest.raises(ArithmeticError):
+        job(spark, odd_bank)
+
+
 def test_planted_oddities_score_highest_for_their_own_reason(spark, extracts):
     habit = {"moment": "2024-01-20 10:00", "amount": "50", "kind": "Payment", "branch_id": 1}
     oddities = {"amount": {"amount": "5000"}, "hour": {"moment": "2024-01-20 03:00"}}
