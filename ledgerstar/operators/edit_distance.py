@@ -1,15 +1,17 @@
 """All pairs of texts at most two edits apart, without comparing all pairs.
 
-Cut a text into segments. Two edits can touch at most two of them, so a close text agrees with it on all
-the others, give or take a shift (the pigeonhole filter of Li et al., 2011). Texts meet in a join on such
-signatures. Where too many share one, because they begin or end alike, those texts alone go through the
-join again with twice as many segments. Nothing is sampled or cut off, so the result is exact.
+Cut a text into three segments. Two edits can touch at most two of them, so a close text has the third too, give or
+take a shift (the pigeonhole filter of Li et al., 2011). Texts meet in a join on such shared segments.
+
+Without the segment that they share, close texts are still close. So where too many share one, it is cut out, along with
+whatever else they all begin or end with, and the same is done among them with what remains. A text has at most twelve
+signatures per bucket and pass. Nothing is sampled or cut off, so the result is exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,76 +21,82 @@ from ledgerstar.scratch import materialize
 from ledgerstar.session import shuffle_partitions
 
 MAX_DISTANCE = 2
-FIRST_SEGMENTS = 3
 CROWDED = 100
 
+_SEGMENTS = MAX_DISTANCE + 1
+
 
 def close_pairs(texts: DataFrame, block: Sequence[str]) -> DataFrame:
     """Pairs ``text_a`` < ``text_b`` of one ``block`` with a ``distance`` of 1 or 2.
 
     ``texts`` has distinct rows of the ``block`` columns and a non-empty ``text``, and should be cheap to read.
     """
-    found, segments = None, FIRST_SEGMENTS
+    # A text looks for those that it is 0, 1 or 2 letters ``longer`` than, and is found where it ``is_own``.
+    entries = texts.withColumn("longer", F.explode(F.sequence(F.lit(0), F.lit(MAX_DISTANCE)))).withColumns(
+        {"bucket": F.xxhash64(*block), "rest": F.col("text"), "is_own": F.col("longer") == 0}
+    )
+    found = []
     while True:
-        signed = _signatures(texts, block, segments)
-        # Once no segment is longer than a letter, all who share a signature are close, however many.
-        refinable = signed.where(F.col("length") > segments).groupBy("signature").count()
-        crowded = materialize(refinable.where(F.col("count") > CROWDED).select("signature"), "crowded")
-        finished = crowded.isEmpty()
-        pairs = _matches(signed if finished else lookup(signed, crowded, "signature", "anti"), block)
-        found = pairs if found is None else found.union(pairs)
-        if finished:
-            return found.distinct()
-        texts = materialize(lookup(signed, crowded, "signature", "semi").select(*block, "text").distinct(), "texts")
-        segments *= 2
-
-
-def _variants(segments: int) -> list[list[int]]:
-    """Each way to be two edits away: how much longer, which two segments, and how the middle is shifted."""
-    return [
-        [longer, first, second, shift]
-        for longer in range(MAX_DISTANCE + 1)
-        for first, second in combinations(range(segments), 2)
-        for shift in (range(longer - 1, 2) if second > first + 1 else [0])
-    ]
-
-
-def _signatures(texts: DataFrame, block: Sequence[str], segments: int) -> DataFrame:
-    """Per text and variant, what a shorter or equally long text of that ``length`` would share with it."""
-    variants = F.from_json(F.lit(str(_variants(segments))), "array<array<int>>")
-    longer, first, second, shift = (F.col("variant")[place] for place in range(4))
-    text, length = F.col("text"), F.col("length")
-
-    def border(segment: Column) -> Column:
-        return F.floor(segment.cast("bigint") * length / segments).cast("int")
-
-    start = F.left(text, border(first))
-    middle = text.substr(border(first + 1) + shift + 1, border(second) - border(first + 1))
-    end = F.right(text, length - border(second + 1))
+        signed = _signatures(entries, block)
+        # Where next to nothing is left of the texts, all in a bucket are close, however many.
+        refinable = signed.where(F.col("is_own") & (F.length("rest") > MAX_DISTANCE)).groupBy("bucket").count()
+        crowded = materialize(refinable.where(F.col("count") > CROWDED).select("bucket"), "crowded")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, found, _matches(signed, block)).distinct()
+        found.append(_matches(lookup(signed, crowded, "bucket", "anti"), block))
+        entries = materialize(_without_shared_ends(lookup(signed, crowded, "bucket", "semi")), "crowded-texts")
+
+
+def _signatures(entries: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Per entry, segment of the shorter text and shift: the finer ``bucket``, and the ``rest`` without the segment."""
+    rest, longer, segment, shift = map(F.col, ("rest", "longer", "segment", "shift"))
+    length = F.length(rest) - longer
+    start, end = (F.floor(border * length / _SEGMENTS).cast("int") + shift for border in (segment, segment + 1))
+    # The middle segment is needed only if there is one edit on either side of it.
+    shifts = F.array(F.array(F.lit(0)), F.sequence(longer - 1, F.lit(1)), F.array(longer))
     return (
-        texts.withColumn("variant", F.explode(variants))
-        .withColumn("length", F.length(text) - longer)
+        entries.select("*", F.posexplode(shifts).alias("segment", "shifts"))
+        .withColumn("shift", F.explode("shifts"))
+        .where((length >= 0) & (start >= 0) & (end <= F.length(rest)))
         .select(
             *block,
             "text",
-            "length",
-            (longer > 0).alias("is_longer"),
-            ((longer == 0) & (shift == 0)).alias("is_own"),
-            F.xxhash64(*block, length, first, second, start, middle, end).alias("signature"),
+            "longer",
+            F.xxhash64("bucket", length, segment, rest.substr(start + 1, end - start)).alias("bucket"),
+            F.concat(F.left(rest, start), F.substr(rest, end + 1)).alias("rest"),
+            (F.col("is_own") & (shift == 0)).alias("is_own"),
         )
     )
 
 
+def _without_shared_ends(entries: DataFrame) -> DataFrame:
+    """Strip what all of a bucket's rests begin and end with, which changes no distance between them."""
+    rest = F.col("rest")
+    ends = entries.groupBy("bucket").agg(
+        _shared_start(rest).alias("prefix"),
+        F.least(_shared_start(F.reverse(rest)), F.min(F.length(rest)) - _shared_start(rest)).alias("suffix"),
+    )
+    stripped = rest.substr(F.col("prefix") + 1, F.length(rest) - F.col("prefix") - F.col("suffix"))
+    return lookup(entries, materialize(ends, "ends"), "bucket").withColumn("rest", stripped).drop("prefix", "suffix")
+
+
+def _shared_start(text: Column) -> Column:
+    """Aggregate: how many letters all texts begin with, which is as many as the least and the greatest share."""
+    least, greatest = F.split(F.min(text), ""), F.split(F.max(text), "")
+    agree = F.array_append(F.zip_with(least, greatest, F.equal_null), False)
+    return F.least(F.array_position(agree, False).cast("int") - 1, F.length(F.min(text)))
+
+
 def _matches(signed: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Measure the texts that share a signature, each pair from the side of its shorter or lesser text.
+    """Measure the texts that share a bucket, each pair from the side of its shorter or lesser text.
 
     Signatures outnumber texts many times over, which Spark's size estimate doesn't see. The join is therefore
     told to use all tasks and not to broadcast.
     """
-    keys, text, owner = ["signature", *block], F.col("text"), F.col("owner")
+    keys, text, owner = ["bucket", *block], F.col("text"), F.col("owner")
     signed = signed.repartition(shuffle_partitions(signed.sparkSession), *keys)
     owners = signed.where("is_own").select(*keys, text.alias("owner"))
-    distance = F.when(F.col("is_longer") | (owner < text), F.levenshtein(text, owner, MAX_DISTANCE))
+    distance = F.when((F.col("longer") > 0) | (owner < text), F.levenshtein(text, owner, MAX_DISTANCE))
     return (
         signed.join(owners.hint("merge"), keys)
         .select(
