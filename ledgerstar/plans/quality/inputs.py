@@ -2,63 +2,47 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.money import or_zero
-from ledgerstar.session import local_frame
+from ledgerstar.session import concurrently, local_frame
 from ledgerstar.sources.catalog import Sources, UnreadableDelivery
 from ledgerstar.sources.schemas import SCHEMAS
 
+_REPORT = "input string, row_count long, null_keys long, repeated_keys long, empty_columns string, problem string"
+
 
 def source_health_check(spark: SparkSession, source: Sources | str) -> DataFrame:
     """Per input: its rows, its null and repeated keys, and the columns that are null throughout.
 
-    A column that was renamed or dropped at the source shows among ``empty_columns``. An input that can't be
-    reached has only its ``problem`` and doesn't stop the check of the others.
+    A column that was renamed or dropped at the source shows among ``empty_columns``. An input that is missing,
+    corrupt or of the wrong types has only its ``problem`` and doesn't stop the check of the others.
     """
-    sources, opened, readable = Sources.open(spark, source), [], []
-    for name in SCHEMAS:
-        try:
-            rows = sources.read(name)
-        except (LookupError, UnreadableDelivery, PySparkException, Py4JJavaError) as error:
-            opened.append((name, [], str(getattr(error, "java_exception", error)).partition("\n")[0]))
-        else:
-            opened.append((name, rows.columns, None))
-            readable.append(_keys_and_filled_columns(name, rows))
-
-    nothing = local_frame(spark, [], "input string, file_name string, key bigint, filled int")
-    figures = (
-        reduce(DataFrame.union, readable, nothing)
-        .groupBy("input", "file_name", "key")
-        .agg(F.count("*").alias("rows"), F.bit_or("filled").alias("filled"))
-        .groupBy("input")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.when(F.isnull("key"), F.col("rows"))).alias("null_keys"),
-            F.count_if(F.isnotnull("key") & (F.col("rows") > 1)).alias("repeated_keys"),
-            F.bit_or("filled").alias("filled"),
-        )
-    )
-    empty = F.filter("columns", lambda name, place: F.getbit(or_zero("filled"), place) == 0)
-    results = {name: or_zero(name) for name in ("row_count", "null_keys", "repeated_keys")}
-    results["empty_columns"] = F.array_join(empty, ",")
-    inputs = local_frame(spark, opened, "input string, columns array<string>, problem string")
-    return inputs.join(figures, "input", "left").select(
-        "input", *(F.when(F.isnull("problem"), value).alias(name) for name, value in results.items()), "problem"
-    )
-
-
-def _keys_and_filled_columns(name: str, rows: DataFrame) -> DataFrame:
-    """Each row's key, which for a CSV line is only unique within its file, and one bit per non-null column."""
-    if "line_no" in rows.columns:
-        file_name, key = F.col("file_name"), "line_no"
-    else:
-        file_name, key = F.lit(None).cast("string"), rows.columns[0]
-    filled = reduce(add, (F.isnotnull(column).cast("int") * (1 << place) for place, column in enumerate(rows.columns)))
-    return rows.select(F.lit(name), file_name, key, filled)
+    sources = Sources.open(spark, source)
+    return local_frame(spark, concurrently(spark, [partial(_health, sources, name) for name in SCHEMAS]), _REPORT)
+
+
+def _health(sources: Sources, name: str) -> tuple:
+    try:
+        return name, *_figures(sources.read(name)), None
+    except (LookupError, UnreadableDelivery, PySparkException, Py4JJavaError) as error:
+        return name, None, None, None, None, str(getattr(error, "java_exception", error)).partition("\n")[0]
+
+
+def _figures(rows: DataFrame) -> tuple[int, int, int, str]:
+    """Read every value once. A CSV line's key is only unique within its file."""
+    *within, key = ("file_name", "line_no") if "line_no" in rows.columns else rows.columns[:1]
+    filled = (F.count(name).alias(f"{name}_filled") for name in rows.columns)
+    per_key = rows.groupBy(*within, key).agg(F.count("*").alias("rows"), *filled)
+    row_count, null_keys, repeated_keys, *values = per_key.agg(
+        F.sum("rows"),
+        F.sum(F.when(F.isnull(key), F.col("rows"))),
+        F.count_if(F.isnotnull(key) & (F.col("rows") > 1)),
+        *(F.sum(f"{name}_filled") for name in rows.columns),
+    ).first()
+    empty = (name for name, count in zip(rows.columns, values) if not count)
+    return row_count or 0, null_keys or 0, repeated_keys, ",".join(empty)
