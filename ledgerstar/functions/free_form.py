@@ -1,38 +1,51 @@
-"""The last resort for date texts that fit no known layout. This is the only date code that runs in Python."""
+"""The last resort for date texts that fit no known layout: dates as people type them."""
 
 from __future__ import annotations
 
-import re
-import warnings
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerstar.session import shipped
+MONTHS = "january february march april may june july august september october november december".split()
+WEEKDAYS = "monday tuesday wednesday thursday friday saturday sunday".split()
 
-# Without a four-digit year or three numbers, pandas would fill in from the clock, as for '12:30' or 'today'.
-_HAS_DATE = re.compile(r"\d{4}|\d+[-/.]\d+[-/.]\d+")
 
+def _any_of(*names: str) -> str:
+    """The pattern for these names, whole or in three letters."""
+    return "|".join(f"{name}|{name[:3]}" for name in names)
 
-def guess_date(text: Column) -> Column:
-    """What pandas' free-form reader makes of a text, month before day where both would fit; else null.
 
-    A time zone in the text is ignored, and the wall-clock time kept.
-    """
-    return F.pandas_udf(shipped(_guess_all), "string")(text).try_cast("timestamp_ntz")
+_DAY, _MONTH_NAME, _MONTH, _YEAR = r"(\d\d?)", f"({_any_of(*MONTHS)})", "(0?[1-9]|1[0-2])", r"(\d{4})"
+_ORDINAL = "(?:st|nd|rd|th)?"
+_AFTER_HOUR = r"(:\d\d?(?::\d\d?(?:\.\d{1,6})?)?)"
+_ZONE = r"(?: ?(?:z|utc|gmt|[+-]\d\d:?\d\d))?\z"
 
+# Rewrites, in order, that turn '?<text>' into '<year>-<month>-<day>;<rest>', and then the rest into ' <time>'.
+# The first date layout that fits removes the '?', and the first time layout the ';'.
+_REWRITES = (
+    (rf"^\?(?:{_any_of(*WEEKDAYS)}) ", "?"),
+    (rf"^\?{_DAY}{_ORDINAL}([ -]){_MONTH_NAME}\2{_YEAR}", "$4-$3-$1;"),
+    (rf"^\?{_MONTH_NAME}([ -]){_DAY}{_ORDINAL}\2{_YEAR}", "$4-$1-$3;"),
+    (rf"^\?{_YEAR}([-/.]){_MONTH}\2{_DAY}", "$1-$3-$4;"),
+    (rf"^\?{_MONTH}([-/.]){_DAY}\2{_YEAR}", "$4-$1-$3;"),
+    (rf"^\?{_DAY}([-/.]){_MONTH}\2{_YEAR}", "$4-$3-$1;"),
+    *((f"-(?:{_any_of(name)})-", f"-{number}-") for number, name in enumerate(MONTHS, start=1)),
+    (r";\z", " 0:0"),
+    (rf";[ t]12{_AFTER_HOUR} ?[ap]m{_ZONE}", " 0$1"),
+    (rf";[ t](0?[1-9]|1[01]){_AFTER_HOUR} ?[ap]m{_ZONE}", " $1$2"),
+    (rf";[ t](\d\d?){_AFTER_HOUR}{_ZONE}", " $1$2"),
+)
+_FINISHED = r"^(?!0000)\d{4}-\d+-\d+ [\d:.]+\z"
 
-def _guess_all(texts: pd.Series) -> pd.Series:
-    return texts.map({text: _guess(text) for text in texts.dropna().unique()}).astype("string")
 
+def guess_date(text: Column) -> Column:
+    """Read texts such as 'Wed, 27 Mar 2024 16:05:09 +0700', 'March 3rd, 2024 4:05 PM' or '27.03.2024'; else null.
 
-def _guess(text: str) -> str | None:
-    if not _HAS_DATE.search(text):
-        return None
-    with warnings.catch_warnings(action="ignore"):
-        try:
-            moment = pd.to_datetime(text)
-        except (ValueError, OverflowError):
-            return None
-    return None if pd.isna(moment) else moment.tz_localize(None).isoformat()
+    Case, commas, extra blanks and a leading weekday don't count. The month comes before the day where both
+    orders would fit. A zone is ignored and the wall-clock time kept. Nothing is ever filled in from the clock.
+    """
+    plain = F.concat(F.lit("?"), F.trim(F.regexp_replace(F.lower(text), "[ ,]+", " ")))
+    rewritten = reduce(lambda so_far, rewrite: F.regexp_replace(so_far, *rewrite), _REWRITES, plain)
+    afternoon = F.make_dt_interval(hours=F.when(F.lower(text).contains("pm"), 12).otherwise(0))
+    return F.regexp_extract(rewritten, _FINISHED, 0).try_cast("timestamp_ntz") + afternoon

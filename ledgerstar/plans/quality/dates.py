@@ -58,8 +58,7 @@ def free_form_date_guess(spark: SparkSession, source: Sources | str) -> DataFram
     """A best guess for every date text that fits no declared layout, and the ``method`` that found it.
 
     The methods, in order, are the load's 'fallback' layouts, a spreadsheet's day count ('serial') and a
-    'free_form' reading. ``guessed_date`` is null, and the method 'none', if all fail. Only the few texts
-    left over by the first two are read in Python.
+    'free_form' reading. ``guessed_date`` is null, and the method 'none', if all fail.
     """
     text = F.col("date_text")
     rows = raw_feeds(Sources.open(spark, source).read, TEXT_DATE_FEEDS).where(text.isNotNull())

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.dates import date_layout, from_serial, month_span, parse_date
+from ledgerstar.functions.free_form import guess_date
 from ledgerstar.plans.quality.dates import free_form_date_guess
 from ledgerstar.session import local_frame
-from tests.helpers import at, delivered, rows
+from tests.helpers import at, delivered, plan_of, rows
 
 READINGS = {
     "21-01-2024 14:00:00": ("dd-M-y H:m:s", "2024-01-21 14:00"),
@@ -107,7 +108,9 @@ def test_spreadsheet_day_counts(spark):
 def test_guesses_cover_only_undeclared_texts_and_never_use_the_clock(spark, extracts):
     texts = ("2024-01-17", None, "17 Jan 2024", "45308", "January 17, 2024 3:05 pm", "2024-01-17 09:00+07:00", "today")
     source = extracts(transaction_csv=[delivered(n, n, text) for n, text in enumerate(texts)])
-    assert rows(free_form_date_guess(spark, source), "row_no", "method", "guessed_date") == [
+    guesses = free_form_date_guess(spark, source)
+    assert "Python" not in plan_of(guesses)
+    assert rows(guesses, "row_no", "method", "guessed_date") == [
         (2, "fallback", at("2024-01-17")),
         (3, "serial", at("2024-01-17")),
         (4, "free_form", at("2024-01-17 15:05")),
@@ -116,6 +119,23 @@ def test_guesses_cover_only_undeclared_texts_and_never_use_the_clock(spark, extr
     ]
 
 
+def test_dates_as_people_type_them(spark):
+    guesses = {
+        "Wed, 27 Mar 2024 16:05:09 +0700": "2024-03-27 16:05:09",
+        " SUNDAY,  march 3RD,2024 12:05am utc ": "2024-03-03 00:05",
+        "Sep-1-2024 12:00 PM": "2024-09-01 12:00",
+        "2nd-May-2024T4:5:6.5pm-03:00": "2024-05-02 16:05:06.500",
+        "05.03.2024": "2024-05-03",
+        "27.03.2024 16:05": "2024-03-27 16:05",
+        "2024.3.10T02:30Z": "2024-03-10 02:30",
+    }
+    hopeless = ("30 February 2024", "1 May 0000", "3 Sept 2024", "3-May 2024", "1.5-2024", "1 May 2024 13:00 pm")
+    hopeless += ("1 May 2024 0:30 am", "1 May 2024 24:00", "1 May 2024 UTC", "1 May 20245", "?1 May 2024", "16:05", None)
+    texts = local_frame(spark, [(text,) for text in (*guesses, *hopeless)], "text string")
+    expected = {text: at(moment) for text, moment in guesses.items()} | dict.fromkeys(hopeless)
+    assert dict(texts.select("text", guess_date(F.col("text"))).collect()) == expected
+
+
 def test_month_span():
     assert month_span("2023-12-31", date(2024, 1, 1)) == [date(2023, 12, 1), date(2024, 1, 1)]
     with pytest.raises(ValueError):
