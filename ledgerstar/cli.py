@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.jobs import FAILING_ROWS, JOBS
 from ledgerstar.plans import upkeep
+from ledgerstar.plans.reports.deploy import deploy_sql
 from ledgerstar.plans.reports.procedures import sql
 from ledgerstar.scratch import materialize, scratch_scope
 from ledgerstar.session import build_session
@@ -18,8 +19,9 @@ from ledgerstar.session import build_session
 COMMANDS = {
     **JOBS,
     "sql": sql,
+    "deploy_sql": deploy_sql,
     "list_tables": upkeep.list_tables,
-    "apply_patches": upkeep.apply_patches,
+    "rewrite_table": upkeep.rewrite_table,
     "unused_folders": upkeep.unused_folders,
 }
 
@@ -27,6 +29,8 @@ _HELP = {
     "source": "a folder of extracts or delivered files, a source map (.json) or, for a report, a warehouse",
     "warehouse": "the warehouse's folder",
     "every": "keep running, with a batch at this interval, such as '1 minute'; otherwise stop when caught up",
+    "landing": "the folder in which CSV files land; default: the source's csv_landing",
+    "database": "the JDBC address of an existing database; without it the rows are only staged",
     "query": "a statement over the tables and the reports DailyTransaction and BalancePerCustomer",
 }
 
@@ -77,7 +81,8 @@ def _inputs(command: Callable[[SparkSession], DataFrame]) -> list[inspect.Parame
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, default = parameter.name, parameter.default
-    flag, about = f"--{name.replace('_', '-')}", _HELP.get(name, f"default: {default}")
+    flag = f"--{name.replace('_', '-')}"
+    about = _HELP.get(name, None if default is parameter.empty else f"default: {default}")
     if name == "warehouse":
         parser.add_argument(flag, required=True, help=about)
     elif default is parameter.empty:

@@ -30,10 +30,13 @@ def contains_piece(upper_name: Column | str, piece: str | None) -> Column:
     return F.like(upper_name, F.concat(F.lit("%"), escaped, F.lit("%")))
 
 
-def equals(text: Column | str, word: str, ignore_case: bool = False) -> Column:
-    """Whether a text is ``word``; false for null.
+def folded(text: Column | str) -> Column:
+    """The text as many databases compare it by default: regardless of case and of trailing blanks."""
+    return F.rtrim(F.upper(text))
+
 
-    ``ignore_case`` compares as many databases do by default: regardless of case and of trailing blanks.
-    """
-    text = F.col(text) if isinstance(text, str) else text
-    return (F.collate(text, "UTF8_LCASE_RTRIM") if ignore_case else text).eqNullSafe(word)
+def equals(text: Column | str, word: str, ignore_case: bool = False) -> Column:
+    """Whether a text is ``word``, exactly or as ``folded``; false for null."""
+    if ignore_case:
+        return folded(text).eqNullSafe(word.upper())
+    return (F.col(text) if isinstance(text, str) else text).eqNullSafe(word)

@@ -1,23 +1,37 @@
 """Every job that can be run by name. Each takes a session and a source, and returns a DataFrame."""
 
-from ledgerstar.plans.loads import accounts, customers, dimensions, export, fact, feeds, full, ingest, merge
+from ledgerstar.plans.loads import (
+    accounts,
+    customers,
+    dimensions,
+    export,
+    fact,
+    feeds,
+    full,
+    ingest,
+    merge,
+    nightly,
+    publish,
+)
 from ledgerstar.plans.models import anomalies, closure, estimates, forecast, imputation, matching, segments
 from ledgerstar.plans.quality import audit, inputs, previews
 from ledgerstar.plans.quality import dates as date_checks
 from ledgerstar.plans.quality import feeds as feed_checks
 from ledgerstar.plans.quality import warehouse as warehouse_checks
-from ledgerstar.plans.reports import activity, balances, daily, ledger, procedures, rollups, statements
+from ledgerstar.plans.reports import activity, balances, daily, deploy, ledger, procedures, rollups, statements
 from ledgerstar.streaming import feeds as live_feeds
 from ledgerstar.streaming import loads as live_loads
 from ledgerstar.streaming import reports as live_reports
 
 LOADS = (
     full.warehouse_full_load,
+    nightly.warehouse_incremental_load,
     dimensions.dimensions_load,
     dimensions.dim_branch_load,
     dimensions.dim_account_load,
     dimensions.dim_customer_load,
     fact.fact_transaction_load,
+    fact.fact_load_with_guessed_dates,
     fact.fact_rejects,
     fact.fact_load_summary,
     ingest.csv_feed_ingest,
@@ -32,6 +46,7 @@ LOADS = (
     accounts.transaction_status_as_of,
     customers.dim_customer_snapshot_merge,
     export.star_export,
+    publish.warehouse_database_publish,
 )
 
 REPORTS = (
@@ -40,9 +55,11 @@ REPORTS = (
     daily.branch_daily_cash_flow,
     balances.balance_per_customer,
     balances.balance_per_customer_all,
+    balances.balance_per_customer_ignoring_case,
     balances.customer_transaction_detail,
     balances.balance_per_account,
     procedures.report_procedure_calls,
+    deploy.warehouse_sql_deploy,
     ledger.account_running_balance,
     ledger.overdraft_episodes,
     statements.account_monthly_statement,
@@ -117,6 +134,7 @@ FAILING_ROWS = {
     dimensions.dim_branch_load: "NOT Fits",
     dimensions.dim_account_load: "NOT Fits",
     dimensions.dim_customer_load: "NOT Fits",
+    publish.warehouse_database_publish: "Outcome = 'REFUSED'",
     inputs.source_health_check: "problem IS NOT NULL",
     warehouse_checks.warehouse_validation_suite: "NOT passed",
 }

@@ -125,6 +125,10 @@ FACT = Table(
 DIMENSIONS = (DIM_BRANCH, DIM_ACCOUNT, DIM_CUSTOMER)
 STAR_TABLES = (*DIMENSIONS, FACT)
 
+# The fact's references, and the amount by whose sum a table's rows are reconciled.
+FOREIGN_KEYS = {"AccountID": DIM_ACCOUNT, "BranchID": DIM_BRANCH}
+CONTROL_COLUMNS = {DIM_ACCOUNT: "Balance", FACT: "Amount"}
+
 # The account statuses, account type and transaction types that jobs test for, spelt as the sources spell them.
 ACTIVE, TERMINATED = "active", "terminated"
 SAVING = "saving"

@@ -133,12 +133,13 @@ def _salted(
     """
     hot_keys = F.broadcast(local_frame(spread.sparkSession, list(hot.items()), "_key_hash bigint, _ways int"))
     ways = F.coalesce("_ways", F.lit(1))
+    hashable = [name for name, kind in spread.dtypes if "map<" not in kind and "variant" not in kind]
 
     def with_salt(side: DataFrame, value: Column) -> DataFrame:
         marked = side.join(hot_keys, F.xxhash64(*keys) == F.col("_key_hash"), "left")
         return marked.select(*side.columns, value.alias(salt))
 
     return (
-        with_salt(spread, F.when(ways > 1, F.pmod(F.hash(F.spark_partition_id(), *spread.columns), ways)).otherwise(0)),
+        with_salt(spread, F.when(ways > 1, F.pmod(F.hash(F.spark_partition_id(), *hashable), ways)).otherwise(0)),
         with_salt(copied, F.explode(F.sequence(F.lit(0), ways - 1))),
     )

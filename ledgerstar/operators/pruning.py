@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +20,9 @@ from ledgerstar.model import Table
 from ledgerstar.operators.joins import is_small
 
 MAX_BROADCAST_IDS = 2_000_000
+ID_RANGES = 8
+
+_STEPS_PER_DOUBLING = 256
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
@@ -30,14 +36,27 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
     return rows
 
 
-def in_span(wanted: DataFrame, column: str, margin: timedelta | None = None) -> Column:
-    """Whether a row's ``column`` lies between its extremes in ``wanted``, give or take ``margin``.
+def in_id_ranges(wanted: DataFrame, id_column: str) -> Column:
+    """Whether a row's id lies in one of a few ranges that cover the ids in ``wanted``.
 
-    This suits columns that mostly ascend through a table's files, such as ids and delivery times.
+    Ids mostly ascend through a table's files, so most files are skipped. The ranges leave out the widest gaps,
+    so one old id among new ones doesn't bring in all the history between them.
     """
-    low, high = F.min(column), F.max(column)
-    if margin:
-        low, high = low - F.lit(margin), high + F.lit(margin)
+    own = F.col(id_column)
+    # Steps on a logarithmic scale, of which 64-bit ids have some 32,000 at most.
+    step = F.floor(F.signum(own) * F.log2(F.abs(own.cast("double")) + 1) * _STEPS_PER_DOUBLING)
+    steps = wanted.where(own.isNotNull()).groupBy(step).agg(F.min(own), F.max(own)).collect()
+    spans = sorted((low, high) for _, low, high in steps)
+    if not spans:
+        return F.lit(False)
+    gaps = sorted(((before[1], after[0]) for before, after in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
+    ends = sorted([spans[0][0], *(end for gap in gaps[: ID_RANGES - 1] for end in gap), spans[-1][1]])
+    return reduce(or_, (own.between(low, high) for low, high in zip(ends[::2], ends[1::2])))
+
+
+def in_span(wanted: DataFrame, column: str, margin: timedelta) -> Column:
+    """Whether a row's time in ``column`` lies between the extremes in ``wanted``, give or take ``margin``."""
+    low, high = F.min(column) - F.lit(margin), F.max(column) + F.lit(margin)
     (bounds,) = wanted.agg(low.cast("string"), high.cast("string")).collect()
     if None in tuple(bounds):
         return F.lit(False)

@@ -17,6 +17,7 @@ from ledgerstar.operators.pruning import narrow_to
 from ledgerstar.operators.sequences import Sequence, last_before, next_value, running_sum
 from ledgerstar.plans.loads.fact import accepted
 from ledgerstar.plans.loads.feeds import judged_transactions
+from ledgerstar.plans.loads.upserts import report_misfits, upsert
 from ledgerstar.plans.star import SOURCE_COLUMNS, Star, without_deleted
 from ledgerstar.sources.catalog import Sources
 from ledgerstar.sources.warehouse import Change, Warehouse
@@ -32,12 +33,12 @@ def dim_account_upsert(
 ) -> DataFrame:
     """Apply the change log to DimAccount, which starts from the extract, and return the accounts that exist.
 
-    Applying a log twice, or a part of it late, gives the same table.
+    Applying a log twice, or a part of it late, gives the same table. Texts over their limits are stored, with a warning.
     """
     sources = Sources.open(spark, source)
     with Warehouse.open(spark, warehouse).change() as change:
         apply_changes(change, sources, sources.read("account_change"))
-    return without_deleted(change.read(DIM_ACCOUNT)).select(*DIM_ACCOUNT.columns, "LastChangeID")
+    return without_deleted(with_log_place(change.read(DIM_ACCOUNT))).select(*DIM_ACCOUNT.columns, "LastChangeID")
 
 
 def dim_account_history(
@@ -100,7 +101,7 @@ def transaction_status_as_of(spark: SparkSession, source: Sources | str) -> Data
 
 def account_ids_after(accounts: DataFrame, log: DataFrame) -> DataFrame:
     """The ``AccountID`` of every account that exists once ``log`` has been applied to ``accounts``."""
-    rows = _unchanged(accounts).unionByName(_changed(log)).select("AccountID", "IsDeleted", *_CHANGE_ORDER)
+    rows = with_log_place(accounts).unionByName(_changed(log)).select("AccountID", "IsDeleted", *_CHANGE_ORDER)
     return without_deleted(_latest(rows)).select("AccountID")
 
 
@@ -109,15 +110,33 @@ def apply_changes(change: Change, sources: Sources, log: DataFrame) -> None:
 
     A deleted account stays as a marker with ``IsDeleted``, so that a late older change can't revive it.
     """
-    if not change.has(DIM_ACCOUNT):
-        change.replace(DIM_ACCOUNT, _latest(_unchanged(Star(sources).accounts()).unionByName(_changed(log))))
-        return
-    stored, latest, rank = change.read(DIM_ACCOUNT), _latest(_changed(log)), F.struct(*_CHANGE_ORDER)
-    if "LastChangeID" in stored.columns:
-        applied = stored.where(F.isnotnull("LastChangeID")).select("AccountID", rank.alias("applied"))
-        applied = narrow_to(applied, _changed(log), "AccountID")
-        latest = latest.join(applied, "AccountID", "left").where(F.isnull("applied") | (rank > F.col("applied")))
-    change.upsert(DIM_ACCOUNT, latest.drop("applied"))
+    changes, rank = _changed(log), F.struct(*_CHANGE_ORDER)
+    if change.has(DIM_ACCOUNT):
+        applied = with_log_place(change.read(DIM_ACCOUNT)).where(F.isnotnull("LastChangeID"))
+        applied = narrow_to(applied.select("AccountID", rank.alias("applied")), changes, "AccountID")
+        compared = _latest(changes).join(applied, "AccountID", "left")
+        latest = compared.where(F.isnull("applied") | (rank > F.col("applied"))).drop("applied")
+    else:
+        latest = _latest(with_log_place(Star(sources).accounts()).unionByName(changes))
+    report_misfits(DIM_ACCOUNT, upsert(change, DIM_ACCOUNT, latest))
+
+
+def follows_log(accounts: DataFrame) -> bool:
+    """Whether changes have been applied to these accounts since they were last loaded whole."""
+    return "LastChangeID" in accounts.columns
+
+
+def with_log_place(accounts: DataFrame) -> DataFrame:
+    """Accounts with the columns that changes keep. The null place of untouched ones comes before any in the log."""
+    if follows_log(accounts):
+        return accounts.fillna({"IsDeleted": False})
+    return accounts.withColumns(
+        {
+            "IsDeleted": F.lit(False),
+            "LastChangedAt": F.lit(None).cast("timestamp_ntz"),
+            "LastChangeID": F.lit(None).cast("bigint"),
+        }
+    )
 
 
 def _changed(log: DataFrame) -> DataFrame:
@@ -136,17 +155,6 @@ def _changed(log: DataFrame) -> DataFrame:
     )
 
 
-def _unchanged(accounts: DataFrame) -> DataFrame:
-    """Accounts that no change has touched. Their null place in the log comes before any other."""
-    return accounts.withColumns(
-        {
-            "IsDeleted": F.lit(False),
-            "LastChangedAt": F.lit(None).cast("timestamp_ntz"),
-            "LastChangeID": F.lit(None).cast("bigint"),
-        }
-    )
-
-
 def _latest(rows: DataFrame) -> DataFrame:
     return keep_last(rows, ["AccountID"], _CHANGE_ORDER)
 
@@ -156,4 +164,4 @@ def _timeline(sources: Sources) -> DataFrame:
     columns = ("AccountID", "CustomerID", "AccountType", "Status", "IsDeleted", *_CHANGE_ORDER)
     changes = _changed(sources.read("account_change")).select(*columns)
     effective = keep_last(changes, ["AccountID", "LastChangedAt"], ["LastChangeID"])
-    return _unchanged(Star(sources).accounts()).select(*columns).unionByName(effective)
+    return with_log_place(Star(sources).accounts()).select(*columns).unionByName(effective)

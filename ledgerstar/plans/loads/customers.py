@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.model import DIM_CUSTOMER
+from ledgerstar.plans.loads.upserts import report_misfits, upsert
 from ledgerstar.plans.star import to_warehouse, with_place
 from ledgerstar.scratch import materialize
 from ledgerstar.sources.catalog import Sources
-from ledgerstar.sources.warehouse import REMOVED, Warehouse
+from ledgerstar.sources.warehouse import Warehouse
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
@@ -21,25 +22,27 @@ def dim_customer_snapshot_merge(
 
     Extracts are compared as the dimension holds them, so a change of case alone counts only in ``Email``.
     Returns each difference with its ``MergeAction`` and, for an update, the ``ChangedColumns``. A warehouse
-    without the dimension starts from the prior extract.
+    without the dimension starts from the prior extract. Texts over their limits are stored, with a warning.
     """
     sources = Sources.open(spark, source)
-    old, new = (
-        to_warehouse(with_place(sources.read(name), sources), DIM_CUSTOMER.columns)
-        for name in ("src_customer_prior", "src_customer")
-    )
+    old, new = as_dimension(sources, "src_customer_prior"), as_dimension(sources, "src_customer")
     with Warehouse.open(spark, warehouse).change() as change:
         is_first_run = not change.has(DIM_CUSTOMER)
         if is_first_run:
             old = change.replace(DIM_CUSTOMER, old)
         differences = materialize(_differences(old, new), "differences")
         pending = differences if is_first_run else _not_yet_stored(differences, change.read(DIM_CUSTOMER))
-        if not pending.isEmpty():
-            is_deleted = (F.col("MergeAction") == DELETE).alias(REMOVED)
-            change.upsert(DIM_CUSTOMER, pending.select(*DIM_CUSTOMER.columns, is_deleted))
+        is_deleted = F.col("MergeAction") == DELETE
+        present = pending.where(~is_deleted).select(*DIM_CUSTOMER.columns)
+        report_misfits(DIM_CUSTOMER, upsert(change, DIM_CUSTOMER, present, leaving=pending.where(is_deleted)))
     return differences
 
 
+def as_dimension(sources: Sources, extract: str) -> DataFrame:
+    """A customer extract as the dimension would hold it."""
+    return to_warehouse(with_place(sources.read(extract), sources), DIM_CUSTOMER.columns)
+
+
 def _packed(customers: DataFrame, name: str) -> DataFrame:
     return customers.select("CustomerID", F.struct(*DIM_CUSTOMER.attributes).alias(name))
 

@@ -1,19 +1,26 @@
-"""The star flattened into one wide table, for reporting tools that can't join."""
+"""The star flattened into one wide table, for reporting tools that can't join.
+
+The export is the warehouse's folder ``export``, with one subfolder per month and nothing else, so any Parquet reader
+can use it. Months are written and counted elsewhere, and then moved into place.
+"""
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerstar.functions.dates import as_date
 from ledgerstar.model import FACT, Table
-from ledgerstar.operators.joins import is_small, lookup
+from ledgerstar.operators.joins import lookup
 from ledgerstar.plans.star import Star, StarLocation
 from ledgerstar.session import concurrently
-from ledgerstar.sources.table_files import gathered_by_month
-from ledgerstar.sources.warehouse import Warehouse
+from ledgerstar.sources.table_files import Written
+from ledgerstar.sources.warehouse import DATA, Warehouse
 
+EXPORT = "export"
 STAR_EXPORT = Table("StarExport", key=FACT.key, monthly=FACT.monthly)
 
 _COLUMNS = (
@@ -53,12 +60,25 @@ def star_export(
     accounts = lookup(star.accounts("AccountID", "AccountType", "Status", "CustomerID"), customers, "CustomerID")
     wide = lookup(transactions, accounts, "AccountID")
     wide = lookup(wide, star.branches("BranchID", "BranchName"), "BranchID", sample_from=transactions).select(*_COLUMNS)
-    if not is_small(accounts):
-        wide = gathered_by_month(STAR_EXPORT, wide)
-
-    with Warehouse.open(spark, warehouse).change() as change:
-        exported = change.replace_months(STAR_EXPORT, wide, [first_day]) if month else change.replace(STAR_EXPORT, wide)
-        written, expected = concurrently(spark, [exported.count, transactions.count])
-        if written != expected:
-            raise IncompleteExport(f"wrote {written} rows for {expected} transactions")
-    return exported
+
+    warehouse = Warehouse.open(spark, warehouse)
+    written = warehouse.files.write(STAR_EXPORT, wide)
+    found, expected = concurrently(spark, [written.rows.count, transactions.count])
+    if found != expected:
+        raise IncompleteExport(f"wrote {found} rows for {expected} transactions")
+    _move_into_place(warehouse, written, first_day)
+    exported = spark.read.schema(written.rows.schema).parquet(warehouse.folder.path(EXPORT)).select(*_COLUMNS)
+    return exported.where(F.col("TransactionMonth") == first_day) if first_day else exported
+
+
+def _move_into_place(warehouse: Warehouse, written: Written, only_month: date | None) -> None:
+    """Exchange the export's months one by one. The old ones are kept, as unused folders of the warehouse."""
+    folder, superseded = warehouse.folder, f"{DATA}/superseded={uuid.uuid4().hex}"
+    new = {month.rpartition("/")[2]: f"{DATA}/{month}" for month in written.folders}
+    old = {name for name in folder.names(EXPORT) if name.startswith(f"TransactionMonth={only_month or ''}")}
+    folder.make(EXPORT)
+    for name in sorted(old | new.keys()):
+        if name in old:
+            folder.move(f"{EXPORT}/{name}", f"{superseded}/{name}")
+        if name in new:
+            folder.move(new[name], f"{EXPORT}/{name}")

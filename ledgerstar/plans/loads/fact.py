@@ -3,33 +3,39 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.money import as_total, or_zero, to_amount
 from ledgerstar.model import DIM_ACCOUNT, DIM_BRANCH, FACT, Table
-from ledgerstar.operators.pruning import in_span
-from ledgerstar.plans.loads.feeds import DELIVERED, judged_transactions, raw_feeds
-from ledgerstar.plans.loads.totals import DAILY_TOTALS, totals_by_day
+from ledgerstar.operators.joins import settled
+from ledgerstar.operators.pruning import in_id_ranges
+from ledgerstar.plans.loads.feeds import DELIVERED, FEEDS, MANUAL, judge_first_copies, judged_transactions, raw_feeds
+from ledgerstar.plans.loads.totals import recount_totals
+from ledgerstar.plans.loads.upserts import upsert
 from ledgerstar.plans.star import Star, to_warehouse
 from ledgerstar.session import concurrently
 from ledgerstar.sources.catalog import Sources
 from ledgerstar.sources.table_files import Written
-from ledgerstar.sources.warehouse import REMOVED, Change, Warehouse
+from ledgerstar.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
 REJECTS = Table("RejectedTransaction", key=("transaction_id", "unkeyed_row"))
 REJECT_COLUMNS = (*DELIVERED, "unkeyed_row", "reason")
 
+# What every writer stores with a fact row. The origin lets any later job tell whether a new copy outranks it.
+LINEAGE = {"SourceFeed": "string", "SourceRowNo": "bigint", "DateGuessed": "boolean"}
+
 # What can become of a feed row, besides being rejected for a reason.
 LOADED, DUPLICATE = "LOADED", "DUPLICATE"
 
 
-def accepted(judged: DataFrame, *others: str) -> DataFrame:
+def accepted(judged: DataFrame) -> DataFrame:
     """The judged rows that break no rule, in the fact's columns."""
-    return to_warehouse(judged.where(F.isnull("reason")), FACT.columns, *others)
+    return to_warehouse(judged.where(F.isnull("reason")), FACT.columns)
 
 
 def rejected(judged: DataFrame) -> DataFrame:
@@ -37,12 +43,17 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
 
 
-def write_judged(warehouse: Warehouse, judged: DataFrame, *others: str) -> tuple[Written, Written]:
-    """Write the accepted rows, with any ``others`` of their columns, and the rejected rows in one pass."""
-    rows = to_warehouse(judged, FACT.columns, *others, *REJECT_COLUMNS)
-    return warehouse.files.write_split(
-        rows, F.isnull("reason"), good=(FACT, [*FACT.columns, *others]), bad=(REJECTS, REJECT_COLUMNS)
-    )
+def with_lineage(facts: DataFrame) -> DataFrame:
+    """Fact rows with the ``LINEAGE`` columns, which are null for rows that came from no feed."""
+    missing = {name: F.lit(None).cast(kind) for name, kind in LINEAGE.items() if name not in facts.columns}
+    return facts.withColumns(missing)
+
+
+def write_judged(warehouse: Warehouse, judged: DataFrame) -> tuple[Written, Written]:
+    """Write the accepted rows, with their lineage, and the rejected rows in one pass."""
+    stored = [*FACT.columns, *LINEAGE]
+    rows = to_warehouse(judged, stored, *REJECT_COLUMNS)
+    return warehouse.files.write_split(rows, F.isnull("reason"), good=(FACT, stored), bad=(REJECTS, REJECT_COLUMNS))
 
 
 def update_rejects(change: Change, refused: Written, loaded: DataFrame) -> None:
@@ -51,9 +62,8 @@ def update_rejects(change: Change, refused: Written, loaded: DataFrame) -> None:
         change.replace(REJECTS, refused)
         return
     ids = loaded.select(F.col("TransactionID").alias("transaction_id"))
-    held = change.read(REJECTS).select(*REJECTS.key).where(in_span(ids, "transaction_id"))
-    released = held.join(ids, "transaction_id").withColumn(REMOVED, F.lit(True))
-    change.upsert(REJECTS, refused.rows.unionByName(released, allowMissingColumns=True))
+    held = change.read(REJECTS).select(*REJECTS.key).where(in_id_ranges(ids, "transaction_id"))
+    upsert(change, REJECTS, refused.rows, leaving=settled(held.join(ids, "transaction_id")))
 
 
 def known_dimensions(sources: Sources, warehouse: Warehouse) -> Star:
@@ -62,16 +72,17 @@ def known_dimensions(sources: Sources, warehouse: Warehouse) -> Star:
     return Star(warehouse if published else sources)
 
 
-def load_fact(sources: Sources, warehouse: Warehouse, guess_dates: bool = False) -> tuple[int, int]:
+def load_fact(
+    sources: Sources, warehouse: Warehouse, guess_dates: bool = False, feeds: Sequence[str] = FEEDS
+) -> tuple[int, int]:
     """Replace the fact and reject tables in one commit, and return how many rows each has."""
-    judged = judged_transactions(sources, known_dimensions(sources, warehouse), guess_dates)
+    judged = judge_first_copies(raw_feeds(sources.read, feeds), known_dimensions(sources, warehouse), guess_dates)
     facts, rejects = write_judged(warehouse, judged)
     loaded, failed = concurrently(sources.spark, [facts.rows.count, rejects.rows.count])
     with warehouse.change() as change:
         change.replace(FACT, facts)
         change.replace(REJECTS, rejects)
-        if change.has(DAILY_TOTALS):
-            change.replace(DAILY_TOTALS, totals_by_day(facts.rows))
+        recount_totals(change)
     log.info("%s: %d loaded, %d failed", FACT.name, loaded, failed)
     return loaded, failed
 
@@ -88,6 +99,18 @@ def fact_transaction_load(
     return warehouse.read(FACT).select(*FACT.columns)
 
 
+def fact_load_with_guessed_dates(
+    spark: SparkSession, source: Sources | str, warehouse: Warehouse | str | None = None
+) -> DataFrame:
+    """Rebuild the fact with the hand-typed feed as the last, guessing the dates that fit no known layout.
+
+    Guessed dates are validated like any other, and marked ``DateGuessed``. Everything that the plain load takes stays.
+    """
+    warehouse = Warehouse.open(spark, warehouse)
+    load_fact(Sources.open(spark, source), warehouse, guess_dates=True, feeds=(*FEEDS, MANUAL))
+    return warehouse.read(FACT).select(*FACT.columns, "DateGuessed")
+
+
 def fact_rejects(
     spark: SparkSession, source: Sources | str, warehouse: Warehouse | str | None = None
 ) -> DataFrame:

@@ -6,8 +6,9 @@ The steps are shared by the batch load, the merges, the feed checks and the stre
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,11 @@ from ledgerstar.operators.joins import flag_missing
 from ledgerstar.plans.star import Star
 from ledgerstar.sources.catalog import Sources
 
-# The feeds and their inputs. Where two deliver the same transaction, the earlier one here wins.
-FEEDS = {"excel": "transaction_excel", "csv": "transaction_csv", "db": "transaction_db"}
+# Where two feeds deliver the same transaction, the earlier one here wins. A feed's input is ``transaction_<feed>``.
+# Most jobs take only ``FEEDS``, without the landed CSV files and the rows typed in by hand.
+LANDED, MANUAL = "landed", "manual"
+RANKED_FEEDS = ("excel", "csv", LANDED, "db", MANUAL)
+FEEDS = ("excel", "csv", "db")
 TEXT_DATE_FEEDS = ("csv", "db")
 FEED_ORDER = ("priority", "row_no")
 
@@ -45,38 +49,40 @@ DELIVERED = (
 FIRST_YEAR, LAST_YEAR = 1753, 9999
 
 
-def priority_of(feed: Column) -> Column:
-    """A feed's place among ``FEEDS``, from 0; null for anything else."""
-    return F.coalesce(*(F.when(feed == name, place) for place, name in enumerate(FEEDS)))
+def place_of() -> Column:
+    """A row's place in the order of all feeds, from its ``feed`` and ``row_no``."""
+    return F.struct(F.array_position(F.lit(list(RANKED_FEEDS)), F.col("feed")).alias("rank"), "row_no")
 
 
 def feed_at(priority: Column) -> Column:
-    """The feed with a given priority."""
+    """The one of ``FEEDS`` with a given priority."""
     return F.get(F.lit(list(FEEDS)), priority)
 
 
-def raw_feeds(read: Callable[[str], DataFrame], feeds: Sequence[str] = tuple(FEEDS)) -> DataFrame:
-    """The feeds as one table of ``DELIVERED`` rows and their ``priority``.
+def raw_feeds(
+    read: Callable[[str], DataFrame], feeds: Sequence[str] = FEEDS, given: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """The feeds as one table of ``DELIVERED`` rows and their feed's ``priority`` among them, from 0.
 
-    ``read`` is ``Sources.read`` or ``Sources.stream``.
+    ``read`` is ``Sources.read`` or ``Sources.stream``. ``given`` has further feeds' rows, which may bear a ``row_name``.
     """
+    inputs = {feed: read(f"transaction_{feed}") for feed in feeds} | dict(given or {})
 
-    def labelled(feed: str) -> DataFrame:
-        rows = read(FEEDS[feed])
-        typed = feed not in TEXT_DATE_FEEDS
-        date = F.col("transaction_date")
+    def labelled(priority: int, feed: str) -> DataFrame:
+        rows, typed, date = inputs[feed], feed == "excel", F.col("transaction_date")
         return rows.withColumns(
             {
                 "feed": F.lit(feed),
-                "priority": F.lit(list(FEEDS).index(feed)),
+                "priority": F.lit(priority),
                 "date_text": F.lit(None).cast("string") if typed else date,
                 "date_value": date if typed else F.lit(None).cast("timestamp_ntz"),
                 "raw_amount": F.col("amount"),
                 "raw_type": F.col("transaction_type"),
             }
-        ).select(*DELIVERED, "priority")
+        ).select(*DELIVERED, "priority", *{"row_name"} & set(rows.columns))
 
-    return reduce(DataFrame.unionByName, map(labelled, feeds))
+    ranked = starmap(labelled, enumerate(sorted(inputs, key=RANKED_FEEDS.index)))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ranked)
 
 
 def convert(rows: DataFrame) -> DataFrame:
@@ -84,12 +90,13 @@ def convert(rows: DataFrame) -> DataFrame:
 
     A date or amount that can't be stored becomes null. Only CSV has words that mean a missing type.
     """
-    raw_type = F.col("raw_type")
+    raw_type, is_csv = F.col("raw_type"), F.col("feed").isin("csv", LANDED)
     return rows.withColumns(
         {
             "transaction_date": F.coalesce("date_value", parse_date(F.col("date_text"))),
+            "date_guessed": F.lit(False),
             "amount": to_amount(F.col("raw_amount")),
-            "transaction_type": F.when(F.col("feed") == "csv", without_null_words(raw_type)).otherwise(raw_type),
+            "transaction_type": F.when(is_csv, without_null_words(raw_type)).otherwise(raw_type),
         }
     )
 
@@ -100,7 +107,9 @@ def first_copies(rows: DataFrame) -> DataFrame:
     Rows without an id are copies of nothing. Each gets a name of its own, ``unkeyed_row``, so that they
     all stay and spread over the tasks.
     """
-    own_name = F.when(F.isnull("transaction_id"), F.concat_ws(":", "feed", "row_no"))
+    number = F.col("row_no").cast("string")
+    name = F.ifnull("row_name", number) if "row_name" in rows.columns else number
+    own_name = F.when(F.isnull("transaction_id"), F.concat_ws(":", "feed", name))
     keyed = rows.withColumn("unkeyed_row", own_name)
     return keep_first(keyed, ["transaction_id", "unkeyed_row"], FEED_ORDER, copies=F.count("*"))
 
@@ -132,16 +141,20 @@ def judge(converted: DataFrame, star: Star, keys_from: DataFrame | None = None)
     return checked.withColumn("reason", reason).drop("missing_account_id", "missing_branch_id")
 
 
-def judged_transactions(sources: Sources, star: Star, guess_dates: bool = False) -> DataFrame:
-    """The first copy of every transaction in the feeds, converted and judged.
+def judged_transactions(sources: Sources, star: Star) -> DataFrame:
+    """The first copy of every transaction in the three feeds, converted and judged."""
+    return judge_first_copies(raw_feeds(sources.read), star)
 
-    Copies are dropped before validation, so a bad first copy hides good later ones.
+
+def judge_first_copies(rows: DataFrame, star: Star, guess_dates: bool = False) -> DataFrame:
+    """Drop copies before validation, so that a bad first copy hides good later ones, and judge the rest.
+
+    With ``guess_dates``, a date text that fits no known layout is read free-form.
     """
-    rows = raw_feeds(sources.read)
     converted = convert(first_copies(rows))
     if guess_dates:
-        unread_text = F.when(F.isnull("transaction_date"), F.col("date_text"))
-        converted = converted.withColumn("transaction_date", F.coalesce("transaction_date", guess_date(unread_text)))
+        known, guess = F.col("transaction_date"), guess_date(F.col("date_text"))
+        converted = converted.withColumns({"transaction_date": F.ifnull(known, guess), "date_guessed": known.isNull()})
     return judge(converted, star, keys_from=rows)
 
 

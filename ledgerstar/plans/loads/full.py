@@ -7,16 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.money import as_total
-from ledgerstar.model import DIM_ACCOUNT, FACT, Table
+from ledgerstar.model import FACT, Table
 from ledgerstar.plans.loads.dimensions import LOADED, SKIPPED, refresh_dimensions
 from ledgerstar.plans.loads.fact import load_fact
+from ledgerstar.plans.star import control_total
 from ledgerstar.session import local_frame
 from ledgerstar.sources.catalog import Sources
 from ledgerstar.sources.warehouse import Warehouse
 
-_CONTROL_COLUMNS = {DIM_ACCOUNT: "Balance", FACT: "Amount"}
-
 
 def warehouse_full_load(
     spark: SparkSession, source: Sources | str, warehouse: Warehouse | str | None = None, *, guess_dates: bool = False
@@ -39,10 +37,9 @@ def _read_back(warehouse: Warehouse, table: Table, status: str) -> DataFrame:
     if status != LOADED:
         schema = "TableName string, Status string, TotalRecords bigint, ControlTotal decimal(38,2)"
         return local_frame(warehouse.spark, [(table.name, status, 0, None)], schema)
-    control_total = F.sum(_CONTROL_COLUMNS[table]) if table in _CONTROL_COLUMNS else F.lit(None)
     return warehouse.read(table).agg(
         F.lit(table.name).alias("TableName"),
         F.lit(status).alias("Status"),
         F.count("*").alias("TotalRecords"),
-        as_total(control_total).alias("ControlTotal"),
+        control_total(table).alias("ControlTotal"),
     )

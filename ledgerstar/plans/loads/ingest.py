@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.model import Table
+from ledgerstar.operators.joins import lookup
 from ledgerstar.sources.catalog import Sources
 from ledgerstar.sources.csv_files import STAGED_CSV, parse_lines
 from ledgerstar.sources.schemas import FEED_COLUMNS
@@ -49,7 +50,7 @@ def excel_feed_ingest(
     """Read delivered workbooks by their header names, and return the rows as staged.
 
     ``source`` is a folder of workbooks, or some of them from ``read_workbooks``. A workbook that can't be
-    opened is quarantined by name and doesn't stop the others. A rerun replaces both tables.
+    read is quarantined by name, whole, and doesn't stop the others. A rerun replaces both tables.
     """
     warehouse = Warehouse.open(spark, warehouse)
     staged, quarantined = warehouse.files.write_split(
@@ -58,6 +59,9 @@ def excel_feed_ingest(
         good=(STAGED_EXCEL, ["file_name", "received_at", "sheet_row", *FEED_COLUMNS]),
         bad=(QUARANTINED_WORKBOOKS, ["file_name", "received_at", "problem"]),
     )
+    if quarantined.folders:
+        # A workbook may turn out to be broken after some of its rows.
+        staged = warehouse.files.write(STAGED_EXCEL, lookup(staged.rows, quarantined.rows, "file_name", "anti"))
     with warehouse.change() as change:
         change.replace(STAGED_EXCEL, staged)
         change.replace(QUARANTINED_WORKBOOKS, quarantined)

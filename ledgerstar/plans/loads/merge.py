@@ -7,11 +7,13 @@ job has changed nothing and is simply run again.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.model import DIM_ACCOUNT, FACT
-from ledgerstar.operators.pruning import in_months, in_span, months_of
+from ledgerstar.operators.pruning import in_id_ranges
 from ledgerstar.plans.loads.accounts import account_ids_after
 from ledgerstar.plans.loads.fact import (
     LOADED,
@@ -20,10 +22,12 @@ from ledgerstar.plans.loads.fact import (
     known_dimensions,
     load_fact,
     update_rejects,
+    with_lineage,
     write_judged,
 )
 from ledgerstar.plans.loads.feeds import convert, judge, judged_transactions
-from ledgerstar.plans.loads.totals import DAILY_TOTALS, restate_totals
+from ledgerstar.plans.loads.totals import DAILY_TOTALS, recount_totals, restate_totals
+from ledgerstar.plans.loads.upserts import remove
 from ledgerstar.plans.star import Star, to_warehouse
 from ledgerstar.scratch import materialize
 from ledgerstar.session import concurrently
@@ -34,6 +38,14 @@ from ledgerstar.sources.warehouse import Change, Warehouse
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
 
 
+class Merged(NamedTuple):
+    """The standing rows that a merge ``kept``, the ``incoming`` ones with their ``MergeAction``, and the rejects."""
+
+    kept: DataFrame
+    incoming: DataFrame
+    refused: DataFrame
+
+
 def fact_incremental_merge(
     spark: SparkSession, source: Sources | str, warehouse: Warehouse | str | None = None
 ) -> DataFrame:
@@ -43,7 +55,13 @@ def fact_incremental_merge(
     one with its id whole. Rejected rows change nothing, and no row is ever deleted.
     """
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, warehouse)
-    incoming, refused = write_judged(warehouse, judged_transactions(sources, known_dimensions(sources, warehouse)))
+    merged = merge_judged(sources, warehouse, judged_transactions(sources, known_dimensions(sources, warehouse)))
+    return merged.kept.select(*FACT.columns, F.lit(KEPT).alias("MergeAction")).union(merged.incoming)
+
+
+def merge_judged(sources: Sources, warehouse: Warehouse, judged: DataFrame) -> Merged:
+    """Put the valid rows in the fact and the others in the reject table, in one commit."""
+    incoming, refused = write_judged(warehouse, judged)
     with warehouse.change() as change:
         kept, replaced = _merge_into_fact(change, _standing_fact(sources, change), incoming)
         update_rejects(change, refused, incoming.rows)
@@ -51,7 +69,7 @@ def fact_incremental_merge(
     values, before = F.struct(*FACT.attributes), F.col("before")
     action = F.when(before.isNull(), INSERTED).when(before == values, UNCHANGED).otherwise(UPDATED)
     compared = incoming.rows.join(replaced.select("TransactionID", values.alias("before")), "TransactionID", "left")
-    return kept.select(*FACT.columns, F.lit(KEPT).alias("MergeAction")).union(compared.select(*FACT.columns, action))
+    return Merged(kept, compared.select(*FACT.columns, action.alias("MergeAction")), refused.rows)
 
 
 def daily_totals_restatement(
@@ -60,14 +78,14 @@ def daily_totals_restatement(
     """Bring the stored daily totals to what they are with the feeds merged, and list the days that move.
 
     A corrected date moves both the day it leaves and the day it enters. The fact itself isn't written;
-    once the totals exist, every batch load and merge of the fact keeps them right.
+    once the totals exist, every load, merge and stream of the fact keeps them right.
     """
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, warehouse)
     judged = judged_transactions(sources, known_dimensions(sources, warehouse))
     incoming = materialize(accepted(judged).select("TransactionID", "TransactionDate", "Amount"), "incoming")
     with warehouse.change() as change:
         standing = _standing_fact(sources, change)
-        replaced = standing.where(in_span(incoming, "TransactionID")).join(incoming, "TransactionID", "semi")
+        replaced = standing.where(in_id_ranges(incoming, "TransactionID")).join(incoming, "TransactionID", "semi")
         days = restate_totals(change, standing, replaced, incoming)
     return days.where((days.old_transactions != days.new_transactions) | (days.old_amount != days.new_amount))
 
@@ -98,28 +116,31 @@ def reject_replay(spark: SparkSession, source: Sources | str, warehouse: Warehou
     return recovered.rows.select(*FACT.columns, F.lit(LOADED).alias("Outcome")).union(still_refused)
 
 
+def exchange_facts(change: Change, leaving: DataFrame, incoming: Written) -> DataFrame:
+    """Take stored rows out of the fact and add others, keeping the daily totals right. Returns the rows kept."""
+    if change.has(DAILY_TOTALS):
+        restate_totals(change, change.read(FACT), leaving, incoming.rows)
+    remove(change, FACT, leaving)
+    kept = change.read(FACT)
+    change.append(FACT, incoming)
+    return kept
+
+
 def _standing_fact(sources: Sources, change: Change) -> DataFrame:
-    return change.read(FACT) if change.has(FACT) else Star(sources).transactions()
+    return with_lineage(change.read(FACT) if change.has(FACT) else Star(sources).transactions())
 
 
 def _merge_into_fact(change: Change, standing: DataFrame, incoming: Written) -> tuple[DataFrame, DataFrame]:
     """Make the fact ``standing`` with ``incoming`` merged in. Returns the standing rows kept, and those replaced.
 
-    Standing rows outside the span of the incoming ids, which is nearly all of a long history, meet no join.
+    Standing rows outside the ranges of the incoming ids, which is nearly all of a long history, meet no join.
     """
-    is_near = in_span(incoming.rows, "TransactionID")
+    is_near = in_id_ranges(incoming.rows, "TransactionID")
     replaced = materialize(standing.where(is_near).join(incoming.rows, "TransactionID", "semi"), "replaced")
-
-    def staying(rows: DataFrame) -> DataFrame:
-        return rows.where(~is_near).unionByName(rows.where(is_near).join(replaced, "TransactionID", "anti"))
-
-    if change.has(DAILY_TOTALS):
-        restate_totals(change, standing, replaced, incoming.rows)
-    change.apply_patches(FACT)
-    if not change.has(FACT):
-        change.replace(FACT, staying(standing))
-    elif months := months_of(FACT, replaced):
-        change.replace_months(FACT, staying(standing.where(in_months(FACT, months))), months)
-    kept = change.read(FACT)
+    if change.has(FACT):
+        return exchange_facts(change, replaced, incoming), replaced
+    near_and_staying = standing.where(is_near).join(replaced, "TransactionID", "anti")
+    kept = change.replace(FACT, standing.where(~is_near).unionByName(near_and_staying))
     change.append(FACT, incoming)
+    recount_totals(change)
     return kept, replaced

@@ -1,7 +1,13 @@
+-- uses: csv_feed_ingest
 -- Every distinct date text with the layout that reads it and the result.
 WITH texts AS (
     SELECT text, regexp_replace(text, ' +', ' ', 'g') AS squeezed, trim(squeezed, ' ') AS bare
-    FROM (SELECT transaction_date AS text FROM transaction_csv UNION SELECT transaction_date FROM transaction_db)
+    FROM (
+        SELECT transaction_date AS text FROM transaction_csv
+        UNION SELECT transaction_date FROM transaction_db
+        UNION SELECT transaction_date FROM transaction_manual
+        UNION SELECT transaction_date FROM csv_feed_ingest
+    )
 ),
 pieces AS (
     SELECT text, bare, squeezed = bare AS unpadded,

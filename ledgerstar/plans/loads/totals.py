@@ -1,4 +1,4 @@
-"""The stored daily totals, which batch loads and merges keep in step with the fact."""
+"""The stored daily totals, which every writer of the fact keeps in step with it."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from ledgerstar.functions.dates import day_of
 from ledgerstar.functions.money import total
 from ledgerstar.model import FACT, Table
 from ledgerstar.operators.pruning import in_months, months_of
+from ledgerstar.plans.loads.upserts import upsert
 from ledgerstar.scratch import materialize
 from ledgerstar.sources.warehouse import Change
 
@@ -24,6 +25,12 @@ def totals_by_day(transactions: DataFrame) -> DataFrame:
     )
 
 
+def recount_totals(change: Change) -> None:
+    """After the whole fact was written, count the totals anew, if the warehouse keeps any."""
+    if change.has(DAILY_TOTALS):
+        change.replace(DAILY_TOTALS, totals_by_day(change.read(FACT)))
+
+
 def restate_totals(change: Change, standing: DataFrame, leaving: DataFrame, entering: DataFrame) -> DataFrame:
     """Store the totals of ``standing`` minus ``leaving`` plus ``entering``, and return old and new per day.
 
@@ -46,5 +53,5 @@ def restate_totals(change: Change, standing: DataFrame, leaving: DataFrame, ente
     if not change.has(DAILY_TOTALS):
         change.replace(DAILY_TOTALS, totals)
     elif not (stale := totals.subtract(change.read(DAILY_TOTALS))).isEmpty():
-        change.upsert(DAILY_TOTALS, stale)
+        upsert(change, DAILY_TOTALS, stale)
     return days

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.money import as_total, balance_change, money_in, money_out, or_zero, total
-from ledgerstar.functions.text import contains_piece, equals
+from ledgerstar.functions.text import contains_piece, equals, folded
 from ledgerstar.model import ACTIVE
 from ledgerstar.operators.joins import lookup, settled
 from ledgerstar.operators.pruning import narrow_to
@@ -32,18 +32,30 @@ def balance_per_customer(
 
     ``name`` is any piece of a customer's name, in any case, with ``%`` and ``_`` as wildcards. An empty
     one finds everybody and a null one nobody. ``sign=1`` adds the changes to the stored balance instead
-    of taking them off. ``ignore_case`` also accepts 'Active', 'DEPOSIT' and 'Deposit '.
+    of taking them off. ``ignore_case`` is as for ``balance_per_customer_ignoring_case``.
     """
     if sign not in (-1, 1):
         raise ValueError("sign must be -1 or 1")
     accounts, transactions = _select(Star.open(spark, source), name, ignore_case)
     changes = transactions.groupBy("AccountID").agg(F.sum(balance_change(ignore_case)).alias("Change"))
-    return (
-        accounts.join(changes, "AccountID", "left")
-        .groupBy(*REPORT_KEY)
-        .agg(as_total(F.col("Balance") + sign * total("Change")).alias("CurrentBalance"))
-        .orderBy("AccountType", "CustomerName", "Balance")
-    )
+    changed = accounts.join(changes, "AccountID", "left")
+    current = as_total(F.col("Balance") + sign * total("Change")).alias("CurrentBalance")
+    if not ignore_case:
+        return changed.groupBy(*REPORT_KEY).agg(current).orderBy("AccountType", "CustomerName", "Balance")
+    texts = ("AccountType", "CustomerName")
+    report = changed.groupBy(*map(folded, texts), "Balance").agg(current, *(F.min(text).alias(text) for text in texts))
+    return report.select(*REPORT_KEY, "CurrentBalance").orderBy(*map(folded, texts), "Balance")
+
+
+def balance_per_customer_ignoring_case(
+    spark: SparkSession, source: StarLocation, name: str | None = "shelly"
+) -> DataFrame:
+    """The balance report as a database gives it that ignores case and trailing blanks.
+
+    'Active' and 'Deposit ' count, and names or account types that differ only so share a row, which shows
+    their lowest spelling.
+    """
+    return balance_per_customer(spark, source, name, ignore_case=True)
 
 
 def balance_per_customer_all(spark: SparkSession, source: StarLocation) -> DataFrame:

@@ -10,20 +10,28 @@ from __future__ import annotations
 
 from datetime import date
 from functools import reduce
+from textwrap import dedent
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.money import as_total
-from ledgerstar.model import DEPOSIT, DIM_ACCOUNT, DIM_CUSTOMER, FACT, STAR_TABLES
+from ledgerstar.model import ACTIVE, DEPOSIT, DIM_ACCOUNT, DIM_CUSTOMER, FACT, STAR_TABLES
+from ledgerstar.operators.pruning import MAX_BROADCAST_IDS
 from ledgerstar.plans.loads.fact import load_fact
-from ledgerstar.plans.reports.balances import reported_accounts
 from ledgerstar.plans.star import Star, StarLocation
 from ledgerstar.sources.catalog import Sources
 from ledgerstar.sources.warehouse import Warehouse
 
 DAILY, BALANCE = "DailyTransaction", "BalancePerCustomer"
 
+# Character 92 is the backslash, which is to match itself.
+_FOUND_ACCOUNTS = (
+    f"DimAccount JOIN DimCustomer USING (CustomerID) WHERE Status = '{ACTIVE}' "
+    "AND CustomerName LIKE '%' || replace(upper(name), chr(92), repeat(chr(92), 2)) || '%'"
+)
+_SLOT = f"pmod(xxhash64(AccountID), {MAX_BROADCAST_IDS})"
+
 _DEFINITIONS = {
     DAILY: """
         (start_date DATE, end_date DATE)
@@ -36,25 +44,26 @@ _DEFINITIONS = {
             GROUP BY day
             ORDER BY day
     """,
-    # ReportedAccount is the active accounts with their owners' names. The fact is summed per account before
-    # the join, so a busy account arrives there as one row.
-    BALANCE: rf"""
+    # The accounts that are found, however many, are hashed to a bounded number of slots. Those are broadcast and drop
+    # nearly all other accounts' rows at the scan. The rest is summed before the join, so a busy account is one row.
+    BALANCE: f"""
         (name STRING)
         RETURNS TABLE (CustomerName STRING, AccountType STRING, Balance DECIMAL(15, 2), CurrentBalance DECIMAL(38, 2))
         RETURN
             SELECT CustomerName, AccountType, Balance, Balance - coalesce(sum(change), 0)
-            FROM ReportedAccount
+            FROM (SELECT * FROM {_FOUND_ACCOUNTS})
             LEFT JOIN (
-                SELECT AccountID, sum(if(TransactionType = '{DEPOSIT}', Amount, -Amount)) AS change
+                SELECT /*+ BROADCAST(found) */
+                       AccountID, sum(if(TransactionType = '{DEPOSIT}', Amount, -Amount)) AS change
                 FROM FactTransaction
+                LEFT SEMI JOIN (SELECT DISTINCT {_SLOT} AS slot FROM {_FOUND_ACCOUNTS}) AS found ON {_SLOT} = slot
                 GROUP BY AccountID
             ) USING (AccountID)
-            WHERE CustomerName LIKE '%' || replace(upper(name), r'\', r'\\') || '%'
             GROUP BY CustomerName, AccountType, Balance
             ORDER BY AccountType, CustomerName, Balance
     """,
 }
-_TOTALLED = {DAILY: "TotalAmount", BALANCE: "CurrentBalance"}
+TOTALLED = {DAILY: "TotalAmount", BALANCE: "CurrentBalance"}
 
 # What a new warehouse is accepted by: a range, single days, an inverted range, a full name, a piece of
 # a name, an unknown name, an empty name and no name.
@@ -71,6 +80,11 @@ ACCEPTANCE_CALLS = (
 )
 
 
+def definition(procedure: str) -> str:
+    """The statement that defines a report, for a session that has the star's tables under their names."""
+    return f"CREATE OR REPLACE TEMPORARY FUNCTION {procedure} {dedent(_DEFINITIONS[procedure]).strip()}"
+
+
 def register_procedures(spark: SparkSession, source: StarLocation) -> None:
     """Make the tables temporary views under their names, and the reports temporary functions.
 
@@ -82,10 +96,9 @@ def register_procedures(spark: SparkSession, source: StarLocation) -> None:
     for table in filter(star.has, STAR_TABLES):
         (star.transactions() if table is FACT else star.read(table)).createOrReplaceTempView(table.name)
     if star.has(FACT):
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {DAILY} {_DEFINITIONS[DAILY]}")
+        spark.sql(definition(DAILY))
     if all(map(star.has, (FACT, DIM_ACCOUNT, DIM_CUSTOMER))):
-        reported_accounts(star).createOrReplaceTempView("ReportedAccount")
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {BALANCE} {_DEFINITIONS[BALANCE]}")
+        spark.sql(definition(BALANCE))
 
 
 def sql(spark: SparkSession, source: StarLocation, query: str) -> DataFrame:
@@ -114,7 +127,7 @@ def report_procedure_calls(
             F.lit(number).alias("call_no"),
             F.lit(procedure).alias("report"),
             F.count("*").alias("result_rows"),
-            as_total(F.sum(_TOTALLED[procedure])).alias("total"),
+            as_total(F.sum(TOTALLED[procedure])).alias("total"),
         )
         for number, (procedure, arguments) in enumerate(ACCEPTANCE_CALLS, start=1)
     )

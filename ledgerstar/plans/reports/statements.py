@@ -65,7 +65,7 @@ def account_monthly_statement(
         )
     )
     with Warehouse.open(spark, warehouse).change() as update:
-        written = update.replace_months(STATEMENTS, statements, months)
+        written = update.replace_parts(STATEMENTS, statements, set(map(str, months)))
     return written.select(*statements.columns)
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from copy import copy
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.dates import as_date, day_of, month_of
-from ledgerstar.model import DIM_ACCOUNT, DIM_BRANCH, DIM_CUSTOMER, FACT, Table
+from ledgerstar.functions.money import as_total
+from ledgerstar.model import CONTROL_COLUMNS, DIM_ACCOUNT, DIM_BRANCH, DIM_CUSTOMER, FACT, Table
 from ledgerstar.operators.joins import lookup
 from ledgerstar.sources.catalog import Sources
 from ledgerstar.sources.warehouse import Warehouse
@@ -36,6 +37,9 @@ SOURCE_COLUMNS = {
     "TransactionDate": "transaction_date",
     "Amount": "amount",
     "TransactionType": "transaction_type",
+    "SourceFeed": "feed",
+    "SourceRowNo": "row_no",
+    "DateGuessed": "date_guessed",
 }
 
 # The customer's texts that the warehouse keeps in upper case. E-mail addresses stay as they are.
@@ -54,6 +58,11 @@ def without_deleted(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("IsDeleted").eqNullSafe(True)) if "IsDeleted" in rows.columns else rows
 
 
+def control_total(table: Table) -> Column:
+    """Aggregate: the sum of a table's balances or amounts; null if it has none."""
+    return as_total(F.sum(CONTROL_COLUMNS[table]) if table in CONTROL_COLUMNS else F.lit(None))
+
+
 def with_place(customers: DataFrame, sources: Sources) -> DataFrame:
     """Add ``city_name`` and ``state_name``. A customer with an unknown city or state stays, with nulls."""
     places = lookup(sources.read("src_city"), sources.read("src_state"), "state_id")

@@ -9,26 +9,26 @@ from ledgerstar.sources.warehouse import Warehouse
 
 
 def list_tables(spark: SparkSession, warehouse: Warehouse | str) -> DataFrame:
-    """Each published table with its key, its columns and their types, and its numbers of parts and patches."""
-    version = Warehouse.open(spark, warehouse).begin()
+    """Each published table with its key, its columns and their types, and the Parquet folders that make it up."""
+    warehouse = Warehouse.open(spark, warehouse)
     tables = [
         (
             table.name,
             ", ".join(table.key),
-            ", ".join(f"{name} {kind}" for name, kind in version.read(table).dtypes),
-            *(len(version.entry(table.name)[folders]) for folders in ("parts", "patches")),
+            ", ".join(f"{name} {kind}" for name, kind in warehouse.read(table).dtypes),
+            warehouse.folders(table),
         )
-        for table in version.tables()
+        for table in warehouse.begin().tables()
     ]
-    return local_frame(spark, tables, "table string, key string, columns string, parts int, patches int")
+    return local_frame(spark, tables, "table string, key string, columns string, folders array<string>")
 
 
-def apply_patches(spark: SparkSession, warehouse: Warehouse | str) -> DataFrame:
-    """Work all pending upserts into their tables, so that any Parquet reader can use the tables' folders."""
+def rewrite_table(spark: SparkSession, warehouse: Warehouse | str, name: str) -> DataFrame:
+    """Write a table anew, which gathers the small folders that a stream's batches leave."""
     warehouse = Warehouse.open(spark, warehouse)
     with warehouse.change() as change:
-        for table in change.tables():
-            change.apply_patches(table)
+        table = {table.name: table for table in change.tables()}[name]
+        change.replace(table, change.read(table))
     return list_tables(spark, warehouse)
 
 

@@ -15,7 +15,7 @@ from ledgerstar.scratch import materialize
 from ledgerstar.sources import csv_files, workbooks
 from ledgerstar.sources.deliveries import with_row_no
 from ledgerstar.sources.folders import Folder
-from ledgerstar.sources.schemas import FEED_COLUMNS, SCHEMAS
+from ledgerstar.sources.schemas import SCHEMAS
 from ledgerstar.sources.warehouse import Warehouse
 
 _STAGING = {
@@ -37,11 +37,15 @@ class Location:
     - ``table``, for the table or view named ``path`` in Spark's catalog;
     - ``csv_files`` or ``workbooks``, for a feed delivered as files with headers in the folder ``path``;
     - ``staged``, for a feed that an ingest job has staged in the warehouse at ``path``.
+
+    ``order_by`` names a column of unique whole numbers, such as an identity column, that gives the row order of a
+    feed's table without a ``row_no``. If there is neither, the order is arbitrary but the same on every run.
     """
 
     format: str = "parquet"
     path: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    order_by: str | None = None
 
 
 class Sources:
@@ -111,7 +115,7 @@ class Sources:
             rows = with_row_no(Warehouse(self.spark, location.path).read(table), place)
         else:
             return reader.format(location.format).schema(SCHEMAS[name]).load(location.path)
-        return _conform(rows, name)
+        return _conform(rows, name, location.order_by)
 
     def stream(self, name: str) -> DataFrame:
         """An input as a stream of the files that appear at its location, or of a catalog table.
@@ -121,9 +125,9 @@ class Sources:
         location = self.location(name)
         reader = self.spark.readStream.options(**location.options)
         if location.format == "table":
-            return _conform(reader.table(location.path), name)
+            return _conform(reader.table(location.path), name, location.order_by)
         if location.format == "csv_files" and name == "csv_landing":
-            return csv_files.scan_lines(reader, location.path)
+            return csv_files.scan_lines(self.spark, reader, location.path)
         if location.format in ("jdbc", "csv_files", "workbooks", "staged"):
             raise ValueError(f"{name} can't be streamed from format {location.format}")
         path = location.path
@@ -139,10 +143,20 @@ class Sources:
         return with_row_no(rows, "sheet_row")
 
 
-def _conform(rows: DataFrame, name: str) -> DataFrame:
+def _conform(rows: DataFrame, name: str, order_by: str | None) -> DataFrame:
     schema = StructType.fromDDL(SCHEMAS[name])
     present = {column.lower(): F.col(f"`{column}`") for column in rows.columns}
-    if "row_no" in schema.names and "row_no" not in present:
-        # A database table has no row order. One that follows from the content is the same on every run.
-        present["row_no"] = F.xxhash64(*(present[column] for column in FEED_COLUMNS if column in present))
-    return rows.select(*(present.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema))
+    if order_by:
+        present["row_no"] = F.col(order_by)
+    typed = rows.select(*(present.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema))
+    if "row_no" in present or "row_no" not in schema.names:
+        return typed
+    if rows.isStreaming:
+        raise ValueError(f"{name} can only be streamed with a row_no or an order_by column")
+    return _numbered_by_content(typed)
+
+
+def _numbered_by_content(rows: DataFrame) -> DataFrame:
+    """Set ``row_no`` to a hash of each row's values and of which of several equal rows it is."""
+    repeated = rows.groupBy(*rows.columns).count().withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+    return repeated.withColumn("row_no", F.xxhash64(F.to_json(F.struct(*rows.columns)), "repeat")).select(*rows.columns)

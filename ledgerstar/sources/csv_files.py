@@ -29,10 +29,10 @@ _NUMBERS = {
 }
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of a folder's files, to be passed to ``number_lines``. Large files are read in splits."""
-    return reader.text(folder, lineSep="\n").select(
-        *file_identity(),
+def scan_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines of the files in and below a folder, for ``number_lines``. Large files are read in splits."""
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        *file_identity(spark, folder),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
@@ -60,7 +60,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``line_no`` (from 1), ``line_text`` and ``received_at`` for a folder of CSV files."""
-    return number_lines(scan_lines(spark.read, folder))
+    return number_lines(scan_lines(spark, spark.read, folder))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.operators.joins import lookup, settled
+from ledgerstar.operators.sequences import Sequence, running_sum
+from ledgerstar.sources.folders import hadoop_path
+
+_WILDCARD_ONWARDS = re.compile(r"/[^/]*[*?\[{].*")
 
-_ROW_BITS = 40
 
+def file_identity(spark: SparkSession, landing: str) -> list[Column]:
+    """``file_name`` and ``received_at`` of the file that a row scanned from ``landing`` comes from.
 
-def file_identity() -> list[Column]:
-    """``file_name`` and ``received_at`` of the file that a scanned row comes from."""
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    The name is the file's path below the landing folder, so files of one name in two subfolders stay apart.
+    """
+    files, path = hadoop_path(spark, landing)
+    root = _WILDCARD_ONWARDS.sub("", (path.getParent() if files.isFile(path) else path).toUri().getPath())
+    up_to_root = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{root.rstrip('/').count('/')}}}/"
+    encoded_name = F.replace(F.regexp_replace("_metadata.file_path", up_to_root, ""), F.lit("+"), F.lit("%2B"))
     return [
         F.url_decode(encoded_name).alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
@@ -21,8 +31,8 @@ def file_identity() -> list[Column]:
 
 def with_row_no(rows: DataFrame, place_in_file: str) -> DataFrame:
     """Add the feed order, ``row_no``: files by name, and rows by their place in the file."""
-    # The window has one row per file, no more than Spark's own listing of the folder.
-    by_name = Window.partitionBy(F.col("file_name").isNull()).orderBy("file_name")
-    files = rows.select("file_name").distinct().withColumn("file_no", F.row_number().over(by_name))
-    row_no = F.shiftleft(F.col("file_no").cast("bigint"), _ROW_BITS) + F.col(place_in_file)
-    return lookup(rows, settled(files), "file_name").withColumn("row_no", row_no).drop("file_no")
+    by_name, length = Sequence(key=(), order=("file_name",)), F.col("length")
+    files = by_name.slice(rows.groupBy("file_name").agg(F.max(place_in_file).alias("length")))
+    starts = by_name.measure(files, end=running_sum(length)).select("file_name", (F.col("end") - length).alias("start"))
+    placed = lookup(rows, settled(starts), "file_name")
+    return placed.withColumn("row_no", F.col("start") + F.col(place_in_file)).drop("start")

@@ -44,9 +44,16 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._files.listStatus(self._path(self.path(name))))
         return sorted(entry for entry in found if not entry.startswith((".", "_")))
 
-    def size(self, name: str) -> int:
-        """The bytes in all files under a subfolder."""
-        return self._files.getContentSummary(self._path(self.path(name))).getLength()
+    def make(self, name: str) -> None:
+        """Make a subfolder, unless it exists."""
+        self._files.mkdirs(self._path(self.path(name)))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a subfolder a name that isn't taken."""
+        target = self._path(self.path(new_name))
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path(self.path(name)), target):
+            raise OSError(f"can't move {self.path(name)} to {self.path(new_name)}")
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(self.path(name)))
@@ -55,6 +62,12 @@ class Folder:
         finally:
             stream.close()
 
+    def ensure_text(self, name: str, text: str) -> None:
+        """Create a file, unless it exists with this very text. One with another text is an error."""
+        is_created = not self.exists(name) and self.create_text(name, text)
+        if not is_created and self.read_text(name) != text:
+            raise FileExistsError(f"{self.path(name)} exists with other content; move it away to have it written anew")
+
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear complete or not at all. Returns false if its name is taken."""
         target = self._path(self.path(name))

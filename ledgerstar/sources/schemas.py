@@ -35,5 +35,6 @@ SCHEMAS = {
     "transaction_excel": _feed("timestamp_ntz"),
     "transaction_csv": _feed("string"),
     "transaction_db": _feed("string"),
+    "transaction_manual": _feed("string"),
     "csv_landing": "file_name string, line_no bigint, line_text string",
 }

@@ -1,12 +1,13 @@
 """Writing tables as Parquet folders that are never changed afterwards, and reading any choice of them.
 
-A folder is ``write=<id>/table=<name>``, followed by ``/<month column>=<first day>`` for a monthly table.
+A folder is ``write=<id>/table=<name>``, followed by its *part* if it has one. A monthly table's parts are its months.
+Any other table is written whole at first, and in buckets of its keys once single rows of it are changed.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +19,14 @@ from ledgerstar.model import Table
 from ledgerstar.session import shuffle_partitions
 from ledgerstar.sources.folders import Folder
 
-# Every task writes a file for each month that it sees. With more tasks than this, avoiding all those small
+KEY_BUCKETS = 16
+
+# Every task writes a file for each part that it sees. With more tasks than this, avoiding all those small
 # files is worth a shuffle.
-MAX_WRITERS_PER_MONTH = 256
+MAX_WRITERS_PER_PART = 256
+
+_BUCKET = "bucket"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -39,10 +45,20 @@ class TableFiles:
         self.root = root
 
     def write(self, table: Table, rows: DataFrame) -> Written:
-        """Write ``rows`` to new folders."""
-        write, rows = _new_write(), with_month(table, rows)
-        rows.write.partitionBy(*table.partition_columns).parquet(self.root.path(f"{write}/table={table.name}"))
-        return self._read_back(write, table, rows.schema)
+        """Write ``rows`` to a new folder, or to one per month."""
+        if table.monthly:
+            return self.write_parts(table, rows)
+        folder = f"{_new_write()}/table={table.name}"
+        rows.write.parquet(self.root.path(folder))
+        return Written(self.scan(table, rows.schema, [folder]), [folder])
+
+    def write_parts(self, table: Table, rows: DataFrame) -> Written:
+        """Write ``rows`` to one new folder per month or key bucket."""
+        folder, part = f"{_new_write()}/table={table.name}", table.monthly.month if table.monthly else _BUCKET
+        placed = rows.withColumn(part, _part(table))
+        _gathered(placed, [part]).write.partitionBy(part).parquet(self.root.path(folder))
+        folders = self._subfolders(folder)
+        return Written(self.scan(table, (placed if table.monthly else rows).schema, folders), folders)
 
     def write_split(
         self, rows: DataFrame, is_good: Column, good: tuple[Table, Sequence[str]], bad: tuple[Table, Sequence[str]]
@@ -57,9 +73,9 @@ class TableFiles:
         own |= {name: F.when(~is_good, F.col(name)) for name in bad_columns if name not in good_columns}
         destination = F.when(is_good, good_table.name).otherwise(bad_table.name).alias("table")
         values = (own.get(name, F.col(name)).alias(name) for name in dict.fromkeys([*good_columns, *bad_columns]))
-        write, both = _new_write(), with_month(good_table, rows.select(*values, destination))
-        writer = gathered_by_month(good_table, both).write
-        writer.partitionBy("table", *good_table.partition_columns).parquet(self.root.path(write))
+        write, month = _new_write(), good_table.partition_columns
+        both = rows.select(*values, destination).withColumns({name: _part(good_table) for name in month})
+        _gathered(both, month).write.partitionBy("table", *month).parquet(self.root.path(write))
         return tuple(
             self._read_back(write, table, both.select(*columns, *table.partition_columns).schema)
             for table, columns in (good, bad)
@@ -79,27 +95,35 @@ class TableFiles:
     def _read_back(self, write: str, table: Table, schema: StructType) -> Written:
         folder = f"{write}/table={table.name}"
         if table.monthly:
-            folders = [f"{folder}/{month}" for month in self.root.names(folder)]
+            folders = self._subfolders(folder)
         else:
             folders = [folder] if self.root.exists(folder) else []
         return Written(self.scan(table, schema, folders), folders)
 
+    def _subfolders(self, folder: str) -> list[str]:
+        return [f"{folder}/{part}" for part in self.root.names(folder)]
 
-def with_month(table: Table, rows: DataFrame) -> DataFrame:
-    """Add the month column by which ``table`` is laid out, if it has one."""
-    return rows.withColumn(table.monthly.month, month_of(table.monthly.moment)) if table.monthly else rows
 
+def parts_of(table: Table, rows: DataFrame) -> set[str]:
+    """The months, by their first days, or the key buckets in which ``table`` would hold ``rows``."""
+    return {part or _NULL_PART for (part,) in rows.select(_part(table).cast("string")).distinct().collect()}
 
-def gathered_by_month(table: Table, rows: DataFrame) -> DataFrame:
-    """Prepare rows that a shuffle has scattered for being written to a monthly table in files of a good size."""
-    if table.monthly and shuffle_partitions(rows.sparkSession) > MAX_WRITERS_PER_MONTH:
-        return rows.hint("rebalance", table.monthly.month)
-    return rows
 
+def may_hold(folder: str, parts: Collection[str]) -> bool:
+    """Whether a folder is one of ``parts``, or was written whole."""
+    _, _, *part = folder.split("/")
+    return not part or part[0].partition("=")[2] in parts
 
-def month_of_folder(folder: str) -> str:
-    """The first day, as text, of the month in a monthly table's folder. Other tables give one value for all."""
-    return folder.rpartition("=")[2]
+
+def _part(table: Table) -> Column:
+    return month_of(table.monthly.moment) if table.monthly else F.pmod(F.xxhash64(*table.key), KEY_BUCKETS)
+
+
+def _gathered(rows: DataFrame, part_columns: Sequence[str]) -> DataFrame:
+    """Bring each part's rows together, in tasks of a good size, if there are many tasks."""
+    if part_columns and shuffle_partitions(rows.sparkSession) > MAX_WRITERS_PER_PART:
+        return rows.hint("rebalance", *part_columns)
+    return rows
 
 
 def _new_write() -> str:

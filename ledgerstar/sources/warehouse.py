@@ -1,36 +1,28 @@
-"""Publishing the warehouse's tables all at once or not at all.
+"""Publishing the warehouse's tables all at once or not at all, by switching to new folders.
 
 Every write goes to new Parquet folders under ``data``. They become visible when a numbered file in
 ``_commits`` lists them. A job that fails or is stopped before that leaves the previous version in place,
-tables changed together appear together, and a reader keeps the version it started with.
+tables changed together appear together, and a reader keeps the version it started with. A table is just the
+rows of its listed folders, so any Parquet reader can read it.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from datetime import date
-from functools import cached_property, reduce
-from itertools import groupby
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerstar.model import Monthly, Table
-from ledgerstar.operators.dedup import keep_last
-from ledgerstar.operators.joins import join_null_safe
 from ledgerstar.scratch import scratch_folder
 from ledgerstar.sources.folders import Folder
-from ledgerstar.sources.table_files import TableFiles, Written, month_of_folder, with_month
+from ledgerstar.sources.table_files import TableFiles, Written, may_hold
 
 COMMITS, DATA = "_commits", "data"
-REMOVED = "_removed"
-
-# How many patches, and how many parts per month, a table collects before some are merged.
-MAX_PATCHES, MAX_PARTS = 8, 32
 
 _commit_lock = threading.Lock()
 
@@ -86,26 +78,17 @@ class Warehouse:
         return number, json.loads(self.folder.read_text(_commit_file(number))) if number else {}
 
     def folders(self, table: Table) -> list[str]:
-        """The Parquet folders of a table without patches, for tools that read files directly."""
-        version = self.latest()[1][table.name]
-        if version["patches"]:
-            raise ValueError(f"{table.name} has patches: apply them first")
-        return [self.files.root.path(part) for part in version["parts"]]
+        """The Parquet folders of a table, for tools that read files directly."""
+        return [self.files.root.path(folder) for folder in self.begin().folders(table)]
 
     def unused_folders(self) -> list[str]:
         """Written folders that the current version doesn't use, for a retention job to expire."""
-        versions = [entry for entry in self.latest()[1].values() if "parts" in entry]
-        used = {folder.split("/")[0] for version in versions for folder in version["parts"] + version["patches"]}
+        used = {folder.split("/")[0] for entry in self.latest()[1].values() for folder in entry.get("folders", ())}
         return [self.files.root.path(write) for write in self.folder.names(DATA) if write not in used]
 
 
 class Change:
-    """Writes to any number of tables, which ``commit`` publishes together. Reads see these writes.
-
-    A table's version has *parts*, folders whose rows add up to the table, and *patches*, folders of rows
-    that replace or remove the rows with their key. Patches let an upsert cost as much as the rows it
-    changes instead of as much as the table.
-    """
+    """Writes to any number of tables, which ``commit`` publishes together. Reads see these writes."""
 
     def __init__(self, warehouse: Warehouse, base: dict):
         self.warehouse = warehouse
@@ -128,51 +111,31 @@ class Change:
         return [
             Table(name, tuple(entry["key"]), monthly=Monthly(*entry["monthly"]) if entry["monthly"] else None)
             for name, entry in sorted((self._base | self._staged).items())
-            if "parts" in entry
+            if "folders" in entry
         ]
 
-    def read(self, table: Table) -> DataFrame:
+    def folders(self, table: Table) -> list[str]:
+        return self.entry(table.name)["folders"] if self.has(table) else []
+
+    def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
+        """The table, in the columns that it was last written with; or only the folders that may hold ``parts``."""
         if not self.has(table):
             raise LookupError(f"{table.name} has not been loaded into {self.warehouse.folder.uri}")
-        rows = self._scan(table, self._parts(table))
-        return self._patched(table, rows) if self._patches(table) else rows
+        folders = [folder for folder in self.folders(table) if parts is None or may_hold(folder, parts)]
+        return self.warehouse.files.scan(table, StructType.fromJson(self.entry(table.name)["schema"]), folders)
 
     def replace(self, table: Table, rows: DataFrame | Written) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._put(table, rows, kept=[], patches=[])
+        return self._put(table, rows, kept=[])
 
     def append(self, table: Table, rows: DataFrame | Written) -> DataFrame:
-        """Add rows whose keys the table has never held, and return just these rows as written."""
-        added = self._put(table, rows, kept=self._parts(table), patches=self._patches(table))
-        self._merge_small_parts(table)
-        return added
-
-    def replace_months(self, table: Table, rows: DataFrame, months: Iterable[date | str]) -> DataFrame:
-        """Make ``rows`` the content of ``months``, given by their first days, and return them as written."""
-        self.apply_patches(table)
-        replaced = set(map(str, months))
-        kept = [part for part in self._parts(table) if month_of_folder(part) not in replaced]
-        return self._put(table, rows, kept, patches=[])
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Put each of ``rows``, one per key, in place of its key's row.
-
-        A row that is true in an optional ``REMOVED`` column takes its key's row out instead.
-        """
-        removed = F.col(REMOVED).eqNullSafe(True) if REMOVED in rows.columns else F.lit(False)
-        if not self.has(table):
-            self.replace(table, rows.where(~removed).drop(REMOVED))
-            return
-        patch = self.warehouse.files.write(_patch_table(table), with_month(table, rows).withColumn(REMOVED, removed))
-        schema = self._widened(table, patch.rows.drop(REMOVED))
-        self._stage(table, schema, self._parts(table), self._patches(table) + patch.folders)
-        if len(self._patches(table)) > MAX_PATCHES:
-            self._reduce_patches(table)
-
-    def apply_patches(self, table: Table) -> None:
-        """Rewrite the months that patches touch, so that reading the table needs no join."""
-        if self._patches(table):
-            self._rewrite(table, self._touched_parts(table))
+        """Add rows whose keys the table doesn't hold, and return just these rows as written."""
+        return self._put(table, rows, kept=self.folders(table))
+
+    def replace_parts(self, table: Table, rows: DataFrame, parts: Collection[str]) -> DataFrame:
+        """Put ``rows`` in place of what ``read`` gives for these months or key buckets, and return them as written."""
+        kept = [folder for folder in self.folders(table) if not may_hold(folder, parts)]
+        return self._put(table, self.warehouse.files.write_parts(table, rows), kept)
 
     def commit(self) -> None:
         """Publish all writes as the next version. Other jobs may have changed other tables meanwhile."""
@@ -187,86 +150,12 @@ class Change:
                 elif self.warehouse.latest()[0] == number:
                     raise OSError(f"can't write a commit to {self.warehouse.folder.uri}")
 
-    def _parts(self, table: Table) -> list[str]:
-        return self.entry(table.name)["parts"] if self.has(table) else []
-
-    def _patches(self, table: Table) -> list[str]:
-        return self.entry(table.name)["patches"] if self.has(table) else []
-
-    def _schema(self, table: Table) -> StructType:
-        return StructType.fromJson(self.entry(table.name)["schema"])
-
-    def _widened(self, table: Table, rows: DataFrame) -> StructType:
-        """The table's schema plus the columns that only ``rows`` have. Older rows read them as null."""
-        schema = self._schema(table)
-        return StructType([*schema, *(field for field in rows.schema if field.name not in schema.names)])
-
-    def _stage(self, table: Table, schema: StructType, parts: list[str], patches: list[str]) -> None:
-        layout = {"key": list(table.key), "monthly": list(table.monthly or ())}
-        self.note(table.name, **layout, schema=schema.jsonValue(), parts=parts, patches=patches)
-
-    def _put(self, table: Table, rows: DataFrame | Written, kept: list[str], patches: list[str]) -> DataFrame:
+    def _put(self, table: Table, rows: DataFrame | Written, kept: list[str]) -> DataFrame:
         written = rows if isinstance(rows, Written) else self.warehouse.files.write(table, rows)
-        schema = self._widened(table, written.rows) if kept or patches else written.rows.schema
-        self._stage(table, schema, kept + written.folders, patches)
+        layout = {"key": list(table.key), "monthly": list(table.monthly or ())}
+        self.note(table.name, **layout, schema=written.rows.schema.jsonValue(), folders=kept + written.folders)
         return written.rows
 
-    def _scan(self, table: Table, parts: list[str]) -> DataFrame:
-        return self.warehouse.files.scan(table, self._schema(table), parts)
-
-    def _patched(self, table: Table, rows: DataFrame) -> DataFrame:
-        latest = self._latest_rows(table, self._patches(table))
-        untouched = join_null_safe(rows, latest.select(*table.key), table.key, "anti")
-        return untouched.unionByName(latest.where(~F.col(REMOVED)).drop(REMOVED))
-
-    def _latest_rows(self, table: Table, patches: list[str]) -> DataFrame:
-        schema = self._schema(table).add(REMOVED, "boolean")
-        scans = [self.warehouse.files.scan(_patch_table(table), schema, [folder]) for folder in patches]
-        if len(scans) == 1:
-            return scans[0]
-        numbered = (scan.withColumn("_patch", F.lit(number)) for number, scan in enumerate(scans))
-        return keep_last(reduce(DataFrame.unionByName, numbered), table.key, ["_patch"]).drop("_patch")
-
-    def _touched_parts(self, table: Table) -> list[str]:
-        """The parts of the months that hold a patched key, or all if the table has no months."""
-        parts = self._parts(table)
-        if not table.monthly:
-            return parts
-        patched = self._latest_rows(table, self._patches(table))
-        replaced = join_null_safe(self._scan(table, parts), patched, table.key, "semi")
-        months = {month for (month,) in replaced.select(F.col(table.monthly.month).cast("string")).distinct().collect()}
-        return parts if None in months else [part for part in parts if month_of_folder(part) in months]
-
-    def _rewrite(self, table: Table, touched: list[str]) -> None:
-        kept = [part for part in self._parts(table) if part not in touched]
-        self._put(table, self._patched(table, self._scan(table, touched)), kept, patches=[])
-
-    def _reduce_patches(self, table: Table) -> None:
-        """Apply the patches once they are a quarter the size of what they touch, and until then merge the newer ones.
-
-        Either way the bytes rewritten stay in proportion to the bytes changed.
-        """
-        files, patches, touched = self.warehouse.files, self._patches(table), self._touched_parts(table)
-        sizes = [files.root.size(patch) for patch in patches]
-        if 4 * sum(sizes) >= sum(map(files.root.size, touched)):
-            self._rewrite(table, touched)
-            return
-        older = next((n for n, size in enumerate(sizes[:-2]) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
-        merged = files.write(_patch_table(table), self._latest_rows(table, patches[older:]))
-        self._stage(table, self._schema(table), self._parts(table), patches[:older] + merged.folders)
-
-    def _merge_small_parts(self, table: Table) -> None:
-        """Keep a stream of small appends from leaving a table with ever more folders."""
-        for _, group in groupby(sorted(self._parts(table), key=month_of_folder), month_of_folder):
-            if len(parts := list(group)) > MAX_PARTS:
-                small = sorted(parts, key=self.warehouse.files.root.size)[: MAX_PARTS // 2 + 1]
-                kept = [part for part in self._parts(table) if part not in small]
-                self._put(table, self._scan(table, small), kept, self._patches(table))
-
 
 def _commit_file(number: int) -> str:
     return f"{COMMITS}/{number:012d}.json"
-
-
-def _patch_table(table: Table) -> Table:
-    return Table(f"{table.name}Patch", table.key)

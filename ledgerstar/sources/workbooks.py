@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from ledgerstar.sources.xlsx import UNREADABLE, Workbook
 
 STAGED_EXCEL = Table("StagedExcel", key=("file_name", "sheet_row"))
 
+BATCH_ROWS = 10_000
+
 _DAYS_FROM_1900_TO_1904 = 1462
 
 # What is unpacked from a sheet's row. ``date_origin`` is where a numeric date's days count from.
@@ -28,14 +31,14 @@ _CELLS = pa.schema(
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``received_at`` and ``content`` of the workbooks in a folder.
+    """``file_name``, ``received_at`` and ``content`` of the workbooks in and below a folder.
 
     A name such as ``tx_20240327T160000.xlsx`` gives the delivery time; otherwise the file's own does.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
     stamp = F.regexp_substr(F.col("file_name"), F.lit(r"\d{8}T\d{6}(?:\.\d{1,6})?"))
     named_time = F.regexp_replace(stamp, r"(\d{4})(..)(..)T(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
-    return files.select(*file_identity(), "content").withColumn(
+    return files.select(*file_identity(spark, folder), "content").withColumn(
         "received_at", F.coalesce(named_time.try_cast("timestamp_ntz"), "received_at")
     )
 
@@ -44,7 +47,7 @@ def parse_workbooks(files: DataFrame) -> DataFrame:
     """One row per filled row below the header of each workbook's first sheet.
 
     Date cells keep their wall-clock time; dates typed in as text are read like any feed's. A workbook
-    that can't be opened gives one row that has only its name, its time and the ``problem``.
+    that can't be read to its end gives, as its last, a row with only its name, its time and the ``problem``.
     """
     shipped(Workbook)
     files = files.select("file_name", "received_at", "content")
@@ -74,19 +77,23 @@ def _whole_number(cell: Column) -> Column:
 
 
 def _sheet_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each workbook's rows only once all are read. The format limits a sheet to 1,048,576 of them."""
+    """Unpack each sheet a batch at a time, so that none is ever held whole."""
     for batch in batches:
         for file_name, received_at, content in zip(*batch.columns):
-            try:
-                rows = list(_feed_cells(Workbook(content.as_py())))
-            except UNREADABLE as error:
-                rows = [(*[None] * (len(_CELLS) - 1), f"{type(error).__name__}: {error}")]
-            if rows:
+            sheet = _cells_or_problem(content.as_py())
+            while rows := list(islice(sheet, BATCH_ROWS)):
                 identity = [pa.repeat(file_name, len(rows)), pa.repeat(received_at, len(rows))]
                 cells = map(pa.array, zip(*rows), _CELLS.types)
                 yield pa.record_batch([*identity, *cells], names=["file_name", "received_at", *_CELLS.names])
 
 
+def _cells_or_problem(content: bytes) -> Iterator[tuple]:
+    try:
+        yield from _feed_cells(Workbook(content))
+    except UNREADABLE as error:
+        yield *[None] * (len(_CELLS) - 1), f"{type(error).__name__}: {error}"
+
+
 def _feed_cells(workbook: Workbook) -> Iterator[tuple]:
     rows, empty = workbook.rows(), (None, False)
     _, header = next(rows, (0, {}))

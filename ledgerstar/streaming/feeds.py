@@ -13,9 +13,10 @@ from ledgerstar.operators.joins import join_many
 from ledgerstar.operators.pruning import in_months, in_span, months_of
 from ledgerstar.plans.loads.fact import known_dimensions
 from ledgerstar.plans.loads.feeds import broken_rules, convert, raw_feeds, with_foreign_keys
+from ledgerstar.plans.loads.upserts import remove
 from ledgerstar.scratch import materialize
 from ledgerstar.sources.catalog import Sources
-from ledgerstar.sources.warehouse import REMOVED, Change, Warehouse
+from ledgerstar.sources.warehouse import Change, Warehouse
 from ledgerstar.streaming.runner import run_stream
 
 FEED_QUALITY = Table("FeedQuality", key=("feed", "hour_start"))
@@ -87,11 +88,10 @@ def stream_feed_match(
             .select(F.col("row_no").alias("csv_row_no"), "transaction_id", "received_at")
             .join(confirmed, "csv_row_no", "anti")
         )
-        change.append(FEED_MATCHES, pairs.drop("csv_is_fresh").unionByName(unconfirmed, allowMissingColumns=True))
         if earlier is not None:
-            withdrawn = confirmed.where(~F.col("csv_is_fresh")).drop("csv_is_fresh")
-            marker = {"db_row_no": F.lit(None).cast("bigint"), REMOVED: F.lit(True)}
-            change.upsert(FEED_MATCHES, withdrawn.withColumns(marker))
+            withdrawn = confirmed.where(~F.col("csv_is_fresh"))
+            remove(change, FEED_MATCHES, withdrawn.withColumn("db_row_no", F.lit(None).cast("bigint")))
+        change.append(FEED_MATCHES, pairs.drop("csv_is_fresh").unionByName(unconfirmed, allowMissingColumns=True))
 
     run_stream("feed-match", rows, warehouse, match, every)
     return warehouse.read(FEED_MATCHES).drop(*FEED_MATCHES.monthly)

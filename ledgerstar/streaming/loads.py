@@ -13,22 +13,23 @@ from pyspark.sql import functions as F
 
 from ledgerstar.model import DIM_ACCOUNT, FACT, Table
 from ledgerstar.operators.joins import lookup
-from ledgerstar.operators.pruning import in_span, narrow_to
-from ledgerstar.plans.loads.accounts import apply_changes
-from ledgerstar.plans.loads.fact import REJECTS, accepted, known_dimensions, update_rejects, write_judged
-from ledgerstar.plans.loads.feeds import FEED_ORDER, convert, first_copies, judge, priority_of, raw_feeds
+from ledgerstar.operators.pruning import in_id_ranges, narrow_to
+from ledgerstar.plans.loads.accounts import apply_changes, follows_log, with_log_place
+from ledgerstar.plans.loads.fact import REJECTS, known_dimensions, update_rejects, with_lineage, write_judged
+from ledgerstar.plans.loads.feeds import convert, first_copies, judge, place_of, raw_feeds
 from ledgerstar.plans.loads.ingest import QUARANTINED_LINES, write_csv_lines
-from ledgerstar.plans.star import to_warehouse
+from ledgerstar.plans.loads.merge import exchange_facts
+from ledgerstar.plans.loads.totals import recount_totals
 from ledgerstar.scratch import materialize
 from ledgerstar.sources import csv_files
 from ledgerstar.sources.catalog import Sources
-from ledgerstar.sources.warehouse import REMOVED, Change, Warehouse
+from ledgerstar.sources.table_files import Written
+from ledgerstar.sources.warehouse import Change, Warehouse
 from ledgerstar.streaming.runner import run_stream
 
 CSV_LEDGER = Table("CsvLedger", key=("file_name",))
 
-# The columns in which a streamed fact row remembers its feed row.
-_ORIGIN = {"SourceFeed": "feed", "SourceRowNo": "row_no"}
+_ACCOUNT_STREAM = "account-upsert"
 
 
 def stream_fact_load(
@@ -36,10 +37,10 @@ def stream_fact_load(
 ) -> DataFrame:
     """Keep the fact and the reject table current from the three feeds.
 
-    Both tables remember which feed row each transaction came from. A better-ranked copy that arrives later
-    takes its place, and takes it out of the fact if that copy is invalid. New transactions are appended,
-    and only such corrections are written as patches. A fact row from a batch load is replaced by any valid
-    copy and removed by none.
+    Both tables remember which feed row each transaction came from, whichever job wrote it. A better-ranked copy
+    that arrives later takes its place, and takes it out of the fact if that copy is invalid. New transactions are
+    appended, and only months that lose a row are rewritten. A posted row, which came from no feed, is replaced by
+    any valid copy and removed by none. Stored daily totals change in the same commit.
     """
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, warehouse)
 
@@ -47,19 +48,16 @@ def stream_fact_load(
         held = _held_copies(change, rows)
         winners = first_copies(rows) if held is None else _outranking(rows, held)
         judged = judge(convert(winners), known_dimensions(sources, warehouse), keys_from=rows)
-        judged = judged.withColumns({name: F.col(origin) for name, origin in _ORIGIN.items()})
-        if held is None:
-            new, refused = write_judged(warehouse, judged, *_ORIGIN)
+        new, refused = write_judged(warehouse, judged)
+        if change.has(FACT):
+            exchange_facts(change, _outranked(change, new, refused), new)
         else:
-            judged, is_valid, is_held = materialize(judged, "judged"), F.isnull("reason"), F.isnotnull("removable")
-            corrections = judged.where(is_held & (is_valid | F.col("removable"))).withColumn(REMOVED, ~is_valid)
-            change.upsert(FACT, to_warehouse(corrections, FACT.columns, *_ORIGIN, REMOVED))
-            new, refused = write_judged(warehouse, judged.where(~(is_held & is_valid)), *_ORIGIN)
-        change.append(FACT, new)
-        update_rejects(change, refused, accepted(judged))
+            change.replace(FACT, new)
+            recount_totals(change)
+        update_rejects(change, refused, new.rows)
 
     run_stream("fact-load", raw_feeds(sources.stream), warehouse, load, every)
-    return warehouse.read(FACT).select(*FACT.columns, "SourceFeed")
+    return with_lineage(warehouse.read(FACT)).select(*FACT.columns, "SourceFeed")
 
 
 def stream_dim_account_upsert(
@@ -67,16 +65,23 @@ def stream_dim_account_upsert(
 ) -> DataFrame:
     """Keep DimAccount current from the change log. Deleted accounts stay, marked ``IsDeleted``.
 
-    An older change that arrives late never overwrites a newer one, and repeated rows change nothing.
+    An older change that arrives late never overwrites a newer one, and repeated rows change nothing. If a full
+    load has replaced the table meanwhile, the whole log is applied to it again.
     """
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, warehouse)
 
+    def recover_from_reload(change: Change) -> None:
+        if change.entry(_ACCOUNT_STREAM) and not follows_log(change.read(DIM_ACCOUNT)):
+            apply_changes(change, sources, sources.read("account_change"))
+
     def apply(change: Change, log: DataFrame) -> None:
+        recover_from_reload(change)
         apply_changes(change, sources, log)
 
-    run_stream("account-upsert", sources.stream("account_change"), warehouse, apply, every)
-    is_deleted = F.ifnull("IsDeleted", F.lit(False)).alias("IsDeleted")
-    return warehouse.read(DIM_ACCOUNT).select(*DIM_ACCOUNT.columns, is_deleted, "LastChangeID")
+    with warehouse.change() as before_any_batch:
+        recover_from_reload(before_any_batch)
+    run_stream(_ACCOUNT_STREAM, sources.stream("account_change"), warehouse, apply, every)
+    return with_log_place(warehouse.read(DIM_ACCOUNT)).select(*DIM_ACCOUNT.columns, "IsDeleted", "LastChangeID")
 
 
 def stream_csv_ingest(
@@ -85,7 +90,7 @@ def stream_csv_ingest(
     """Stage each CSV file once as it lands, quarantine its bad lines, and return the ledger of all files.
 
     ``source`` is the landing folder, or sources with a ``csv_landing``. Files must arrive whole. One whose
-    name is already in the ledger is ignored.
+    path is already in the ledger is ignored.
     """
     sources, warehouse = Sources.open_landing(spark, source), Warehouse.open(spark, warehouse)
 
@@ -104,33 +109,36 @@ def stream_csv_ingest(
 
 
 def _held_copies(change: Change, batch: DataFrame) -> DataFrame | None:
-    """What the fact and the reject table hold of a batch's transactions; nothing if neither exists.
+    """Per ``transaction_id`` of a batch, the ``best`` and ``worst`` place in feed order of its stored copies.
 
-    Per ``transaction_id``, ``held`` is the place in feed order of the copy that they came from, if that is
-    known, and ``removable`` says whether that copy was streamed into the fact.
+    These differ where a merge has rejected a copy and kept another in the fact. Nothing if neither table exists.
     """
     tables = []
     if change.has(REJECTS):
-        tables.append(change.read(REJECTS).select("transaction_id", "feed", "row_no", F.lit(False)))
+        tables.append(change.read(REJECTS).select("transaction_id", "feed", "row_no"))
     if change.has(FACT):
-        fact = change.read(FACT)
-        feed, row_no = (F.col(name) if name in fact.columns else F.lit(None) for name in _ORIGIN)
-        tables.append(fact.select("TransactionID", feed.cast("string"), row_no.cast("bigint"), feed.isNotNull()))
+        tables.append(with_lineage(change.read(FACT)).select("TransactionID", "SourceFeed", "SourceRowNo"))
     if not tables:
         return None
-    copies = reduce(DataFrame.union, tables).toDF("transaction_id", "feed", "row_no", "removable")
-    place = F.when(F.isnotnull("feed"), F.struct(priority_of(F.col("feed")).alias("priority"), "row_no"))
-    return (
-        narrow_to(copies.where(in_span(batch, "transaction_id")), batch, "transaction_id")
-        .groupBy("transaction_id")
-        .agg(F.min(place).alias("held"), F.max("removable").alias("removable"))
-    )
+    copies = reduce(DataFrame.union, tables).toDF("transaction_id", "feed", "row_no")
+    near = copies.where(F.isnotnull("feed") & in_id_ranges(batch, "transaction_id"))
+    places = F.min(place_of()).alias("best"), F.max(place_of()).alias("worst")
+    return narrow_to(near, batch, "transaction_id").groupBy("transaction_id").agg(*places)
 
 
 def _outranking(batch: DataFrame, held: DataFrame) -> DataFrame:
-    """The batch's first copies, with the columns of ``held``, unless the held copy comes before them."""
+    """The batch's first copies that are new, or come before a stored copy and after none."""
     compared = lookup(first_copies(batch), held, "transaction_id", sample_from=batch)
-    return compared.where(F.isnull("held") | (F.struct(*FEED_ORDER) < F.col("held")))
+    return compared.where(F.isnull("best") | ((place_of() <= F.col("best")) & (place_of() < F.col("worst"))))
+
+
+def _outranked(change: Change, new: Written, refused: Written) -> DataFrame:
+    """The fact's rows that give way to a batch's winners."""
+    valid, invalid = new.rows.select("TransactionID", F.lit(True)), refused.rows.select("transaction_id", F.lit(False))
+    winners = valid.union(invalid).toDF("TransactionID", "is_valid")
+    near = with_lineage(change.read(FACT)).where(in_id_ranges(winners, "TransactionID"))
+    beaten = near.join(winners, "TransactionID").where(F.col("is_valid") | F.isnotnull("SourceFeed"))
+    return materialize(beaten.select("TransactionID", "TransactionDate", "Amount"), "outranked")
 
 
 def _ledger(files: DataFrame, lines: DataFrame) -> DataFrame:

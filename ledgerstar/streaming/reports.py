@@ -16,6 +16,7 @@ from ledgerstar.functions.money import as_total, balance_change, or_zero, total
 from ledgerstar.functions.text import equals
 from ledgerstar.model import ACTIVE, FACT, WITHDRAWAL, Monthly, Table
 from ledgerstar.operators.pruning import in_months, months_of, narrow_to
+from ledgerstar.plans.loads.upserts import upsert
 from ledgerstar.plans.reports.daily import daily_totals
 from ledgerstar.plans.star import Star, to_warehouse
 from ledgerstar.scratch import materialize
@@ -26,7 +27,7 @@ from ledgerstar.streaming.runner import run_stream
 LIVE_DAILY = Table("LiveDailyTransaction", key=("Date",))
 LIVE_BALANCES = Table("LiveAccountBalance", key=("account_id",))
 WITHDRAWAL_COUNTS = Table("WithdrawalCount", monthly=Monthly("month", "step_start"))
-VELOCITY_ALERTS = Table("VelocityAlert", key=("account_id", "period_start"))
+VELOCITY_ALERTS = Table("VelocityAlert", key=("account_id", "period_start"), monthly=Monthly("month", "period_start"))
 
 # An alert period is an hour long, and one starts every quarter of an hour.
 STEP_MINUTES, STEPS_PER_PERIOD = 15, 4
@@ -50,8 +51,8 @@ def stream_account_balance(
 ) -> DataFrame:
     """Keep each used active account's balance current, by the balance report's rule.
 
-    A batch writes only the accounts that it touched. The last transaction is the latest by date, not the
-    last to arrive.
+    A batch rewrites only the key buckets that it touched. The last transaction is the latest by date, not
+    the last to arrive.
     """
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, warehouse)
     running = _posted(sources).groupBy("AccountID").agg(
@@ -69,7 +70,7 @@ def stream_account_balance(
             F.col("last.TransactionID").alias("last_transaction_id"),
             F.col("last.TransactionDate").alias("last_transaction_at"),
         )
-        change.upsert(LIVE_BALANCES, balances)
+        upsert(change, LIVE_BALANCES, balances)
 
     run_stream("account-balance", running, warehouse, publish_balances, every, "update")
     return warehouse.read(LIVE_BALANCES)
@@ -85,7 +86,7 @@ def stream_velocity_alerts(
     """Keep one alert per account and hour-long period with at least ``min_withdrawals`` withdrawals.
 
     Each batch appends its counts per account and quarter of an hour, reads the earlier counts of its own
-    accounts and months, and writes only the periods that it touched.
+    accounts and months, and rewrites only the months in which it raises or changes an alert.
     """
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, warehouse)
     steps = [timedelta(minutes=STEP_MINUTES * step) for step in range(STEPS_PER_PERIOD)]
@@ -115,11 +116,11 @@ def stream_velocity_alerts(
             )
         )
         alerts = periods.where(F.col("moved") & (F.col("withdrawals") >= min_withdrawals))
-        change.upsert(VELOCITY_ALERTS, alerts.drop("moved"))
+        upsert(change, VELOCITY_ALERTS, alerts.drop("moved"))
 
     withdrawals = _posted(sources).where(equals("TransactionType", WITHDRAWAL))
     run_stream("velocity-alerts", withdrawals, warehouse, raise_alerts, every)
-    return warehouse.read(VELOCITY_ALERTS)
+    return warehouse.read(VELOCITY_ALERTS).drop("month")
 
 
 def _posted(sources: Sources) -> DataFrame:

@@ -20,6 +20,7 @@ LARGEST_AMOUNT = "9999999999999.99"
 ODD_FLOATS = (2.675, -2.665, 0.005, 1e13, 9999999999999.996, 9999999999999.99, float("nan"), float("inf"), 1e300)
 ODD_MOMENTS = ("1900-01-01", "2023-01-31 23:59:59.999999", "2023-03-12 02:30", "2024-01-22 23:59:59.999", "2024-02-01")
 DATE_LAYOUTS = ("%d-%m-%Y %H:%M:%S", "%Y-%m-%d %H:%M:%S", "%m/%d/%Y %H:%M:%S", "%m-%d-%Y", " %d %b %Y ", "%Y%m%d")
+TYPED_IN = ("%B %d, %Y %I:%M %p", "%a, %d %b %Y %H:%M:%S +0700", "%d.%m.%Y %H:%M", "%dth-%b-%Y", "%Y-%m-%d")
 BROKEN_DATES = ("", "today", "31-02-2024 10:00:00", "45308", "1724-03-01", "0000-01-01", "2024-01-01 24:00:00")
 HEADERS = (
     "transaction_id,account_id,transaction_date,amount,transaction_type,branch_id",
@@ -67,12 +68,12 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         amount = money(rarely(pick(*AMOUNTS), *AMOUNTS, LARGEST_AMOUNT))
         return transaction_id, skewed(44), when, maybe(amount), maybe(pick(*TYPES)), skewed(8)
 
-    def feed(size: int, typed: bool) -> list[tuple]:
+    def feed(size: int, typed: bool, layouts=DATE_LAYOUTS) -> list[tuple]:
         records = []
         for row_no in chance.sample(range(-50, 5000), size):
             when = moment("2024-01-20", 60)
             received = when.replace(minute=0, second=0) + timedelta(hours=pick(-30, 1, 24, 24, 300))
-            text = rarely(when.strftime(pick(*DATE_LAYOUTS)), *BROKEN_DATES)
+            text = rarely(when.strftime(pick(*layouts)), *BROKEN_DATES)
             values = (
                 skewed(300),
                 skewed(44),
@@ -109,4 +110,5 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "transaction_csv": feed(240, typed=False),
         "transaction_db": feed(300, typed=False),
         "csv_landing": [line for file in files for line in csv_file(*file)],
+        "transaction_manual": feed(200, typed=False, layouts=TYPED_IN),
     }

@@ -3,6 +3,9 @@
 import json
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from ledgerstar.model import STAR_TABLES
 from ledgerstar.plans.quality.audit import amount_outliers
 from ledgerstar.plans.quality.inputs import source_health_check
@@ -53,7 +56,17 @@ def test_the_health_check_finds_bad_keys_empty_columns_and_missing_inputs(spark,
         ("src_branch", 3, 1, 1, "branch_location", None),
     ]
     problems = dict(rows(report.where("row_count IS NULL"), "input", "problem"))
-    assert len(problems) == 10 and "absent" in problems["src_city"] and "no location" in problems["src_state"]
+    assert len(problems) == 11 and "absent" in problems["src_city"] and "no location" in problems["src_state"]
+
+
+def test_the_health_check_survives_a_corrupt_file_and_a_wrong_type(spark, extracts):
+    folder = Path(extracts(src_branch=[(1, "a", "b")]))
+    # Both files are broken on purpose.
+    (folder / "src_city.parquet").write_bytes(b"not a Parquet file")
+    pq.write_table(pa.table({"state_id": [1], "state_name": [2.5]}), folder / "src_state.parquet")
+    report = source_health_check(spark, str(folder))
+    assert rows(report.where("problem IS NOT NULL"), "input") == [("src_city",), ("src_state",)]
+    assert rows(report.where("row_count > 0")) == [("src_branch", 1, 0, 0, "", None)]
 
 
 def test_previews_show_the_lowest_keys_with_all_their_columns(spark, odd_bank):

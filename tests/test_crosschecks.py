@@ -4,6 +4,7 @@ import pytest
 
 from ledgerstar.crosschecks import statements
 from ledgerstar.jobs import JOBS
+from ledgerstar.sources.schemas import SCHEMAS
 from tests.helpers import assert_matches_sql, plan_of
 
 STATEMENTS = statements()
@@ -13,20 +14,37 @@ SIZE_AWARE = (
     "account_running_balance",
     "amount_outliers",
     "balance_per_account",
+    "balance_per_customer",
+    "balance_per_customer_all",
     "csv_feed_ingest",
+    "customer_activity_summary",
     "customer_identity_clusters",
     "customer_transaction_detail",
+    "demographic_cube",
     "dim_account_history",
+    "dim_customer_snapshot_merge",
     "double_postings",
     "fact_incremental_merge",
+    "fact_load_summary",
+    "geography_rollup",
+    "hidden_valid_copies",
     "monetary_unit_sample",
     "orphan_keys",
     "overdraft_episodes",
+    "reject_replay",
+    "report_procedure_calls",
     "star_export",
+    "stream_csv_ingest",
+    "stream_fact_load",
     "stream_feed_match",
+    "stream_feed_quality",
     "top_customers_per_branch",
     "transaction_id_gaps",
     "transaction_status_as_of",
+    "warehouse_database_publish",
+    "warehouse_full_load",
+    "warehouse_incremental_load",
+    "warehouse_validation_suite",
 )
 
 
@@ -57,4 +75,4 @@ def test_empty_tables(spark, empty_bank, name):
     if name in STATEMENTS:
         check(spark, name, empty_bank)
     else:
-        assert len(JOBS[name](spark, empty_bank).collect()) == (12 if name == "source_health_check" else 0)
+        assert len(JOBS[name](spark, empty_bank).collect()) == (len(SCHEMAS) if name == "source_health_check" else 0)

@@ -1,19 +1,24 @@
 """What the loads leave in the warehouse: after a refusal, a stop, a rerun or another job."""
 
 from datetime import date
+from pathlib import Path
 
+import duckdb
 import pytest
 
 from ledgerstar.model import DIM_ACCOUNT, DIM_BRANCH, DIM_CUSTOMER, FACT, STAR_TABLES
 from ledgerstar.plans.loads.accounts import ACCOUNT_HISTORY, dim_account_history, dim_account_upsert
 from ledgerstar.plans.loads.customers import dim_customer_snapshot_merge
 from ledgerstar.plans.loads.dimensions import BrokenKey, dim_branch_load, dim_customer_load, dimensions_load
-from ledgerstar.plans.loads.export import STAR_EXPORT, IncompleteExport, star_export
+from ledgerstar.plans.loads.export import EXPORT, IncompleteExport, star_export
 from ledgerstar.plans.loads.fact import REJECTS, fact_transaction_load, load_fact
 from ledgerstar.plans.loads.full import warehouse_full_load
+from ledgerstar.plans.loads.ingest import QUARANTINED_LINES
 from ledgerstar.plans.loads.merge import daily_totals_restatement, fact_incremental_merge, reject_replay
+from ledgerstar.plans.loads.nightly import warehouse_incremental_load
 from ledgerstar.plans.loads.totals import DAILY_TOTALS, totals_by_day
 from ledgerstar.sources.catalog import Sources
+from ledgerstar.sources.schemas import FEED_COLUMNS
 from ledgerstar.sources.warehouse import Change
 from tests.helpers import account, at, delivered, money, posted, rows, setting
 
@@ -213,13 +218,64 @@ def test_exporting_a_month_again_replaces_only_that_month(spark, extracts, wareh
         moments = enumerate(("2024-01-31 23:59", "2024-02-01"), start=1)
         return extracts(posted_transaction=[posted(n, moment=moment, amount=amount) for n, moment in moments])
 
+    def read_by_another_tool() -> list[tuple]:
+        files = Path(warehouse.folder.path(EXPORT).removeprefix("file:"), "**", "*.parquet")
+        return duckdb.read_parquet(str(files)).select("TransactionID, Amount").order("TransactionID").fetchall()
+
     star_export(spark, fact("1"), warehouse)
-    star_export(spark, fact("2"), warehouse, month="2024-01-15")
-    assert rows(warehouse.read(STAR_EXPORT), "TransactionID", "Amount") == [(1, money("2")), (2, money("1"))]
-    assert len(warehouse.folders(STAR_EXPORT)) == 2
+    assert star_export(spark, fact("2"), warehouse, month="2024-01-15").count() == 1
+    assert read_by_another_tool() == [(1, money("2")), (2, money("1"))]
+    assert warehouse.folder.names(EXPORT) == ["TransactionMonth=2024-01-01", "TransactionMonth=2024-02-01"]
+    star_export(spark, extracts(posted_transaction=[posted(3, moment="2024-03-01")]), warehouse)
+    assert read_by_another_tool() == [(3, money("1"))]
 
 
 def test_an_export_that_doubles_rows_is_not_published(spark, extracts, warehouse):
     with pytest.raises(IncompleteExport):
         star_export(spark, extracts(posted_transaction=[posted(1)], src_account=[account(1), account(1)]), warehouse)
-    assert not warehouse.has(STAR_EXPORT)
+    assert not warehouse.folder.exists(EXPORT)
+
+
+def test_upserts_store_over_long_texts_and_warn_of_them(spark, extracts, warehouse, caplog):
+    change = (1, at("2024-02-01"), "I", *account(1, status="x" * 21))
+    source = extracts(account_change=[change], src_customer=[(1, "X" * 101)])
+    assert rows(dim_account_upsert(spark, source, warehouse), "Status") == [("x" * 21,)]
+    assert rows(dim_customer_snapshot_merge(spark, source, warehouse), "CustomerName") == [("X" * 101,)]
+    assert [record.args for record in caplog.records if record.levelname == "WARNING"] == [
+        ("DimAccount", 1),
+        ("DimCustomer", 1),
+    ]
+
+
+def test_the_nightly_run_takes_landed_files_and_new_accounts_and_survives_a_stop(
+    spark, extracts, warehouse, tmp_path, monkeypatch
+):
+    # Made-up lines: 5 outranks the database's copy, 6 is outranked by the CSV feed's, 7 is on the new account.
+    lines = ["5,1,2024-02-01,50,NA,1", "6,1,2024-02-01,99,x,1", "7,2,2024-02-01,70,x,1", ",1,2024-02-01,1,x,1", "cut"]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "b.csv").write_text("\n".join([",".join(FEED_COLUMNS), *lines]))
+    opened = (1, at("2024-02-01"), "I", *account(2, balance="3"))
+    source = extracts(**CORRECTIONS, account_change=[opened], transaction_csv=[delivered(10**18, 6, amount=60.0)])
+    daily_totals_restatement(spark, source, warehouse)
+    commit = Change.commit
+
+    def stop_at_the_fact(change):
+        if change.has(FACT):
+            raise KeyboardInterrupt
+        commit(change)
+
+    def run() -> list[tuple]:
+        return rows(warehouse_incremental_load(spark, source, warehouse, str(landing)))
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Change, "commit", stop_at_the_fact)
+        run()
+    assert warehouse.read(DIM_ACCOUNT).count() == 2 and not warehouse.has(FACT)
+    assert run()[-1] == ("FactTransaction", 3, 1, 0, 2, 7, money("184"))
+    assert rows(warehouse.read(QUARANTINED_LINES), "file_name", "line_no", "line_text") == [("b.csv", 6, "cut")]
+    assert rows(warehouse.read(DAILY_TOTALS)) == rows(totals_by_day(warehouse.read(FACT)))
+
+    tables = contents(warehouse, *STAR_TABLES, REJECTS, DAILY_TOTALS)
+    assert [row[1:4] for row in run()] == [(0, 0, 0)] * 3
+    assert contents(warehouse, *STAR_TABLES, REJECTS, DAILY_TOTALS) == tables

@@ -1,6 +1,7 @@
 """The operators give what the plain way gives, and spread a key that holds a third of the rows."""
 
 import random
+import string
 from itertools import combinations
 
 import pytest
@@ -70,6 +71,13 @@ def test_too_many_ids_are_not_broadcast(spark, as_if_large, monkeypatch):
     assert pruning.narrow_to(everything, spark.range(6), "id") is everything
 
 
+def test_an_old_id_among_new_ones_does_not_bring_in_the_history_between(spark):
+    ids = [None, -(2**63), 3, *range(90_000, 91_000, 2), 2**63 - 1]
+    is_near = pruning.in_id_ranges(local_frame(spark, [(each,) for each in ids], "id bigint"), "id")
+    near = {each for (each,) in spark.range(100_000).where(is_near).collect()}
+    assert set(ids[2:-1]) <= near <= {3, *range(90_000, 91_000)}
+
+
 def test_a_key_that_is_hot_on_both_sides_is_joined_in_tiles(spark, skewed):
     key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(-1).alias("key")
     left, right = (spark.range(0, 1500, 1, 1).select(key, F.col("id").alias(name)) for name in "ab")
@@ -114,7 +122,7 @@ def test_components_span_long_chains_and_hubs(spark):
     assert rows(found.groupBy("component", "size").count()) == [(-2, 2, 2), (0, 200, 200), (500, 101, 101)]
 
 
-@pytest.mark.parametrize("crowded", [1000, 20], ids=["at once", "refined"])
+@pytest.mark.parametrize("crowded", [1000, 20, 2], ids=["at once", "refined", "refined to the end"])
 def test_close_pairs_are_those_of_comparing_all(spark, monkeypatch, crowded):
     monkeypatch.setattr(edit_distance, "CROWDED", crowded)
     chance = random.Random(0)
@@ -126,3 +134,16 @@ def test_close_pairs_are_those_of_comparing_all(spark, monkeypatch, crowded):
         if block == other and (distance := edits_between(a, b)) <= 2
     ]
     assert rows(edit_distance.close_pairs(local_frame(spark, texts, "block int, text string"), ["block"])) == expected
+
+
+@pytest.mark.parametrize("shape", ["{:A>102}", "{:A<102}", "{:A^102}"], ids=["prefix", "suffix", "both"])
+def test_long_shared_ends_cost_one_more_pass(spark, monkeypatch, shape):
+    chance, passes, sign = random.Random(0), [], edit_distance._signatures
+    monkeypatch.setattr(edit_distance, "_signatures", lambda *given: passes.append(sign(*given)) or passes[-1])
+    words = ["".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(400)]
+    words = sorted({*words, *(word[1:] + "x" for word in words[:20]), *("y" + word[1:] for word in words[20:40])})
+    pairs = ((a, b, edits_between(a, b)) for a, b in combinations(words, 2))
+    expected = [(shape.format(a), shape.format(b), distance) for a, b, distance in pairs if distance <= 2]
+    texts = local_frame(spark, [(0, shape.format(word)) for word in words], "block int, text string")
+    assert rows(edit_distance.close_pairs(texts, ["block"]).drop("block")) == expected
+    assert len(passes) == 2 and passes[-1].count() <= 100 * len(words)

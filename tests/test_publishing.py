@@ -1,4 +1,4 @@
-"""Tables appear whole or not at all, and cheap changes read the same as a rewrite would."""
+"""Tables appear whole or not at all, and a change rewrites only the months or key buckets that it touches."""
 
 import random
 from datetime import date
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerstar.model import Monthly, Table
 from ledgerstar.plans import upkeep
+from ledgerstar.plans.loads.upserts import remove, upsert
 from ledgerstar.session import local_frame
-from ledgerstar.sources import warehouse as publishing
-from ledgerstar.sources.warehouse import REMOVED, ConcurrentChange, Warehouse
-from tests.helpers import plan_of, rows
+from ledgerstar.sources.table_files import KEY_BUCKETS
+from ledgerstar.sources.warehouse import ConcurrentChange, Warehouse
+from tests.helpers import plan_of, rows, setting
 
 PLAIN = Table("Plain", key=("id",))
 MONTHLY = Table("Monthly", key=("id",), monthly=Monthly("month", "day"))
@@ -59,7 +60,7 @@ def test_replacing_months_leaves_the_other_months_files(warehouse, frame):
     warehouse.replace(MONTHLY, frame((1, JANUARY), (2, FEBRUARY), (3, MARCH)))
     january = warehouse.folders(MONTHLY)[0]
     with warehouse.change() as change:
-        change.replace_months(MONTHLY, frame((4, FEBRUARY)), [FEBRUARY, MARCH])
+        change.replace_parts(MONTHLY, frame((4, FEBRUARY)), {str(FEBRUARY), str(MARCH)})
     assert rows(warehouse.read(MONTHLY), "id") == [(1,), (4,)]
     assert warehouse.folders(MONTHLY)[0] == january
     assert "PartitionFilters" in plan_of(warehouse.read(MONTHLY).where(F.col("month") == JANUARY))
@@ -76,33 +77,39 @@ def test_one_write_fills_two_tables(warehouse, frame, good_ids):
 
 
 @pytest.mark.parametrize("table", [PLAIN, MONTHLY], ids=lambda table: table.name)
-def test_any_series_of_appends_and_upserts_reads_like_a_dictionary(warehouse, frame, spark, monkeypatch, table):
-    monkeypatch.setattr(publishing, "MAX_PATCHES", 2)
-    monkeypatch.setattr(publishing, "MAX_PARTS", 2)
+def test_any_series_of_appends_and_upserts_reads_like_a_dictionary_in_plain_parquet(warehouse, spark, table):
+    def keyed(keys, value=None):
+        records = [(key, key and (JANUARY, FEBRUARY, MARCH)[key % 3], value) for key in keys]
+        return local_frame(spark, records, "id bigint, day date, value int").coalesce(1)
+
     chance, expected = random.Random(1), {}
     for step in range(7):
-        expected[100 + step] = JANUARY
-        keys = chance.sample([None, 1, 2, 3, *range(100, 100 + step)], 3)
-        changes = [(key, chance.choice((JANUARY, FEBRUARY, MARCH)), chance.random() < 0.3) for key in keys]
+        *put, taken = chance.sample([None, 1, 2, 3, *range(100, 100 + step)], 3)
         with warehouse.change() as change:
-            change.append(table, frame((100 + step, JANUARY)))
-            change.upsert(table, local_frame(spark, changes, f"id bigint, day date, {REMOVED} boolean"))
-        expected |= {key: None if removed else day for key, day, removed in changes}
-        found = rows(warehouse.read(table), "id", "day")
-        assert len(found) == len(dict(found))
-        assert dict(found) == {key: day for key, day in expected.items() if day}
-        assert len(change.entry(table.name)["patches"]) <= 2
-    assert rows(upkeep.apply_patches(spark, warehouse), "table", "patches") == [(table.name, 0)]
-    assert len(warehouse.folders(table)) < 7
-    assert rows(spark.read.parquet(*warehouse.folders(table)), "id", "day") == found
-
-
-def test_small_upserts_never_rewrite_a_large_table(warehouse, frame, spark, monkeypatch):
-    monkeypatch.setattr(publishing, "MAX_PATCHES", 1)
+            change.append(table, keyed([100 + step], step))
+            upsert(change, table, keyed(put, step), leaving=keyed([taken]))
+        expected |= dict.fromkeys([100 + step, *put], step)
+        expected.pop(taken, None)
+        found = rows(warehouse.read(table), "id", "value")
+        assert (len(found), dict(found)) == (len(expected), expected)
+        assert rows(spark.read.parquet(*warehouse.folders(table)), "id", "value") == found
+    ((folders,),) = rows(upkeep.rewrite_table(spark, warehouse, table.name), "folders")
+    assert len(folders) <= 4 and rows(spark.read.parquet(*folders), "id", "value") == found
+
+
+def test_small_changes_rewrite_only_their_key_buckets(warehouse, frame, spark):
     warehouse.replace(PLAIN, spark.range(50_000).withColumn("day", F.lit(JANUARY)))
-    parts = warehouse.begin().entry(PLAIN.name)["parts"]
-    for key in range(3):
-        with warehouse.change() as change:
-            change.upsert(PLAIN, frame((key, MARCH)).withColumn("note", F.lit("new")))
-    assert change.entry(PLAIN.name)["parts"] == parts
-    assert rows(warehouse.read(PLAIN).groupBy("note", "day").count()) == [(None, JANUARY, 49_997), ("new", MARCH, 3)]
+    with warehouse.change() as change:
+        upsert(change, PLAIN, frame((0, MARCH)))
+    buckets = set(warehouse.folders(PLAIN))
+    with warehouse.change() as change:
+        upsert(change, PLAIN, frame((1, MARCH)))
+        remove(change, PLAIN, frame((2, None)))
+    assert len(buckets) == KEY_BUCKETS and 1 <= len(buckets - set(warehouse.folders(PLAIN))) <= 2
+    assert rows(warehouse.read(PLAIN).groupBy("day").count()) == [(JANUARY, 49_997), (MARCH, 2)]
+
+
+def test_many_tasks_do_not_scatter_any_monthly_write(warehouse, spark):
+    with setting(spark, "spark.sql.shuffle.partitions", "260"):
+        written = warehouse.replace(MONTHLY, spark.range(0, 500, 1, 20).withColumn("day", F.lit(JANUARY)))
+    assert len(written.inputFiles()) == 1

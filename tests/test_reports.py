@@ -1,17 +1,26 @@
 """The reports' parameters and edge cases, worked out by hand. All names are made up."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from ledgerstar.model import FACT, STAR_TABLES
-from ledgerstar.plans.reports import procedures
-from ledgerstar.plans.reports.balances import balance_per_customer, customer_transaction_detail
+from ledgerstar.plans.loads.accounts import dim_account_upsert
+from ledgerstar.plans.loads.full import warehouse_full_load
+from ledgerstar.plans.loads.merge import fact_incremental_merge
+from ledgerstar.plans.reports import deploy, procedures
+from ledgerstar.plans.reports.balances import (
+    balance_per_customer,
+    balance_per_customer_ignoring_case,
+    customer_transaction_detail,
+)
 from ledgerstar.plans.reports.daily import daily_transaction
 from ledgerstar.plans.reports.statements import STATEMENTS, account_monthly_statement, savings_interest_accrual
 from ledgerstar.plans.star import Star
 from ledgerstar.sources.warehouse import Warehouse
-from tests.helpers import account, money, plan_of, posted, rows, write_extracts
+from tests.helpers import account, at, delivered, money, plan_of, posted, rows, write_extracts
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +116,50 @@ def test_a_name_search_drops_other_accounts_rows_before_the_shuffle(spark, bank,
     assert "BroadcastHashJoin LeftSemi" in plan_of(balance_per_customer(spark, bank))
 
 
+def test_the_sql_report_drops_other_accounts_rows_before_it_sums(spark, bank, as_if_large):
+    report = procedures.sql(spark, bank, "SELECT * FROM BalancePerCustomer('shelly')")
+    steps = [re.search("[A-Z][A-Za-z ]+[a-z]", line)[0] for line in plan_of(report).partition("\n\n")[0].splitlines()]
+    semi_join = steps.index("BroadcastHashJoin LeftSemi BuildRight")
+    assert steps[semi_join - 2 : semi_join] == ["Exchange", "HashAggregate"]
+    assert "Exchange" not in steps[semi_join : steps.index("Scan parquet", semi_join)]
+
+
+def test_alike_names_and_types_share_a_row_with_their_lowest_spelling(spark, extracts):
+    source = extracts(
+        src_customer=[(1, "Shelly "), (2, "shelly"), (3, " Shelly")],
+        src_account=[account(1, 1, "9", "saving", "ACTIVE"), account(2, 2, "9", "Saving "), account(3, 3, "9", "a")],
+        posted_transaction=[posted(1, 1, kind="DEPOSIT "), posted(2, 2, amount="3", kind=" Deposit")],
+    )
+    assert balance_per_customer_ignoring_case(spark, source).collect() == [
+        (" SHELLY", "a", money("9"), money("9")),
+        ("SHELLY", "Saving ", money("9"), money("11")),
+    ]
+
+
+def test_the_stored_script_always_leads_to_the_last_load(spark, extracts, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "the bank's data"))
+    ((script,),) = deploy.deploy_sql(spark, warehouse).collect()
+
+    def seen_later() -> list[tuple]:
+        session = spark.newSession()
+        deploy.run_script(session, Path(script.removeprefix("file:")).read_text())
+        return rows(session.sql("SELECT CurrentBalance FROM BalancePerCustomer(name => 'ada')"))
+
+    source = extracts(
+        src_branch=[(1,)],
+        src_customer=[(1, "Ada")],
+        src_account=[account(1, balance="10"), account(2, balance="20")],
+        account_change=[(1, at("2024-02-01"), "D", 2)],
+        transaction_db=[delivered(1, 1)],
+    )
+    warehouse_full_load(spark, source, warehouse)
+    assert seen_later() == [(money("9"),), (money("20"),)]
+    dim_account_upsert(spark, source, warehouse)
+    fact_incremental_merge(spark, extracts(transaction_db=[delivered(2, 2, "2024-03-01")]), warehouse)
+    assert deploy.deploy_sql(spark, warehouse).collect() == [(script,)]
+    assert seen_later() == [(money("8"),)]
+
+
 def test_rerunning_statements_replaces_only_their_months(spark, bank, warehouse):
     statements = rows(account_monthly_statement(spark, bank, warehouse))
     account_monthly_statement(spark, bank, warehouse, "2024-01-01", "2024-01-01")

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameReader
 
-from ledgerstar.plans.loads.fact import fact_transaction_load
+from ledgerstar.plans.loads.fact import fact_load_summary, fact_transaction_load
 from ledgerstar.plans.loads.ingest import QUARANTINED_LINES, QUARANTINED_WORKBOOKS, csv_feed_ingest, excel_feed_ingest
 from ledgerstar.session import local_frame
+from ledgerstar.sources import workbooks
 from ledgerstar.sources.catalog import Location, Sources, UnreadableDelivery
 from ledgerstar.sources.csv_files import STAGED_CSV, read_lines
 from ledgerstar.sources.schemas import FEED_COLUMNS
@@ -78,6 +79,29 @@ def test_a_landing_folder_is_staged_file_by_file_once(spark, landing, warehouse)
     assert (warehouse.read(STAGED_CSV).count(), warehouse.read(QUARANTINED_LINES).count()) == (2, 1)
 
 
+def test_files_of_one_name_keep_their_own_headers_and_line_numbers(spark, landing, warehouse):
+    for folder, text in (("day=1", "transaction_id,account_id\n1,100\n"), ("a b%", "account_id,transaction_id\n200,2\n")):
+        (landing / folder).mkdir()
+        (landing / folder / "tx.csv").write_text(text)
+        stream_csv_ingest(spark, str(landing), warehouse)
+    expected = [("a b%/tx.csv", 2, 2, 200), ("day=1/tx.csv", 2, 1, 100)]
+    for staged in (warehouse.read(STAGED_CSV), *(csv_feed_ingest(spark, f"{landing}{end}") for end in ("/", "/*/*.csv"))):
+        assert rows(staged, "file_name", "line_no", "transaction_id", "account_id") == expected
+
+
+def test_equal_rows_of_a_table_stay_apart_and_a_named_column_orders_it(spark, extracts):
+    postings = [(n, None, 1, "2024-01-01", 1, 1) for n in range(3)] + [(9 - n, 7, 1, "2024-01-01", n, 1) for n in range(5)]
+    columns = "serial int, transaction_id int, account_id int, transaction_date string, amount int, branch_id int"
+    local_frame(spark, postings, columns).createOrReplaceTempView("postings")
+    folder = extracts(src_account=[account(1)], src_branch=[(1,)])
+    unordered, ordered = (
+        Sources(spark, folder, {"transaction_db": Location("table", "postings", order_by=by)}) for by in (None, "serial")
+    )
+    outcomes = rows(fact_load_summary(spark, unordered), "outcome", "row_count")
+    assert outcomes == [("DUPLICATE", 4), ("ID_NULL", 3), ("LOADED", 1)]
+    assert rows(fact_transaction_load(spark, ordered), "Amount") == [(money("4"),)]
+
+
 def test_workbooks_are_read_by_header_name_with_typed_dates(spark, landing, warehouse):
     texts = ('<r><t xml:space="preserve"> Pay</t></r><r><t>ment_x000A_</t></r>', "<t>21-01-2024 14:00:00</t>")
     odd_row = '<row r="9"><c r="B9" t="s"><v>6</v></c><c t="e"><v>#N/A</v></c><c t="s"><v>7</v></c></row>'
@@ -93,10 +117,14 @@ def test_workbooks_are_read_by_header_name_with_typed_dates(spark, landing, ware
     assert rows(warehouse.read(QUARANTINED_WORKBOOKS), "file_name") == [("torn.xlsx",)]
 
 
-def test_a_long_sheet_loses_no_row(spark, landing):
-    write_workbook(landing / "long.xlsx", "".join(number_row(F=n) for n in range(2, 3000)))
-    staged = excel_feed_ingest(spark, str(landing))
+def test_a_long_sheet_loses_no_row_and_one_that_breaks_off_gives_none(spark, landing, warehouse, monkeypatch):
+    monkeypatch.setattr(workbooks, "BATCH_ROWS", 700)
+    sheet = "".join(number_row(F=n) for n in range(2, 3000))
+    write_workbook(landing / "long.xlsx", sheet)
+    write_workbook(landing / "torn.xlsx", sheet + "<row")
+    staged = excel_feed_ingest(spark, str(landing), warehouse)
     assert rows(staged, "sheet_row", "transaction_id") == [(n, n) for n in range(2, 3000)]
+    assert rows(warehouse.read(QUARANTINED_WORKBOOKS), "file_name") == [("torn.xlsx",)]
 
 
 @pytest.mark.parametrize("staged", [False, True], ids=["from the files", "from staging"])

@@ -9,11 +9,14 @@ from pyspark.errors import StreamingQueryException
 from ledgerstar.crosschecks import statements
 from ledgerstar.jobs import STREAMS
 from ledgerstar.model import FACT
-from ledgerstar.plans.loads.fact import REJECTS
+from ledgerstar.plans.loads.fact import REJECTS, fact_transaction_load
+from ledgerstar.plans.loads.full import warehouse_full_load
+from ledgerstar.plans.loads.merge import daily_totals_restatement, fact_incremental_merge
+from ledgerstar.plans.loads.totals import DAILY_TOTALS, totals_by_day
 from ledgerstar.plans.star import Star
 from ledgerstar.sources.warehouse import Change
 from ledgerstar.streaming.feeds import stream_feed_quality
-from ledgerstar.streaming.loads import stream_fact_load
+from ledgerstar.streaming.loads import stream_dim_account_upsert, stream_fact_load
 from ledgerstar.streaming.reports import stream_account_balance
 from tests.helpers import account, assert_matches_sql, at, delivered, money, posted, rows, write_input
 from tests.odd_bank import odd_tables
@@ -82,7 +85,7 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(spark, arrivals, wareho
     assert_matches_sql(job(spark, arrivals.folder, warehouse), arrivals.so_far(), STATEMENTS[job.__name__])
 
 
-def test_a_stream_corrects_rows_of_a_batch_load_but_never_removes_them(spark, extracts, warehouse):
+def test_a_stream_corrects_posted_rows_but_never_removes_them(spark, extracts, warehouse):
     source = extracts(
         src_account=[account(1)],
         src_branch=[(1, "Main")],
@@ -92,3 +95,29 @@ def test_a_stream_corrects_rows_of_a_batch_load_but_never_removes_them(spark, ex
     warehouse.replace(FACT, Star.open(spark, source).transactions())
     fact = stream_fact_load(spark, source, warehouse)
     assert rows(fact, "TransactionID", "Amount", "SourceFeed") == [(1, money("5"), "excel"), (2, money("1"), None)]
+
+
+@pytest.mark.parametrize("batch_job", [warehouse_full_load, fact_incremental_merge])
+def test_streams_and_batch_jobs_take_turns_on_one_warehouse(spark, arrivals, warehouse, batch_job):
+    def check_streams() -> None:
+        so_far = arrivals.so_far()
+        for job in (stream_fact_load, stream_dim_account_upsert):
+            assert_matches_sql(job(spark, arrivals.folder, warehouse), so_far, STATEMENTS[job.__name__])
+
+    arrivals.deliver(0)
+    stream_fact_load(spark, arrivals.folder, warehouse)
+    daily_totals_restatement(spark, arrivals.folder, warehouse)
+    arrivals.deliver(1)
+    batch_job(spark, arrivals.folder, warehouse)
+    arrivals.deliver(2)
+    check_streams()
+    fact = warehouse.read(FACT)
+    assert rows(fact, *FACT.columns) == rows(fact_transaction_load(spark, arrivals.folder))
+    assert rows(warehouse.read(DAILY_TOTALS).where("transactions > 0")) == rows(totals_by_day(fact))
+
+
+def test_the_account_stream_applies_its_log_again_after_a_full_load(spark, arrivals, warehouse):
+    arrivals.deliver(0)
+    accounts = rows(stream_dim_account_upsert(spark, arrivals.folder, warehouse))
+    warehouse_full_load(spark, arrivals.folder, warehouse)
+    assert rows(stream_dim_account_upsert(spark, arrivals.folder, warehouse)) == accounts
