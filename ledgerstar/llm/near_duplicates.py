@@ -70,14 +70,16 @@ def drop_near_duplicates(
 
     Among rows with the same id, the choice is arbitrary but the same in every run.
     """
-    identity = F.struct(F.isnull(id_column), id_column, F.xxhash64(text_column)).alias("id")
+    # Besides ranking the rows, this names them by two values that are never null, to share one shuffle of the texts.
+    name, digest = F.concat_ws("", id_column).alias("name"), F.xxhash64(text_column).alias("digest")
+    identity = F.struct(F.isnull(id_column), F.col(id_column).alias("number"), name, digest).alias("id")
     groups = _grouped(docs.select(identity, F.col(text_column).alias("text")), shingle_words, radius, tile_rows)
-    keepers = groups.where(F.col("id") == F.col("lowest")).select("id")
+    keepers = groups.where(F.col("id") == F.col("lowest")).select("id.name", "id.digest")
 
-    rows = docs.select(identity, F.struct("*").alias("row"))
-    repeats = Window.partitionBy("id").orderBy(F.to_json(F.col("row").withField(text_column, F.isnull("row"))))
+    rows = docs.select(name, digest, F.struct("*").alias("row"))
+    repeats = Window.partitionBy(*keepers.columns).orderBy(F.to_json(F.col("row").dropFields(text_column)))
     unrepeated = rows.withColumn("place", F.row_number().over(repeats)).where(F.col("place") == 1)
-    return unrepeated.join(keepers, "id", "semi").select("row.*")
+    return unrepeated.join(keepers, keepers.columns, "semi").select("row.*")
 
 
 def majority_bits(text: str, shingle_words: int) -> int:
