@@ -10,6 +10,7 @@ change of its score.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ from ledgerstar.scratch import materialize
 MAX_LABELLED = 20_000
 MAX_STEMS = 2_048
 PAIRING_WEIGHT = 4.0
+PASSAGE_WORDS = 500
 THRESHOLD = 0.5
 
 _BUCKET_BITS = 22
@@ -48,8 +50,11 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: str) -> float:
-        places, values = _features(self.stems, text)
-        return float(_chance(self.intercept + values @ self.weights[places]))
+        """The score of the text's worst passage, so that abuse can't hide in a long document."""
+        buckets, n_words = _stem_buckets(text)
+        passages = np.array_split(buckets, math.ceil(n_words / PASSAGE_WORDS) or 1)
+        features = (_features(self.stems, passage, n_words / len(passages)) for passage in passages)
+        return float(_chance(self.intercept + max(values @ self.weights[places] for places, values in features)))
 
 
 def train_toxicity(
@@ -74,7 +79,8 @@ def train_toxicity(
     sample = _sample(texts, known, max_labelled)
     stems, evidence = _telling_stems(sample, max_stems)
 
-    features = per_text(lambda text: _features(stems, text), "places array<bigint>, values array<double>", "text")
+    sparse_vector = "places array<bigint>, values array<double>"
+    features = per_text(lambda text: _features(stems, *_stem_buckets(text)), sparse_vector, "text")
     examples = sample.select("toxic", F.xxhash64("text").alias("order"), features.alias("features")).toArrow()
     pairing = pairing_weight * _score_changes(sample, stems, Swapper(identity_terms))
     return ToxicityModel(stems, *_fit(examples.sort_by("order"), evidence, pairing))
@@ -85,7 +91,7 @@ def score_toxicity(
 ) -> DataFrame:
     """Add or replace ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on.
 
-    Only the whole text is looked at. A null or empty one scores like any text without a telling stem.
+    Only the text is looked at, all of it. A null or empty one scores like any text without a telling stem.
     """
     score = per_text(model.score, "double", text_column)
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
@@ -98,8 +104,8 @@ def drop_toxic(
     return docs.where(per_text(model.score, "double", text_column) < threshold)
 
 
-def _stem_counts(text: str) -> tuple[np.ndarray, np.ndarray, int]:
-    """The ascending buckets of a text's stems, how often each occurs, and the number of words.
+def _stem_buckets(text: str) -> tuple[np.ndarray, int]:
+    """The buckets of a text's stems, in order, and its number of words.
 
     A stem's hash is the sum of a hash of each letter with its place in the word, so one running sum gives them all.
     """
@@ -110,12 +116,12 @@ def _stem_counts(text: str) -> tuple[np.ndarray, np.ndarray, int]:
     sums = np.zeros(len(codes), np.uint64)
     np.cumsum(scrambled((place << _CODE_POINT_BITS | codes[1:]).view(np.uint64)), out=sums[1:])
     hashes = (sums[1:] - sums[before_word])[place >= _SHORTEST_STEM]
-    return *np.unique((hashes >> (64 - _BUCKET_BITS)).astype(np.int32), return_counts=True), len(blanks) - 1
+    return (hashes >> (64 - _BUCKET_BITS)).astype(np.int32), len(blanks) - 1
 
 
-def _features(stems: np.ndarray, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The places in ``stems`` of those that the text has, and how strongly it has them."""
-    buckets, counts, n_words = _stem_counts(text)
+def _features(stems: np.ndarray, occurring: np.ndarray, n_words: float) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``stems`` of those that occur in so many words, and how strongly they do."""
+    buckets, counts = np.unique(occurring, return_counts=True)
     places = np.searchsorted(stems, buckets)
     is_known = np.append(stems, -1)[places] == buckets
     counts = counts[is_known]
@@ -140,8 +146,9 @@ def _telling_stems(sample: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + clean) / (n_toxic + n_clean)
     evidence = toxic * F.log(toxic / n_toxic / share) + clean * F.log(F.greatest(clean, F.lit(1)) / n_clean / share)
+    distinct_stems = per_text(lambda text: np.unique(_stem_buckets(text)[0]), "array<int>", "text")
     best = (
-        sample.select(toxic, F.explode(per_text(lambda text: _stem_counts(text)[0], "array<int>", "text")).alias("stem"))
+        sample.select(toxic, F.explode(distinct_stems).alias("stem"))
         .groupBy("stem")
         .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
         .where((toxic > 1) & (toxic / n_toxic > _LEAST_LIFT * clean / n_clean))
@@ -161,7 +168,8 @@ def _score_changes(sample: DataFrame, stems: np.ndarray, swapper: Swapper) -> np
         sums = np.zeros((len(stems), len(stems)))
         for text in (text for batch in batches for text in decoded(batch["text"])):
             for sentence, swaps in swapper.counterfactuals(text):
-                vectors = np.array([np.bincount(*_features(stems, words), len(stems)) for words in (sentence, *swaps)])
+                features = (_features(stems, *_stem_buckets(words)) for words in (sentence, *swaps))
+                vectors = np.array([np.bincount(places, values, len(stems)) for places, values in features])
                 changed = np.flatnonzero((vectors != vectors[0]).any(axis=0))
                 changes = vectors[1:, changed] - vectors[0, changed]
                 sums[np.ix_(changed, changed)] += changes.T @ changes / max(len(swaps), 1)

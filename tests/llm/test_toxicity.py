@@ -61,9 +61,9 @@ def test_a_term_is_swapped_within_its_sentence_and_its_list():
     ]
 
 
-def test_the_end_of_a_very_long_text_counts(model):
+def test_a_toxic_passage_at_the_end_of_a_very_long_text_counts(model):
     start = prose(random.Random(1), 200_000)
-    assert model.score(start) < 0.1 and model.score(start + " vermin filth rotten" * 3_000) > 0.9
+    assert model.score(start) < 0.1 and model.score(start + " vermin filth rotten" * 3) > 0.9
 
 
 def test_odd_rows_are_scored_and_kept_unchanged(spark, model):
