@@ -38,7 +38,7 @@ _UNPARSABLE = re.compile(r"&#\d{100,};?|<!\[(?!CDATA\[)[^<>]*>")
 
 
 class Node(NamedTuple):
-    """An element or a run of text. ``names`` are an element's class, id and role."""
+    """An element or a run of text. ``names`` are the class, id and role of an element, or of one around a whole run."""
 
     parent: int
     depth: int
@@ -62,7 +62,7 @@ def parse_page(html: str) -> Page:
     Scripts, styles, comments, controls' values and hidden elements give no nodes.
     """
     builder = _TreeBuilder()
-    builder.feed(_UNPARSABLE.sub("", html.removeprefix("﻿")))
+    builder.feed(_UNPARSABLE.sub("", html.removeprefix("\ufeff")))
     builder.close()
     builder.end_run()
     return Page(" ".join("".join(builder.title).split()), builder.nodes)
@@ -79,6 +79,9 @@ class _TreeBuilder(HTMLParser):
         self._run: list[str] = []
         self._link_chars = 0
         self._link_depth = 0
+        # The attributes of an inline element that has all of the run so far, and its tag until it is closed.
+        self._wrapper: dict[str, str | None] = {}
+        self._wrapper_tag = ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _EMPTY or tag in _WHOLE_PAGE:
@@ -93,15 +96,17 @@ class _TreeBuilder(HTMLParser):
             self._push(tag, None)
         elif is_block:
             self.end_run()
-            names = " ".join(given.get(name) or "" for name in ("class", "id", "role")) if given else ""
-            above, label = self.nodes[parent], given.get(LABEL_ATTRIBUTE)
             self._push(tag, len(self.nodes))
-            is_main = label == "yes" if label else above.is_labelled_main
-            self.nodes.append(Node(parent, above.depth + 1, tag, names, is_labelled_main=is_main))
-        elif tag == "a" and "href" in given:
-            self._link_depth = len(self._open)
+            self._add(parent, tag, given)
+        else:
+            if tag == "a" and "href" in given:
+                self._link_depth = len(self._open)
+            if not self._run and not self._wrapper_tag:
+                self._wrapper, self._wrapper_tag = given, tag
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == self._wrapper_tag:
+            self._wrapper_tag = ""
         if self._open_counts[tag]:
             while self._close() != tag:
                 pass
@@ -112,19 +117,28 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         tag, node = self._open[-1]
-        if node is not None:
+        if node is None:
+            if tag == "title" and not self._open_counts["svg"]:
+                self.title.append(data)
+        elif visible := len(data.strip()):
+            self._run.append(data)
+            self._link_chars += visible if self._link_depth else 0
+            if not self._wrapper_tag:
+                self._wrapper = {}
+        elif self._run:
             self._run.append(data)
-            if self._link_depth:
-                self._link_chars += len(data.strip())
-        elif tag == "title" and not self._open_counts["svg"]:
-            self.title.append(data)
 
     def end_run(self) -> None:
-        if self._run and (text := " ".join("".join(self._run).split())):
+        if text := " ".join("".join(self._run).split()):
             parent = next(node for _, node in reversed(self._open) if node is not None)
-            above, linked = self.nodes[parent], min(self._link_chars, len(text))
-            self.nodes.append(Node(parent, above.depth + 1, TEXT, "", text, linked, above.is_labelled_main))
-        self._run, self._link_chars = [], 0
+            self._add(parent, TEXT, self._wrapper, text, min(self._link_chars, len(text)))
+        self._run, self._link_chars, self._wrapper, self._wrapper_tag = [], 0, {}, ""
+
+    def _add(self, parent: int, tag: str, given: dict[str, str | None], text: str = "", link_chars: int = 0) -> None:
+        above, label = self.nodes[parent], given.get(LABEL_ATTRIBUTE)
+        names = " ".join(filter(None, map(given.get, ("class", "id", "role"))))
+        is_main = label == "yes" if label else above.is_labelled_main
+        self.nodes.append(Node(parent, above.depth + 1, tag, names, text, link_chars, is_main))
 
     def _push(self, tag: str, node: int | None) -> None:
         self._open.append((tag, node))

@@ -36,9 +36,12 @@ _FAMILY_OF_TAG = np.array([next(n for n, tags in enumerate(_FAMILIES) if tag in
 _HEADING, _FIRST_CONTAINER = _FAMILIES.index(dom.HEADINGS), _FAMILIES.index(dom.TABLES)
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes that tell what an element is about or has, not what it is.
+_INCIDENTAL_NAME = re.compile(r"(?<!\S)(?:category|tag|topic|has|no|with)-\S*")
 _STOCK_PHRASE = re.compile(r"©|rights reserved|cookies|privacy policy|subscribe|advertisement|sponsored|comments\b")
 _SENTENCE_ENDS = tuple(".!?…。！？")
 _SHORT_TEXT = 200
+_PLACES = 7
 
 _SLOTS, _SLOT_SIZE = 17, 256
 N_FEATURES = _SLOTS * _SLOT_SIZE
@@ -65,7 +68,8 @@ class Nodes:
         self._family = _FAMILY_OF_TAG[self._tag]
         markup = list(zip(columns.tag, columns.names))
         roles = {pair: _role(*pair) for pair in set(markup)}
-        self._role = np.array([roles[pair] for pair in markup])[self._element]
+        own_role = np.array([roles[pair] for pair in markup])
+        self._role = np.maximum(own_role, own_role[self._element])
 
         self._end = self._index + self.forest.totals(np.ones_like(self._index))
         self._chars, self._runs = self.forest.totals(self._own_chars), self.forest.totals(self.is_text)
@@ -74,24 +78,21 @@ class Nodes:
 
     def features(self) -> np.ndarray:
         """Per node, the index of its feature in each slot. Runs of text and elements have separate features."""
-        forest, role, n_roles = self.forest, self._role, len(_ROLES) + 1
-        above = forest.parents[self._element]
-        in_article, in_content = (forest.inherited(role == _ROLES[name]) for name in ("article", "content"))
+        role, n_roles, above = self._role, len(_ROLES) + 1, self.forest.parents[self._element]
+        in_article, in_content = (self.forest.inherited(role == _ROLES[name]) for name in ("article", "content"))
         inside = np.where(in_article, 2, in_content)
-        is_frame = role > _ROLES["article"]
-        headline = self._headlines(forest.inherited(is_frame) & (inside == 0))
-        has_headline = self._place(headline) < 2
-        # An element around the headline and most of the text wraps the page, whatever it is called.
-        is_most = (2 * self._chars > self._chars[forest.roots][self.page]) & (role != _ROLES["header"])
-        frame = forest.inherited(np.where(is_frame & ~(has_headline & is_most), role, 0))
-
-        is_marked = forest.totals(self.is_text & in_article & (frame == 0))[forest.roots][self.page] > 0
-        is_stock = np.array([len(text) < _SHORT_TEXT and bool(_STOCK_PHRASE.search(text.lower())) for text in self.texts])
-        has_stock = (forest.totals(is_stock) > 0) & ~has_headline
-        has_controls = (forest.totals(role == _ROLES["form"]) > 0) & ~has_headline
+        headline = self._headlines(self.forest.inherited(role > _ROLES["article"]) & (inside == 0))
+        has_headline = self._holds(self._index == headline[self.page])
+        frame = self._frames(has_headline)
+
+        is_marked = self._holds(self.is_text & in_article & (frame == 0))[self.starts[self.page]]
+        has_stock = self._holds(np.array(list(map(_is_stock_phrase, self.texts)))) & ~has_headline
+        has_controls = self._holds(role == _ROLES["form"]) & ~has_headline
         links = np.digitize(self._link_share, [0.01, 0.2, 0.5, 0.9])
         family, within = (self._family, len(_FAMILIES)), (inside, 3)
-        by_core, by_story = (self._place(self._cores(frame, inside)), 7), (self._place(self._stories(has_headline)), 7)
+        by_core = self._place(self._cores(frame, inside)), _PLACES
+        by_story = self._place(self._stories(has_headline)), _PLACES
+        # A slot lists the categories that it combines, each with its number of values.
         slots = [
             [(self._tag, len(_TAGS))],
             [(role, n_roles), (has_headline, 2)],
@@ -107,25 +108,39 @@ class Nodes:
             [by_core, by_story],
             [by_story, (self._index < headline[self.page], 2), (has_headline, 2)],
             [(self._is_usual_sibling()[self._element], 2), by_core, family],
-            [(forest.totals(self._ends_sentence) > 0, 2), family],
+            [(self._holds(self._ends_sentence), 2), family],
             [(has_stock, 2), (has_stock[above], 2), (self._family < _FIRST_CONTAINER, 2), by_core],
             [(has_controls, 2), (has_controls[above], 2), by_core],
         ]
         categories = [np.ravel_multi_index(*zip((self.is_text, 2), *parts)) for parts in slots]
         return np.stack(categories, axis=1) + _SLOT_SIZE * np.arange(_SLOTS)
 
+    def _holds(self, flags: np.ndarray) -> np.ndarray:
+        """Whether a node or any below it is flagged."""
+        return self.forest.totals(flags) > 0
+
+    def _frames(self, has_headline: np.ndarray) -> np.ndarray:
+        """The role of the nearest element around a node that is named as boilerplate; 0 if there is none.
+
+        One that has most of the page's text, and the headline or the page-wide form, only wraps the page.
+        """
+        role, has_most = self._role, 2 * self._chars > self._chars[self.starts[self.page]]
+        wraps = has_most & (role != _ROLES["header"]) & (has_headline | (self._tag == _TAGS["form"]))
+        return self.forest.inherited(np.where((role > _ROLES["article"]) & ~wraps, role, 0))
+
     def _best(self, merit: np.ndarray) -> np.ndarray:
         """Per page, the first node with the highest merit; -1 if none is positive."""
         best = np.lexsort((-merit, self.page))[self.starts[:-1]]
         return np.where(merit[best] > 0, best, -1)
 
     def _place(self, chosen: np.ndarray) -> np.ndarray:
-        """Whether a node is its page's chosen one (0), above it, its child, further below, before it, after it (5)."""
+        """Where a node lies relative to its page's chosen one, if there is any."""
         target, index = chosen[self.page], self._index
         is_below = (target < index) & (index < self._end[target])
         is_child = is_below & (self.depths[self._element] <= self.depths[target] + 1)
-        cases = [index == target, (index < target) & (target < self._end), is_child, is_below, index < target]
-        return np.where(target < 0, 6, np.select(cases, range(len(cases)), len(cases)))
+        is_above = (index < target) & (target < self._end)
+        cases = [target < 0, index == target, is_above, is_child, is_below, index < target, index > target]
+        return np.select(cases, range(_PLACES))
 
     def _headlines(self, is_framed: np.ndarray) -> np.ndarray:
         """The run most like a headline: a heading, above all the first level, that makes up much of the title."""
@@ -159,7 +174,12 @@ class Nodes:
 
 
 def _role(tag: str, names: str) -> int:
-    return max(_ROLE_OF_WORD.get(word.lower(), 0) for word in (tag, *_NAME_WORD.findall(names)))
+    words = _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", names))
+    return max(_ROLE_OF_WORD.get(word.lower(), 0) for word in (tag, *words))
+
+
+def _is_stock_phrase(text: str) -> bool:
+    return len(text) < _SHORT_TEXT and bool(_STOCK_PHRASE.search(text.lower()))
 
 
 def _magnitude(counts: np.ndarray, base: int) -> np.ndarray:
