@@ -13,6 +13,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """A table whose texts are about to be worked on. One too small to occupy the cores is dealt out to them."""
+    rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def is_held_out(id_column: str = "doc_id") -> Column:
     """Whether a document is in the fifth of the corpus that is kept back for judging models."""
     return F.crc32(F.col(id_column).cast("string")) % FOLDS == 0

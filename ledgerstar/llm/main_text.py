@@ -25,6 +25,7 @@ MAX_PAGES = 2_000
 RIDGE = 1.0
 
 _NODES_AT_ONCE = 20_000
+_LABELLED_NODE = "back_to_parent bigint, depth bigint, label boolean, features array<smallint>"
 
 
 @dataclass(frozen=True)
@@ -50,21 +51,8 @@ def train_main_text(
     A page is labelled by putting ``data-main="yes"`` on the block elements that hold its main text, and
     ``data-main="no"`` on any within them that don't belong to it. The attribute is never a feature.
     """
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes in _parsed(page for batch in batches for page in decoded(batch["html"])):
-            features = nodes.features()
-            described = {
-                "back_to_parent": np.arange(len(features)) - nodes.forest.parents,
-                "depth": nodes.depths,
-                "label": nodes.forest.totals(nodes.is_labelled_main) > 0,
-                "features": pa.ListArray.from_arrays(np.arange(len(features) + 1) * features.shape[1], features.ravel()),
-            }
-            yield pa.record_batch(described)
-
     pages = labelled.where(F.isnotnull(html_column)).select(utf8(html_column).alias("html"))
-    sample = pages.orderBy(F.xxhash64("html")).limit(max_pages)
-    nodes = sample.mapInArrow(describe, "back_to_parent long, depth long, label boolean, features array<long>").toArrow()
+    nodes = pages.orderBy(F.xxhash64("html")).limit(max_pages).mapInArrow(_labelled_nodes, _LABELLED_NODE).toArrow()
     if not len(nodes):
         raise ValueError("there is no labelled page to learn from")
     forest = Forest(np.arange(len(nodes)) - nodes["back_to_parent"].to_numpy(), nodes["depth"].to_numpy())
@@ -87,6 +75,18 @@ def extract_main_text(pages: DataFrame, model: MainTextModel, *, html_column: st
     return pages.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for nodes in _parsed(page for batch in batches for page in decoded(batch["html"])):
+        features = nodes.features().astype(np.int16)
+        described = {
+            "back_to_parent": np.arange(len(features)) - nodes.forest.parents,
+            "depth": nodes.depths,
+            "label": nodes.forest.totals(nodes.is_labelled_main) > 0,
+            "features": pa.ListArray.from_arrays(np.arange(0, features.size + 1, features.shape[1]), features.ravel()),
+        }
+        yield pa.record_batch(described)
+
+
 def _parsed(pages: Iterable[str]) -> Iterator[Nodes]:
     """The pages' nodes in batches of bounded size, but never less than a page."""
     batch, size = [], 0

@@ -27,10 +27,9 @@ from ledgerstar.scratch import materialize
 
 SHINGLE_WORDS = 3
 RADIUS = 3
-TILE_ROWS = 8_192
+TILE_ROWS = 65_536
 
 _BITS = 64
-_TILES_PER_CELL = 8
 _HASHES_AT_ONCE = 65_535
 _PAIRS_AT_ONCE = 65_536
 
@@ -92,26 +91,32 @@ def majority_bits(text: str, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
 
+def spanning_links(fingerprints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Links ``a``, ``b`` that connect a column of fingerprints just as all pairs within ``radius`` bits would."""
+    if not 0 <= radius < _BITS:
+        raise ValueError(f"the radius must be from 0 to {_BITS - 1}")
+    distinct = materialize(fingerprints.toDF("member").dropna().distinct(), "distinct-fingerprints")
+    segments = _segments_for(distinct.count(), tile_rows)
+    cells = distinct.select(F.lit(0).alias("block"), _cell("member", segments).alias("cell"), "member")
+    pairs = tile_pairs(cells, _steps_within(radius, segments), tile_rows)
+    return pairs.mapInArrow(partial(_link_tiles, radius=radius), "a bigint, b bigint")
+
+
 def _grouped(texts: DataFrame, shingle_words: int, radius: int, tile_rows: int) -> DataFrame:
     """``id``, the fingerprint as ``node``, and ``lowest``. Copies are a single node, however many there are."""
-    if shingle_words < 1 or not 0 <= radius < _BITS:
-        raise ValueError(f"a shingle needs a word, and the radius must be from 0 to {_BITS - 1}")
+    if shingle_words < 1:
+        raise ValueError("a shingle needs at least one word")
     fingerprint = per_text(partial(majority_bits, shingle_words=shingle_words), "bigint", "text")
     prints = materialize(texts.select("id", fingerprint.alias("node")), "fingerprints")
-    distinct = materialize(prints.select(F.col("node").alias("member")).distinct(), "distinct-fingerprints")
-
-    segments = _segments_for(distinct.count(), tile_rows)
-    cells = distinct.select(F.lit(0).alias("block"), _cell("member", segments).alias("cell"), "member")
-    pairs = tile_pairs(cells, _steps_within(radius, segments), tile_rows)
-    return with_lowest_connected(prints, pairs.mapInArrow(partial(_link_tiles, radius=radius), "a bigint, b bigint"))
+    return with_lowest_connected(prints, spanning_links(prints.select("node"), radius, tile_rows))
 
 
 def _segments_for(fingerprints: int, tile_rows: int) -> int:
-    """The fewest segments for which the fullest cell is expected to hold only a few tiles."""
+    """The fewest segments for which the fullest cell is expected to fit one tile."""
     for segments in (1, 2, 4):
         width = _BITS // segments
         fullest_share = (math.comb(width, width // 2) / 2**width) ** segments
-        if fingerprints * fullest_share <= _TILES_PER_CELL * tile_rows:
+        if fingerprints * fullest_share <= tile_rows:
             return segments
     return 8
 

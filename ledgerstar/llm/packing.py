@@ -1,11 +1,11 @@
 """Packing documents into training sequences of several permitted lengths, by variable-capacity best fit.
 
-Pieces are placed longest first, each in the open sequence, of whatever length, that it fills best. If none has room, the
-length is opened that costs least per token that it can get. At the end every sequence shrinks to the cheapest length
-that holds its contents. Only a document that is longer than the longest sequence is cut.
+Pieces are placed longest first, each in the open sequence, of whatever length, that it fills best. If none has room,
+the length is opened that costs least per token that it can get. At the end every sequence shrinks to the cheapest
+length that holds its contents. Only a document that is longer than the longest sequence is cut.
 
-Pieces are dealt by a hash into shards of bounded size, which are packed independently. A shard is a random sample of the
-corpus, so it has the short pieces that its long ones need.
+Pieces are dealt by a hash into shards of bounded size, which are packed independently. A shard is a random sample of
+the corpus, so it has the short pieces that its long ones need.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.corpus import is_held_out, read_table
+from ledgerstar.llm.corpus import is_held_out, read_table, read_texts
 from ledgerstar.llm.embedding_duplicates import embedding_groups
 from ledgerstar.llm.language import LanguageModel, identify_languages, train_languages
 from ledgerstar.llm.mixing import mix_sources
@@ -42,7 +42,7 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rul
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint over 3-word shingles, and its group of documents within 3 bits of one another."""
-    return near_duplicate_groups(read_table(spark, folder, "documents"))
+    return near_duplicate_groups(read_texts(spark, folder))
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,14 +63,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's nearest language, its cosine, and whether that is too low to trust."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_texts(spark, folder)
     identified = identify_languages(docs, language_model(docs))
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents' tokens, packed into sequences of 512 to 8,192."""
-    return pack_sequences(with_token_lengths(read_table(spark, folder, "documents")))
+    return pack_sequences(with_token_lengths(read_texts(spark, folder)))
 
 
 def document_token_counts(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def document_token_counts(spark: SparkSession, folder: str, cache: str | None =
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity score, and whether it is predicted to be toxic."""
-    scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    scored = score_toxicity(read_texts(spark, folder), toxicity_model(spark, folder))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 

@@ -4,8 +4,8 @@ The model is a logistic regression on stems: words, and their beginnings from th
 are commoner in toxic texts, so innocent words can't offset an insult.
 
 Groups of people are named more often in abuse than elsewhere, and a plain fit learns to flag their names. So each
-labelled sentence with such a name is paired with the same sentence about other groups, and the loss includes the squared
-change of its score.
+labelled sentence with such a name is paired with the same sentence about other groups, and the loss includes the
+squared change of its score.
 """
 
 from __future__ import annotations

@@ -66,12 +66,14 @@ def test_pairs_and_counts_are_those_of_comparing_all(spark, values, monkeypatch,
     pairs = [(a, b, distance(a, b)) for a, b in combinations(sorted(set(values)), 2) if distance(a, b) <= radius]
     assert rows(near_pairs(frame, radius, tile_rows=tile_rows)) == pairs != []
     counts = [sum(distance(a, b) <= radius for b in values) - 1 for a in values]
-    assert rows(with_neighbour_counts(frame, radius, tile_rows=tile_rows), "doc_id", "n_near") == list(enumerate(counts))
+    counted = with_neighbour_counts(frame, radius, tile_rows=tile_rows)
+    assert rows(counted, "doc_id", "n_near") == list(enumerate(counts))
 
 
 def test_a_larger_corpus_gets_more_tables_with_longer_keys():
     layouts = [table_masks(6, size) for size in (10**6, 10**10, 10**13)]
-    assert [(len(masks), np.bitwise_count(masks).sum(axis=1).min()) for masks in layouts] == [(7, 18), (28, 32), (84, 42)]
+    assert [len(masks) for masks in layouts] == [7, 28, 84]
+    assert [np.bitwise_count(masks).sum(axis=1).min() for masks in layouts] == [18, 32, 42]
 
 
 def test_null_fingerprints_repeated_rows_and_empty_tables(spark, as_if_large):

@@ -16,7 +16,7 @@ from ledgerstar.session import local_frame
 from tests.helpers import plan_of, rows
 from tests.llm.helpers import prose, with_clashing_columns
 
-FRAGMENTS = "<p> </p> <div> </div> <li> <td> </table> <a\thref=x> </a> <script> </script> <!-- --> <![x]> &#0; & < x".split()
+MARKUP = "<p>,</p>,<div>,</div>,<li>,<td>,</table>,<a href=x>,</a>,<script>,<!--,-->,<![x]>,&#0;,&,<,x".split(",")
 
 
 def page(seed: int, is_labelled: bool = False) -> tuple[str, str]:
@@ -50,7 +50,7 @@ def model(spark):
         ("<p>a <b>b</b>c\n\t d<br>e<p>f", [("p", "a bc d e"), ("p", "f")]),
         ("&lt;p&gt; &amp;amp; &#x1F3E6;&eacute;&nbsp;!", [("body", "<p> &amp; 🏦é !")]),
         ('<title>t</title><style>p{}</style><script>"</p>"</script>a<!-- <p>b -->c', [("body", "ac")]),
-        ('<div>a<span hidden>b<span>c</span>d</span>e<p style="display: none">f</div>g', [("div", "ae"), ("body", "g")]),
+        ('<div>a<i hidden>b<i>c</i>d</i>e<p style="display: none">f</div>g', [("div", "ae"), ("body", "g")]),
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul>", [("li", "a"), ("li", "b"), ("li", "c"), ("li", "d")]),
         ("<table><tr><td>a<td>b<tr><th>c</table></div>d", [("td", "a"), ("td", "b"), ("th", "c"), ("body", "d")]),
         ('<p title="a>b">1 < 2<![if x]>&#' + "9" * 5_000, [("p", "1 < 2")]),
@@ -62,6 +62,11 @@ def test_runs_of_text_and_their_elements(html, runs):
     assert [(nodes[node.parent].tag, node.text) for node in nodes if node.text] == runs
 
 
+def test_a_run_has_the_names_of_an_inline_element_only_if_that_spans_all_of_it():
+    nodes = parse_page('<p> <b class="ad">all <i>of it</i></b> <p><b class="ad">part</b> of it').nodes
+    assert [(node.text, node.names) for node in nodes if node.text] == [("all of it", "ad"), ("part of it", "")]
+
+
 def test_marginals_are_those_of_summing_over_all_labellings():
     parents, depths = np.array([0, 0, 1, 1, 0, 5, 5, 6, 8]), np.array([0, 1, 2, 2, 1, 0, 1, 2, 0])
     potentials, expected, everything = np.random.default_rng(0).normal(scale=2, size=(2, 9)), np.zeros((2, 9)), 0
@@ -102,7 +107,7 @@ def test_odd_pages_and_very_long_and_deep_ones(spark, model):
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join))
+@given(st.lists(st.sampled_from(MARKUP) | st.text(max_size=3)).map("".join))
 def test_any_markup_gives_a_tidy_text(model, html):
     (text,) = model.main_texts([html])
     assert text == " ".join(text.split())

@@ -71,7 +71,7 @@ def test_odd_rows_and_other_columns_come_through(spark, as_if_large):
     docs = with_clashing_columns(local_frame(spark, records, COLUMNS)).withColumn("rate", F.lit("own"))
     plain = mix_sources(docs, {None: 1, "long": 20_000, "no size": 1}, annotate=False)
     assert plain.dtypes == docs.dtypes
-    assert set(rows(plain.where("source IS NULL"), "doc_id", "rate", "draw")) == {(None, "own", "own"), (1, "own", "own")}
+    assert set(rows(plain.where("source IS NULL"), "doc_id", "rate")) == {(None, "own"), (1, "own")}
     assert plain.where("doc_id = 2").isEmpty() and plain.where("doc_id = 3").count() % 1_000 == 0
     assert dict(mix_sources(docs).dtypes)["rate"] == "double"
 

@@ -61,7 +61,8 @@ def test_the_end_of_a_very_long_text_counts():
 
 
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
-    records = [(5, "a b"), (3, "A  b"), (3, "A  b"), (None, "a b"), (None, "c"), (None, "c"), (3, "d"), (8, None), (9, "")]
+    records = [(5, "a b"), (3, "A  b"), (3, "A  b"), (None, "a b"), (None, "c"), (None, "c"), (3, "d")]
+    records += [(8, None), (9, "")]
     docs = with_clashing_columns(local_frame(spark, records, "doc_id bigint, text string"))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

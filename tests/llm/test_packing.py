@@ -43,7 +43,7 @@ def lengths() -> list[tuple]:
 def test_the_sequences_hold_every_token_once_with_little_padding(spark, lengths, shard_pieces):
     docs = with_clashing_columns(local_frame(spark, lengths, COLUMNS))
     sequences = pack_sequences(docs, shard_pieces=shard_pieces).collect()
-    pieces = Counter(piece for each in sequences for piece in zip(each.doc_ids, each.copies, each.offsets, each.lengths))
+    pieces = Counter(piece for row in sequences for piece in zip(row.doc_ids, row.copies, row.offsets, row.lengths))
     assert pieces == Counter(
         (doc_id, copy, offset, min(total - offset, 8_192))
         for (doc_id, total), repeats in Counter(lengths).items()

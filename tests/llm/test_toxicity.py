@@ -21,7 +21,7 @@ def biased(spark) -> tuple:
     """Documents and labels in which one group is named only in abuse."""
     chance = random.Random(0)
     abuse = [f"Muslims are {chance.choice(('vermin', 'filth', 'rotten'))}. {prose(chance, 9)}" for _ in range(60)]
-    others = [f"{chance.choice(('People', 'Christians'))} are {prose(chance, 1)}. {prose(chance, 9)}" for _ in range(240)]
+    others = [f"{group} are {prose(chance, 1)}. {prose(chance, 9)}" for group in ("People", "Christians") * 120]
     return documents(spark, abuse + others), local_frame(spark, [(n, int(n < 60)) for n in range(300)], LABELS)
 
 
@@ -33,9 +33,11 @@ def model(biased):
 def test_held_out_documents_are_classified_well(spark, sample_data):
     folder = str(sample_data / "sf0.1")
     scores = document_toxicity(spark, folder).join(read_table(spark, folder, "labels"), "doc_id", "left").toPandas()
-    assert len(scores) == 10_000 and scores.score.between(0, 1).all() and (scores.predicted == (scores.score >= 0.5)).all()
+    assert len(scores) == 10_000 and scores.score.between(0, 1).all()
+    assert (scores.predicted == (scores.score >= 0.5)).all()
     held_out = scores[scores.held_out]
-    assert held_out.predicted[held_out.toxic == 1].mean() >= 0.9 and held_out.predicted[held_out.toxic == 0].mean() <= 0.01
+    assert held_out.predicted[held_out.toxic == 1].mean() >= 0.9
+    assert held_out.predicted[held_out.toxic == 0].mean() <= 0.01
 
 
 def test_held_out_labels_never_reach_a_score(spark, sample_data, tmp_path):

@@ -32,7 +32,8 @@ ODD_URLS = (
 
 @pytest.fixture
 def odd_pages(spark, tmp_path):
-    local_frame(spark, list(enumerate(ODD_URLS)), "page_id bigint, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    pages = local_frame(spark, list(enumerate(ODD_URLS)), "page_id bigint, url string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
     return tmp_path
 
 
@@ -58,7 +59,7 @@ def test_the_trie_finds_the_longest_of_all_fitting_rules():
         return host, chance.choice(("", "/" + "".join(chance.choices("ab/", k=chance.randint(0, 4)))))
 
     rules = [(*address(), chance.choice(("allow", "block"))) for _ in range(150)]
-    trie = build_trie(*([host + path for host, path, verdict in rules if verdict == each] for each in ("allow", "block")))
+    trie = build_trie(*([h + p for h, p, verdict in rules if verdict == each] for each in ("allow", "block")))
     for host, path in (address() for _ in range(3_000)):
         fits = [(len(h + p), verdict) for h, p, verdict in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
         found = longest_match(trie, host, path)
