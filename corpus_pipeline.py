@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerstar.llm.corpus import read_table
+from ledgerstar.llm.corpus import read_texts
 from ledgerstar.llm.language import drop_unidentified
 from ledgerstar.llm.mixing import mix_sources
 from ledgerstar.llm.near_duplicates import drop_near_duplicates
@@ -54,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus's documents, and return the training sequences."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
