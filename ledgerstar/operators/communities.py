@@ -118,7 +118,8 @@ def _prospects(edges: DataFrame, division: DataFrame, total: int, seed: int) ->
         .agg(held.alias("held"), best["target"].alias("target"), (2 * (best["pull"] - held)).alias("gain")),
         "prospects",
     )
-    return _Prospects(prospects, *prospects.agg(F.sum("held"), F.sum("gain"), F.max(F.struct("gain", "a"))["a"]).first())
+    summary = prospects.agg(F.sum("held"), F.sum("gain"), F.max(F.struct("gain", "a"))["a"])
+    return _Prospects(prospects, *summary.first())
 
 
 def _gram_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,7 @@ def dim_account_upsert(
 ) -> DataFrame:
     """Apply the change log to DimAccount, which starts from the extract, and return the accounts that exist.
 
-    Applying a log twice, or a part of it late, gives the same table. Texts over their limits are stored, with a warning.
+    Applying a log twice, or a part of it late, gives the same table. Over-long texts are stored, with a warning.
     """
     sources = Sources.open(spark, source)
     with Warehouse.open(spark, warehouse).change() as change:

@@ -64,7 +64,7 @@ def raw_feeds(
 ) -> DataFrame:
     """The feeds as one table of ``DELIVERED`` rows and their feed's ``priority`` among them, from 0.
 
-    ``read`` is ``Sources.read`` or ``Sources.stream``. ``given`` has further feeds' rows, which may bear a ``row_name``.
+    ``read`` is ``Sources.read`` or ``Sources.stream``. ``given`` has further feeds, whose rows may have a ``row_name``.
     """
     inputs = {feed: read(f"transaction_{feed}") for feed in feeds} | dict(given or {})
 

@@ -20,6 +20,8 @@ from ledgerstar.sources.warehouse import Warehouse
 
 DELETED, REJECTED = "deleted", "rejected"
 
+_REPORTED = (INSERTED, UPDATED, DELETED, REJECTED)
+
 
 def warehouse_incremental_load(
     spark: SparkSession,
@@ -74,7 +76,7 @@ def _changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _summary(published: Star, table: Table, actions: DataFrame) -> DataFrame:
     name = F.lit(table.name).alias("TableName")
-    counts = (F.count_if(F.col("action") == each).alias(each.title()) for each in (INSERTED, UPDATED, DELETED, REJECTED))
+    counts = (F.count_if(F.col("action") == action).alias(action.title()) for action in _REPORTED)
     totals = published.read(table).agg(F.count("*").alias("TotalRecords"), control_total(table).alias("ControlTotal"))
     figures = actions.toDF("action").agg(*counts).unionByName(totals, allowMissingColumns=True)
     return figures.agg(name, *(F.max(figure).alias(figure) for figure in figures.columns))

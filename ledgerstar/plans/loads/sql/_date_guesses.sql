@@ -12,7 +12,8 @@ pieces AS (
     SELECT text, unnest(regexp_extract(
         bare,
         '^(\w+[-/. ]\w+[-/. ]\d+)'
-            || '(?:[ t](\d\d?):(\d\d?)(?::(\d\d?)(?:\.(\d{1,6}))?)?(?: ?([ap]m))?(?: ?(?:z|utc|gmt|[+-]\d\d:?\d\d))?)?$',
+            || '(?:[ t](\d\d?):(\d\d?)(?::(\d\d?)(?:\.(\d{1,6}))?)?'
+            || '(?: ?([ap]m))?(?: ?(?:z|utc|gmt|[+-]\d\d:?\d\d))?)?$',
         ['written', 'hh', 'mi', 'ss', 'fraction', 'half']
     ))
     FROM plain
@@ -33,6 +34,7 @@ numbers AS (
 )
 SELECT text,
        day + to_hours(CASE half WHEN 'am' THEN hours % 12 WHEN 'pm' THEN hours % 12 + 12 ELSE hours END)
-           + to_microseconds((minutes * 60 + seconds) * 1000000 + CAST(rpad(fraction, 6, '0') AS BIGINT)) AS guessed_date
+           + to_microseconds((minutes * 60 + seconds) * 1000000 + CAST(rpad(fraction, 6, '0') AS BIGINT))
+           AS guessed_date
 FROM numbers
 WHERE minutes < 60 AND seconds < 60 AND CASE half WHEN '' THEN hours < 24 ELSE hours BETWEEN 1 AND 12 END

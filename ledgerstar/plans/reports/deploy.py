@@ -30,13 +30,14 @@ _TRIAL_CALLS = {DAILY: "start_date => DATE '2024-01-18', end_date => DATE '2024-
 def deploy_sql(spark: SparkSession, warehouse: Warehouse | str) -> DataFrame:
     """Store the script that defines the tables and reports, and return its path. No data is touched."""
     folder = Warehouse.open(spark, warehouse).folder
+    commits = folder.path(COMMITS).replace("`", "``")
     statements = [
         f"DECLARE OR REPLACE VARIABLE ledgerstar_data = {_literal(folder.path(DATA))}",
         "DECLARE OR REPLACE VARIABLE ledgerstar_load STRING",
         "DECLARE OR REPLACE VARIABLE ledgerstar_folders ARRAY<STRING>",
         "DECLARE OR REPLACE VARIABLE ledgerstar_view STRING",
         "SET VARIABLE ledgerstar_load = (\n"
-        f"    SELECT max_by(value, _metadata.file_name) FROM text.`{folder.path(COMMITS).replace('`', '``')}/*.json`\n)",
+        f"    SELECT max_by(value, _metadata.file_name) FROM text.`{commits}/*.json`\n)",
         *(statement for table in STAR_TABLES for statement in _view(table)),
         *map(definition, (DAILY, BALANCE)),
     ]
@@ -103,5 +104,7 @@ def _seen_by_new_session(warehouse: Warehouse) -> list[tuple]:
     run_script(session, warehouse.folder.read_text(SCRIPT))
     objects = [(table.name, table.name, control_total(table)) for table in STAR_TABLES]
     objects += [(name, f"{name}({call})", as_total(F.sum(TOTALLED[name]))) for name, call in _TRIAL_CALLS.items()]
-    figures = (session.sql(f"SELECT * FROM {read}").agg(F.lit(name), F.count("*"), total) for name, read, total in objects)
+    figures = (
+        session.sql(f"SELECT * FROM {read}").agg(F.lit(name), F.count("*"), total) for name, read, total in objects
+    )
     return reduce(DataFrame.union, figures).collect()

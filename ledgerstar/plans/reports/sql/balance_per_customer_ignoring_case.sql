@@ -1,6 +1,6 @@
 -- uses: dim_customer_load
 SELECT min(CustomerName) AS CustomerName, min(account_type) AS AccountType, balance AS Balance,
-       balance - coalesce(sum(CASE WHEN rtrim(upper(transaction_type), ' ') = 'DEPOSIT' THEN amount ELSE -amount END), 0)
+       balance - coalesce(sum(if(rtrim(upper(transaction_type), ' ') = 'DEPOSIT', amount, -amount)), 0)
            AS CurrentBalance
 FROM src_account
 JOIN dim_customer_load ON CustomerID = customer_id

@@ -99,7 +99,8 @@ class Database:
     def has(self, spark: SparkSession, name: str) -> bool:
         with closing(self._connect(spark)) as connection:
             catalog, schema, known = connection.getCatalog(), connection.getSchema(), connection.getMetaData()
-            return any(known.getTables(catalog, schema, each, None).next() for each in (name, name.upper(), name.lower()))
+            spellings = (name, name.upper(), name.lower())
+            return any(known.getTables(catalog, schema, spelling, None).next() for spelling in spellings)
 
     def execute(self, spark: SparkSession, statements: Sequence[str]) -> None:
         """Run statements as one transaction."""

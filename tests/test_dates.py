@@ -130,7 +130,8 @@ def test_dates_as_people_type_them(spark):
         "2024.3.10T02:30Z": "2024-03-10 02:30",
     }
     hopeless = ("30 February 2024", "1 May 0000", "3 Sept 2024", "3-May 2024", "1.5-2024", "1 May 2024 13:00 pm")
-    hopeless += ("1 May 2024 0:30 am", "1 May 2024 24:00", "1 May 2024 UTC", "1 May 20245", "?1 May 2024", "16:05", None)
+    hopeless += ("1 May 2024 0:30 am", "1 May 2024 24:00", "1 May 2024 UTC", "1 May 20245", "?1 May 2024")
+    hopeless += ("16:05", None)
     texts = local_frame(spark, [(text,) for text in (*guesses, *hopeless)], "text string")
     expected = {text: at(moment) for text, moment in guesses.items()} | dict.fromkeys(hopeless)
     assert dict(texts.select("text", guess_date(F.col("text"))).collect()) == expected

@@ -80,22 +80,26 @@ def test_a_landing_folder_is_staged_file_by_file_once(spark, landing, warehouse)
 
 
 def test_files_of_one_name_keep_their_own_headers_and_line_numbers(spark, landing, warehouse):
-    for folder, text in (("day=1", "transaction_id,account_id\n1,100\n"), ("a b%", "account_id,transaction_id\n200,2\n")):
+    files = {"day=1": "transaction_id,account_id\n1,100\n", "a b%": "account_id,transaction_id\n200,2\n"}
+    for folder, text in files.items():
         (landing / folder).mkdir()
         (landing / folder / "tx.csv").write_text(text)
         stream_csv_ingest(spark, str(landing), warehouse)
     expected = [("a b%/tx.csv", 2, 2, 200), ("day=1/tx.csv", 2, 1, 100)]
-    for staged in (warehouse.read(STAGED_CSV), *(csv_feed_ingest(spark, f"{landing}{end}") for end in ("/", "/*/*.csv"))):
+    in_batches = [csv_feed_ingest(spark, f"{landing}{end}") for end in ("/", "/*/*.csv")]
+    for staged in (warehouse.read(STAGED_CSV), *in_batches):
         assert rows(staged, "file_name", "line_no", "transaction_id", "account_id") == expected
 
 
 def test_equal_rows_of_a_table_stay_apart_and_a_named_column_orders_it(spark, extracts):
-    postings = [(n, None, 1, "2024-01-01", 1, 1) for n in range(3)] + [(9 - n, 7, 1, "2024-01-01", n, 1) for n in range(5)]
+    postings = [(n, None, 1, "2024-01-01", 1, 1) for n in range(3)]
+    postings += [(9 - n, 7, 1, "2024-01-01", n, 1) for n in range(5)]
     columns = "serial int, transaction_id int, account_id int, transaction_date string, amount int, branch_id int"
     local_frame(spark, postings, columns).createOrReplaceTempView("postings")
     folder = extracts(src_account=[account(1)], src_branch=[(1,)])
     unordered, ordered = (
-        Sources(spark, folder, {"transaction_db": Location("table", "postings", order_by=by)}) for by in (None, "serial")
+        Sources(spark, folder, {"transaction_db": Location("table", "postings", order_by=column)})
+        for column in (None, "serial")
     )
     outcomes = rows(fact_load_summary(spark, unordered), "outcome", "row_count")
     assert outcomes == [("DUPLICATE", 4), ("ID_NULL", 3), ("LOADED", 1)]
