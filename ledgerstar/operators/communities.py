@@ -103,7 +103,7 @@ def _prospects(edges: DataFrame, division: DataFrame, total: int, seed: int) ->
     nodes = division.select("a", "strength", "community")
     targets = nodes.select("a", "community", "strength").toDF("b", "target", "strength")
     sizes = targets.groupBy("target").agg(F.sum("strength").alias("size"))
-    ties = lookup(edges.where(F.col("a") != F.col("b")), targets, "b").select("a", "target", "weight")
+    ties = lookup(edges, targets, "b").where(F.col("a") != F.col("b")).select("a", "target", "weight")
     ties = ties.union(nodes.select("a", "community", F.lit(0))).groupBy("a", "target").agg(F.sum("weight").alias("tie"))
 
     is_own, strength = F.col("target") == F.col("community"), F.col("strength")

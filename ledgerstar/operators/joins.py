@@ -6,8 +6,9 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerstar.scratch import materialize
@@ -17,6 +18,8 @@ HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1_000
 TILES_PER_TASK = 32
 
+_sampled_counts: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[Row]]] = WeakKeyDictionary()
+
 
 def is_small(table: DataFrame) -> bool:
     """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
@@ -116,9 +119,15 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """At most ``MAX_HOT_KEYS`` key hashes, each with the number of tasks that its rows should fill."""
-    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction=HOT_KEY_SAMPLE, seed=1)
-    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
+    """At most ``MAX_HOT_KEYS`` key hashes, each with the number of tasks that its rows should fill.
+
+    A frame is sampled once per key, however often it is joined.
+    """
+    known = _sampled_counts.setdefault(rows, {})
+    if tuple(keys) not in known:
+        sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction=HOT_KEY_SAMPLE, seed=1)
+        known[tuple(keys)] = sample.rollup("key_hash").count().orderBy(F.desc("count")).head(MAX_HOT_KEYS + 1)
+    counts = dict(known[tuple(keys)])
     # The grand total is the row without a hash. No key is to fill more than a quarter of an average task.
     fair_share = counts.pop(None, 0) / (4 * shuffle_partitions(rows.sparkSession))
     return {key_hash: math.ceil(count / fair_share) for key_hash, count in counts.items() if count > max(fair_share, 1)}

@@ -51,6 +51,13 @@ def test_a_lookup_spreads_a_hot_key(spark, skewed):
     assert largest_task_share(joins.lookup(skewed, table, "key")) < 1 / 4
 
 
+def test_a_frame_is_sampled_once_for_all_its_lookups(spark, skewed, monkeypatch):
+    table = spark.range(500).toDF("key")
+    joins.lookup(skewed, table, "key")
+    monkeypatch.setattr(type(skewed), "sample", None)
+    assert largest_task_share(joins.lookup(skewed, table, "key")) < 1 / 4
+
+
 def test_only_a_table_within_the_size_limit_is_broadcast(spark):
     assert "BroadcastExchange" in plan_of(joins.lookup(spark.range(10**9), spark.range(10), "id"))
     assert not joins.is_small(spark.range(10**9))
