@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.money import as_total, or_zero, to_amount
 from ledgerstar.model import DIM_ACCOUNT, DIM_BRANCH, FACT, Table
-from ledgerstar.operators.joins import settled
+from ledgerstar.operators.joins import join_null_safe
 from ledgerstar.operators.pruning import in_id_ranges
 from ledgerstar.plans.loads.feeds import DELIVERED, FEEDS, MANUAL, judge_first_copies, judged_transactions, raw_feeds
 from ledgerstar.plans.loads.totals import recount_totals
-from ledgerstar.plans.loads.upserts import upsert
+from ledgerstar.plans.loads.upserts import remove
 from ledgerstar.plans.star import Star, to_warehouse
+from ledgerstar.scratch import materialize
 from ledgerstar.session import concurrently
 from ledgerstar.sources.catalog import Sources
 from ledgerstar.sources.table_files import Written
@@ -58,12 +59,13 @@ def write_judged(warehouse: Warehouse, judged: DataFrame) -> tuple[Written, Writ
 
 def update_rejects(change: Change, refused: Written, loaded: DataFrame) -> None:
     """Put newly ``refused`` rows in the reject table, and take out the transactions that were ``loaded``."""
-    if not change.has(REJECTS):
-        change.replace(REJECTS, refused)
-        return
-    ids = loaded.select(F.col("TransactionID").alias("transaction_id"))
-    held = change.read(REJECTS).select(*REJECTS.key).where(in_id_ranges(ids, "transaction_id"))
-    upsert(change, REJECTS, refused.rows, leaving=settled(held.join(ids, "transaction_id")))
+    if change.has(REJECTS):
+        ids = loaded.select(F.col("TransactionID").alias("transaction_id"))
+        decided = refused.rows.select(*REJECTS.key).unionByName(ids, allowMissingColumns=True)
+        held = change.read(REJECTS).where(F.isnull("transaction_id") | in_id_ranges(decided, "transaction_id"))
+        outdated = join_null_safe(held.select(*REJECTS.key), decided, REJECTS.key, "semi")
+        remove(change, REJECTS, materialize(outdated, "outdated-rejects"))
+    change.append(REJECTS, refused)
 
 
 def known_dimensions(sources: Sources, warehouse: Warehouse) -> Star:

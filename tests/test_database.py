@@ -1,6 +1,7 @@
 """Publishing to a database. None runs here: the statements and writes that would reach it are recorded instead."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from ledgerstar.model import FACT
 from ledgerstar.plans.loads.publish import HELD_BACK, STAGED, warehouse_database_publish
@@ -63,3 +64,8 @@ def test_a_failed_write_leaves_the_tables_alone_and_drops_its_own(spark, extract
     with pytest.raises(ZeroDivisionError):
         warehouse_database_publish(spark, extracts(**BANK), warehouse, DATABASE)
     assert [statement.split()[0] for (statement,) in sent[1:]] == ["CREATE", "DROP"]
+
+
+def test_an_address_without_a_jdbc_library_is_an_error(spark, extracts, warehouse):
+    with pytest.raises(Py4JJavaError, match="SQLException"):
+        warehouse_database_publish(spark, extracts(**BANK), warehouse, "jdbc:unheard-of:")
