@@ -186,13 +186,9 @@ def _usual_cosines(rows: DataFrame, model: LanguageModel) -> dict[str, np.ndarra
     Sizes without a text take their neighbours' values. Below the smallest, a cosine goes with the root of the size.
     """
     nearest = per_text(model.nearest, "language string, cosine double, size int", "text")
-    medians = (
-        rows.select("lang", nearest.alias("nearest"))
-        .where(F.col("lang") == F.col("nearest.language"))
-        .groupBy("lang", "nearest.size")
-        .agg(F.median(F.round("nearest.cosine", 3)))
-        .collect()
-    )
+    if_right = F.when(F.col("lang") == F.col("nearest.language"), F.round("nearest.cosine", 3))
+    by_size = rows.select("lang", nearest.alias("nearest")).groupBy("lang", "nearest.size").agg(F.median(if_right))
+    medians = [row for row in by_size.collect() if None not in tuple(row)]
     every_size, usual = np.arange(_BUCKET_BITS + 2), {}
     for language in model.languages:
         seen = sorted((size, median) for lang, size, median in medians if lang == language) or [(0, 0.0)]
