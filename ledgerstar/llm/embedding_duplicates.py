@@ -121,7 +121,8 @@ def embedding_groups(
     least ``threshold``. Without ``label_column`` all labels count as equal. No pair below the threshold is linked.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or has a null or
-    non-finite component. Repeated rows are each returned, and link with each other. Other columns are ignored.
+    non-finite component. Repeated rows are each returned, and link with each other. An empty table gives no rows.
+    Other columns are ignored.
     """
     search = CollisionSearch.calibrated(threshold, recall, projections, seed)
     rows = vectors.select(

@@ -96,7 +96,8 @@ def with_neighbour_counts(
     """Add or replace ``n_near``: how many other rows have a fingerprint within ``radius`` bits.
 
     Pairs are counted where they are found and never listed, so a large group of copies costs a row per member.
-    Repeated rows count each other, and a null fingerprint has no neighbours.
+    Repeated rows count each other, a null fingerprint has no neighbours, and an empty table gives an empty one.
+    Other columns come through unchanged, by way of the shared folder, so leave large ones out.
     """
     keyed = materialize(rows.select(F.col(column).alias("fingerprint"), F.struct("*").alias("row")), "fingerprinted")
     distinct = _distinct(keyed, "fingerprint")

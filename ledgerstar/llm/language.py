@@ -49,14 +49,16 @@ class LanguageModel:
     def nearest(self, text: str) -> tuple[str, float, int]:
         """The nearest centroid's language and cosine, and the text's size."""
         buckets, weights = _vector(self.idf, text)
-        if not len(buckets) or not self.languages:
-            return UNDETERMINED, 0.0, 0
+        size = len(buckets).bit_length()
+        if not size or not self.languages:
+            return UNDETERMINED, 0.0, size
         cosines = weights @ self.centroids.take(buckets, axis=0)
-        return self.languages[cosines.argmax()], min(float(cosines.max()), 1.0), len(buckets).bit_length()
+        return self.languages[cosines.argmax()], min(float(cosines.max()), 1.0), size
 
     def identify(self, text: str) -> tuple[str, float, bool]:
+        """The nearest language, its cosine, and whether the text is rejected."""
         language, cosine, size = self.nearest(text)
-        return language, cosine, not size or bool(cosine <= self.least_cosines[language][size])
+        return language, cosine, not size or bool(self.languages and cosine <= self.least_cosines[language][size])
 
 
 def train_languages(
@@ -92,8 +94,9 @@ def train_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
     """Add or replace ``lang_pred``, the nearest language; ``score``, its cosine; and whether the text is ``rejected``.
 
-    Only the whole text is looked at. One that is null or has no letter is 'und' with score 0, and rejected, as is
-    every text if the model has learned no language.
+    Only the text is looked at, all of it. One that is null or has no letter is 'und' with score 0, and rejected. If
+    the model has learned no language, the others are 'und' too, but not rejected. Of equally near languages the
+    first by name wins. Every row is returned, repeated or not, so an empty table gives an empty one.
     """
     found = _identified(model, text_column)
     return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "rejected")})

@@ -65,7 +65,8 @@ def extract_main_text(pages: DataFrame, model: MainTextModel, *, html_column: st
 
     References are decoded, white space becomes single blanks, and blocks are joined in page order by one blank.
     A page that is null, empty or all boilerplate gives the empty text. Broken markup is read as far as it makes
-    sense. Every row is returned, repeated or not, and nothing is shuffled.
+    sense, and no page is too long or too deep. Every row is returned, repeated or not, so an empty table gives an
+    empty one. Nothing is shuffled.
     """
 
     def extract(html: pa.Array) -> pa.Array:

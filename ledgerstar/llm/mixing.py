@@ -47,7 +47,8 @@ def mix_sources(
     Sorting by that key gives an order that doesn't depend on the number of partitions.
 
     Null is a source like any other. A null or negative size counts as 0, and a source without any size is left out,
-    its weight going to the others. Rows equal in id and text draw the same count.
+    its weight going to the others. Rows equal in id and text, null or not, draw the same count. An empty table gives
+    no rows, and other columns come through unchanged.
     """
     if temperature <= 0 or not all(0 <= value < math.inf for value in (epochs, *(weights or {}).values())):
         raise ValueError("the temperature must be positive, and epochs and weights finite and not negative")

@@ -45,8 +45,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For every row: its id, ``fingerprint`` in hex, and ``component_id``, the lowest id that links lead to.
 
-    A null or blank text has the fingerprint zero and links like any other. Repeated rows are each returned. A row
-    with a null id links too, but never names a group that has another id. Other columns are ignored.
+    Texts of any length count whole, and a bit with tied votes is not set. A null or blank text has the fingerprint
+    zero and links like any other. A row with a null id links too, but never names a group that has another id.
+    Repeated rows are each returned, and an empty table gives no rows. Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return _grouped(texts, shingle_words, radius, tile_rows).select(
@@ -67,7 +68,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group, with all its columns: the one with the lowest id, null ids last.
 
-    Among rows with the same id, the choice is arbitrary but the same in every run.
+    Groups are those of ``near_duplicate_groups``, so one row stays of all null and blank texts, and one of a repeated
+    row. Among rows with the same id, the choice is arbitrary but the same in every run.
     """
     # Besides ranking the rows, this names them by two values that are never null, to share one shuffle of the texts.
     name, digest = F.concat_ws("", id_column).alias("name"), F.xxhash64(text_column).alias("digest")

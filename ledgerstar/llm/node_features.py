@@ -36,8 +36,8 @@ _FAMILY_OF_TAG = np.array([next(n for n, tags in enumerate(_FAMILIES) if tag in
 _HEADING, _FIRST_CONTAINER = _FAMILIES.index(dom.HEADINGS), _FAMILIES.index(dom.TABLES)
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Classes that tell what an element is about or has, not what it is.
-_INCIDENTAL_NAME = re.compile(r"(?<!\S)(?:category|tag|topic|has|no|with)-\S*")
+# Classes that tell what an element is about or has, not what it is, and generated names that mix letters and digits.
+_INCIDENTAL_NAME = re.compile(r"(?<!\S)(?:category|tag|topic|has|no|with)-\S*|(?<![^\W_])[a-zA-Z]*\d+[a-zA-Z][^\W_]*")
 _STOCK_PHRASE = re.compile(r"©|rights reserved|cookies|privacy policy|subscribe|advertisement|sponsored|comments\b")
 _SENTENCE_ENDS = tuple(".!?…。！？")
 _SHORT_TEXT = 200
@@ -122,10 +122,12 @@ class Nodes:
     def _frames(self, has_headline: np.ndarray) -> np.ndarray:
         """The role of the nearest element around a node that is named as boilerplate; 0 if there is none.
 
-        One that has most of the page's text, and the headline or the page-wide form, only wraps the page.
+        One that has most of the page's text only wraps the page if it is a form or has the headline. A header may
+        well have the headline, and wraps the page only if it was left open around the article.
         """
         role, has_most = self._role, 2 * self._chars > self._chars[self.starts[self.page]]
-        wraps = has_most & (role != _ROLES["header"]) & (has_headline | (self._tag == _TAGS["form"]))
+        has_story = np.where(role == _ROLES["header"], self._holds(self._tag == _TAGS["article"]), has_headline)
+        wraps = has_most & (has_story | (self._tag == _TAGS["form"]))
         return self.forest.inherited(np.where((role > _ROLES["article"]) & ~wraps, role, 0))
 
     def _best(self, merit: np.ndarray) -> np.ndarray:
@@ -174,7 +176,8 @@ class Nodes:
 
 
 def _role(tag: str, names: str) -> int:
-    words = _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", names))
+    """A heading's id tends to repeat its words, which say nothing about its role."""
+    words = () if tag in dom.HEADINGS else _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", names))
     return max(_ROLE_OF_WORD.get(word.lower(), 0) for word in (tag, *words))
 
 

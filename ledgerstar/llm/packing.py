@@ -52,7 +52,8 @@ def pack_sequences(
     ``doc_ids``, ``copies`` (which repeat of the row, from 0), and their ``offsets`` and ``lengths`` in tokens.
 
     Every token of every row is packed exactly once, also for repeated rows and null ids. A row whose length is null
-    or not positive has nothing to pack. Ties go by id, so partitioning doesn't matter. Other columns are ignored.
+    or not positive has nothing to pack, and an empty table gives no sequence. Ties go by repeat and then by id, so
+    partitioning doesn't matter. Other columns are ignored.
     """
     costs = training_costs() if costs is None else dict(costs)
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:

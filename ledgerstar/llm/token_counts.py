@@ -35,7 +35,8 @@ def count_tokens(
     appended to it. Normalising turns null into the empty text, and by default does no more, since tokenizers see
     case and white space. ``normalise`` may do more; it is applied before both digesting and encoding.
 
-    Repeated rows and rows with a null id are each returned. Other columns are ignored.
+    Texts of any length are counted whole. Repeated rows and rows with a null id are each returned, and an empty
+    table gives no rows. Other columns are ignored.
     """
     spark = docs.sparkSession
     folder, own = Folder(spark, cache or scratch_folder(spark, "token-cache")), f"tokenizer={tokenizer.digest}"

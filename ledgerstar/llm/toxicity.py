@@ -92,6 +92,7 @@ def score_toxicity(
     """Add or replace ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on.
 
     Only the text is looked at, all of it. A null or empty one scores like any text without a telling stem.
+    Every row is returned, repeated or not, so an empty table gives an empty one.
     """
     score = per_text(model.score, "double", text_column)
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})

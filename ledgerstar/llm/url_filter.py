@@ -39,8 +39,8 @@ def judge_urls(
     where none fits. Hosts ignore the case of A to Z; paths don't. With ``bare_hosts`` a user name, port or final dot
     is removed from the host, so that it can't be used to get past a rule.
 
-    A null URL or one without ``://`` has an empty host and path. Every row is returned, repeated or not. Input
-    columns named like the added ones are replaced.
+    A URL of any length is judged whole. One that is null or has no ``://`` has an empty host and path. Every row is
+    returned, repeated or not, so an empty table gives an empty one. Columns named like the added ones are replaced.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict is {ALLOW} or {BLOCK}")

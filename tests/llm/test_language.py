@@ -74,9 +74,10 @@ def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
     assert rows(drop_unidentified(docs.union(docs), model), "doc_id", "score") == [(3, "own")] * 2
 
 
-def test_without_labels_nothing_is_identified(spark):
+def test_without_labels_nothing_is_identified_and_no_words_are_rejected(spark):
     untrained = train_languages(local_frame(spark, [], COLUMNS))
-    assert rows(identify_languages(documents(spark, ["some words"]), untrained), "lang_pred") == [("und",)]
+    found = identify_languages(documents(spark, ["some words", "1"]), untrained)
+    assert rows(found, "doc_id", "lang_pred", "rejected") == [(0, "und", False), (1, "und", True)]
     assert rows(identify_languages(documents(spark, []), untrained)) == []
 
 

@@ -97,6 +97,12 @@ def test_labels_in_a_page_do_not_sway_its_extraction(model):
     assert list(model.main_texts([html.replace('"no"', '"yes"').replace('"yes"', '"no"', 1)])) == [text]
 
 
+@pytest.mark.parametrize("wrapper", ['<div class="c3ad9f tag-ads">', '<div id="sidebar-layout">', "<form>", "<header>"])
+def test_a_misleading_name_around_an_article_does_not_lose_it(model, wrapper):
+    html = f"{wrapper}<article><h1>Onst</h1><p>{'Theing ander. ' * 30}</article>"
+    assert list(model.main_texts([html])) == ["Onst" + " Theing ander." * 30]
+
+
 def test_odd_pages_and_very_long_and_deep_ones(spark, model):
     long = "<article>" + "<p>So it goes 🏦." * 15_000 + '</article><div id="comments">' + "<p>Not so, I say." * 20_000
     pages = [(None,), (None,), ("",), ("<nav><a href=x>Home</a></nav>",), (long,), ("<div>" * 5_000,)]
