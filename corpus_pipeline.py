@@ -2,10 +2,15 @@
 
 Each stage takes the session, all documents that the stage before it kept, and the corpus folder. Its result is written
 to the shared folder and read back, so a lost executor never costs more than the running stage.
+
+All stages take whole texts, null ids and repeated rows, and turn an empty table into an empty one. All but the last
+return the columns that they were given, whatever their names.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.llm.corpus import read_texts
@@ -15,7 +20,8 @@ from ledgerstar.llm.near_duplicates import drop_near_duplicates
 from ledgerstar.llm.packing import pack_sequences
 from ledgerstar.llm.queries import language_model, toxicity_model, with_token_lengths
 from ledgerstar.llm.toxicity import drop_toxic
-from ledgerstar.scratch import materialize
+from ledgerstar.scratch import materialize, scratch_scope
+from ledgerstar.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    spark = build_session()
+    with scratch_scope(spark):
+        run(spark, options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
