@@ -71,7 +71,7 @@ STANDARD, SQL_SERVER = Dialect(), Dialect("sqlserver", "NVARCHAR", "DATETIME2",
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address, with options for Spark's JDBC writer such as ``user``, ``driver`` or ``numPartitions``."""
+    """A JDBC address, with options for Spark's JDBC writer such as ``user``, ``batchsize`` or ``numPartitions``."""
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -115,7 +115,7 @@ class Database:
                 raise
 
     def _connect(self, spark: SparkSession):
-        """A connection made as Spark makes its own, so that the same drivers and options apply."""
+        """A connection made as Spark makes its own, so that the same libraries and options apply."""
         jvm, settings = spark._jvm, {**self.options, "url": self.url, "dbtable": FACT.name}
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(settings))
         return jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
