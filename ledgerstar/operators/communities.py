@@ -44,14 +44,15 @@ def find_communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the graph from ``co_occurrence`` with its ``community``, named after its lowest node."""
     edges, passes = materialize(edges, "graph"), count()
     total = edges.agg(F.sum("weight")).first()[0] or 1
-    division, has_moved = _settled(edges, _singletons(edges), total, passes)
-    while has_moved:
+    division = _singletons(edges)
+    while True:
+        division, _ = _settled(edges, division, total, passes)
         between = materialize(_between_communities(edges, division), "communities")
-        merged, has_moved = _settled(between, _singletons(between), total, passes)
-        if has_moved:
-            joined = lookup(division, merged.select("a", "community").toDF("community", "merged"), "community")
-            joined = joined.select("a", "strength", F.col("merged").alias("community"))
-            division, has_moved = _settled(edges, joined, total, passes)
+        merged, has_merged = _settled(between, _singletons(between), total, passes)
+        if not has_merged:
+            break
+        joined = lookup(division, merged.select("a", "community").toDF("community", "merged"), "community")
+        division = joined.select("a", "strength", F.col("merged").alias("community"))
     names = division.groupBy("community").agg(F.min("a").alias("lowest"))
     return lookup(division, names, "community").select("a", "lowest").toDF("node", "community")
 
