@@ -30,6 +30,7 @@ _BUCKET_BITS = 16
 _BUCKETS = 2**_BUCKET_BITS
 _LONGEST_GRAM = 3
 _TEXTS_PER_CENTROID = 20
+_WEIGHT_UNIT = 100
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -78,14 +79,15 @@ def train_languages(
     """
     rows = labelled.select(F.col(language_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
     rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).limit(MAX_LANGUAGES + 1).collect())
+    sizes = rows.groupBy("lang").agg(F.count("*"), F.count_distinct(F.xxhash64("text"))).head(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     if not sizes:
         return LanguageModel(np.ones(_BUCKETS, np.float32), np.zeros((_BUCKETS, 0), np.float32), (), {})
 
-    idf = _inverse_frequencies(rows)
-    languages, centroids = _centroids(_sample(rows, sizes, sample_per_language), idf, centroids_per_language)
+    idf = _inverse_frequencies(rows, {language: n_rows for language, n_rows, _ in sizes})
+    sample = _sample(rows, {language: n_distinct for language, _, n_distinct in sizes}, sample_per_language)
+    languages, centroids = _centroids(sample, idf, centroids_per_language)
     model = LanguageModel(idf, centroids, languages, {})
     usual = _usual_cosines(rows, model)
     return replace(model, least_cosines={language: closeness * cosines for language, cosines in usual.items()})
@@ -128,28 +130,34 @@ def _vector(idf: np.ndarray, text: str) -> tuple[np.ndarray, np.ndarray]:
     return buckets, weights / np.sqrt(weights @ weights)
 
 
-def _inverse_frequencies(rows: DataFrame) -> np.ndarray:
+def _by_language(values: dict[str, float]) -> Column:
+    return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[F.col("lang")]
+
+
+def _inverse_frequencies(rows: DataFrame, sizes: dict[str, int]) -> np.ndarray:
+    """Every language counts as if it were the largest, or a rare one would outweigh the majority of a mixed text."""
+
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One bucket past the last counts all texts.
-        counts = np.zeros(_BUCKETS + 1, np.int64)
+        counts = np.zeros(_BUCKETS, np.int64)
         for batch in batches:
-            counts[_BUCKETS] += len(batch)
-            for text in decoded(batch["text"]):
-                counts[_gram_counts(text)[0]] += 1
+            for text, weight in zip(decoded(batch["text"]), batch["weight"].to_pylist()):
+                counts[_gram_counts(text)[0]] += weight
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
-    partial_counts = rows.select(utf8("text").alias("text")).mapInArrow(count_texts, "bucket bigint, texts bigint")
-    buckets, texts = (column.to_numpy() for column in partial_counts.groupBy("bucket").sum("texts").toArrow())
-    frequencies = np.bincount(buckets, texts, _BUCKETS + 1)
-    return (1 + np.log((1 + frequencies[_BUCKETS]) / (1 + frequencies[:_BUCKETS]))).astype(np.float32)
+    # Whole numbers, so that the sums don't depend on their order.
+    weights = {language: _WEIGHT_UNIT * max(sizes.values()) // size for language, size in sizes.items()}
+    weighted = rows.select(utf8("text").alias("text"), _by_language(weights).alias("weight"))
+    counted = weighted.mapInArrow(count_texts, "bucket bigint, texts bigint").groupBy("bucket").sum("texts")
+    frequencies = np.bincount(*(column.to_numpy() for column in counted.toArrow()), _BUCKETS) / _WEIGHT_UNIT
+    return (1 + np.log((1 + len(sizes) * max(sizes.values())) / (1 + frequencies))).astype(np.float32)
 
 
 def _sample(rows: DataFrame, sizes: dict[str, int], most: int) -> DataFrame:
-    """Per language, the distinct texts with the lowest hashes. About twice as many as needed reach the shuffle."""
-    shares = F.create_map(*(F.lit(part) for language, size in sizes.items() for part in (language, 2 * most / size)))
+    """Per language, the distinct texts with the lowest hashes. Not many more than needed reach the shuffle."""
+    share = _by_language({language: (2 * most + 50) / size for language, size in sizes.items()})
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(2**53)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
-    return rows.where(draw < shares[F.col("lang")]).distinct().withColumn("place", place).where(F.col("place") <= most)
+    return rows.where(draw < share).distinct().withColumn("place", place).where(F.col("place") <= most)
 
 
 def _centroids(sample: DataFrame, idf: np.ndarray, most: int) -> tuple[tuple[str, ...], np.ndarray]:

@@ -67,6 +67,13 @@ def test_the_whole_text_decides(model):
     assert model.identify(prose(chance, 1_000, "aa") + prose(chance, 50_000, "bb"))[0] == "bb"
 
 
+def test_a_rarely_labelled_language_does_not_outweigh_the_majority_of_a_text(spark):
+    chance = random.Random(4)
+    uneven = [(lang, prose(chance, 80, lang)) for lang in ["aa"] * 400 + ["bb"] * 20]
+    model = train_languages(local_frame(spark, uneven, COLUMNS))
+    assert model.identify(f"{prose(chance, 300, 'aa')} {prose(chance, 40, 'bb')}")[0] == "aa"
+
+
 def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
     docs = with_clashing_columns(documents(spark, [None, "", "12 + 3 ²", "keitung ein schach"]))
     docs = docs.withColumn("score", F.lit("own"))
