@@ -21,7 +21,8 @@ IDENTITY_TERMS = tuple(
     )
 )
 
-_SENTENCE = re.compile(r"[^.!?\n]+")
+# A run of more than 100 words without a stop counts as several sentences.
+_SENTENCE = re.compile(r"(?:[^\s.!?]+[^\S\n]*){1,100}")
 _WORD = re.compile(r"[^\W\d_]+")
 
 

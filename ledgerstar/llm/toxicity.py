@@ -72,7 +72,7 @@ def train_toxicity(
     """Fit on the whole texts of at most ``max_labelled`` labelled documents, chosen by a hash of their ids.
 
     Both classes weigh the same. Labels that are null or have no document are ignored. Equal texts count once, and as
-    toxic if any of their labels says so. Without a toxic example, the model finds nothing toxic.
+    toxic if any of their labels says so. If a class has no example, or no stem tells them apart, nothing is toxic.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("boolean").alias("toxic")).dropna()
@@ -187,11 +187,11 @@ def _score_changes(sample: DataFrame, stems: np.ndarray, swapper: Swapper) -> np
 def _fit(examples: pa.Table, evidence: np.ndarray, pairing: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and intercept. The better a stem's evidence, the less its weight is pulled towards zero."""
     is_toxic = examples["toxic"].to_numpy()
-    if not is_toxic.any():
+    if is_toxic.all() or not len(evidence):
         return np.zeros(len(evidence)), -np.inf
     lists = examples["features"].combine_chunks().flatten()
     rows, (places, values) = lists[0].value_parent_indices().to_numpy(), (part.flatten().to_numpy() for part in lists)
-    importance = np.where(is_toxic, max((~is_toxic).sum(), 1) / is_toxic.sum(), 1.0)
+    importance = np.where(is_toxic, (~is_toxic).sum() / is_toxic.sum(), 1.0)
     scale = np.sqrt(evidence / _RIDGE)
     swapped = np.flatnonzero(pairing.diagonal())
     pairing = pairing[:, swapped]

@@ -61,6 +61,7 @@ def test_a_term_is_swapped_within_its_sentence_and_its_list():
         ("women meet gay women", ["women meet local women"]),
         ("women meet gay women", ["people meet gay people", "men meet gay men"]),
     ]
+    assert [len(sentence.split()) for sentence, _ in swapper.counterfactuals("men " * 250)] == [100, 100, 50]
 
 
 def test_a_toxic_passage_at_the_end_of_a_very_long_text_counts(model):
@@ -84,7 +85,9 @@ def test_odd_labels_are_ignored_and_the_sample_is_bounded(spark, biased, model):
     assert len(train_toxicity(docs, labels, max_labelled=1).stems) == 0
 
 
-def test_without_a_toxic_example_nothing_is_toxic(spark):
-    untrained = train_toxicity(documents(spark, []), local_frame(spark, [], LABELS))
-    assert rows(score_toxicity(documents(spark, ["filth"]), untrained), "score") == [(0.0,)]
-    assert rows(score_toxicity(documents(spark, []), untrained)) == []
+@pytest.mark.parametrize("labels", [[], [0, 0], [1, 1], [0, 1]])
+def test_with_too_little_to_learn_from_nothing_is_toxic(spark, labels):
+    docs = documents(spark, ["such fun", "such filth"])
+    untrained = train_toxicity(docs, local_frame(spark, list(enumerate(labels)), LABELS))
+    assert rows(score_toxicity(docs, untrained), "score") == [(0.0,)] * 2
+    assert rows(score_toxicity(docs.limit(0), untrained)) == []
