@@ -1,11 +1,12 @@
 """Token counts through a cache of digests, so that no text is ever encoded twice by the same tokenizer.
 
-The cache is plain Parquet, with a folder per tokenizer digest and a row per content digest. It is only appended to.
-Jobs that append the same miss at once, or are run again after a failure, leave equal rows, which readers merge.
+The cache is plain Parquet, with a folder per tokenizer digest and a row per content digest. Each job appends its own
+subfolder, so jobs can share a cache. Two that encode the same miss at once leave equal rows, which readers merge.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,7 +51,8 @@ def count_tokens(
     if not misses.isEmpty():
         # Copies collapse before the shuffle. If the misses are few, Spark moves the join first, and hits stay put.
         unseen = texts.groupBy("digest").agg(F.first("text").alias("text")).join(misses, "digest", "semi")
-        unseen.select("digest", tokenizer.count("text").alias("n_tokens")).write.parquet(folder.path(own), "append")
+        encoded = unseen.select("digest", tokenizer.count("text").alias("n_tokens"))
+        encoded.write.parquet(folder.path(f"{own}/{uuid.uuid4().hex}"))
 
     counted = lookup(digests, _stored(spark, folder, own), "digest")
     return counted.select(F.col("id").alias(id_column), "n_bytes", "n_tokens")
@@ -59,5 +61,5 @@ def count_tokens(
 def _stored(spark: SparkSession, cache: Folder, name: str) -> DataFrame:
     if not cache.exists(name):
         return local_frame(spark, [], _ENTRY)
-    entries = spark.read.schema(_ENTRY).parquet(cache.path(name))
+    entries = spark.read.schema(_ENTRY).parquet(cache.path(name), recursiveFileLookup=True)
     return entries.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))

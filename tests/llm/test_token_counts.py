@@ -55,13 +55,14 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tokenizer, tmp_pat
     for _ in range(2):
         counts = count_tokens(docs, tokenizer, str(tmp_path))
         assert rows(counts, "doc_id", "n_tokens") == list(enumerate([777, 1, 1, 0, 0]))
-        assert spark.read.parquet(own).count() == 4
+        assert spark.read.parquet(own, recursiveFileLookup=True).count() == 4
     assert rows(count_tokens(docs, Tokenizer.from_file(PIECES), str(tmp_path)), "doc_id", "n_tokens")[0] == (0, 1)
 
 
 def test_texts_that_are_normalised_alike_share_an_entry(spark, tokenizer, tmp_path):
     counts = count_tokens(documents(spark, ["a ", "  a"]), tokenizer, str(tmp_path), normalise=F.trim)
-    assert rows(counts) == [(0, 1, 1), (1, 1, 1)] and spark.read.parquet(str(tmp_path)).count() == 1
+    assert rows(counts) == [(0, 1, 1), (1, 1, 1)]
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 1
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark, tokenizer, as_if_large):
