@@ -115,13 +115,20 @@ def _identified(model: LanguageModel, text_column: str) -> Column:
 
 def _gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct buckets of a text's n-grams, which may span a blank, and their counts."""
-    codes = letter_codes(text)
+    stretches = [np.unique(_gram_buckets(codes), return_counts=True) for codes in letter_codes(text)]
+    if len(stretches) == 1:
+        return stretches[0]
+    totals = np.bincount(*map(np.concatenate, zip(*stretches)))
+    return np.flatnonzero(totals), totals[totals > 0]
+
+
+def _gram_buckets(codes: np.ndarray) -> np.ndarray:
     hashes = codes * _GRAM_MULTIPLIER
     grams = [hashes[codes != BLANK]]
     for length in range(1, _LONGEST_GRAM):
         hashes = ((hashes ^ (hashes >> 15))[:-1] + codes[length:]) * _GRAM_MULTIPLIER
         grams.append(hashes)
-    return np.unique(np.concatenate(grams) >> (32 - _BUCKET_BITS), return_counts=True)
+    return np.concatenate(grams) >> (32 - _BUCKET_BITS)
 
 
 def _vector(idf: np.ndarray, text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import islice, repeat
 from typing import Any
@@ -17,6 +18,8 @@ from pyspark.sql.types import DataType
 SHINGLE_SEED = 42
 BLANK = ord(" ")
 
+_STRETCH = re.compile(r".{1,500000}\S{0,1000}", re.DOTALL)
+
 
 def utf8(text: str | Column) -> Column:
     """A text's bytes. Null counts as the empty text."""
@@ -50,12 +53,16 @@ def shingle_hashes(text: str, size: int) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(SHINGLE_SEED)), np.uint64)
 
 
-def letter_codes(text: str) -> np.ndarray:
-    """The code points of the lower-cased runs of letters, with one blank before, between and after them."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
-    is_letter = np.strings.isalpha(codes.view("<U1"))
-    follows_letter = np.concatenate(([True], is_letter[:-1]))
-    return np.where(is_letter, codes, BLANK)[is_letter | follows_letter]
+def letter_codes(text: str) -> Iterator[np.ndarray]:
+    """The code points of the lower-cased runs of letters, with one blank before, between and after them.
+
+    A very long text comes in several stretches, cut between words, to bound the arrays that are derived from one.
+    """
+    for stretch in _STRETCH.findall(text) or [""]:
+        codes = np.frombuffer(f" {stretch.lower()} ".encode("utf-32-le"), "<u4")
+        is_letter = np.strings.isalpha(codes.view("<U1"))
+        follows_letter = np.concatenate(([True], is_letter[:-1]))
+        yield np.where(is_letter, codes, BLANK)[is_letter | follows_letter]
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

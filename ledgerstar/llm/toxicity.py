@@ -110,14 +110,17 @@ def _stem_buckets(text: str) -> tuple[np.ndarray, int]:
 
     A stem's hash is the sum of a hash of each letter with its place in the word, so one running sum gives them all.
     """
-    codes = letter_codes(text)
-    blanks = np.flatnonzero(codes == BLANK)
-    before_word = np.repeat(blanks[:-1], np.diff(blanks))
-    place = np.arange(1, len(codes)) - before_word
-    sums = np.zeros(len(codes), np.uint64)
-    np.cumsum(scrambled((place << _CODE_POINT_BITS | codes[1:]).view(np.uint64)), out=sums[1:])
-    hashes = (sums[1:] - sums[before_word])[place >= _SHORTEST_STEM]
-    return (hashes >> (64 - _BUCKET_BITS)).astype(np.int32), len(blanks) - 1
+    buckets, n_words = [], 0
+    for codes in letter_codes(text):
+        blanks = np.flatnonzero(codes == BLANK)
+        before_word = np.repeat(blanks[:-1], np.diff(blanks))
+        place = np.arange(1, len(codes)) - before_word
+        sums = np.zeros(len(codes), np.uint64)
+        np.cumsum(scrambled((place << _CODE_POINT_BITS | codes[1:]).view(np.uint64)), out=sums[1:])
+        hashes = (sums[1:] - sums[before_word])[place >= _SHORTEST_STEM]
+        buckets.append((hashes >> (64 - _BUCKET_BITS)).astype(np.int32))
+        n_words += len(blanks) - 1
+    return np.concatenate(buckets), n_words
 
 
 def _features(stems: np.ndarray, occurring: np.ndarray, n_words: float) -> tuple[np.ndarray, np.ndarray]:

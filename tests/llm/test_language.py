@@ -75,7 +75,7 @@ def test_a_rarely_labelled_language_does_not_outweigh_the_majority_of_a_text(spa
 
 
 def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
-    docs = with_clashing_columns(documents(spark, [None, "", "12 + 3 ²", "keitung ein schach"]))
+    docs = with_clashing_columns(documents(spark, [None, "", "12 + 3 ²" * 100_000, "keitung ein schach"]))
     docs = docs.withColumn("score", F.lit("own"))
     assert rows(identify_languages(docs, model).where("doc_id < 3"), "lang_pred", "score") == [("und", 0.0)] * 3
     assert rows(drop_unidentified(docs.union(docs), model), "doc_id", "score") == [(3, "own")] * 2
