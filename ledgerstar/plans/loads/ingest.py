@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgerstar.model import Table
 from ledgerstar.operators.joins import lookup
+from ledgerstar.plans.loads.upserts import upsert
 from ledgerstar.sources.catalog import Sources
-from ledgerstar.sources.csv_files import STAGED_CSV, parse_lines
+from ledgerstar.sources.csv_files import BAD_FIELDS, BAD_NUMBER, STAGED_CSV, parse_lines
 from ledgerstar.sources.schemas import FEED_COLUMNS
 from ledgerstar.sources.table_files import Written
-from ledgerstar.sources.warehouse import Warehouse
+from ledgerstar.sources.warehouse import Change, Warehouse
 from ledgerstar.sources.workbooks import STAGED_EXCEL, parse_workbooks, read_workbooks
 
+CSV_LEDGER = Table("CsvLedger", key=("file_name",))
 QUARANTINED_LINES = Table("QuarantinedCsv", key=("file_name", "line_no"))
 QUARANTINED_WORKBOOKS = Table("QuarantinedExcel", key=("file_name",))
 
@@ -36,14 +38,30 @@ def csv_feed_ingest(spark: SparkSession, source: Sources | str, warehouse: Wareh
     with its values or its ``problem``. A rerun replaces both tables.
     """
     warehouse = Warehouse.open(spark, warehouse)
-    staged, quarantined = write_csv_lines(warehouse, Sources.open_landing(spark, source).read("csv_landing"))
+    lines = Sources.open_landing(spark, source).read("csv_landing")
+    staged, quarantined = write_csv_lines(warehouse, lines)
     with warehouse.change() as change:
         change.replace(STAGED_CSV, staged)
         change.replace(QUARANTINED_LINES, quarantined)
+        if change.has(CSV_LEDGER):
+            change.replace(CSV_LEDGER, _ledger(lines, staged.rows, quarantined.rows))
     rows = staged.rows.unionByName(quarantined.rows, allowMissingColumns=True)
     return rows.select("file_name", "line_no", *FEED_COLUMNS, "problem")
 
 
+def stage_new_files(change: Change, lines: DataFrame) -> None:
+    """Add the lines of the files that no job has staged yet, and enter those files in the ledger."""
+    if change.has(STAGED_CSV) and not change.has(CSV_LEDGER):
+        so_far = change.read(STAGED_CSV)
+        change.replace(CSV_LEDGER, _ledger(so_far, so_far, change.read(QUARANTINED_LINES)))
+    if change.has(CSV_LEDGER):
+        lines = lookup(lines, change.read(CSV_LEDGER).select("file_name"), "file_name", "anti")
+    staged, quarantined = write_csv_lines(change.warehouse, lines)
+    change.append(STAGED_CSV, staged)
+    upsert(change, QUARANTINED_LINES, quarantined.rows)
+    change.append(CSV_LEDGER, _ledger(lines, staged.rows, quarantined.rows))
+
+
 def excel_feed_ingest(
     spark: SparkSession, source: DataFrame | str, warehouse: Warehouse | str | None = None
 ) -> DataFrame:
@@ -66,3 +84,18 @@ def excel_feed_ingest(
         change.replace(STAGED_EXCEL, staged)
         change.replace(QUARANTINED_WORKBOOKS, quarantined)
     return staged.rows.select("received_at", "sheet_row", *FEED_COLUMNS)
+
+
+def _ledger(lines: DataFrame, staged: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """What each file among ``lines`` held."""
+    problem = F.col("problem")
+    counts = {
+        "data_lines": F.count("*"),
+        "good_lines": F.count_if(problem.isNull()),
+        "field_problems": F.count_if(problem == BAD_FIELDS),
+        "number_problems": F.count_if(problem == BAD_NUMBER),
+        "distinct_transactions": F.count_distinct("transaction_id"),
+    }
+    judged = staged.unionByName(quarantined, allowMissingColumns=True)
+    per_file = judged.groupBy("file_name").agg(*(count.alias(name) for name, count in counts.items()))
+    return lines.select("file_name").distinct().join(per_file, "file_name", "left").fillna(0)

@@ -9,12 +9,12 @@ from ledgerstar.model import DIM_ACCOUNT, DIM_BRANCH, DIM_CUSTOMER, FACT, Table
 from ledgerstar.plans.loads.accounts import dim_account_upsert
 from ledgerstar.plans.loads.customers import as_dimension, dim_customer_snapshot_merge
 from ledgerstar.plans.loads.feeds import FEEDS, LANDED, judge_first_copies, raw_feeds
-from ledgerstar.plans.loads.ingest import csv_feed_ingest
+from ledgerstar.plans.loads.ingest import QUARANTINED_LINES, write_csv_lines
 from ledgerstar.plans.loads.merge import INSERTED, UPDATED, merge_judged
+from ledgerstar.plans.loads.upserts import upsert
 from ledgerstar.plans.star import Star, control_total
 from ledgerstar.session import concurrently
 from ledgerstar.sources.catalog import Sources
-from ledgerstar.sources.csv_files import STAGED_CSV
 from ledgerstar.sources.deliveries import with_row_no
 from ledgerstar.sources.warehouse import Warehouse
 
@@ -41,15 +41,15 @@ def warehouse_incremental_load(
     start = Star(warehouse)
     before = {table: (start if start.has(table) else extracts).read(table) for table in (DIM_ACCOUNT, DIM_CUSTOMER)}
     steps = [
+        lambda: _landed_rows(Sources.open_landing(spark, landing or sources), warehouse),
         lambda: dim_account_upsert(spark, sources, warehouse),
         lambda: dim_customer_snapshot_merge(spark, sources, warehouse),
-        lambda: csv_feed_ingest(spark, landing or sources, warehouse),
     ]
     if not start.has(DIM_BRANCH):
         steps.append(lambda: warehouse.replace(DIM_BRANCH, extracts.branches()))
-    concurrently(spark, steps)
+    landed, *_ = concurrently(spark, steps)
 
-    delivered = raw_feeds(sources.read, FEEDS, given={LANDED: _landed_rows(warehouse)})
+    delivered = raw_feeds(sources.read, FEEDS, given={LANDED: landed})
     merged = merge_judged(sources, warehouse, judge_first_copies(delivered, Star(warehouse)))
     end = Star(warehouse)
     summary = _summary(end, FACT, merged.incoming.select("MergeAction").union(merged.refused.select(F.lit(REJECTED))))
@@ -58,8 +58,12 @@ def warehouse_incremental_load(
     return summary
 
 
-def _landed_rows(warehouse: Warehouse) -> DataFrame:
-    staged = with_row_no(warehouse.read(STAGED_CSV), "line_no")
+def _landed_rows(landing: Sources, warehouse: Warehouse) -> DataFrame:
+    """The readable lines as a feed. The others are added to the quarantine, where earlier nights' lines stay."""
+    readable, unreadable = write_csv_lines(warehouse, landing.read("csv_landing"))
+    with warehouse.change() as change:
+        upsert(change, QUARANTINED_LINES, unreadable.rows)
+    staged = with_row_no(readable.rows, "line_no")
     if "received_at" not in staged.columns:
         staged = staged.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
     # Unlike its number, a row's name stays the same when other files come and go.

@@ -51,7 +51,8 @@ def warehouse_sql_deploy(
     """Set up a warehouse for SQL users, and show what they see before and after a further load.
 
     Stage 1 stores the dimensions, the posted transactions and the definitions. Stage 2 rebuilds the fact from the
-    feeds. After each, a new session runs the stored script, reads the four tables and calls both reports.
+    feeds. After each, a new session runs the stored script, reads the four tables and calls both reports. To deploy
+    to a warehouse that is already loaded, and keep its data, use ``deploy_sql``.
     """
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, warehouse)
     with warehouse.change() as change:

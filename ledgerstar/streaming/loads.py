@@ -11,13 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.model import DIM_ACCOUNT, FACT, Table
+from ledgerstar.model import DIM_ACCOUNT, FACT
 from ledgerstar.operators.joins import lookup
 from ledgerstar.operators.pruning import in_id_ranges, narrow_to
 from ledgerstar.plans.loads.accounts import apply_changes, follows_log, with_log_place
 from ledgerstar.plans.loads.fact import REJECTS, known_dimensions, update_rejects, with_lineage, write_judged
 from ledgerstar.plans.loads.feeds import convert, first_copies, judge, place_of, raw_feeds
-from ledgerstar.plans.loads.ingest import QUARANTINED_LINES, write_csv_lines
+from ledgerstar.plans.loads.ingest import CSV_LEDGER, stage_new_files
 from ledgerstar.plans.loads.merge import exchange_facts
 from ledgerstar.plans.loads.totals import recount_totals
 from ledgerstar.scratch import materialize
@@ -27,8 +27,6 @@ from ledgerstar.sources.table_files import Written
 from ledgerstar.sources.warehouse import Change, Warehouse
 from ledgerstar.streaming.runner import run_stream
 
-CSV_LEDGER = Table("CsvLedger", key=("file_name",))
-
 _ACCOUNT_STREAM = "account-upsert"
 
 
@@ -95,14 +93,7 @@ def stream_csv_ingest(
     sources, warehouse = Sources.open_landing(spark, source), Warehouse.open(spark, warehouse)
 
     def stage(change: Change, arrived: DataFrame) -> None:
-        lines = arrived if "line_no" in arrived.columns else csv_files.number_lines(arrived)
-        if change.has(CSV_LEDGER):
-            lines = lookup(lines, change.read(CSV_LEDGER).select("file_name"), "file_name", "anti")
-        staged, quarantined = write_csv_lines(warehouse, lines)
-        change.append(csv_files.STAGED_CSV, staged)
-        change.append(QUARANTINED_LINES, quarantined)
-        judged = staged.rows.unionByName(quarantined.rows, allowMissingColumns=True)
-        change.append(CSV_LEDGER, _ledger(lines.select("file_name").distinct(), judged))
+        stage_new_files(change, arrived if "line_no" in arrived.columns else csv_files.number_lines(arrived))
 
     run_stream("csv-ingest", sources.stream("csv_landing"), warehouse, stage, every)
     return warehouse.read(CSV_LEDGER)
@@ -139,16 +130,3 @@ def _outranked(change: Change, new: Written, refused: Written) -> DataFrame:
     near = with_lineage(change.read(FACT)).where(in_id_ranges(winners, "TransactionID"))
     beaten = near.join(winners, "TransactionID").where(F.col("is_valid") | F.isnotnull("SourceFeed"))
     return materialize(beaten.select("TransactionID", "TransactionDate", "Amount"), "outranked")
-
-
-def _ledger(files: DataFrame, lines: DataFrame) -> DataFrame:
-    problem = F.col("problem")
-    counts = {
-        "data_lines": F.count("*"),
-        "good_lines": F.count_if(problem.isNull()),
-        "field_problems": F.count_if(problem == csv_files.BAD_FIELDS),
-        "number_problems": F.count_if(problem == csv_files.BAD_NUMBER),
-        "distinct_transactions": F.count_distinct("transaction_id"),
-    }
-    per_file = lines.groupBy("file_name").agg(*(count.alias(name) for name, count in counts.items()))
-    return files.join(per_file, "file_name", "left").fillna(0)

@@ -279,3 +279,9 @@ def test_the_nightly_run_takes_landed_files_and_new_accounts_and_survives_a_stop
     tables = contents(warehouse, *STAR_TABLES, REJECTS, DAILY_TOTALS)
     assert [row[1:4] for row in run()] == [(0, 0, 0)] * 3
     assert contents(warehouse, *STAR_TABLES, REJECTS, DAILY_TOTALS) == tables
+
+    (next_night := tmp_path / "next").mkdir()
+    (next_night / "a.csv").write_text((landing / "b.csv").read_text())
+    warehouse_incremental_load(spark, source, warehouse, str(next_night))
+    assert rows(warehouse.read(QUARANTINED_LINES), "file_name") == [("a.csv",), ("b.csv",)]
+    assert warehouse.read(REJECTS).where("reason = 'ID_NULL'").count() == 2

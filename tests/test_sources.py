@@ -79,6 +79,14 @@ def test_a_landing_folder_is_staged_file_by_file_once(spark, landing, warehouse)
     assert (warehouse.read(STAGED_CSV).count(), warehouse.read(QUARANTINED_LINES).count()) == (2, 1)
 
 
+def test_the_batch_job_and_the_stream_take_turns_on_one_landing_folder(spark, landing, warehouse):
+    for number, job in enumerate([csv_feed_ingest, stream_csv_ingest] * 2, start=1):
+        (landing / f"{number}.csv").write_text(f"{HEADER}\n1,1,x,1,x,1\nshort\n")
+        result = job(spark, str(landing), warehouse)
+        assert warehouse.read(STAGED_CSV).count() == warehouse.read(QUARANTINED_LINES).count() == number
+    assert rows(result) == [(f"{number}.csv", 2, 1, 1, 0, 1) for number in range(1, 5)]
+
+
 def test_files_of_one_name_keep_their_own_headers_and_line_numbers(spark, landing, warehouse):
     files = {"day=1": "transaction_id,account_id\n1,100\n", "a b%": "account_id,transaction_id\n200,2\n"}
     for folder, text in files.items():
