@@ -20,7 +20,7 @@ ALLOWED_URLS = ("example.net/en/", "org/fr/")
 BLOCKED_URLS = ("net/", "example.com/de/")
 TOKEN_LIMIT = 1_024
 VOCABULARY = "byte_bpe_50k.json"
-# The same vocabulary in the form that encodes fastest. It reads special tokens' strings as ordinary text.
+# The same vocabulary in the form that encodes fastest. On its own it reads special tokens' strings as ordinary text.
 VOCABULARY_RANKS = "byte_bpe_50k.tiktoken"
 
 URL_VERDICTS_SQL = """
@@ -75,7 +75,8 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the limit. Name a ``cache`` to reuse earlier counts."""
-    counts = count_tokens(read_table(spark, folder, "documents"), Tokenizer.from_file(VOCABULARY), cache)
+    tokenizer = Tokenizer.from_file(VOCABULARY, same_as=VOCABULARY_RANKS)
+    counts = count_tokens(read_table(spark, folder, "documents"), tokenizer, cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 

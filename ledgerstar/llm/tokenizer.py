@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from importlib.metadata import version
@@ -25,26 +26,36 @@ LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece", ".tiktoken": "tik
 # matched in stretches of 256, because tiktoken runs out of stack on a million single steps.
 BYTE_BPE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256})*\s{1,256}(?!\S)|\s+"
 
+# Any character outside Latin, Greek, Cyrillic and punctuation. Libraries built on different versions of Unicode may
+# disagree on whether it is a letter.
+_UNUSUAL_CHARACTER = r"[^\x00-\u04ff\u2000-\u206f]"
+
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A vocabulary, and the library that reads it."""
+    """A vocabulary and the library that reads it, with an optional faster ``twin`` that has the same vocabulary."""
 
     library: str
     definition: bytes = field(repr=False)
+    twin: Tokenizer | None = None
 
     @classmethod
-    def from_file(cls, name: str, folder: str | None = None) -> Tokenizer:
-        """Read a file by its absolute path, or by its name in ``folder``, which defaults to ``$TOKENIZER_DIR``."""
+    def from_file(cls, name: str, folder: str | None = None, *, same_as: str | None = None) -> Tokenizer:
+        """Read a file by its absolute path, or by its name in ``folder``, which defaults to ``$TOKENIZER_DIR``.
+
+        For a .json file, ``same_as`` may name the rank file of the same vocabulary, which encodes four times as fast.
+        It then counts all texts but those with special tokens or unusual characters, on which the two could differ.
+        """
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
         if path.suffix not in LIBRARIES:
             raise ValueError(f"a tokenizer file ends in one of {', '.join(LIBRARIES)}")
-        return cls(LIBRARIES[path.suffix], path.read_bytes())
+        return cls(LIBRARIES[path.suffix], path.read_bytes(), cls.from_file(same_as, folder) if same_as else None)
 
     @property
     def digest(self) -> str:
-        """Changes whenever counts might: with the file's content, and with the library's version."""
-        return hashlib.sha256(f"{self.library} {version(self.library)}\n".encode() + self.definition).hexdigest()
+        """Changes whenever counts might: with the files' contents, and with the libraries' versions."""
+        used = f"{self.library} {version(self.library)} {self.twin.digest if self.twin else ''}\n"
+        return hashlib.sha256(used.encode() + self.definition).hexdigest()
 
     def count(self, text: str | Column) -> Column:
         """The tokens in each whole text, without begin or end marks, truncation or padding. Null has none."""
@@ -70,4 +81,12 @@ class Tokenizer:
         model = tokenizers.Tokenizer.from_buffer(self.definition)
         model.no_truncation()
         model.no_padding()
-        return lambda text: len(model.encode_batch_fast([text], add_special_tokens=False)[0])
+
+        def count(text: str) -> int:
+            return len(model.encode_batch_fast([text], add_special_tokens=False)[0])
+
+        if not self.twin:
+            return count
+        specials = (re.escape(token.content) for token in model.get_added_tokens_decoder().values())
+        delicate, count_fast = [*map(re.compile, (_UNUSUAL_CHARACTER, *specials))], self.twin._counter()
+        return lambda text: count(text) if any(pattern.search(text) for pattern in delicate) else count_fast(text)

@@ -2,8 +2,10 @@
 
 import hashlib
 import os
+import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 import tokenizers
@@ -46,6 +48,16 @@ def test_the_rank_file_counts_like_the_vocabulary_it_stands_for(spark, tokenizer
     assert rows(by_ranks) == rows(docs.select("doc_id", tokenizer.count("text")))
 
 
+def test_a_faster_twin_changes_no_count(spark, sample_data):
+    chance, encode = random.Random(0), plain_counter(VOCABULARY)
+    parts = (*"   \n\n\t\x1c\x85\xa0\u2028a_7²é\u0301.'", "'s", "the") * 9 + ("語", "🏦", "<|endoftext|>")
+    texts = ["".join(chance.choices(parts, k=12)) for _ in range(20_000)]
+    texts += ["a{0}'s {0}1{0}.{0}  {0}\n\n{0}".format(chr(code)) for code in range(0x2100)]
+    texts += pq.read_table(sample_data / "sf0.01" / "documents.parquet")["text"].to_pylist()
+    counts = count_tokens(documents(spark, texts), Tokenizer.from_file(VOCABULARY, same_as=VOCABULARY_RANKS))
+    assert rows(counts, "doc_id", "n_tokens") == [(n, len(encode(text))) for n, text in enumerate(texts)]
+
+
 def test_only_distinct_misses_are_encoded_and_appended(spark, tokenizer, tmp_path):
     own = f"{tmp_path}/tokenizer={tokenizer.digest}"
     # A count that no tokenizer would give, stored twice as by two jobs at once.
