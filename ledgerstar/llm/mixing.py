@@ -13,15 +13,20 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerstar.llm.repeats import numbered_repeats
 from ledgerstar.operators.joins import lookup
 from ledgerstar.scratch import materialize
-from ledgerstar.session import local_frame
+from ledgerstar.session import local_frame, shuffle_partitions
 
 TEMPERATURE = 2.0
 
 _ANNOTATIONS = ("target_weight", "rate", "copy", "shuffle_key")
 # Counts further than this many deviations from the mean are too rare for a 53-bit draw to reach.
 _DEVIATIONS = 10
+_HIGH_RATE = 16
+_REPEATS_AT_ONCE = 1_000
+# By default, JSON leaves out the microseconds.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def mix_sources(
@@ -47,8 +52,8 @@ def mix_sources(
     Sorting by that key gives an order that doesn't depend on the number of partitions.
 
     Null is a source like any other. A null or negative size counts as 0, and a source without any size is left out,
-    its weight going to the others. Rows equal in id and text, null or not, draw the same count. An empty table gives
-    no rows, and other columns come through unchanged.
+    its weight going to the others. Rows equal in id and text, null or not, each draw their own count and places. An
+    empty table gives no rows, and other columns come through unchanged.
     """
     if temperature <= 0 or not all(0 <= value < math.inf for value in (epochs, *(weights or {}).values())):
         raise ValueError("the temperature must be positive, and epochs and weights finite and not negative")
@@ -58,15 +63,17 @@ def mix_sources(
         F.greatest(F.length(text_column) if size is None else size, F.lit(0)).alias("size"),
         F.xxhash64(F.lit(seed), id_column, text_column).alias("draw"),
     )
-    sources = materialize(_with_distribution(_rates(rows, weights, temperature, epochs)), "source-rates")
+    measured = materialize(rows.drop("row"), "document-sizes")
+    sources = materialize(_with_distribution(_rates(measured, weights, temperature, epochs)), "source-rates")
+    drawn = _with_own_draws(rows.drop("size"), measured)
+    rated = lookup(drawn, sources, "source", "inner", null_safe=True, sample_from=measured)
 
     uniform = F.shiftrightunsigned("draw", 11) / float(2**53)
     count = F.col("fewest") + F.size(F.filter("cumulative", lambda chance: chance <= uniform))
-    copies = lookup(rows.drop("size"), sources, "source", "inner", null_safe=True).withColumn(
-        "copy", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
-    )
     shuffled = (
-        copies.withColumn("shuffle_key", F.xxhash64("draw", "copy"))
+        _spread_high_rates(rated, sources)
+        .withColumn("copy", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))))
+        .withColumn("shuffle_key", F.xxhash64("draw", "copy"))
         .repartition("shuffle_key")
         .sortWithinPartitions("shuffle_key")
     )
@@ -76,6 +83,29 @@ def mix_sources(
     return shuffled.select(row.alias("row")).select("row.*")
 
 
+def _with_own_draws(rows: DataFrame, measured: DataFrame) -> DataFrame:
+    """Replace each ``draw`` that several rows share, or they would all stay or go together and end in one task.
+
+    The new one is a hash of the whole row and its number among its equals, so partitioning doesn't matter.
+    """
+    shared = materialize(measured.groupBy("draw").count().where("count > 1").select("draw"), "shared-draws")
+    if shared.isEmpty():
+        return rows
+    single, sharing = (lookup(rows, shared, "draw", how, sample_from=measured) for how in ("anti", "semi"))
+    content = F.sha2(F.to_json("row", _EXACT_TIMES), 256).alias("content")
+    counted = sharing.groupBy("source", "draw", content).agg(F.first("row").alias("row"), F.count("*").alias("count"))
+    repeats = numbered_repeats(materialize(counted, "repeated-rows"), ["content"], _REPEATS_AT_ONCE)
+    return single.unionByName(repeats.select("row", "source", F.xxhash64("draw", "content", "repeat").alias("draw")))
+
+
+def _spread_high_rates(rated: DataFrame, sources: DataFrame) -> DataFrame:
+    """Deal much repeated sources out to all tasks, or the few that read them would write much of the mixture."""
+    is_high = F.col("rate") > _HIGH_RATE
+    if sources.where(is_high).isEmpty():
+        return rated
+    return rated.where(~is_high).union(rated.where(is_high).repartition(shuffle_partitions(rated.sparkSession), "draw"))
+
+
 def _rates(rows: DataFrame, weights: Mapping[str | None, float] | None, temperature: float, epochs: float) -> DataFrame:
     """``source``, ``target_weight`` and ``rate`` of each source that takes part."""
     sizes = materialize(rows.groupBy("source").agg(F.sum("size").alias("size")).where("size > 0"), "source-sizes")

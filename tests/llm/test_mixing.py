@@ -1,6 +1,7 @@
 """Sources get their shares, by counts that are Poisson."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm.mixing import mix_sources
 from ledgerstar.session import local_frame
-from tests.helpers import rows, setting
+from tests.helpers import plan_of, rows, setting
 from tests.llm.helpers import with_clashing_columns
 
 COLUMNS = "doc_id bigint, text string, source string"
@@ -66,13 +67,36 @@ def test_the_order_is_random_and_the_same_under_any_partitioning(spark, corpus):
         assert Counter(mix_sources(corpus.repartition(3)).select("doc_id", "shuffle_key").collect()) == Counter(mixture)
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_drawn_and_placed_like_so_many_others(spark, as_if_large):
+    ids = F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id")
+    docs = spark.range(12_000).select(ids, F.lit("x").alias("text"), F.lit("web").alias("source"))
+    mixture = rows(mix_sources(docs, epochs=0.5), "doc_id", "copy", "shuffle_key")
+    copies = Counter(copy for doc_id, copy, _ in mixture if doc_id is None)
+    assert copies.total() == pytest.approx(2_000, rel=0.07)
+    assert copies[0] == pytest.approx(4_000 * (1 - math.exp(-0.5)), rel=0.07)
+    assert len({key for *_, key in mixture}) == len(mixture)
+    assert rows(mix_sources(docs.repartition(3), epochs=0.5), "doc_id", "copy", "shuffle_key") == mixture
+
+
+def test_rows_that_differ_only_by_a_microsecond_stay_different(spark):
+    docs = spark.range(20).selectExpr("1 AS doc_id", "'x' AS text", "'web' AS source", "timestamp_micros(id) AS seen")
+    assert rows(mix_sources(docs, epochs=20).select(docs.columns).distinct()) == rows(docs)
+
+
+def test_only_a_much_repeated_source_is_dealt_out_before_it_is_copied(corpus):
+    def shuffle_keys(epochs: float) -> set[str]:
+        return set(re.findall(r"hashpartitioning\((\w+)", plan_of(mix_sources(corpus, epochs=epochs))))
+
+    assert shuffle_keys(2) == {"shuffle_key"} and shuffle_keys(100) == {"draw", "shuffle_key"}
+
+
 def test_odd_rows_and_other_columns_come_through(spark, as_if_large):
     records = [(None, "x", None), (1, None, None), (2, "", "no size")] + [(3, "y" * 1_000, "long")] * 1_000
     docs = with_clashing_columns(local_frame(spark, records, COLUMNS)).withColumn("rate", F.lit("own"))
     plain = mix_sources(docs, {None: 1, "long": 20_000, "no size": 1}, annotate=False)
     assert plain.dtypes == docs.dtypes
     assert set(rows(plain.where("source IS NULL"), "doc_id", "rate")) == {(None, "own"), (1, "own")}
-    assert plain.where("doc_id = 2").isEmpty() and plain.where("doc_id = 3").count() % 1_000 == 0
+    assert plain.where("doc_id = 2").isEmpty() and plain.where("doc_id = 3").count() == pytest.approx(1_000, rel=0.1)
     assert dict(mix_sources(docs).dtypes)["rate"] == "double"
 
 
