@@ -6,12 +6,14 @@ others are compared in full with exclusive-or and bit counts.
 
 The same holds for the summed differences of the counts of a fingerprint's halves, quarters or bytes, which leave 21%,
 4% and 0.2% of all pairs to compare instead of 46%. Larger corpora fill those finer tiles and use them; the result is
-the same.
+the same. A task cuts a large pair of tiles once more, by the counts of every second, third or fourth bit, and so skips
+up to nine tenths of what is left without another shuffle.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect
 from collections.abc import Iterator
 from functools import partial, reduce
 from operator import add
@@ -32,6 +34,8 @@ TILE_ROWS = 65_536
 _BITS = 64
 _HASHES_AT_ONCE = 65_535
 _PAIRS_AT_ONCE = 65_536
+# From each of these numbers of pairs on, cutting two tiles by one more stripe saves more time than it takes.
+_PAIRS_FOR_A_STRIPE = (2**21, 2**25, 2**29)
 
 
 def near_duplicate_groups(
@@ -164,11 +168,38 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.R
 def _forest(members: np.ndarray, n_left: int, radius: int) -> np.ndarray:
     """Compare the first ``n_left`` members with the rest, or with each other if there is no rest."""
     roots = np.arange(len(members))
-    height = max(1, _PAIRS_AT_ONCE // (len(members) - n_left or n_left))
-    for top in range(0, n_left, height):
-        first = n_left if n_left < len(members) else top
-        is_near = np.bitwise_count(members[top : min(top + height, n_left), None] ^ members[first:]) <= radius
-        if len(found := np.flatnonzero(is_near)):
-            a, b = np.divmod(found, is_near.shape[1])
-            unite(roots, a + top, b + first)
+    for own, others in _near_subtiles(members, n_left, radius):
+        partners, height = members[others], max(1, _PAIRS_AT_ONCE // len(others))
+        for top in range(0, len(own), height):
+            strip = own[top : top + height]
+            if len(found := np.flatnonzero(np.bitwise_count(members[strip, None] ^ partners) <= radius)):
+                a, b = np.divmod(found, len(others))
+                unite(roots, strip[a], others[b])
     return roots
+
+
+def _near_subtiles(members: np.ndarray, n_left: int, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The indexes of each left subtile, with those of all right ones whose counts are within ``radius`` of its own."""
+    start = n_left % len(members)
+    stripes = 1 + bisect(_PAIRS_FOR_A_STRIPE, n_left * (len(members) - start))
+    if stripes == 1:
+        yield np.arange(n_left), np.arange(start, len(members))
+        return
+    left, left_counts, left_sizes = _subtiles(members[:n_left], stripes)
+    right, right_counts, right_sizes = _subtiles(members[start:], stripes)
+    for place, own in enumerate(np.split(left, np.cumsum(left_sizes)[:-1])):
+        is_near = np.abs(right_counts - left_counts[:, place, None]).sum(axis=0) <= radius
+        # Within one tile, the earlier subtiles have met this one already.
+        is_near[: 0 if start else place] = False
+        if is_near.any():
+            yield own, start + right[is_near.repeat(right_sizes)]
+
+
+def _subtiles(tile: np.ndarray, stripes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group by the population counts of interleaved stripes of bits: the order, and each group's counts and size."""
+    masks = np.array([sum(1 << bit for bit in range(first, _BITS, stripes)) for first in range(stripes)], np.uint64)
+    counts = np.bitwise_count(masks[:, None] & tile).astype(np.int64)
+    numbers = _BITS ** np.arange(stripes) @ counts
+    order = np.argsort(numbers)
+    firsts = np.flatnonzero(np.diff(numbers[order], prepend=-1))
+    return order, counts.take(order[firsts], axis=1), np.diff(firsts, append=len(tile))

@@ -51,6 +51,28 @@ def test_groups_are_those_of_comparing_all(spark, texts, monkeypatch, segments,
     assert 8 < len({row[2] for row in expected}) < len({row[1] for row in expected}) / 2
 
 
+@pytest.mark.parametrize("stripes", [1, 2, 3, 4])
+@pytest.mark.parametrize(("n_left", "radius"), [(600, 3), (250, 3), (250, 1), (600, 5)])
+def test_skipping_subtiles_loses_no_link(monkeypatch, stripes, n_left, radius):
+    monkeypatch.setattr(near_duplicates, "_PAIRS_FOR_A_STRIPE", (0,) * (stripes - 1))
+    chance = random.Random(stripes)
+    prints = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(98))]
+    for _ in range(500):
+        prints.append(chance.choice(prints) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 6))))
+    chance.shuffle(prints)
+    compared = (pair for pair in combinations(range(600), 2) if n_left == 600 or pair[0] < n_left <= pair[1])
+    links = [(a, b) for a, b in compared if (prints[a] ^ prints[b]).bit_count() <= radius]
+    roots = near_duplicates._forest(np.array(prints, np.uint64), n_left, radius)
+    assert links and dict(enumerate(roots)) == lowest_reachable(range(600), links)
+
+
+def test_most_pairs_of_two_full_tiles_are_skipped():
+    prints = np.random.default_rng(0).integers(2**64, size=1_400_000, dtype=np.uint64)
+    left, right = (prints[np.bitwise_count(prints) == count][:65_536] for count in (32, 33))
+    subtiles = near_duplicates._near_subtiles(np.concatenate([left, right]), len(left), 3)
+    assert sum(len(own) * len(others) for own, others in subtiles) < 0.15 * len(left) * len(right)
+
+
 def test_nothing_needs_a_broadcast(spark, texts, as_if_large):
     assert rows(near_duplicate_groups(with_clashing_columns(documents(spark, texts)))) == plain_groups(texts)
 
