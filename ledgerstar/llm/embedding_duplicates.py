@@ -69,26 +69,33 @@ class CollisionSearch:
         return directions @ vectors.T / np.linalg.norm(vectors, axis=1)
 
     def candidates(self, queries: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of the index pairs that pass all gates and collide often enough, given both sides' projections."""
-        widths = [self.gate] * _GATES + [self.window] * self.projections
+        """Batches of the index pairs that pass all gates and collide often enough, given both sides' projections.
+
+        Both sides are walked in the order of the first gate, so a strip of queries meets only the stretch of others
+        in its windows. Collisions are counted for the pairs that pass the other gates too.
+        """
+        by_query, by_other = np.argsort(queries[0]), np.argsort(others[0])
+        windows = self._windows(queries.take(by_query, axis=1), others.take(by_other, axis=1))
+        ranks, first, length = (np.ascontiguousarray(part[_GATES:].T) for part in windows)
+        for a, b in _in_all_windows(*(part[:_GATES] for part in windows)):
+            collides = ranks.take(b, axis=0) - first.take(a, axis=0) < length.take(a, axis=0)
+            is_enough = np.einsum("ij->i", collides.view(np.uint8)) >= self.needed
+            yield by_query[a[is_enough]], by_other[b[is_enough]]
+
+    def _windows(self, queries: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per projection: the ranks of the others, and the first rank and the length of each query's window.
+
+        They are unsigned. A rank below a window wraps around, so ``rank - first < length`` tests both ends.
+        """
         rank_type = np.min_scalar_type(others.shape[1])
-        windows = []
-        for centres, positions, width in zip(queries, others, widths):
-            order = np.argsort(positions)
-            first = np.searchsorted(positions[order], centres - width, "left")
-            end = np.searchsorted(positions[order], centres + width, "right")
-            windows.append([part.astype(rank_type) for part in (np.argsort(order), first, end - first)])
-
-        height = max(1, _PAIRS_AT_ONCE // others.shape[1])
-        for top in range(0, queries.shape[1], height):
-            strip = slice(top, min(top + height, queries.shape[1]))
-            passed, collisions = np.zeros((2, strip.stop - top, others.shape[1]), np.uint8)
-            for index, (ranks, first, length) in enumerate(windows):
-                counts = passed if index < _GATES else collisions
-                # A rank below the window wraps around, so one comparison tests both ends.
-                counts += (ranks - first[strip, None] < length[strip, None]).view(np.uint8)
-            a, b = np.divmod(np.flatnonzero((passed == _GATES) & (collisions >= self.needed)), others.shape[1])
-            yield a + top, b
+        ranks, (first, end) = np.empty(others.shape, rank_type), np.empty((2, *queries.shape), rank_type)
+        for row, width in enumerate([self.gate] * _GATES + [self.window] * self.projections):
+            by_centre, by_position = np.argsort(queries[row]), np.argsort(others[row])
+            centres, positions = queries[row][by_centre], others[row][by_position]
+            ranks[row][by_position] = np.arange(len(positions))
+            first[row][by_centre] = np.searchsorted(positions, centres - width, "left")
+            end[row][by_centre] = np.searchsorted(positions, centres + width, "right")
+        return ranks, first, end - first
 
     def links(self, vectors: np.ndarray, n_left: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Verified pairs of one of the first ``n_left`` vectors and one of the rest, or any two if there is no rest."""
@@ -181,6 +188,19 @@ def _search(distinct: DataFrame, search: CollisionSearch, tile_rows: int) -> Dat
     return pairs.select("left", "right").mapInArrow(link_tiles, "node string, root string, links bigint")
 
 
+def _in_all_windows(ranks: np.ndarray, first: np.ndarray, length: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of the index pairs that collide on every projection. Both sides are in the order of the first one."""
+    height = max(1, _PAIRS_AT_ONCE // ranks.shape[1])
+    for top in range(0, first.shape[1], height):
+        firsts, lengths = first[:, top : top + height, None], length[:, top : top + height, None]
+        start, stop = int(firsts[0].min()), int((firsts[0] + lengths[0]).max())
+        inside = np.ones((firsts.shape[1], stop - start), bool)
+        for row in range(len(ranks)):
+            inside &= ranks[row, start:stop] - firsts[row] < lengths[row]
+        a, b = np.divmod(np.flatnonzero(inside), stop - start)
+        yield a + top, b + start
+
+
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one length as rows of doubles, each scaled by a power of two so that no square overflows."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -45,6 +45,16 @@ def test_pairs_at_the_threshold_pass_as_often_as_promised_and_distant_ones_hardl
     assert (a == b).sum() >= recall * 3_000 and (a != b).sum() < 10
 
 
+@pytest.mark.parametrize("sizes", [(1, 1), (40, 255), (3, 256), (700, 600)])
+def test_candidates_are_those_of_counting_every_pairs_collisions(sizes):
+    chance, search = np.random.default_rng(2), CollisionSearch.calibrated(0.98, 0.999, projections=32)
+    queries, others = (search.project(chance.normal(size=(size, 3))) for size in sizes)
+    gates, counted = np.split(np.abs(queries[:, :, None] - others[:, None]), [-search.projections])
+    expected = (gates <= search.gate).all(axis=0) & ((counted <= search.window).sum(axis=0) >= search.needed)
+    found = np.concatenate([np.stack(pairs, axis=1) for pairs in search.candidates(queries, others)])
+    assert sorted(found.tolist()) == np.argwhere(expected).tolist()
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark, as_if_large):
     unusable = (None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf])
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
