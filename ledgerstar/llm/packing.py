@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstar.llm.repeats import numbered_repeats
 from ledgerstar.scratch import materialize
 
 SEQUENCE_LENGTHS = (512, 1_024, 2_048, 4_096, 8_192)
 SHARD_PIECES = 10_000
 
-_COPIES_AT_ONCE = 100_000
+_COPIES_AT_ONCE = 10_000
 _LISTED = {"id": "doc_ids", "copy": "copies", "offset": "offsets", "length": "lengths"}
 
 
@@ -45,12 +46,16 @@ def pack_sequences(
     shard_pieces: int = SHARD_PIECES,
     id_column: str = "doc_id",
     length_column: str = "n_tokens",
+    tokens_column: str | None = None,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``capacity``, ``n_tokens``, ``padding`` and its pieces.
 
     ``costs`` has the permitted lengths and what a sequence of each costs. The pieces are in four parallel arrays:
     ``doc_ids``, ``copies`` (which repeat of the row, from 0), and their ``offsets`` and ``lengths`` in tokens.
 
+    By default only lengths are shuffled. If ``tokens_column`` names an array of token ids, its size is the row's
+    length, and each sequence also gets ``token_ids``: its pieces' tokens in order, without the padding.
+
     Every token of every row is packed exactly once, also for repeated rows and null ids. A row whose length is null
     or not positive has nothing to pack, and an empty table gives no sequence. Ties go by repeat and then by id, so
     partitioning doesn't matter. Other columns are ignored.
@@ -59,8 +64,10 @@ def pack_sequences(
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("there must be a permitted length, and lengths and costs must be positive")
     longest = max(costs)
-    lengths = docs.select(F.col(id_column).alias("id"), F.col(length_column).cast("bigint").alias("total"))
-    repeats = materialize(lengths.groupBy("id", "total").count(), "document-lengths").where("total > 0")
+    total = F.array_size(tokens_column) if tokens_column else F.col(length_column)
+    tokens = [F.col(tokens_column).cast("array<int>").alias("tokens")] if tokens_column else []
+    lengths = docs.select(F.col(id_column).alias("id"), total.cast("bigint").alias("total"), *tokens)
+    repeats = materialize(lengths.groupBy(lengths.columns).count(), "document-lengths").where("total > 0")
     n_pieces = repeats.agg(F.sum(F.col("count") * F.ceil(F.col("total") / longest))).first()[0] or 1
     shards = math.ceil(n_pieces / shard_pieces)
 
@@ -71,8 +78,9 @@ def pack_sequences(
     schema = (
         "sequence_id bigint, capacity bigint, n_tokens bigint, padding bigint, "
         f"doc_ids array<{id_type}>, copies array<bigint>, offsets array<bigint>, lengths array<bigint>"
+        f"{', token_ids array<int>' if tokens else ''}"
     )
-    dealt = _pieces(repeats, longest).withColumn("shard", F.pmod(F.xxhash64(*_LISTED), F.lit(shards)))
+    dealt = _pieces(repeats, longest).withColumn("hash", F.xxhash64("*")).withColumn("shard", F.pmod("hash", shards))
     return dealt.groupBy("shard").applyInArrow(pack_shard, schema)
 
 
@@ -98,24 +106,28 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[i
 
 
 def _pieces(repeats: DataFrame, longest: int) -> DataFrame:
-    """Number the repeats of each row and cut them. A much repeated row is spread over tasks in runs first."""
-    last, first, total = F.col("count") - 1, F.col("first"), F.col("total")
+    """Number the repeats of each row and cut them, with their tokens if they have any."""
+    total, offset = F.col("total"), F.col("offset")
+    length = F.least(total - offset, F.lit(longest))
+    tokens = [F.slice("tokens", offset + 1, length).alias("tokens")] if "tokens" in repeats.columns else []
     return (
-        repeats.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))))
-        .repartition("id", "total", "first")
-        .withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_AT_ONCE - 1, last))))
+        numbered_repeats(repeats, ["id", "total"], _COPIES_AT_ONCE)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), total - 1, F.lit(longest))))
-        .select("id", "copy", "offset", F.least(total - F.col("offset"), F.lit(longest)).alias("length"))
+        .select("id", F.col("repeat").alias("copy"), "offset", length.alias("length"), *tokens)
     )
 
 
 def _sequences(pieces: pa.Table, costs: Mapping[int, float], shards: int) -> pa.Table:
-    pieces = pieces.sort_by([("length", "descending"), *((name, "ascending") for name in ("copy", "id", "offset"))])
+    ties = ((name, "ascending") for name in ("copy", "id", "offset", "hash"))
+    pieces = pieces.sort_by([("length", "descending"), *ties])
     bins, capacities = map(np.array, best_fit(pieces["length"].to_pylist(), costs))
     pieces = pieces.take(np.argsort(bins, kind="stable"))
     starts = np.concatenate(([0], np.cumsum(np.bincount(bins))))
     loads = np.add.reduceat(pieces["length"].to_numpy(), starts[:-1])
     lists = {name: pa.ListArray.from_arrays(starts, pieces[part].combine_chunks()) for part, name in _LISTED.items()}
+    if "tokens" in pieces.column_names:
+        tokens = pieces["tokens"].combine_chunks().flatten()
+        lists["token_ids"] = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(loads))), tokens)
     ids = np.arange(len(loads)) * shards + pieces["shard"][0].as_py()
     totals = {"sequence_id": ids, "capacity": capacities, "n_tokens": loads, "padding": capacities - loads}
     return pa.table(totals | lists)

@@ -100,3 +100,8 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 def with_token_lengths(docs: DataFrame) -> DataFrame:
     """Add or replace ``n_tokens``, counted during the scan."""
     return docs.withColumn("n_tokens", Tokenizer.from_file(VOCABULARY_RANKS).count("text"))
+
+
+def with_token_ids(docs: DataFrame) -> DataFrame:
+    """Add or replace ``token_ids``: the tokens that ``with_token_lengths`` counts."""
+    return docs.withColumn("token_ids", Tokenizer.from_file(VOCABULARY_RANKS).encode("text"))

@@ -10,13 +10,16 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from importlib.metadata import version
 from pathlib import Path
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
 import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ledgerstar.llm.texts import decoded, utf8
 
@@ -44,7 +47,7 @@ class Tokenizer:
         """Read a file by its absolute path, or by its name in ``folder``, which defaults to ``$TOKENIZER_DIR``.
 
         For a .json file, ``same_as`` may name the rank file of the same vocabulary, which encodes four times as fast.
-        It then counts all texts but those with special tokens or unusual characters, on which the two could differ.
+        It then takes all texts but those with special tokens or unusual characters, on which the two could differ.
         """
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
         if path.suffix not in LIBRARIES:
@@ -59,34 +62,39 @@ class Tokenizer:
 
     def count(self, text: str | Column) -> Column:
         """The tokens in each whole text, without begin or end marks, truncation or padding. Null has none."""
+        return self._per_text(len, pa.int64(), text)
 
-        def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            counter = self._counter()
+    def encode(self, text: str | Column) -> Column:
+        """The ids of the tokens that ``count`` counts, as an array."""
+        return self._per_text(np.int32, pa.list_(pa.int32()), text)
+
+    def _per_text(self, of_tokens: Callable[[list[int]], Any], result_type: pa.DataType, text: str | Column) -> Column:
+        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encode = self._encoder()
             for texts in batches:
-                yield pa.array(map(counter, decoded(texts)), pa.int64())
+                yield pa.array((of_tokens(encode(whole)) for whole in decoded(texts)), result_type)
 
-        return F.arrow_udf(count_tokens, "bigint")(utf8(text))
+        return F.arrow_udf(encode_texts, from_arrow_type(result_type))(utf8(text))
 
-    def _counter(self) -> Callable[[str], int]:
+    def _encoder(self) -> Callable[[str], list[int]]:
         if self.library == "sentencepiece":
-            pieces = sentencepiece.SentencePieceProcessor(model_proto=self.definition)
-            return lambda text: len(pieces.encode(text))
+            return sentencepiece.SentencePieceProcessor(model_proto=self.definition).encode
         if self.library == "tiktoken":
             lines = map(bytes.split, self.definition.splitlines())
             ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
             merges = tiktoken.Encoding("ranks", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={})
-            return lambda text: len(merges.encode_ordinary(text))
+            return merges.encode_ordinary
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         model = tokenizers.Tokenizer.from_buffer(self.definition)
         model.no_truncation()
         model.no_padding()
 
-        def count(text: str) -> int:
-            return len(model.encode_batch_fast([text], add_special_tokens=False)[0])
+        def encode(text: str) -> list[int]:
+            return model.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
         if not self.twin:
-            return count
+            return encode
         specials = (re.escape(token.content) for token in model.get_added_tokens_decoder().values())
-        delicate, count_fast = [*map(re.compile, (_UNUSUAL_CHARACTER, *specials))], self.twin._counter()
-        return lambda text: count(text) if any(pattern.search(text) for pattern in delicate) else count_fast(text)
+        delicate, encode_fast = [*map(re.compile, (_UNUSUAL_CHARACTER, *specials))], self.twin._encoder()
+        return lambda text: encode(text) if any(pattern.search(text) for pattern in delicate) else encode_fast(text)

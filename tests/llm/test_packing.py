@@ -2,9 +2,11 @@
 
 import random
 from collections import Counter
+from itertools import islice
 
 import pytest
 
+from ledgerstar.llm import packing
 from ledgerstar.llm.packing import best_fit, pack_sequences, training_costs
 from ledgerstar.session import local_frame
 from tests.helpers import rows
@@ -68,6 +70,33 @@ def test_partitioning_does_not_matter(spark, lengths):
     assert rows(pack_sequences(docs)) == rows(pack_sequences(docs.repartition(5)))
 
 
+def test_dealing_out_a_much_repeated_row_changes_nothing(spark, lengths, monkeypatch):
+    docs = local_frame(spark, lengths, COLUMNS)
+    expected = rows(pack_sequences(docs))
+    monkeypatch.setattr(packing, "_COPIES_AT_ONCE", 7)
+    assert rows(pack_sequences(docs)) == expected
+
+
+def test_the_documents_tokens_can_be_read_back_from_the_sequences(spark):
+    chance = random.Random(1)
+    records = [(n, chance.choices(range(50_000), k=chance.randrange(70))) for n in range(200)]
+    records += [(None, [1, 2, 3])] * 100 + [(-1, None), (-2, [4, 5]), (-2, [6, 7])]
+    docs = with_clashing_columns(local_frame(spark, records, "doc_id bigint, tokens array<int>"))
+    packed = pack_sequences(docs, COSTS, shard_pieces=100, tokens_column="tokens")
+    pieces = Counter()
+    for row in packed.collect():
+        tokens = iter(row.token_ids)
+        pieces.update(zip(row.doc_ids, row.offsets, [tuple(islice(tokens, length)) for length in row.lengths]))
+        assert len(row.token_ids) == row.n_tokens
+    assert pieces == Counter(
+        (doc_id, offset, tuple(tokens[offset : offset + 20]))
+        for doc_id, tokens in records
+        for offset in range(0, len(tokens or ()), 20)
+    )
+    assert rows(pack_sequences(docs.repartition(5), COSTS, shard_pieces=100, tokens_column="tokens")) == rows(packed)
+    assert rows(pack_sequences(docs.limit(0), tokens_column="tokens")) == []
+
+
 def test_nothing_to_pack_and_nothing_to_pack_in(spark):
     assert rows(pack_sequences(local_frame(spark, [], COLUMNS))) == []
     with pytest.raises(ValueError):

@@ -42,6 +42,13 @@ def test_counts_are_the_librarys(spark, name):
     assert rows(count_tokens(documents(spark, texts), Tokenizer.from_file(name))) == expected
 
 
+@pytest.mark.parametrize(("name", "twin"), [(VOCABULARY, VOCABULARY_RANKS), (PIECES, None)])
+def test_token_ids_are_the_librarys(spark, name, twin):
+    encode, token_ids = plain_counter(name), Tokenizer.from_file(name, same_as=twin).encode("text")
+    found = dict(documents(spark, TEXTS).select("doc_id", token_ids).collect())
+    assert found == {n: encode(text or "") for n, text in enumerate(TEXTS)}
+
+
 def test_the_rank_file_counts_like_the_vocabulary_it_stands_for(spark, tokenizer):
     docs = documents(spark, (*TEXTS, "x" * 200_000, " " * 2_000_000 + "x"))
     by_ranks = docs.select("doc_id", Tokenizer.from_file(VOCABULARY_RANKS).count("text"))
