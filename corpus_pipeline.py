@@ -18,7 +18,7 @@ from ledgerstar.llm.language import drop_unidentified
 from ledgerstar.llm.mixing import mix_sources
 from ledgerstar.llm.near_duplicates import drop_near_duplicates
 from ledgerstar.llm.packing import pack_sequences
-from ledgerstar.llm.queries import language_model, toxicity_model, with_token_lengths
+from ledgerstar.llm.queries import language_model, toxicity_model, with_token_ids, with_token_lengths
 from ledgerstar.llm.toxicity import drop_toxic
 from ledgerstar.scratch import materialize, scratch_scope
 from ledgerstar.session import build_session
@@ -49,6 +49,11 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_sequences(with_token_lengths(docs))
 
 
+def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Like ``pack``, but each sequence holds its ``token_ids`` besides saying where they come from."""
+    return pack_sequences(with_token_ids(docs), tokens_column="token_ids")
+
+
 STAGES = [
     ("toxicity", remove_toxic),
     ("language_id", remove_unknown_languages),
@@ -58,10 +63,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents, and return the training sequences."""
+def run(spark: SparkSession, sf_dir: str, *, token_ids: bool = False) -> DataFrame:
+    """Apply all stages to the corpus's documents, and return the training sequences, with their tokens if asked."""
     docs = read_texts(spark, sf_dir)
-    for name, stage in STAGES:
+    stages = [*STAGES[:-1], ("token_packing", pack_tokens)] if token_ids else STAGES
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
@@ -70,10 +76,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--token-ids", action="store_true", help="write each sequence's tokens too")
     options = parser.parse_args()
     spark = build_session()
     with scratch_scope(spark):
-        run(spark, options.corpus).write.parquet(options.output)
+        run(spark, options.corpus, token_ids=options.token_ids).write.parquet(options.output)
 
 
 if __name__ == "__main__":
