@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerstar.llm import queries
@@ -53,6 +54,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     pieces = [piece for row in packed.collect() for piece in zip(row.doc_ids, row.lengths)]
     assert sorted(pieces) == rows(queries.with_token_lengths(mixed), "doc_id", "n_tokens")
     assert rows(corpus_pipeline.run(spark, folder)) == rows(packed)
+    filled, token = corpus_pipeline.pack_tokens(spark, mixed, folder), F.explode("token_ids")
+    assert rows(filled.select(token)) == rows(queries.with_token_ids(mixed).select(token))
 
 
 @pytest.mark.parametrize("records", [[], [(None,), (1,)]], ids=["no rows", "only nulls"])
