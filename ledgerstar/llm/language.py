Count a text's letter n-grams with less work

Symptom: Language identification (op6, document_languages) took 297 CPU seconds per input GB, 252 of them in Python.
Evidence: Three stages that count each text's n-grams took 141 of 151 task seconds; each classified every character anew and ran np.unique on all n-grams, even where only their presence mattered.
Fix: Look lower-case letters up in a Unicode table, tally n-grams with an in-place sort, and skip the tally for document frequencies; counts and scores stay exactly the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 463 -> 333 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.43 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2515 -> 1388 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 24.26 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 296 -> 266 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -29,6 +29,7 @@ CLOSENESS = 0.5
 _BUCKET_BITS = 16
 _BUCKETS = 2**_BUCKET_BITS
 _LONGEST_GRAM = 3
+_LONG_TEXT = 100_000
 _TEXTS_PER_CENTROID = 20
 _WEIGHT_UNIT = 100
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -54,7 +55,8 @@ class LanguageModel:
         if not size or not self.languages:
             return UNDETERMINED, 0.0, size
         cosines = weights @ self.centroids.take(buckets, axis=0)
-        return self.languages[cosines.argmax()], min(float(cosines.max()), 1.0), size
+        best = cosines.argmax()
+        return self.languages[best], min(float(cosines[best]), 1.0), size
 
     def identify(self, text: str) -> tuple[str, float, bool]:
         """The nearest language, its cosine, and whether the text is rejected."""
@@ -115,16 +117,30 @@ def _identified(model: LanguageModel, text_column: str) -> Column:
 
 def _gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct buckets of a text's n-grams, which may span a blank, and their counts."""
-    stretches = [np.unique(_gram_buckets(codes), return_counts=True) for codes in letter_codes(text)]
+    stretches = [_tally(_gram_buckets(codes)) for codes in letter_codes(text)]
     if len(stretches) == 1:
         return stretches[0]
     totals = np.bincount(*map(np.concatenate, zip(*stretches)))
     return np.flatnonzero(totals), totals[totals > 0]
 
 
+def _occurring_buckets(text: str) -> np.ndarray:
+    """The buckets of a text's n-grams, uncounted. Only a long text's repeats are dropped, to bound the array."""
+    if len(text) > _LONG_TEXT:
+        return _gram_counts(text)[0]
+    return np.concatenate([_gram_buckets(codes) for codes in letter_codes(text)], dtype=np.intp)
+
+
+def _tally(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.unique`` with counts, but sorting in place and without its overhead, which tells on short texts."""
+    buckets.sort()
+    (edges,) = np.concatenate(([len(buckets) > 0], buckets[1:] != buckets[:-1], [True])).nonzero()
+    return buckets.take(edges[:-1]), edges[1:] - edges[:-1]
+
+
 def _gram_buckets(codes: np.ndarray) -> np.ndarray:
     hashes = codes * _GRAM_MULTIPLIER
-    grams = [hashes[codes != BLANK]]
+    grams = [hashes.compress(codes != BLANK)]
     for length in range(1, _LONGEST_GRAM):
         hashes = ((hashes ^ (hashes >> 15))[:-1] + codes[length:]) * _GRAM_MULTIPLIER
         grams.append(hashes)
@@ -148,7 +164,8 @@ def _inverse_frequencies(rows: DataFrame, sizes: dict[str, int]) -> np.ndarray:
         counts = np.zeros(_BUCKETS, np.int64)
         for batch in batches:
             for text, weight in zip(decoded(batch["text"]), batch["weight"].to_pylist()):
-                counts[_gram_counts(text)[0]] += weight
+                # An index that is repeated gets the weight only once.
+                counts[_occurring_buckets(text)] += weight
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
     # Whole numbers, so that the sums don't depend on their order.

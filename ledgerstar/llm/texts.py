@@ -20,6 +20,11 @@ BLANK = ord(" ")
 
 _STRETCH = re.compile(r".{1,500000}\S{0,1000}", re.DOTALL)
 
+# Per code point of Unicode's first two planes, its lower case if that is a letter, else a blank. 0 marks what a table
+# can't tell: "Σ", whose lower case depends on its neighbours, "İ", which becomes two characters, and the later planes.
+_LOWER_LETTERS = np.array([ord(c) if c.isalpha() else BLANK for c in map(str.lower, map(chr, range(2**17)))], np.uint32)
+_LOWER_LETTERS[[ord("Σ"), ord("İ"), -1]] = 0
+
 
 def utf8(text: str | Column) -> Column:
     """A text's bytes. Null counts as the empty text."""
@@ -59,10 +64,13 @@ def letter_codes(text: str) -> Iterator[np.ndarray]:
     A very long text comes in several stretches, cut between words, to bound the arrays that are derived from one.
     """
     for stretch in _STRETCH.findall(text) or [""]:
-        codes = np.frombuffer(f" {stretch.lower()} ".encode("utf-32-le"), "<u4")
-        is_letter = np.strings.isalpha(codes.view("<U1"))
+        codes = _LOWER_LETTERS.take(_code_points(f" {stretch} "), mode="clip")
+        if np.count_nonzero(codes) < len(codes):
+            codes = _code_points(f" {stretch.lower()} ")
+            codes = np.where(np.strings.isalpha(codes.view("<U1")), codes, BLANK)
+        is_letter = codes != BLANK
         follows_letter = np.concatenate(([True], is_letter[:-1]))
-        yield np.where(is_letter, codes, BLANK)[is_letter | follows_letter]
+        yield codes[is_letter | follows_letter]
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -71,3 +79,7 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")

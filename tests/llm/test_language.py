@@ -1,7 +1,10 @@
 """Languages are identified on held-out documents, and what is far from all of them is rejected."""
 
 import random
+import sys
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,12 +12,24 @@ from ledgerstar.llm import language
 from ledgerstar.llm.corpus import is_held_out, read_table
 from ledgerstar.llm.language import drop_unidentified, identify_languages, train_languages
 from ledgerstar.llm.queries import document_languages, language_model
+from ledgerstar.llm.texts import letter_codes
 from ledgerstar.session import local_frame
 from tests.helpers import rows
 from tests.llm.helpers import SYLLABLES, documents, prose, with_clashing_columns
 
 COLUMNS = "lang string, text string"
 TO_GREEK = str.maketrans("theingadrosuw", "τηεινγαδροσυω")
+# Made up for the test: no letters, letters with irregular lower cases, the later planes, and several stretches.
+ODD_TEXTS = ["", " 1, 2 ", "a", "ΟΔΟΣ ΣΤΟ Σ", "İSTANBUL ẞ ǅ", "a\0b \ufffd 🙂 𐐀", "𠀀𠀁 \U000e0067Z", "Ab, cd " * 90_000]
+
+
+def plain_letter_codes(text: str) -> list[int]:
+    words = "".join(char if char.isalpha() else " " for char in text.lower()).split()
+    return [ord(char) for char in " ".join(["", *words, ""])]
+
+
+def plain_gram_counts(text: str) -> Counter:
+    return Counter(bucket for codes in letter_codes(text) for bucket in language._gram_buckets(codes).tolist())
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +107,27 @@ def test_too_many_languages_are_refused(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_LANGUAGES", 1)
     with pytest.raises(ValueError):
         train_languages(local_frame(spark, [("aa", "a"), ("bb", "b")], COLUMNS))
+
+
+def test_letters_are_those_of_the_lower_cased_text_in_every_script():
+    every = "".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF)
+    for text in [*ODD_TEXTS[:-1], *(every[start : start + 16] for start in range(0, len(every), 16))]:
+        assert [codes.tolist() for codes in letter_codes(text)] == [plain_letter_codes(text)]
+
+
+def test_usual_texts_are_counted_without_classifying_each_character_anew(model, monkeypatch):
+    monkeypatch.delattr(np.strings, "isalpha")
+    assert model.identify("Keitung ein SCHACH, geü 言語 🙂")[0] == "bb"
+
+
+def test_gram_counts_are_complete_and_in_order():
+    for text in [*ODD_TEXTS, prose(random.Random(5), 500, "bb")]:
+        assert list(zip(*language._gram_counts(text))) == sorted(plain_gram_counts(text).items())
+
+
+def test_a_repeated_gram_counts_once_per_row_in_the_document_frequencies(spark):
+    texts = [*ODD_TEXTS, *["the the the ing"] * 2]
+    trained = train_languages(local_frame(spark, [("aa", text) for text in [None, *texts]], COLUMNS))
+    counted = [counts for counts in map(plain_gram_counts, texts) if counts]
+    frequencies = np.bincount([bucket for counts in counted for bucket in counts], minlength=len(trained.idf))
+    assert np.array_equal(trained.idf, (1 + np.log((1 + len(counted)) / (1 + frequencies))).astype(np.float32))
