@@ -70,6 +70,7 @@ def train_languages(
     centroids_per_language: int = CENTROIDS_PER_LANGUAGE,
     sample_per_language: int = SAMPLE_PER_LANGUAGE,
     closeness: float = CLOSENESS,
+    calibrate: bool = True,
     text_column: str = "text",
     language_column: str = "lang",
 ) -> LanguageModel:
@@ -78,9 +79,12 @@ def train_languages(
     Document frequencies and rejection distances come from all of them. The centroids are clustered from at most
     ``sample_per_language`` distinct texts of each language. A text is rejected unless its cosine is more than
     ``closeness`` times the median for its language and size. More than ``MAX_LANGUAGES`` languages are refused.
+
+    The rejection distances take a pass over the texts. If the same texts are to be identified too, turn ``calibrate``
+    off, store the result of ``with_nearest``, and give that to both ``calibrated`` and ``identify_languages``.
     """
     rows = labelled.select(F.col(language_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
-    rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    rows = rows.where(F.isnotnull("lang") & _has_letter("text"))
     sizes = rows.groupBy("lang").agg(F.count("*"), F.count_distinct(F.xxhash64("text"))).head(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
@@ -91,18 +95,42 @@ def train_languages(
     sample = _sample(rows, {language: n_distinct for language, _, n_distinct in sizes}, sample_per_language)
     languages, centroids = _centroids(sample, idf, centroids_per_language)
     model = LanguageModel(idf, centroids, languages, {})
-    usual = _usual_cosines(rows, model)
+    if not calibrate:
+        return model
+    matched = rows.select(F.col("lang").alias("label"), _nearest(model, "text").alias("nearest"))
+    return calibrated(model, matched, closeness=closeness)
+
+
+def with_nearest(
+    docs: DataFrame, model: LanguageModel, *, text_column: str = "text", language_column: str = "lang"
+) -> DataFrame:
+    """Add or replace ``nearest`` and ``label``, after which the text is no longer needed.
+
+    ``nearest`` is what ``LanguageModel.nearest`` returns. ``label`` is the row's language, or null for a row that
+    training would ignore.
+    """
+    label = F.when(_has_letter(text_column), F.col(language_column).cast("string"))
+    return docs.withColumns({"label": label, "nearest": _nearest(model, text_column)})
+
+
+def calibrated(model: LanguageModel, matched: DataFrame, *, closeness: float = CLOSENESS) -> LanguageModel:
+    """The model with its rejection distances, from the ``label`` and ``nearest`` of all its training rows."""
+    usual = _usual_cosines(matched, model)
     return replace(model, least_cosines={language: closeness * cosines for language, cosines in usual.items()})
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, *, text_column: str = "text", nearest_column: str | None = None
+) -> DataFrame:
     """Add or replace ``lang_pred``, the nearest language; ``score``, its cosine; and whether the text is ``rejected``.
 
     Only the text is looked at, all of it. One that is null or has no letter is 'und' with score 0, and rejected. If
     the model has learned no language, the others are 'und' too, but not rejected. Of equally near languages the
     first by name wins. Every row is returned, repeated or not, so an empty table gives an empty one.
+
+    If ``with_nearest`` has already compared the texts with these centroids, name its result as ``nearest_column``.
     """
-    found = _identified(model, text_column)
+    found = _identified(model, text_column, nearest_column)
     return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "rejected")})
 
 
@@ -111,8 +139,24 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, *, text_column: str
     return docs.where(~_identified(model, text_column)["rejected"])
 
 
-def _identified(model: LanguageModel, text_column: str) -> Column:
-    return per_text(model.identify, "lang_pred string, score double, rejected boolean", text_column)
+def _has_letter(text_column: str) -> Column:
+    return F.col(text_column).rlike(r"\p{L}")
+
+
+def _nearest(model: LanguageModel, text_column: str) -> Column:
+    return per_text(model.nearest, "language string, cosine double, size int", text_column)
+
+
+def _identified(model: LanguageModel, text_column: str, nearest_column: str | None = None) -> Column:
+    """``LanguageModel.identify`` of each row, from its text or else from its nearest centroid."""
+    if nearest_column is None:
+        return per_text(model.identify, "lang_pred string, score double, rejected boolean", text_column)
+    language, cosine, size = (F.col(nearest_column)[field] for field in ("language", "cosine", "size"))
+    rejected = size == 0
+    if model.languages:
+        least_cosines = {name: cosines.tolist() for name, cosines in model.least_cosines.items()}
+        rejected |= cosine <= _by_language(least_cosines, language)[size]
+    return F.struct(language.alias("lang_pred"), cosine.alias("score"), rejected.alias("rejected"))
 
 
 def _gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -153,8 +197,8 @@ def _vector(idf: np.ndarray, text: str) -> tuple[np.ndarray, np.ndarray]:
     return buckets, weights / np.sqrt(weights @ weights)
 
 
-def _by_language(values: dict[str, float]) -> Column:
-    return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[F.col("lang")]
+def _by_language(values: dict[str, float | list[float]], language: Column) -> Column:
+    return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[language]
 
 
 def _inverse_frequencies(rows: DataFrame, sizes: dict[str, int]) -> np.ndarray:
@@ -170,7 +214,7 @@ def _inverse_frequencies(rows: DataFrame, sizes: dict[str, int]) -> np.ndarray:
 
     # Whole numbers, so that the sums don't depend on their order.
     weights = {language: _WEIGHT_UNIT * max(sizes.values()) // size for language, size in sizes.items()}
-    weighted = rows.select(utf8("text").alias("text"), _by_language(weights).alias("weight"))
+    weighted = rows.select(utf8("text").alias("text"), _by_language(weights, F.col("lang")).alias("weight"))
     counted = weighted.mapInArrow(count_texts, "bucket bigint, texts bigint").groupBy("bucket").sum("texts")
     frequencies = np.bincount(*(column.to_numpy() for column in counted.toArrow()), _BUCKETS) / _WEIGHT_UNIT
     return (1 + np.log((1 + len(sizes) * max(sizes.values())) / (1 + frequencies))).astype(np.float32)
@@ -178,7 +222,7 @@ def _inverse_frequencies(rows: DataFrame, sizes: dict[str, int]) -> np.ndarray:
 
 def _sample(rows: DataFrame, sizes: dict[str, int], most: int) -> DataFrame:
     """Per language, the distinct texts with the lowest hashes. Not many more than needed reach the shuffle."""
-    share = _by_language({language: (2 * most + 50) / size for language, size in sizes.items()})
+    share = _by_language({language: (2 * most + 50) / size for language, size in sizes.items()}, F.col("lang"))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(2**53)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
     return rows.where(draw < share).distinct().withColumn("place", place).where(F.col("place") <= most)
@@ -215,14 +259,15 @@ def _spherical_means(vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> np
         best = fit
 
 
-def _usual_cosines(rows: DataFrame, model: LanguageModel) -> dict[str, np.ndarray]:
+def _usual_cosines(matched: DataFrame, model: LanguageModel) -> dict[str, np.ndarray]:
     """Per language and size, the median cosine of the labelled texts that are identified rightly.
 
     Sizes without a text take their neighbours' values. Below the smallest, a cosine goes with the root of the size.
     """
-    nearest = per_text(model.nearest, "language string, cosine double, size int", "text")
-    if_right = F.when(F.col("lang") == F.col("nearest.language"), F.round("nearest.cosine", 3))
-    by_size = rows.select("lang", nearest.alias("nearest")).groupBy("lang", "nearest.size").agg(F.median(if_right))
+    if_right = F.when(F.col("label") == F.col("nearest.language"), F.round("nearest.cosine", 3))
+    # Counted first, because a median over many groups would sort all of a task's rows.
+    counted = matched.groupBy("label", "nearest.size", if_right.alias("cosine")).count()
+    by_size = counted.groupBy("label", "size").agg(F.percentile("cosine", 0.5, F.col("count")))
     medians = [row for row in by_size.collect() if None not in tuple(row)]
     every_size, usual = np.arange(_BUCKET_BITS + 2), {}
     for language in model.languages:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm.corpus import is_held_out, read_table, read_texts
 from ledgerstar.llm.embedding_duplicates import embedding_groups
-from ledgerstar.llm.language import LanguageModel, identify_languages, train_languages
+from ledgerstar.llm.language import LanguageModel, calibrated, identify_languages, train_languages, with_nearest
 from ledgerstar.llm.mixing import mix_sources
 from ledgerstar.llm.near_duplicates import near_duplicate_groups
 from ledgerstar.llm.packing import pack_sequences
@@ -15,6 +15,7 @@ from ledgerstar.llm.token_counts import count_tokens
 from ledgerstar.llm.tokenizer import Tokenizer
 from ledgerstar.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from ledgerstar.llm.url_filter import judge_urls
+from ledgerstar.scratch import materialize
 
 ALLOWED_URLS = ("example.net/en/", "org/fr/")
 BLOCKED_URLS = ("net/", "example.com/de/")
@@ -64,7 +65,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's nearest language, its cosine, and whether that is too low to trust."""
     docs = read_texts(spark, folder)
-    identified = identify_languages(docs, language_model(docs))
+    model = language_model(docs, calibrate=False)
+    # Each text is compared with the centroids once, for both the rejection distances and its own result.
+    matched = materialize(with_nearest(docs, model).select("doc_id", "label", "nearest"), "nearest-languages")
+    model = calibrated(model, matched.where(~is_held_out()))
+    identified = identify_languages(matched, model, nearest_column="nearest")
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 
@@ -86,9 +91,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
-def language_model(docs: DataFrame) -> LanguageModel:
+def language_model(docs: DataFrame, *, calibrate: bool = True) -> LanguageModel:
     """The languages of the documents that aren't held out."""
-    return train_languages(docs.where(~is_held_out()))
+    return train_languages(docs.where(~is_held_out()), calibrate=calibrate)
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:

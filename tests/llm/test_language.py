@@ -2,7 +2,8 @@
 
 import random
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm import language
 from ledgerstar.llm.corpus import is_held_out, read_table
-from ledgerstar.llm.language import drop_unidentified, identify_languages, train_languages
+from ledgerstar.llm.language import calibrated, drop_unidentified, identify_languages, train_languages, with_nearest
 from ledgerstar.llm.queries import document_languages, language_model
-from ledgerstar.llm.texts import letter_codes
+from ledgerstar.llm.texts import letter_codes, per_text
 from ledgerstar.session import local_frame
 from tests.helpers import rows
 from tests.llm.helpers import SYLLABLES, documents, prose, with_clashing_columns
@@ -131,3 +132,43 @@ def test_a_repeated_gram_counts_once_per_row_in_the_document_frequencies(spark):
     counted = [counts for counts in map(plain_gram_counts, texts) if counts]
     frequencies = np.bincount([bucket for counts in counted for bucket in counts], minlength=len(trained.idf))
     assert np.array_equal(trained.idf, (1 + np.log((1 + len(counted)) / (1 + frequencies))).astype(np.float32))
+
+
+@pytest.fixture(scope="module")
+def odd_corpus(spark, tmp_path_factory) -> str:
+    """Made-up documents with null ids, labels and texts, wrong labels, an unknown language and repeated rows."""
+    chance, folder = random.Random(6), str(tmp_path_factory.mktemp("corpus"))
+    labelled = [(lang, prose(chance, round(200 ** chance.random()), lang)) for lang in ("aa", "bb") * 100]
+    labelled += [(lang, text) for lang in ("aa", "und", None) for text in [None, *ODD_TEXTS[:-1]]]
+    labelled += [(None, prose(chance, 50, "cc")), ("aa", prose(chance, 50, "bb")), ("bb", "1 " * 500 + "keitung")]
+    records = [(n if n % 50 else None, *row) for n, row in enumerate(labelled)]
+    docs = local_frame(spark, records + records[::3], f"doc_id bigint, {COLUMNS}")
+    docs.withColumns({"label": F.lit("own"), "nearest": F.lit("own")}).write.parquet(f"{folder}/documents.parquet")
+    return folder
+
+
+def test_stored_matches_give_the_same_result_as_the_texts(spark, odd_corpus):
+    docs, found = read_table(spark, odd_corpus, "documents"), document_languages(spark, odd_corpus).drop("held_out")
+    assert rows(found) == rows(identify_languages(docs, language_model(docs)), *found.columns)
+    assert rows(found.where("score > 0").select("rejected").distinct()) == [(False,), (True,)]
+
+
+def test_rejection_distances_are_half_the_median_cosine_of_the_rightly_identified_rows(labelled, model):
+    later = calibrated(replace(model, least_cosines={}), with_nearest(labelled, model))
+    cosines = defaultdict(list)
+    for lang, text in rows(labelled, "lang", "text"):
+        found, cosine, size = model.nearest(text or "")
+        if found == lang:
+            cosines[lang, size].append(round(cosine, 3))
+    for (lang, size), seen in cosines.items():
+        assert later.least_cosines[lang][size] == model.least_cosines[lang][size] == pytest.approx(np.median(seen) / 2)
+
+
+def test_each_document_is_compared_with_the_centroids_once(spark, odd_corpus, monkeypatch):
+    comparisons = spark.sparkContext.accumulator(0)
+
+    def counting(function, *others):
+        return per_text(lambda text: comparisons.add(1) or function(text), *others)
+
+    monkeypatch.setattr(language, "per_text", counting)
+    assert len(document_languages(spark, odd_corpus).collect()) == comparisons.value
