Shuffle feed rows, not partial results, in feed_conflicts

Symptom: feed_conflicts wrote and read 106 MB of shuffle for 35 MB of feeds.
Evidence: Aggregating before the shuffle merged almost nothing (1,798,110 rows in, 1,773,288 out) but widened each row from 6 columns to 17 and sorted them all an extra time.
Fix: Shuffle the six converted columns by transaction id and aggregate afterwards; hot ids, found by one more scan of the id column, are still reduced before the shuffle, and nothing is broadcast.
Effect: at 1 GB of input CPU 352 -> 401 s, shuffle 1.08 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.36 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 201 -> 38 MB; at 6 GB of input CPU 971 -> 840 s, shuffle 6.50 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.15 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 336 -> 101 MB; with hot keys, at 1 GB of input CPU 366 -> 323 s, shuffle 1.06 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.35 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 268 -> 38 MB.

@@ -1,4 +1,4 @@
-"""Joins that check a side's size before broadcasting it, and spread hot keys when they shuffle."""
+"""Joins that check a side's size before broadcasting it, and joins and groupings that spread hot keys."""
 
 from __future__ import annotations
 
@@ -118,6 +118,22 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile).drop("_left_salt", "_right_salt")
 
 
+def aggregate_small_groups(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """``rows.groupBy(key).agg(*aggregates)`` with less shuffle, for many aggregates over keys that seldom repeat.
+
+    Spark aggregates before it shuffles. Where a task holds one row per key, that only turns each row into a wider one
+    of partial results, so here the rows travel as they are. Hot keys are still reduced first. They are found in a
+    sample, which never affects the result. Select the needed columns first.
+    """
+    if is_small(rows):
+        return rows.groupBy(key).agg(*aggregates)
+    hot = list(_hot_keys(rows, [key]))
+    is_hot = F.xxhash64(key).isin(hot)
+    # The number of tasks is set, or Spark would merge the smaller partitions and give each task more rows to sort.
+    usual = rows.where(~is_hot).repartition(shuffle_partitions(rows.sparkSession), key).groupBy(key).agg(*aggregates)
+    return usual.unionByName(rows.where(is_hot).groupBy(key).agg(*aggregates)) if hot else usual
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """At most ``MAX_HOT_KEYS`` key hashes, each with the number of tasks that its rows should fill.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.bits import bit
 from ledgerstar.functions.dates import day_of
 from ledgerstar.functions.money import as_total
+from ledgerstar.operators.joins import aggregate_small_groups
 from ledgerstar.plans.loads.feeds import FEED_ORDER, FEEDS, convert, feed_at, judge, raw_feeds
 from ledgerstar.plans.star import Star
 from ledgerstar.sources.catalog import Sources
@@ -72,16 +73,15 @@ def feed_conflicts(spark: SparkSession, source: Sources | str) -> DataFrame:
     def differs(name: str) -> Column:
         return (F.count(name) > 0) & ((F.count(name) < F.count("*")) | (F.min(name) != F.max(name)))
 
-    return (
-        convert(_with_ids(Sources.open(spark, source)))
-        .groupBy("transaction_id")
-        .agg(
-            F.count("*").alias("copies"),
-            *(differs(name).alias(flag) for name, flag in _CONFLICT_FLAGS.items()),
-            as_total(F.max("amount") - F.min("amount")).alias("amount_spread"),
-        )
-        .where(reduce(or_, map(F.col, _CONFLICT_FLAGS.values())))
+    rows = convert(_with_ids(Sources.open(spark, source)))
+    compared = aggregate_small_groups(
+        rows.select("transaction_id", "transaction_date", "account_id", "amount", "branch_id", "transaction_type"),
+        "transaction_id",
+        F.count("*").alias("copies"),
+        *(differs(name).alias(flag) for name, flag in _CONFLICT_FLAGS.items()),
+        as_total(F.max("amount") - F.min("amount")).alias("amount_spread"),
     )
+    return compared.where(reduce(or_, map(F.col, _CONFLICT_FLAGS.values())))
 
 
 def hidden_valid_copies(spark: SparkSession, source: Sources | str) -> DataFrame:

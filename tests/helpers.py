@@ -83,6 +83,19 @@ def setting(spark, name: str, value: str):
         spark.conf.set(name, before)
 
 
+def shuffled(frame: DataFrame) -> tuple[int, int]:
+    """Run a frame, and return how many rows and how many uncompressed bytes its shuffles moved."""
+
+    def exchanges(node) -> list:
+        below = [each for n in range(node.children().size()) for each in exchanges(node.children().apply(n))]
+        return [node, *below] if node.nodeName() == "Exchange" else below
+
+    with setting(frame.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        frame.collect()
+    metrics = [exchange.metrics() for exchange in exchanges(frame._jdf.queryExecution().executedPlan())]
+    return tuple(sum(each.apply(name).value() for each in metrics) for name in ("shuffleRecordsWritten", "dataSize"))
+
+
 def query(folder, statement: str) -> duckdb.DuckDBPyConnection:
     """Run SQL in DuckDB, with the inputs in ``folder`` as views."""
     connection = duckdb.connect()

@@ -6,14 +6,16 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from ledgerstar.crosschecks import statements
 from ledgerstar.model import STAR_TABLES
 from ledgerstar.plans.quality.audit import amount_outliers
+from ledgerstar.plans.quality.feeds import feed_conflicts
 from ledgerstar.plans.quality.inputs import source_health_check
 from ledgerstar.plans.quality.previews import OPERATIONAL_TABLES, source_preview, warehouse_preview
 from ledgerstar.plans.quality.warehouse import warehouse_validation_suite
 from ledgerstar.plans.star import Star
 from ledgerstar.sources.catalog import Location, Sources
-from tests.helpers import account, posted, rows
+from tests.helpers import account, assert_matches_sql, at, delivered, money, posted, rows, shuffled
 from tests.odd_bank import odd_tables
 
 
@@ -78,3 +80,30 @@ def test_previews_show_the_lowest_keys_with_all_their_columns(spark, odd_bank):
     ]
     first = dict(rows(warehouse_preview(spark, odd_bank, rows=1), "TableName", "RowValues"))
     assert {name: list(json.loads(row)) for name, row in first.items()} == {t.name: t.columns for t in STAR_TABLES}
+
+
+def test_conflicts_are_found_without_widening_the_rows_for_the_shuffle(spark, extracts, as_if_large):
+    source = extracts(transaction_db=[delivered(n, n) for n in range(1_000)])
+    n_rows, n_bytes = shuffled(feed_conflicts(spark, source))
+    assert n_rows == 1_000 and n_bytes / n_rows < 80
+
+
+def test_the_copies_of_a_hot_id_are_compared_before_the_shuffle(spark, extracts, as_if_large):
+    source = extracts(transaction_db=[delivered(n, n if n % 3 else -1, amount=n / 4) for n in range(9_000)])
+    found = feed_conflicts(spark, source)
+    assert shuffled(found)[0] == 6_001
+    assert rows(found) == [(-1, 3_000, False, False, True, False, False, money("2249.25"))]
+
+
+def test_conflicts_in_large_feeds_with_nulls_repeats_or_no_rows(spark, extracts, empty_bank, as_if_large):
+    nulls = dict.fromkeys(("date", "account_id", "amount", "transaction_type", "branch_id"))
+    source = extracts(
+        transaction_excel=[delivered(1, 1, at("2024-02-01 10:00")), delivered(2, None, None)],
+        transaction_csv=[delivered(1, 1, "01-02-2024 10:00:00"), delivered(2, 2), delivered(3, 3, **nulls)] * 2,
+        transaction_db=[delivered(1, None), delivered(2, 2, **nulls), delivered(3, 4, **nulls)]
+        + [delivered(4, 5, amount=None), delivered(5, 5, amount=float("nan"), transaction_type="Deposit ")],
+    )
+    found = feed_conflicts(spark, source)
+    assert rows(found) == [(2, 3, True, True, True, True, True, 0), (5, 2, False, False, False, True, False, None)]
+    assert_matches_sql(found, source, statements()["feed_conflicts"])
+    assert rows(feed_conflicts(spark, empty_bank)) == []

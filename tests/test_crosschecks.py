@@ -26,6 +26,7 @@ SIZE_AWARE = (
     "double_postings",
     "fact_incremental_merge",
     "fact_load_summary",
+    "feed_conflicts",
     "geography_rollup",
     "hidden_valid_copies",
     "monetary_unit_sample",

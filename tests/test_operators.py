@@ -58,6 +58,13 @@ def test_a_frame_is_sampled_once_for_all_its_lookups(spark, skewed, monkeypatch)
     assert largest_task_share(joins.lookup(skewed, table, "key")) < 1 / 4
 
 
+@pytest.mark.parametrize("hot_key", [None, 7])
+def test_small_groups_are_aggregated_as_usual_beside_a_hot_key(skewed, hot_key):
+    keyed = skewed.withColumn("key", F.ifnull("key", F.lit(hot_key)))
+    aggregates = F.count("*").alias("copies"), F.min("value").alias("least")
+    assert rows(joins.aggregate_small_groups(keyed, "key", *aggregates)) == rows(keyed.groupBy("key").agg(*aggregates))
+
+
 def test_only_a_table_within_the_size_limit_is_broadcast(spark):
     assert "BroadcastExchange" in plan_of(joins.lookup(spark.range(10**9), spark.range(10), "id"))
     assert not joins.is_small(spark.range(10**9))
